@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.profile import newest_rows
-from tidegauge.plans.destinations import open_destination
-from tidegauge.plans.profile import METRICS, STATS, narrow_source, plan_job
+from tidegauge.plans.destinations import open_sink, output_rows
+from tidegauge.plans.profile import narrow_source, plan_job
 from tidegauge.plans.validation import validate_job
-from tidegauge.settings import JSON_LINES, KAFKA, RECORDED_TOPIC, Job
+from tidegauge.settings import JSON_LINES, KAFKA, METRICS, RECORDED_TOPIC, Job
 from tidegauge.sinks.base import Sink
 from tidegauge.sinks.console import SHOWN_ROWS
 from tidegauge.sources.reader import read_records
@@ -75,8 +75,8 @@ def _preview(events: DataFrame, job: Job) -> Preview:
 def _backfill(events: DataFrame, job: Job) -> Backfill:
     destinations = {}
     for name, result in plan_job(events, job).items():
-        output = {METRICS: job.output, STATS: job.stats_output}[name]
-        destinations[name] = open_destination(result, replace(output, mode="complete", layout=None), job.name)
+        output = replace(job.outputs[name], mode="complete", layout=None)
+        destinations[name] = output_rows(result, output, job.name), open_sink(result, output, job.name)
     for rows, sink in destinations.values():
         sink.write(rows, sink.next_version())
     read, timed = events.agg(F.count("*"), F.count(job.profile.window_field if job.profile else "*")).first()

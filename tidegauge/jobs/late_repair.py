@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tidegauge.functions.columns import quoted
 from tidegauge.functions.windows import duration_micros
-from tidegauge.plans.profile import apply_profile, with_event_time
+from tidegauge.plans.profile import EVENT_TIME, apply_profile, with_event_time
 from tidegauge.settings import Profile
 from tidegauge.sinks.base import BatchSink
 from tidegauge.sinks.keyed_table import KeyedTable, prefer_new
@@ -59,6 +59,6 @@ class RepairableMetrics(BatchSink):
 
 def recount_closed_windows(events: DataFrame, profile: Profile) -> DataFrame:
     """The profile of a table, late records included, for the windows that a stream of the same records has closed."""
-    newest = with_event_time(events, profile).agg(F.unix_micros(F.max("_event_time"))).scalar()
+    newest = with_event_time(events, profile).agg(F.unix_micros(F.max(EVENT_TIME))).scalar()
     is_closed = F.unix_micros("window_end") <= newest - duration_micros(profile.watermark_duration)
     return apply_profile(events, profile).where(is_closed)

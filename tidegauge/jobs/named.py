@@ -16,8 +16,8 @@ from tidegauge.functions.columns import empty_frame, quoted
 from tidegauge.functions.windows import WINDOW_COLUMNS
 from tidegauge.jobs.stream import open_job
 from tidegauge.plans.errors import SettingError, require
-from tidegauge.plans.profile import METRICS, group_fields
-from tidegauge.settings import FILE_FORMATS, Job, Output, Profile, Source, State
+from tidegauge.plans.profile import group_fields
+from tidegauge.settings import FILE_FORMATS, METRICS, Job, Output, Profile, Source, State
 from tidegauge.storage import folder_name
 from tidegauge.streaming.runner import Runner
 

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tidegauge.plans.destinations import open_destination
-from tidegauge.plans.profile import METRICS, STATS, narrow_source, plan_job
+from tidegauge.plans.destinations import open_sink, output_rows
+from tidegauge.plans.metrics import uses_distinct
+from tidegauge.plans.profile import (
+    EVENT_TIME,
+    Result,
+    narrow_source,
+    plan_job,
+    plan_profile,
+    profile_windows,
+    with_event_time,
+)
 from tidegauge.plans.validation import trigger_millis, validate_job
-from tidegauge.settings import CONSOLE, RECORDED_TOPIC, Job, Output
+from tidegauge.settings import CONSOLE, METRICS, RECORDED_TOPIC, Job, Output, State
 from tidegauge.sinks.base import Sink
 from tidegauge.sinks.connector import Connector
 from tidegauge.sources.reader import stream_records
@@ -18,6 +27,7 @@ from tidegauge.storage import session_folder
 from tidegauge.streaming.monitors import offset_progress
 from tidegauge.streaming.replay import replay
 from tidegauge.streaming.runner import Flow, Progress, Runner
+from tidegauge.streaming.window_buffer import WindowBuffer
 
 
 def open_job(spark: SparkSession, job: Job, events: DataFrame | None = None) -> Runner:
@@ -27,23 +37,24 @@ def open_job(spark: SparkSession, job: Job, events: DataFrame | None = None) ->
     """
     validate_job(spark, job)
     if job.preview:
-        on_screen = Output(CONSOLE, "update")
-        job = replace(job, output=on_screen, stats_output=on_screen, checkpoint_location=session_folder(spark, "preview"))
+        screen = Output(CONSOLE, "update")
+        job = replace(job, output=screen, stats_output=screen, checkpoint_location=session_folder(spark, "preview"))
     if events is None:
         events = stream_records(spark, narrow_source(job), job.checkpoint_location)
 
-    def flow(name: str, rows: DataFrame, sink: Sink, mode: str) -> Flow:
-        return Flow(rows, sink, f"{job.checkpoint_location}/{name}", mode, job.state, trigger_millis(job.trigger))
-
     flows = {}
     for name, result in plan_job(events, job).items():
-        output = {METRICS: job.output, STATS: job.stats_output}[name]
-        flows[name] = flow(name, *open_destination(result, output, job.name), output.mode)
+        output = job.outputs[name]
+        if name == METRICS and uses_distinct(job.profile.aggregations):
+            flows[name] = _buffered_flow(job, events, result)
+        else:
+            rows, sink = output_rows(result, output, job.name), open_sink(result, output, job.name)
+            flows[name] = _flow(job, name, rows, sink, output.mode)
     if job.source.format == RECORDED_TOPIC and job.source.fail_on_data_loss:
         # Kafka's connector notices lost offsets by itself; for a recording it takes a flow that watches them.
         records = load_topic(spark, job.source, streaming=True, checkpoint=job.checkpoint_location)
         watched = offset_progress(records, fail_on_data_loss=True)
-        flows["offsets"] = flow("offsets", watched, Connector("noop", None, {}), "update")
+        flows["offsets"] = _flow(job, "offsets", watched, Connector("noop", None, {}), "update")
     return Runner(flows)
 
 
@@ -54,9 +65,39 @@ def run_job(spark: SparkSession, job: Job) -> Runner:
     return runner
 
 
-def replay_job(spark: SparkSession, job: Job) -> tuple[Runner, dict[int, Progress]]:
-    """Run a job over a recording, stopping and resuming it for each delivery. Also returns the progress by delivery."""
+def replay_job(spark: SparkSession, job: Job, restart: bool = False) -> tuple[Runner, dict[int, Progress]]:
+    """Run a job over a recording, one delivery at a time. Also returns the progress by delivery.
+
+    With `restart` the job is stopped after each delivery and resumed from its checkpoint for the next.
+    """
     validate_job(spark, job)
     with replay(spark, narrow_source(job)) as recording:
-        runner = open_job(spark, replace(job, source=recording.source))
-        return runner, recording.play(runner)
+        runner = open_job(spark, replace(job, source=recording.source, trigger=0))
+        return runner, recording.play(runner, restart)
+
+
+def _flow(job: Job, name: str, rows: DataFrame, sink: Sink, mode: str) -> Flow:
+    return Flow(rows, sink, f"{job.checkpoint_location}/{name}", mode, job.state, trigger_millis(job.trigger))
+
+
+def _buffered_flow(job: Job, events: DataFrame, planned: Result) -> Flow:
+    """The flow of a profile with DISTINCT aggregates, whose windows are aggregated as tables when they close."""
+    output = replace(job.output, layout="log") if job.output.file_layout == "files" else job.output
+    on_table = replace(job.profile, watermark_duration=None)
+
+    def aggregate(records: DataFrame, closing: Column) -> DataFrame:
+        result = plan_profile(records, on_table)
+        return output_rows(replace(result, rows=result.rows.where(closing)), output, job.name)
+
+    timed = with_event_time(events, on_table)
+    buffer = WindowBuffer(
+        events.sparkSession,
+        f"{job.checkpoint_location}/open_windows",
+        timed.schema,
+        EVENT_TIME,
+        profile_windows(job.profile),
+        job.profile.watermark_duration,
+        aggregate,
+        open_sink(planned, output, job.name),
+    )
+    return replace(_flow(job, METRICS, timed, buffer, "append"), state=State())

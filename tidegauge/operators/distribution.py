@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import finite
@@ -55,22 +55,29 @@ def distribution_drift(
 
     `periods` must lie back to back. There is a row for each `window_start` and group with values in both periods, and
     `value_count` and `previous_count` count them.
+
+    Within a band of values the gap between the two periods is widest if all values of one come first. A band is looked
+    into only if that could reach the widest gap found at the end of any band.
     """
     if periods.overlap > 1:
         raise ValueError("drift compares periods that do not overlap")
     paired = events.where(F.isnotnull(time_field)).select("*", F.expr("explode(array(0, 1)) AS _age"))
     paired = paired.withColumn("window_start", periods.start(periods.last_number(time_field) + F.col("_age")))
+    start = {period: f"try_divide({period}_below, {period}_total)" for period in ("now", "before")}
+    end = {period: f"try_divide({period}_below + {period}_at, {period}_total)" for period in ("now", "before")}
+    gap = F.expr(f"abs({end['now']} - {end['before']})")
+    widest_inside = F.expr(f"greatest({end['now']} - {start['before']}, {end['before']} - {start['now']})")
     steps = ranked_values(
         paired,
         ["window_start", *groups],
         finite(measure).cast("double"),
         {"now": F.expr("_age = 0"), "before": F.expr("_age = 1")},
-        F.expr("now_total > 0 AND before_total > 0"),
+        widest_inside >= F.max(gap).over(Window.partitionBy("window_start", *groups)),
         max_band_rows,
     )
     return steps.groupBy(
         "window_start", *groups, F.expr("now_total AS value_count"), F.expr("before_total AS previous_count")
-    ).agg(F.expr("max(abs((now_below + now_at) / now_total - (before_below + before_at) / before_total)) AS distance"))
+    ).agg(F.max(gap).alias("distance"))
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], measure: Column | str, edges: Sequence[float]) -> DataFrame:

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.windows import Windows
-from tidegauge.operators.profile import assign_windows, with_window_bounds
+from tidegauge.operators.slices import mark_windows
+
+# An id is shuffled with one counter for each of this many neighbouring windows, instead of once per window.
+_COUNTERS = 8
 
 
 def duplicate_counts(
@@ -20,22 +23,25 @@ def duplicate_counts(
 ) -> DataFrame:
     """Per window and group: `id_count`, `unique_ids`, `duplicate_count`, `repeated_ids` and `max_copies`.
 
-    Null ids are never counted. On a watermarked stream in append mode this holds one counter per id and open window,
-    and releases it when the window closes.
+    Null ids are never counted, so a group with only those has zeros.
     """
+    counters = ", ".join(f"count_if(bit_get(_mask, {bit}) = 1)" for bit in range(_COUNTERS))
     per_id = (
-        assign_windows(events, time_field, windows)
-        .groupBy("_window", *groups, id_field)
-        .agg(F.count(id_field).alias("_copies"))
+        mark_windows(events, time_field, windows, groups, {"_id": F.col(id_field)}, block_size=_COUNTERS)
+        .groupBy(*groups, "_id", "_block")
+        .agg(F.expr(f"array({counters}) AS _counters"))
+        .selectExpr("*", "posexplode(_counters) AS (_bit, _rows)")
+        .where("_rows > 0")
+        .selectExpr(*groups, f"_block * {_COUNTERS} + _bit AS _number", "if(_id IS NULL, 0, _rows) AS _copies")
     )
-    per_group = per_id.groupBy("_window", *groups).agg(
+    per_group = per_id.groupBy("_number", *groups).agg(
         F.expr("sum(_copies) AS id_count"),
         F.expr("count_if(_copies > 0) AS unique_ids"),
         F.expr("sum(_copies) - count_if(_copies > 0) AS duplicate_count"),
         F.expr("count_if(_copies > 1) AS repeated_ids"),
         F.expr("max(_copies) AS max_copies"),
     )
-    return with_window_bounds(per_group, windows)
+    return per_group.select(*windows.bounds(F.col("_number")), "*").drop("_number")
 
 
 def repeated_ids(events: DataFrame, id_field: str, content: Sequence[str], arrival_field: str) -> DataFrame:

@@ -10,8 +10,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
 from tidegauge.functions.columns import finite
 from tidegauge.functions.json_objects import mark_strings, marked_type, payload_text, with_json_object

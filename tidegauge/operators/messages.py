@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
 from tidegauge.functions.columns import finite, floor_div, quoted
 from tidegauge.functions.event_time import EPOCH_UNIT_MICROS, date_from_offset_text, from_epoch

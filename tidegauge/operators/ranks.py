@@ -18,9 +18,10 @@ from tidegauge.storage import materialize
 # The most values that one task is asked to sort.
 MAX_BAND_ROWS = 1_000_000
 
-# First cut: four bands for each doubling of magnitude, on either side of zero. Later cuts: 1024 of equal width.
-_FIRST_BAND = "if(_value = 0, 0, bigint(signum(_value)) * (floor(log2(abs(_value)) * 4) + 5000))"
-_NEXT_BAND = "floor((_value - _low) / (_high - _low) * 1024)"
+# The first cut makes 16 bands for each doubling of magnitude, on either side of zero.
+_FIRST_BAND = "if(_value = 0, 0, bigint(signum(_value)) * (floor(log2(abs(_value)) * 16) + 20000))"
+# A crowded band is cut into parts of equal width, this many for each time that it exceeds the limit.
+_PARTS_PER_EXCESS = 16
 
 
 def ranked_values(
@@ -28,7 +29,7 @@ def ranked_values(
     keys: Sequence[str],
     value: Column,
     samples: Mapping[str, Column],
-    wanted: Column | None = None,
+    wanted: Column,
     max_band_rows: int = MAX_BAND_ROWS,
 ) -> DataFrame:
     """One row per group and distinct `_value`, with its position in each sample. Null values are skipped.
@@ -36,36 +37,39 @@ def ranked_values(
     `value` must be finite. `samples` names conditions that select rows. For a sample `s`, column `s_at` counts the
     group's selected rows with this value, `s_below` those with a smaller one and `s_total` all of them.
 
-    `wanted` is a condition on those columns that picks the values to return. It is also applied to bands, where `s_at`
-    counts the whole band, so it must hold for any band that has a wanted value.
+    Bands have the same columns, with `s_at` counting the whole band. `wanted` is a condition on them that picks the bands
+    whose values are returned. It may compare a band with the others of its group.
     """
-    wanted = F.lit(True) if wanted is None else wanted
     values = rows.select(*keys, value.alias("_value"), *(member.alias(name) for name, member in samples.items()))
     values = values.where("_value IS NOT NULL").withColumn("_band_0", F.expr(_FIRST_BAND))
     counts = [F.count_if(name).alias(f"{name}_at") for name in samples]
     extent = [F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
-    carried = [f"{name}_{part}" for name in samples for part in ("below", "total")]
+    carried = [f"{name}_{count}" for name in samples for count in ("below", "total")]
     crowded = F.expr(f"_rows > {max_band_rows} AND _low < _high")
+    part = F.expr(f"floor((_value - _low) / (_high - _low) * _rows / {max_band_rows} * {_PARTS_PER_EXCESS})")
 
     def placed(parts: DataFrame, parent: Sequence[str], order: str) -> DataFrame:
         """Advance each part's position past the earlier parts of the same parent."""
         earlier = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return parts.withColumns(
             {f"{s}_below": F.col(f"{s}_below") + F.coalesce(F.sum(f"{s}_at").over(earlier), F.lit(0)) for s in samples}
-        ).where(wanted)
+        )
+
+    def keep_wanted(bands: DataFrame) -> DataFrame:
+        return materialize(bands.withColumn("_wanted", wanted).where("_wanted"), "rank_bands")
 
     band = [*keys, "_band_0"]
     bands = values.groupBy(*band).agg(*counts, *extent)
     bands = bands.withColumns({f"{s}_total": F.sum(f"{s}_at").over(Window.partitionBy(*keys)) for s in samples})
     bands = bands.withColumns({f"{s}_below": F.lit(0) for s in samples})
-    bands = materialize(placed(bands, keys, band[-1]), "rank_bands")
+    bands = keep_wanted(placed(bands, keys, band[-1]))
 
     while not bands.where(crowded).isEmpty():
         parent, band = band, [*band, f"_band_{len(band) - len(keys)}"]
         values = join_groups(values, bands.select(*parent, "_rows", "_low", "_high"), parent)
-        values = values.withColumn(band[-1], F.when(crowded, F.expr(_NEXT_BAND))).drop("_rows", "_low", "_high")
+        values = values.withColumn(band[-1], F.when(crowded, part)).drop("_rows", "_low", "_high")
         parts = join_groups(values.groupBy(*band).agg(*counts, *extent), bands.select(*parent, *carried), parent)
-        bands = materialize(placed(parts, parent, band[-1]), "rank_bands")
+        bands = keep_wanted(placed(parts, parent, band[-1]))
 
     in_bands = join_groups(values, bands.select(*band, *carried), band)
     ranked = placed(in_bands.groupBy(*band, *carried, "_value").agg(*counts), band, "_value")

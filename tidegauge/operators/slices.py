@@ -5,102 +5,67 @@ within one block, or within a few. Events with equal masks form a slice. Metrics
 the slices are spread over their windows.
 
 Distinct counts stay exact: all sightings of a value are reduced to the union of their masks, which names each window
-that saw the value once. So a value is shuffled once per block, not once per window. Every step is a hash aggregation
-with a fixed-size buffer that combines before its shuffle, so no group or value is ever gathered in one task.
+that saw the value once. So a value is shuffled once per block, not once per window. Every step is an aggregation with a
+fixed-size buffer that combines before its shuffle, so no group or value is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import quoted
 from tidegauge.functions.windows import Windows
 
+BLOCK_SIZE = 64
+
+# For each function: the aggregates of a slice, and how a window's value follows from them.
+_PARTIALS_AND_MERGE = {
+    "count": (["count"], "sum({0})"),
+    "count_distinct": (["count"], "sum({0})"),
+    "sum": (["sum"], "sum({0})"),
+    "avg": (["sum", "count"], "try_divide(sum({0}), sum({1}))"),
+    "min": (["min"], "min({0})"),
+    "max": (["max"], "max({0})"),
+}
+
 
 @dataclass(frozen=True)
 class Metric:
-    """An aggregate of `value` that can be computed per slice and then merged per window.
-
-    Each of `partials` aggregates the value within a slice; `merge` aggregates their results, in that order. A `distinct`
-    metric sees each value once per window.
-    """
+    """The `count`, `count_distinct`, `sum`, `avg`, `min` or `max` of the non-null values of a column."""
 
+    function: str
     value: Column
-    partials: tuple[Callable[[Column | str], Column], ...]
-    merge: Callable[..., Column]
-    distinct: bool = False
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def row_count() -> Metric:
-    """The number of rows."""
-    return count(F.lit(1))
-
-
-def count(value: Column | str) -> Metric:
-    """The number of non-null values."""
-    return Metric(_column(value), (F.count,), F.sum)
-
-
-def distinct_count(value: Column | str) -> Metric:
-    """The exact number of distinct non-null values."""
-    return Metric(_column(value), (F.count,), F.sum, distinct=True)
-
-
-def total(value: Column | str) -> Metric:
-    """The sum of the non-null values, or null without any."""
-    return Metric(_column(value), (F.sum,), F.sum)
-
-
-def mean(value: Column | str) -> Metric:
-    """The mean of the non-null values as doubles, or null without any."""
-    return Metric(
-        _column(value).cast("double"), (F.sum, F.count), lambda sums, counts: F.try_divide(F.sum(sums), F.sum(counts))
-    )
-
-
-def least(value: Column | str) -> Metric:
-    """The smallest value."""
-    return Metric(_column(value), (F.min,), F.min)
-
-
-def greatest(value: Column | str) -> Metric:
-    """The largest value."""
-    return Metric(_column(value), (F.max,), F.max)
 
 
 def sliced_profile(
     events: DataFrame, time_field: str, windows: Windows, groups: Sequence[str], metrics: Mapping[str, Metric]
 ) -> DataFrame:
     """One row per non-empty window and group: `window_start`, `window_end`, the groups, then the named metrics."""
-    values = {f"_value_{position}": metric for position, metric in enumerate(metrics.values())}
-    parts = {value: [f"{value}_{part}" for part in range(len(metric.partials))] for value, metric in values.items()}
-    marked = mark_windows(events, time_field, windows, groups, {value: m.value for value, m in values.items()})
-
-    def partials(distinct: bool) -> dict[str, Column]:
-        return {
-            part: partial(value).alias(part)
-            for value, metric in values.items()
-            if metric.distinct == distinct
-            for part, partial in zip(parts[value], metric.partials)
-        }
-
-    plain = partials(distinct=False)
-    unique = [value for value, metric in values.items() if metric.distinct]
+    values, unique, plain_parts, unique_parts, merged = {}, [], {}, {}, {}
+    for position, (name, metric) in enumerate(metrics.items()):
+        value = f"_value_{position}"
+        partials, merge = _PARTIALS_AND_MERGE[metric.function]
+        parts = {f"{value}_{partial}": F.expr(f"{partial}({value}) AS {value}_{partial}") for partial in partials}
+        values[value] = metric.value.cast("double") if metric.function == "avg" else metric.value
+        merged[name] = F.expr(merge.format(*parts))
+        if metric.function == "count_distinct":
+            unique.append(value)
+            unique_parts |= parts
+        else:
+            plain_parts |= parts
+
+    marked = mark_windows(events, time_field, windows, groups, values)
+    keys = [quoted(name) for name in marked.columns[: len(groups)]]
     if unique:
-        marked = _merge_sightings(marked, groups, unique, list(plain.values()))
-        per_slice = [*(F.max(part).alias(part) for part in plain), *partials(distinct=True).values()]
-    else:
-        per_slice = list(plain.values())
-    slices = marked.groupBy(*groups, "_block", "_mask").agg(*per_slice)
-    merged = {name: metric.merge(*parts[value]) for name, (value, metric) in zip(metrics, values.items())}
-    return aggregate_windows(slices, windows, groups, merged)
+        marked = _merge_sightings(marked, keys, list(values), unique, list(plain_parts.values()))
+        # Each slice now has one row with its plain aggregates, among rows of distinct values where they are empty.
+        plain_parts = {part: F.max(part).alias(part) for part in plain_parts}
+    slices = marked.groupBy(*keys, "_block", "_mask").agg(*plain_parts.values(), *unique_parts.values())
+    return aggregate_windows(slices, windows, keys, merged)
 
 
 def distinct_value_profile(
@@ -116,58 +81,64 @@ def distinct_value_profile(
     An aggregate may refer to only one of the fields and must skip nulls.
     """
     marked = mark_windows(events, time_field, windows, groups, {field: F.col(field) for field in fields})
-    return aggregate_windows(_merge_sightings(marked, groups, fields, []), windows, groups, aggregates)
+    return aggregate_windows(_merge_sightings(marked, groups, fields, fields, []), windows, groups, aggregates)
 
 
 def mark_windows(
-    events: DataFrame, time_field: str, windows: Windows, groups: Sequence[str], values: Mapping[str, Column]
+    events: DataFrame,
+    time_field: str,
+    windows: Windows,
+    groups: Sequence[str],
+    values: Mapping[str, Column],
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """The groups and values of each event, once per `_block` that it reaches, with the `_mask` of its windows there."""
+    """The groups and values of each event, once per `_block` that it reaches, with the `_mask` of its windows there.
+
+    `block_size` is a power of two, at most 64.
+    """
+    first, last = windows.first_number(time_field), windows.last_number(time_field)
     numbered = events.where(F.isnotnull(time_field)).select(
-        *groups,
-        *(value.alias(name) for name, value in values.items()),
-        windows.first_number(time_field).alias("_first"),
-        windows.last_number(time_field).alias("_last"),
+        *groups, *(value.alias(name) for name, value in values.items()), first.alias("_first"), last.alias("_last")
     )
+    shift = block_size.bit_length() - 1
     return (
-        numbered.selectExpr("*", "explode(sequence(shiftright(_first, 6), shiftright(_last, 6))) AS _block")
+        numbered.selectExpr("*", f"explode(sequence(_first >> {shift}, _last >> {shift})) AS _block")
         .selectExpr(
             "*",
-            """shiftleft(-1L, int(greatest(_first - _block * 64, 0)))
-               & shiftrightunsigned(-1L, int(greatest(_block * 64 + 63 - _last, 0))) AS _mask""",
+            f"""(-1L << int(greatest(_first - _block * {block_size}, 0)))
+                & (-1L >>> int(63 - least(_last - _block * {block_size}, {block_size - 1}))) AS _mask""",
         )
         .drop("_first", "_last")
     )
 
 
+def aggregate_windows(
+    masked: DataFrame, windows: Windows, groups: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Aggregate rows into every window that their `_block` and `_mask` name."""
+    return (
+        masked.selectExpr("*", f"explode(sequence(0, {BLOCK_SIZE - 1})) AS _bit")
+        .where("bit_get(_mask, _bit) = 1")
+        .groupBy(F.expr(f"_block * {BLOCK_SIZE} + _bit AS _number"), *groups)
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(*windows.bounds(F.col("_number")), *groups, *map(quoted, aggregates))
+    )
+
+
 def _merge_sightings(
-    marked: DataFrame, groups: Sequence[str], unique: Sequence[str], per_slice: Sequence[Column]
+    marked: DataFrame, groups: Sequence[str], values: Sequence[str], unique: Sequence[str], per_slice: Sequence[Column]
 ) -> DataFrame:
     """One row per group, block and value of each `unique` column, with the mask of all windows that saw it.
 
-    One scan serves all columns: each event travels in one lane per unique column, and in a further lane that is keyed
+    One scan serves all `values`: each event travels in one lane per unique column, and in a further lane that is keyed
     by its mask and feeds the `per_slice` aggregates. Outside its own lane a value is null.
     """
     slice_lane = len(unique)
     lanes = ", ".join(str(lane) for lane in range(slice_lane + bool(per_slice)))
-    values = marked.columns[len(groups) : -2]
-    in_lane = {value: unique.index(value) if value in unique else slice_lane for value in values}
+    lane_of = {value: unique.index(value) if value in unique else slice_lane for value in values}
     return (
         marked.selectExpr("*", f"explode(array({lanes})) AS _lane")
-        .withColumns({value: F.expr(f"if(_lane = {lane}, `{value}`, NULL)") for value, lane in in_lane.items()})
+        .withColumns({value: F.expr(f"if(_lane = {lane}, {quoted(value)}, NULL)") for value, lane in lane_of.items()})
         .groupBy(*groups, "_block", F.expr(f"if(_lane = {slice_lane}, _mask, NULL) AS _slice"), *unique)
         .agg(F.bit_or("_mask").alias("_mask"), *per_slice)
     )
-
-
-def aggregate_windows(
-    masked: DataFrame, windows: Windows, groups: Sequence[str], aggregates: Mapping[str, Column]
-) -> DataFrame:
-    """Aggregate rows into every window named by their mask."""
-    return (
-        masked.selectExpr("*", "explode(sequence(0, 63)) AS _bit")
-        .where("bit_get(_mask, _bit) = 1")
-        .groupBy(F.expr("_block * 64 + _bit AS _number"), *groups)
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .select(*windows.bounds(F.col("_number")), *groups, *aggregates)
-    )

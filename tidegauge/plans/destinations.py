@@ -22,18 +22,24 @@ from tidegauge.sinks.versions import ChangeLog, Snapshot
 log = logging.getLogger(__name__)
 
 
-def open_destination(result: Result, output: Output, job_name: str) -> tuple[DataFrame, Sink]:
-    """The rows to write for a job's result, and the sink that takes them. Nothing is written yet."""
+def output_rows(result: Result, output: Output, job_name: str) -> DataFrame:
+    """The rows that the output's sink takes for a job's result."""
+    if output.format == SEARCH_INDEX:
+        return result.published(document_id(job_name, result.keys))
+    return result.published()
+
+
+def open_sink(result: Result, output: Output, job_name: str) -> Sink:
+    """The sink for a job's result. Nothing is written yet."""
     spark = result.rows.sparkSession
+    schema = result.published().schema
     if output.format == SEARCH_INDEX:
-        documents = result.published(document_id(job_name, result.keys))
-        return documents, _index_sink(spark, output, documents.schema)
-    rows = result.published()
+        return _index_sink(spark, output, schema)
     if output.format in FILE_FORMATS:
-        return rows, _file_sink(spark, output, rows.schema, result.keys)
+        return _file_sink(spark, output, schema, result.keys)
     if output.format == CONSOLE:
-        return rows, Console(spark, job_name, rows.schema, result.keys, int(output.options.get("numRows", SHOWN_ROWS)))
-    return rows, Connector(output.format, output.path, output.options)
+        return Console(spark, job_name, schema, result.keys, int(output.options.get("numRows", SHOWN_ROWS)))
+    return Connector(output.format, output.path, output.options)
 
 
 def _file_sink(spark: SparkSession, output: Output, schema: StructType, keys: Sequence[str]) -> Sink:

@@ -12,17 +12,21 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import AnsiIntervalType, DecimalType, TimestampNTZType, TimestampType
 
 from tidegauge.functions.event_time import from_utc_wall_clock
 from tidegauge.functions.windows import WINDOW_COLUMNS, Windows, duration_micros
 from tidegauge.operators.crosstab import pair_counts
 from tidegauge.operators.profile import pivot_conditions, window_profile
+from tidegauge.operators.slices import sliced_profile
 from tidegauge.plans.errors import blame, require
-from tidegauge.settings import Crosstab, Job, Pivot, Profile, Source
+from tidegauge.plans.metrics import as_metrics, uses_distinct
+from tidegauge.settings import METRICS, STATS, Crosstab, Job, Pivot, Profile, Source
 
-METRICS = "metrics"
-STATS = "stats"
+EVENT_TIME = "_event_time"
+
+# Up to this many windows per event, aggregating it once for each costs less than the extra shuffle of slices.
+_CHEAP_OVERLAP = 4
 
 
 @dataclass(frozen=True)
@@ -61,8 +65,10 @@ def plan_profile(events: DataFrame, profile: Profile) -> Result:
     aggregates = [*_aggregates(events, profile.aggregations), *_pivot_aggregates(events, profile.pivot)]
     require(aggregates, "aggregations", "at least one aggregate is needed")
     with blame("aggregations"):
-        rows = window_profile(timed, "_event_time", windows, groups, aggregates)
+        rows = window_profile(timed, EVENT_TIME, windows, groups, aggregates)
     _require_distinct_names(rows, "aggregations")
+    if not events.isStreaming and profile.pivot is None:
+        rows = _by_slices(timed, windows, groups, profile.aggregations, rows)
     result = Result(rows, rows.columns[: len(WINDOW_COLUMNS) + len(groups)], profile.select_fields)
     require(_texts(profile.select_fields, "select_fields"), "select_fields", "at least one field is needed")
     with blame("select_fields"):
@@ -119,13 +125,13 @@ def closes_windows(profile: Profile) -> bool:
 
 def with_event_time(events: DataFrame, profile: Profile) -> DataFrame:
     """Add the instant that places each event in its windows, as `_event_time`, and the profile's watermark."""
-    timed = events.withColumn("_event_time", _instant(events, profile.window_field, "window_field"))
+    timed = events.withColumn(EVENT_TIME, _instant(events, profile.window_field, "window_field"))
     if profile.watermark_duration is None:
         return timed
     with blame("watermark_duration"):
         delay = f"{duration_micros(profile.watermark_duration)} microseconds"
     if closes_windows(profile):
-        return timed.withWatermark("_event_time", delay)
+        return timed.withWatermark(EVENT_TIME, delay)
     watched = _instant(events, profile.watermark_field, "watermark_field")
     return timed.withColumn("_watched_time", watched).withWatermark("_watched_time", delay)
 
@@ -138,6 +144,21 @@ def group_fields(profile: Profile) -> list[str]:
     return list(first_spelling.values())
 
 
+def _by_slices(
+    timed: DataFrame, windows: Windows, groups: Sequence[str], aggregations: Sequence[str], plain: DataFrame
+) -> DataFrame:
+    """The same rows as `plain`, computed by slices where the aggregates allow it and it saves work."""
+    if windows.overlap <= (1 if uses_distinct(aggregations) else _CHEAP_OVERLAP):
+        return plain
+    metrics = as_metrics(aggregations)
+    columns = plain.schema.fields[-len(aggregations) :]
+    # Adding up partial sums would change the precision of a decimal.
+    if metrics is None or any(isinstance(column.dataType, (DecimalType, AnsiIntervalType)) for column in columns):
+        return plain
+    named = {column.name: metric for column, metric in zip(columns, metrics)}
+    return sliced_profile(timed, EVENT_TIME, windows, groups, named)
+
+
 def _instant(events: DataFrame, field: str, setting: str) -> Column:
     require(isinstance(field, str), setting, "a field name is needed")
     with blame(setting):

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import AtomicType, StructType
-from py4j.protocol import Py4JJavaError
 
 from tidegauge.functions.columns import empty_frame
 from tidegauge.functions.windows import duration_micros
 from tidegauge.plans.errors import blame, require
-from tidegauge.plans.profile import METRICS, STATS, Result, closes_windows, plan_job
+from tidegauge.plans.metrics import uses_distinct
+from tidegauge.plans.profile import Result, closes_windows, plan_job
 from tidegauge.settings import (
     CONSOLE,
     FILE_FORMATS,
     JSON_LINES,
     KAFKA,
     LAYOUTS,
+    METRICS,
     RECORDED_TOPIC,
     SEARCH_INDEX,
+    STATS,
     Job,
     Output,
     Source,
@@ -28,9 +31,6 @@ from tidegauge.settings import (
 from tidegauge.sources.tables import BROKER_RECORD
 from tidegauge.sources.topics import envelope_columns
 
-_QUOTED_TEXT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""")
-_DISTINCT_CALL = re.compile(r"\(\s*distinct\b", re.IGNORECASE)
-
 
 def validate_job(spark: SparkSession, job: Job, streaming: bool = True) -> None:
     """Raise `SettingError` for the first setting that would keep the job from running as a stream, or as a batch."""
@@ -83,11 +83,11 @@ def _validate_stream(job: Job) -> None:
     trigger_millis(job.trigger)
     require(job.checkpoint_location or job.preview, "checkpoint_location", "a stream needs a checkpoint")
     require(job.state.partitions is None or job.state.partitions > 0, "state.partitions", "must be positive")
-    for text in job.profile.aggregations if job.profile else ():
+    if job.profile and (job.output or job.preview) and uses_distinct(job.profile.aggregations):
         require(
-            not _DISTINCT_CALL.search(_QUOTED_TEXT.sub("", text)),
+            closes_windows(job.profile) and (job.preview or job.output.mode == "append"),
             "aggregations",
-            f"a stream cannot compute {text!r}; use approx_count_distinct or run the job as a batch",
+            "a stream computes DISTINCT aggregates only for closed windows; use append mode or approx_count_distinct",
         )
 
 

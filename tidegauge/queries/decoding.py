@@ -12,7 +12,7 @@ from tidegauge.operators.messages import decode_messages, encode_message
 from tidegauge.operators.records import conform, flatten
 from tidegauge.queries import sql
 from tidegauge.queries.feeds import transaction_messages, transactions
-from tidegauge.record_types import TRANSACTION, RecordType
+from tidegauge.record_types import TRANSACTION
 from tidegauge.sources.tables import read_table
 from tidegauge.sources.topics import PAYLOAD
 
@@ -132,9 +132,12 @@ FROM txn_exports
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each transaction as a JSON `document` for a topic or an index, beside the values that a consumer reads from it."""
     message = encode_message(TRANSACTION.only("id", "time_field", "amount", "country"))
-    as_sent = RecordType(
-        {"id": "string", "time_millis": "bigint", "amount": "float", "country": "string"}, {"time_millis": "timeField"}
-    )
     documents = transactions(spark, sf_dir).select(message.alias("document"))
-    read_back = decode_messages(documents, "document", as_sent, keep=["document"])
-    return read_back.withColumn("key_count", F.array_size(F.json_object_keys("document")))
+    return documents.withColumn("sent", F.from_json("document", "map<string, string>")).selectExpr(
+        "document",
+        "sent.id AS id",
+        "bigint(sent.timeField) AS time_millis",
+        "float(sent.amount) AS amount",
+        "sent.country AS country",
+        "size(sent) AS key_count",
+    )

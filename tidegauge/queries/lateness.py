@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.jobs.late_repair import RepairableMetrics, recount_closed_windows
 from tidegauge.jobs.stream import open_job
 from tidegauge.operators.lateness import arrival_delays, losses_by_delay
-from tidegauge.plans.profile import METRICS, plan_profile
+from tidegauge.plans.profile import plan_profile
 from tidegauge.queries import sql
 from tidegauge.queries.feeds import (
     STANDARD_DELAY,
@@ -21,7 +21,7 @@ from tidegauge.queries.feeds import (
     transaction_source,
     transactions,
 )
-from tidegauge.settings import Output
+from tidegauge.settings import METRICS, Output
 from tidegauge.sources.reader import stream_records
 from tidegauge.storage import new_folder
 from tidegauge.streaming.monitors import LatenessLog, observe_input, watermark_report

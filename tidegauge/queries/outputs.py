@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.jobs.batch import run_batch
 from tidegauge.jobs.stream import open_job, replay_job
-from tidegauge.plans.profile import METRICS
 from tidegauge.queries import sql
 from tidegauge.queries.feeds import STANDARD_JOB, standard_profile, transaction_job
-from tidegauge.settings import CONSOLE, FILE_FORMATS, Output
+from tidegauge.settings import CONSOLE, FILE_FORMATS, METRICS, Output
 from tidegauge.streaming.runner import Runner
 
 

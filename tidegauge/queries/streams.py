@@ -7,24 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.functions.windows import WINDOW_COLUMNS
 from tidegauge.jobs.named import run_job_table
 from tidegauge.jobs.stream import open_job, replay_job, run_job
-from tidegauge.operators.duplicates import duplicate_counts
-from tidegauge.plans.profile import METRICS
 from tidegauge.queries import sql
-from tidegauge.queries.feeds import (
-    STANDARD_DELAY,
-    STANDARD_WINDOWS,
-    standard_profile,
-    state_for,
-    transaction_job,
-    transaction_source,
-)
-from tidegauge.settings import Output, Pivot, Profile, State
-from tidegauge.sinks.files import AppendedFiles
-from tidegauge.sources.reader import stream_records
+from tidegauge.queries.feeds import STANDARD_DELAY, standard_profile, state_for, transaction_job, transaction_source
+from tidegauge.settings import METRICS, Output, Pivot, Profile, State
 from tidegauge.sources.tables import read_table
 from tidegauge.storage import new_folder
-from tidegauge.streaming.replay import log_by_delivery, replay
-from tidegauge.streaming.runner import Flow, Runner
+from tidegauge.streaming.replay import log_by_delivery
 
 
 def _emitted_by_delivery(spark: SparkSession, sf_dir: str, profile: Profile, mode: str) -> DataFrame:
@@ -97,16 +85,14 @@ FROM {sql.TRANSACTIONS} GROUP BY window_start
 
 def stream_duplicate_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact duplicate counts of each closed window, also where the copies of an id arrive in different deliveries."""
-    source = transaction_source(sf_dir, "id", "time_field", "country")
-    folder = new_folder(spark, "duplicate_ids")
-    with replay(spark, source) as recording:
-        events = stream_records(spark, recording.source).withWatermark("time_field", STANDARD_DELAY)
-        counts = duplicate_counts(events, "time_field", STANDARD_WINDOWS, ["country"], "id")
-        counts = counts.select(*WINDOW_COLUMNS, "country", "id_count", "unique_ids", "duplicate_count")
-        sink = AppendedFiles(spark, f"{folder}/metrics", counts.schema)
-        flow = Flow(counts, sink, f"{folder}/checkpoint", state=state_for(spark, source, on_disk=True))
-        recording.play(Runner({METRICS: flow}))
-    return sink.read()
+    profile = standard_profile(
+        "count(id) AS id_count",
+        "count(DISTINCT id) AS unique_ids",
+        select_fields=("*", "id_count - unique_ids AS duplicate_count"),
+    )
+    job = transaction_job(spark, sf_dir, "duplicate_ids", profile=profile, output=Output("parquet"))
+    runner, _ = replay_job(spark, job)
+    return runner.read()
 
 
 STREAM_DUPLICATE_IDS_SQL = f"""

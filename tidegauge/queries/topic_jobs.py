@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import join_groups
 from tidegauge.jobs.stream import open_job, replay_job, run_job
 from tidegauge.plans.job_file import load_job
-from tidegauge.plans.profile import METRICS, STATS
 from tidegauge.queries import sql
 from tidegauge.queries.feeds import STANDARD_JOB, recorded, standard_profile, state_for, topic_job
 from tidegauge.record_types import TRANSACTION
-from tidegauge.settings import Output
+from tidegauge.settings import METRICS, STATS, Output
 from tidegauge.sinks.versions import Snapshot
 from tidegauge.sources.topics import load_topic
 from tidegauge.storage import new_folder
@@ -38,7 +37,7 @@ def profile_job_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     It is started once more at the end, when nothing new has arrived.
     """
     profile = standard_profile("count(id) AS count", "approx_count_distinct(id) AS countUniqueId")
-    runner, _ = replay_job(spark, topic_job(spark, sf_dir, replace(STANDARD_JOB, profile=profile)))
+    runner, _ = replay_job(spark, topic_job(spark, sf_dir, replace(STANDARD_JOB, profile=profile)), restart=True)
     runner.run_available()
     return runner.read()
 
@@ -72,13 +71,7 @@ def live_job_rehearsal(spark: SparkSession, sf_dir: str) -> DataFrame:
     The recording stands in for the broker, and the job is stopped when that ends. `python -m tidegauge stream job1`
     runs the same settings without end against the broker and index that a job file names.
     """
-    job = topic_job(spark, sf_dir, STANDARD_JOB, STANDARD_JOB.source.starting_offsets)
-    with replay(spark, job.source) as recording:
-        runner = open_job(spark, replace(job, source=recording.source))
-        with runner.running() as queries:
-            while recording.waiting:
-                recording.release()
-                queries[METRICS].processAllAvailable()
+    runner, _ = replay_job(spark, topic_job(spark, sf_dir, STANDARD_JOB, STANDARD_JOB.source.starting_offsets))
     return runner.read()
 
 

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidegauge.functions.windows import WEEKS, Windows
 from tidegauge.jobs.batch import run_batch
 from tidegauge.operators.messages import decode_messages
-from tidegauge.operators.slices import count, distinct_count, greatest, least, mean, row_count, sliced_profile, total
-from tidegauge.plans.profile import apply_profile, with_event_time
+from tidegauge.plans.profile import apply_profile
 from tidegauge.queries import sql
 from tidegauge.queries.feeds import STANDARD_WINDOWS, standard_profile, transaction_source, transactions
 from tidegauge.record_types import RecordType
@@ -19,13 +16,14 @@ from tidegauge.sources.tables import read_table
 
 def exact_id_profile(table: DataFrame, time: str, dimension: str, id_field: str, quantity: str) -> DataFrame:
     """The standard job's metrics for any table, counted exactly, given which of its columns play which part."""
-    timed = with_event_time(table, standard_profile(window_field=time))
-    metrics = {
-        "id_count": count(id_field),
-        "unique_ids": distinct_count(id_field),
-        "unique_quantities": distinct_count(quantity),
-    }
-    return sliced_profile(timed, "_event_time", STANDARD_WINDOWS, [dimension], metrics)
+    profile = standard_profile(
+        f"count({id_field}) AS id_count",
+        f"count(DISTINCT {id_field}) AS unique_ids",
+        f"count(DISTINCT {quantity}) AS unique_quantities",
+        by=[dimension],
+        window_field=time,
+    )
+    return apply_profile(table, profile)
 
 
 def transaction_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,9 +70,13 @@ FROM {sql.WINDOWED_TRANSACTIONS} GROUP BY ALL
 
 def group_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ids, distinct ids and the total amount of each account within its country and window."""
-    metrics = {"id_count": count("id"), "unique_ids": distinct_count("id"), "sum_amount": total("amount")}
-    groups = ["country", "account_id"]
-    return sliced_profile(transactions(spark, sf_dir), "time_field", STANDARD_WINDOWS, groups, metrics)
+    profile = standard_profile(
+        "count(id) AS id_count",
+        "count(DISTINCT id) AS unique_ids",
+        "sum(amount) AS sum_amount",
+        group_by_keys=["account_id"],
+    )
+    return apply_profile(transactions(spark, sf_dir), profile)
 
 
 GROUP_KEYS_SQL = f"""
@@ -86,14 +88,15 @@ FROM {sql.WINDOWED_TRANSACTIONS} GROUP BY ALL
 
 def group_window_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Metrics of the whole feed per window: rows, ids, and the exact numbers of ids, accounts and countries."""
-    metrics = {
-        "row_count": row_count(),
-        "id_count": count("id"),
-        "unique_ids": distinct_count("id"),
-        "unique_accounts": distinct_count("account_id"),
-        "unique_countries": distinct_count("country"),
-    }
-    return sliced_profile(transactions(spark, sf_dir), "time_field", STANDARD_WINDOWS, [], metrics)
+    profile = standard_profile(
+        "count(*) AS row_count",
+        "count(id) AS id_count",
+        "count(DISTINCT id) AS unique_ids",
+        "count(DISTINCT account_id) AS unique_accounts",
+        "count(DISTINCT country) AS unique_countries",
+        by=[],
+    )
+    return apply_profile(transactions(spark, sf_dir), profile)
 
 
 GROUP_WINDOW_ONLY_SQL = f"""
@@ -105,16 +108,15 @@ FROM {sql.WINDOWED_TRANSACTIONS} GROUP BY ALL
 
 def amount_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number, distinct number, minimum, maximum, mean and total of the amounts per window and country."""
-    amount = F.col("amount").cast("double")
-    metrics = {
-        "amount_count": count(amount),
-        "unique_amounts": distinct_count(amount),
-        "min_amount": least(amount),
-        "max_amount": greatest(amount),
-        "avg_amount": mean(amount),
-        "sum_amount": total(amount),
-    }
-    return sliced_profile(transactions(spark, sf_dir), "time_field", STANDARD_WINDOWS, ["country"], metrics)
+    profile = standard_profile(
+        "count(amount) AS amount_count",
+        "count(DISTINCT amount) AS unique_amounts",
+        "min(double(amount)) AS min_amount",
+        "max(double(amount)) AS max_amount",
+        "avg(amount) AS avg_amount",
+        "sum(amount) AS sum_amount",
+    )
+    return apply_profile(transactions(spark, sf_dir), profile)
 
 
 AMOUNT_SUMMARY_SQL = f"""
@@ -189,8 +191,17 @@ FROM {sql.WINDOWED_TRANSACTIONS} GROUP BY window_end, country
 
 def window_tumbling(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, distinct accounts and the total amount per country and week. Weeks count from the epoch, a Thursday."""
-    metrics = {"row_count": row_count(), "unique_accounts": distinct_count("account_id"), "sum_amount": total("amount")}
-    return sliced_profile(transactions(spark, sf_dir), "time_field", WEEKS, ["country"], metrics)
+    profile = Profile(
+        "time_field",
+        window_duration="1 week",
+        group_by_fields=["country"],
+        aggregations=[
+            "count(*) AS row_count",
+            "count(DISTINCT account_id) AS unique_accounts",
+            "sum(amount) AS sum_amount",
+        ],
+    )
+    return apply_profile(transactions(spark, sf_dir), profile)
 
 
 WINDOW_TUMBLING_SQL = f"""
@@ -226,15 +237,19 @@ FROM {sql.windowed(sql.TRANSACTIONS, 5 * 60, 2 * 60)} GROUP BY ALL
 
 def window_long_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trailing seven-day metrics per country for every hour, without copying each record into its 168 windows."""
-    amount = F.col("amount").cast("double")
-    metrics = {
-        "id_count": count("id"),
-        "unique_accounts": distinct_count("account_id"),
-        "avg_amount": mean(amount),
-        "max_amount": greatest(amount),
-    }
-    trailing_weeks = Windows.of("7 days", "1 hour")
-    return sliced_profile(transactions(spark, sf_dir), "time_field", trailing_weeks, ["country"], metrics)
+    profile = Profile(
+        "time_field",
+        window_duration="7 days",
+        slide_duration="1 hour",
+        group_by_fields=["country"],
+        aggregations=[
+            "count(id) AS id_count",
+            "count(DISTINCT account_id) AS unique_accounts",
+            "avg(amount) AS avg_amount",
+            "max(double(amount)) AS max_amount",
+        ],
+    )
+    return apply_profile(transactions(spark, sf_dir), profile)
 
 
 WINDOW_LONG_OVERLAP_SQL = f"""

@@ -9,6 +9,9 @@ from urllib.parse import urlparse
 
 from tidegauge.record_types import RecordType
 
+METRICS = "metrics"
+STATS = "stats"
+
 KAFKA = "kafka"
 RECORDED_TOPIC = "recorded_topic"
 JSON_LINES = "jsonl"
@@ -148,6 +151,11 @@ class Job:
     state: State = State()
     preview: bool = False
 
+    @property
+    def outputs(self) -> dict[str, Output | None]:
+        """The output of each result, by the result's name."""
+        return {METRICS: self.output, STATS: self.stats_output}
+
     def under(self, folder: str) -> Job:
         """The same job with its checkpoint and outputs in `folder`, unless it gives them absolute paths."""
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from tidegauge.functions.columns import quoted
+from tidegauge.operators.messages import decode_messages, encode_message
+from tidegauge.record_types import RecordType
 from tidegauge.sinks.base import BatchSink
 from tidegauge.sinks.files import FileFormat
 from tidegauge.sinks.versions import VERSION, ChangeLog, Snapshot
-from tidegauge.operators.messages import decode_messages, encode_message
-from tidegauge.record_types import RecordType
 
 DOC_ID = "_doc_id"
 
@@ -78,7 +78,7 @@ class BulkFiles(BatchSink):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, target: str, whole_result: bool):
-        self._record_type = RecordType.of(StructType([column for column in schema if column.name != DOC_ID]))
+        self._record_type = RecordType.of(schema)
         self._address = dict(zip(("_index", "_type"), target.split("/")))
         lines = StructType().add("value", StringType())
         layout = Snapshot if whole_result else ChangeLog

@@ -33,7 +33,7 @@ class VersionedFolder(BatchSink):
         self._folder = SharedPath(spark, path)
         self._schema = StructType([StructField(column.name, column.dataType) for column in schema])
         self._format = file_format
-        self._written: list[str] = []
+        self._written: dict[int, str] = {}
 
     def versions(self) -> list[int]:
         """The numbers of the batches that the folder holds, ascending."""
@@ -48,6 +48,13 @@ class VersionedFolder(BatchSink):
         else:
             self._add(rows, version)
 
+    def discard(self, *versions: int) -> None:
+        """Remove batches that are no longer needed, as far as this object wrote them. Those of earlier runs stay."""
+        for version in self._written.keys() & versions:
+            attempt = self._written.pop(version)
+            only_attempt = len(self._folder.glob(f"{VERSION}={version}/*")) == 1
+            SharedPath(self._spark, f"{self._path}/{posixpath.dirname(attempt) if only_attempt else attempt}").remove()
+
     def _add(self, rows: DataFrame, version: int) -> None:
         self._commit(rows, version, self._format.partition_by)
 
@@ -55,7 +62,7 @@ class VersionedFolder(BatchSink):
         attempt = f"{VERSION}={version}/write_attempt=a{uuid.uuid4().hex}"
         writer = rows.write.format(self._format.name).options(**self._format.options).partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self._path}/{attempt}")
-        self._written.append(attempt)
+        self._written[version] = attempt
 
     def _committed(self, version: int | str = "*") -> dict[int, str]:
         """The folder of each completely written batch, by ascending number."""
@@ -66,11 +73,9 @@ class VersionedFolder(BatchSink):
         return self._format.read(self._spark, folders, StructType([*self._schema, *extra]), base=self._path)
 
     def _release(self, in_use: Collection[str]) -> None:
-        """Remove the batches that this object wrote before its latest one and that hold none of the folders in use."""
-        for attempt in self._written[:-1]:
-            if not any(attempt in folder for folder in in_use):
-                SharedPath(self._spark, f"{self._path}/{attempt}").remove()
-                self._written.remove(attempt)
+        """Discard the batches before the latest one that hold none of the folders in use."""
+        earlier = list(self._written.items())[:-1]
+        self.discard(*(version for version, attempt in earlier if not any(attempt in folder for folder in in_use)))
 
 
 class ChangeLog(VersionedFolder):

@@ -33,11 +33,9 @@ def load_files(
     return reader.format(file_format).schema(schema).options(**options).load(path)
 
 
-def load_lines(
-    spark: SparkSession, path: str, options: Mapping[str, str], streaming: bool, schema: StructType | str = "value string"
-) -> DataFrame:
-    """Every line that holds more than spaces and tabs, as `value`."""
-    return load_files(spark, "text", path, schema, options, streaming).where(F.col("value").rlike(r"[^ \t]"))
+def load_lines(spark: SparkSession, path: str, options: Mapping[str, str], streaming: bool) -> DataFrame:
+    """Every line that holds more than spaces and tabs, as `value`, beside any partition columns of its folder."""
+    return load_files(spark, "text", path, "value string", options, streaming).where(F.col("value").rlike(r"[^ \t]"))
 
 
 def read_json_lines(
@@ -48,6 +46,9 @@ def read_json_lines(
     `partitions` gives the name and type of each column that stands in folder names of the form `name=value`.
     """
     partitions = partitions or {}
-    lines = load_lines(spark, path, {}, streaming=False, schema=RecordType({"value": "string", **partitions}).schema)
+    lines = load_lines(spark, path, {}, streaming=False)
+    lines = lines.withColumns(
+        {name: (F.col(name) if name in lines.columns else F.lit(None)).cast(kind) for name, kind in partitions.items()}
+    )
     parsed = parse_messages(lines, "value", record_type, keep=list(partitions))
     return parsed.select(*partitions, F.col("_readable").alias("readable"), *map(quoted, record_type.fields))

@@ -15,6 +15,7 @@ from tidegauge.functions.windows import Windows, duration_micros
 from tidegauge.operators.lateness import lateness_counts
 from tidegauge.sinks.base import BatchSink
 from tidegauge.sinks.versions import ChangeLog
+from tidegauge.streaming.notes import BatchNotes
 
 _INPUT_METRICS = "input"
 
@@ -54,13 +55,12 @@ class LatenessLog(BatchSink):
     """Logs how many records of each micro-batch and group came too late for some or all of their windows.
 
     Spark reports only one total of dropped rows, counted after partial aggregation. This sink takes the raw records.
-    Each logged batch carries the newest event time so far, so the log is all the state that a restart needs.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        folder: str,
         schema: StructType,
         keys: Sequence[str],
         time_field: str,
@@ -71,26 +71,22 @@ class LatenessLog(BatchSink):
         self._time_field = time_field
         self._windows = windows
         self._delay = duration_micros(delay)
-        self._log = ChangeLog(spark, path, self._count(empty_frame(spark, schema), None).schema)
+        self._notes = BatchNotes(spark, f"{folder}/notes")
+        self._log = ChangeLog(spark, f"{folder}/counts", self._count(empty_frame(spark, schema), None).schema)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        self._log.write(self._count(rows, self._newest_before(version)), version)
+        if self._notes.read(version):
+            return
+        closed = self._notes.read(version - 1).get("last_closed")
+        self._log.write(self._count(rows, closed), version)
+        closed_now = F.greatest(self._windows.last_closed(F.max("newest_event"), self._delay), F.lit(closed))
+        self._notes.write(version, last_closed=self._log.batches(version).agg(closed_now).first()[0])
 
     def read(self) -> DataFrame:
         return self._log.read().drop("newest_event")
 
-    def _count(self, rows: DataFrame, newest_micros: int | None) -> DataFrame:
-        newest = F.timestamp_micros(F.lit(newest_micros).cast("bigint"))
-        last_closed = self._windows.last_closed(newest, self._delay)
-        counts = lateness_counts(rows, self._keys, self._time_field, self._windows, last_closed)
-        return counts.withColumn("newest_event", F.greatest("newest_event", newest))
-
-    def _newest_before(self, version: int) -> int | None:
-        for earlier in range(version - 1, -1, -1):
-            rows, newest = self._log.batches(earlier).agg(F.count("*"), F.unix_micros(F.max("newest_event"))).first()
-            if rows:
-                return newest
-        return None
+    def _count(self, rows: DataFrame, last_closed: int | None) -> DataFrame:
+        return lateness_counts(rows, self._keys, self._time_field, self._windows, F.lit(last_closed).cast("bigint"))
 
 
 def observe_input(events: DataFrame, time_field: str) -> DataFrame:

@@ -23,6 +23,8 @@ from tidegauge.streaming.runner import Progress, Runner
 
 DELIVERY = "delivery_no"
 
+_ATOMIC_FOLDER_MOVES = ("file", "hdfs")
+
 
 class Replay:
     """A staged recording whose deliveries can be released to a watched folder. `source` reads that folder."""
@@ -44,17 +46,17 @@ class Replay:
         staged.move_to(f"{self.source.path}/delivery_{delivery_no}")
         return delivery_no
 
-    def play(self, runner: Runner) -> dict[int, Progress]:
-        """Run the flows once for each waiting delivery, and return their progress by delivery.
+    def play(self, runner: Runner, restart: bool = False) -> dict[int, Progress]:
+        """Give the flows each waiting delivery as one micro-batch, and return their progress by delivery.
 
-        The flows stop between deliveries and resume from their checkpoints. That makes each delivery exactly one
-        micro-batch of many files, also on storage where a folder does not appear all at once.
+        With `restart` they are stopped between deliveries and resume from their checkpoints. That is also done on
+        storage where a moved folder appears file by file, since a running flow could take half a delivery there.
         """
-        progress = {}
-        while self.waiting:
-            delivery_no = self.release()
-            progress[delivery_no] = runner.run_available()
-        return progress
+        deliveries = range(len(self.waiting))
+        if restart or SharedPath(self._spark, self._folder).scheme not in _ATOMIC_FOLDER_MOVES:
+            return {self.release(): runner.run_available() for _ in deliveries}
+        with runner.running() as catch_up:
+            return {self.release(): catch_up() for _ in deliveries}
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -24,6 +24,12 @@ _ROCKSDB_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# In update mode closing a window emits nothing, so no batch without data is run for it. Instead each batch judges
+# lateness by the latest watermark, where Spark would use the one before it for the sake of chained aggregations.
+_PROMPT_LATENESS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 # On a mounted file system a plain rename is atomic. Spark's default takes several child processes for each one.
 _PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -56,6 +62,8 @@ class Flow:
             settings["spark.sql.shuffle.partitions"] = str(self.state.partitions)
         if self.state.on_disk:
             settings |= _ROCKSDB_STATE
+        if self.mode == "update":
+            settings |= _PROMPT_LATENESS
         if SharedPath(spark, self.checkpoint).scheme == "file":
             settings |= _PLAIN_RENAMES
         # A stream copies the session's settings as it starts, so they need to hold only for this call.
@@ -70,26 +78,47 @@ class Runner:
         self.flows = dict(flows)
 
     def run_available(self) -> Progress:
-        """Process what has arrived since the last run and stop. Returns each flow's recent progress reports."""
-        with self.running(available_now=True) as queries:
+        """Process what has arrived since the last run and stop. Returns the reports of each flow's recent batches."""
+        with self._started(available_now=True) as queries:
             _await_all(queries)
-            return {name: query.recentProgress for name, query in queries.items()}
+            return {name: _batches_after(query, -1) for name, query in queries.items()}
 
     def run_until_idle(self) -> Progress:
         """Refresh on the trigger's timer until a refresh finds no new input, then stop."""
-        with self.running() as queries:
-            for query in queries.values():
-                query.processAllAvailable()
-            return {name: query.recentProgress for name, query in queries.items()}
+        with self.running() as catch_up:
+            return catch_up()
 
     def run_forever(self) -> None:
         """Refresh on the trigger's timer until a flow fails or all are stopped."""
-        with self.running() as queries:
+        with self._started(available_now=False) as queries:
             _await_all(queries)
 
     @contextmanager
-    def running(self, available_now: bool = False) -> Iterator[dict[str, StreamingQuery]]:
-        """Keep the flows running for the length of a `with` block."""
+    def running(self) -> Iterator[Callable[[], Progress]]:
+        """Keep the flows running for the length of a `with` block.
+
+        Gives a function that waits until they have processed all input so far, and returns their progress since its
+        last call.
+        """
+        last_batch = dict.fromkeys(self.flows, -1)
+
+        def catch_up() -> Progress:
+            progress = {}
+            for name, query in queries.items():
+                query.processAllAvailable()
+                progress[name] = _batches_after(query, last_batch[name])
+                last_batch[name] = max((report.batchId for report in progress[name]), default=last_batch[name])
+            return progress
+
+        with self._started(available_now=False) as queries:
+            yield catch_up
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """What a flow's sink holds now; by default the first flow's."""
+        return self.flows[name or next(iter(self.flows))].sink.read()
+
+    @contextmanager
+    def _started(self, available_now: bool) -> Iterator[dict[str, StreamingQuery]]:
         queries: dict[str, StreamingQuery] = {}
         try:
             for name, flow in self.flows.items():
@@ -99,9 +128,10 @@ class Runner:
             for query in queries.values():
                 query.stop()
 
-    def read(self, name: str | None = None) -> DataFrame:
-        """What a flow's sink holds now; by default the first flow's."""
-        return self.flows[name or next(iter(self.flows))].sink.read()
+
+def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """The reports of later batches, without those that a query also makes while it is idle."""
+    return [report for report in query.recentProgress if report.batchId > batch_id and "addBatch" in report.durationMs]
 
 
 def _await_all(queries: Mapping[str, StreamingQuery]) -> None:

@@ -1,0 +1,82 @@
+"""Exact distinct counts on a stream, which Spark's streaming aggregation does not offer.
+
+They could be had from a state-store entry per window and value. But that is a keyed read, write and delete for every
+record and each of its windows, which measures more than ten times slower than what is done here: the records of open
+windows wait in columnar files, and each window is aggregated as a table, once, when it closes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from tidegauge.functions.windows import Windows, duration_micros
+from tidegauge.sinks.base import BatchSink
+from tidegauge.sinks.versions import ChangeLog
+from tidegauge.streaming.notes import BatchNotes
+
+
+class WindowBuffer(BatchSink):
+    """Takes a stream of records, and appends the `aggregate` of each window to `sink` when the window closes.
+
+    `aggregate` gets the waiting records and a condition on `window_start` that picks the closing windows.
+
+    As with a watermark, a window closes after the batch that brings a record `delay` past its end, and a later record
+    counts only in those of its windows that are still open. A batch is released once all of its windows have closed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        time_field: str,
+        windows: Windows,
+        delay: str,
+        aggregate: Callable[[DataFrame, Column], DataFrame],
+        sink: BatchSink,
+    ):
+        self._time_field = time_field
+        self._windows = windows
+        self._delay = duration_micros(delay)
+        self._aggregate = aggregate
+        self._sink = sink
+        self._notes = BatchNotes(spark, f"{folder}/notes")
+        self._records = ChangeLog(spark, f"{folder}/records", StructType([*schema]).add("_last_window", LongType()))
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        if self._notes.read(version):
+            return
+        before = self._notes.read(version - 1)
+        closed, waiting = before.get("last_closed"), dict(before.get("waiting", []))
+
+        last_window, closes = self._buffer(rows, version, closed)
+        if last_window is not None:
+            waiting[version] = last_window
+        if closes is not None and (closed is None or closes > closed):
+            records = self._still_open(self._records.batches(*waiting), closed)
+            number = self._windows.last_number("window_start")
+            closing = (number <= closes) if closed is None else number.between(closed + 1, closes)
+            self._sink.write(self._aggregate(records, closing), version)
+            closed = closes
+
+        finished = [batch for batch, last in waiting.items() if last <= closed]
+        self._notes.write(version, last_closed=closed, waiting=[w for w in waiting.items() if w[0] not in finished])
+        self._records.discard(*finished)
+
+    def read(self) -> DataFrame:
+        return self._sink.read()
+
+    def _buffer(self, rows: DataFrame, version: int, closed: int | None) -> tuple[int | None, int | None]:
+        """Store the records that have an open window. Returns their last window, and the last one that they close."""
+        numbered = rows.withColumn("_last_window", self._windows.last_number(self._time_field))
+        self._records.write(self._still_open(numbered, closed), version)
+        closes = self._windows.last_closed(F.max(self._time_field), self._delay)
+        return self._records.batches(version).agg(F.max("_last_window"), closes).first()
+
+    @staticmethod
+    def _still_open(records: DataFrame, closed: int | None) -> DataFrame:
+        return records.where("_last_window IS NOT NULL" if closed is None else f"_last_window > {closed}")
