@@ -28,16 +28,22 @@ def from_epoch(count: Column, unit: str = "millis") -> Column:
     return F.timestamp_micros(F.when(count.between(0, _END_OF_RANGE_MICROS // micros - 1), count) * micros)
 
 
-def from_epoch_of_any_unit(count: Column) -> Column:
-    """A struct of the `unit` that the size of `count` suggests and the `instant` meant, or null if none fits."""
-    readings = (
-        F.when(
-            count.between(0, _GUESS_LIMIT_MICROS // micros - 1),
-            F.struct(F.lit(unit).alias("unit"), F.timestamp_micros(count * micros).alias("instant")),
-        )
+def from_any_form(value: Column) -> Column:
+    """A struct of the `form` of a JSON value, given as a variant, and the `instant` that it means; else null.
+
+    The form is `text` for ISO text, and for an integer the epoch unit that its size suggests.
+    """
+    count, written = value.try_cast("bigint"), from_iso_text(value.try_cast("string"))
+
+    def reading(form: str, instant: Column) -> Column:
+        return F.struct(F.lit(form).alias("form"), instant.alias("instant"))
+
+    counted = (
+        F.when(count.between(0, _GUESS_LIMIT_MICROS // micros - 1), reading(unit, F.timestamp_micros(count * micros)))
         for unit, micros in EPOCH_UNIT_MICROS.items()
     )
-    return F.coalesce(*readings)
+    is_integer = F.schema_of_variant(value) == "BIGINT"
+    return F.when(is_integer, F.coalesce(*counted)).when(F.isnotnull(written), reading("text", written))
 
 
 def from_iso_text(text: Column) -> Column:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# Random, so that no payload can bring a closing marker of its own.
+_MARKER = f"end{secrets.token_hex(4)}"
 
 
 def with_json_object(rows: DataFrame, text: Column, content: StructType | MapType) -> DataFrame:
@@ -16,14 +20,18 @@ def with_json_object(rows: DataFrame, text: Column, content: StructType | MapTyp
     left null because its value had another type.
 
     On its own `from_json` ignores whatever follows the first value, and reports a broken document just like a mistyped
-    field. Nesting the text in an outer object with a closing marker tells these cases apart in the same parse. The
-    generator keeps Catalyst from copying the parse into every later filter.
+    field. Nesting the text as the only element of a list, with a closing marker after it, tells these cases apart in
+    the same parse. The generator keeps Catalyst from copying the parse into every later filter.
     """
-    wrapper = StructType().add("content", content).add("closed", BooleanType()).add("fault", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}')), wrapper, _STRICT_JSON)
+    wrapper = StructType().add("content", ArrayType(content)).add(_MARKER, BooleanType()).add("fault", StringType())
+    nested = F.concat(F.lit('{"content":['), text, F.lit(f'],"{_MARKER}":true}}'))
     return (
-        rows.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-        .selectExpr("*", "if(_parsed.closed, _parsed.content, NULL) AS _object", "isnotnull(_parsed.fault) AS _mistyped")
+        rows.select("*", F.explode(F.array(F.from_json(nested, wrapper, _STRICT_JSON))).alias("_parsed"))
+        .selectExpr(
+            "*",
+            f"if(_parsed.{_MARKER} AND size(_parsed.content) = 1, _parsed.content[0], NULL) AS _object",
+            "isnotnull(_parsed.fault) AS _mistyped",
+        )
         .drop("_parsed")
     )
 
@@ -45,17 +53,12 @@ def mark_strings(text: Column) -> Column:
 
 def marked_type(value: Column) -> Column:
     """The JSON type of a value that was parsed as text after `mark_strings`."""
-    first = F.left(value, F.lit(1))
+    first = F.ascii(value)
     return (
         F.when(F.isnull(value), "null")
-        .when(first == " ", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+        .when(first == ord(" "), "string")
+        .when(first == ord("{"), "object")
+        .when(first == ord("["), "array")
+        .when(first.isin(ord("t"), ord("f")), "boolean")
         .otherwise("number")
     )
-
-
-def marked_string(value: Column) -> Column:
-    """The original text of a marked value, or null if it was not a JSON string."""
-    return F.when(value.startswith(" "), F.substr(value, F.lit(2)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tidegauge.operators.profile import newest_rows
 from tidegauge.plans.destinations import open_sink, output_rows
 from tidegauge.plans.profile import narrow_source, plan_job
 from tidegauge.plans.validation import validate_job
+from tidegauge.session import session_settings
 from tidegauge.settings import JSON_LINES, KAFKA, METRICS, RECORDED_TOPIC, Job
 from tidegauge.sinks.base import Sink
 from tidegauge.sinks.console import SHOWN_ROWS
@@ -77,8 +79,9 @@ def _backfill(events: DataFrame, job: Job) -> Backfill:
     for name, result in plan_job(events, job).items():
         output = replace(job.outputs[name], mode="complete", layout=None)
         destinations[name] = output_rows(result, output, job.name), open_sink(result, output, job.name)
-    for rows, sink in destinations.values():
-        sink.write(rows, sink.next_version())
+    with session_settings(events.sparkSession, job.spark_settings) if job.spark_settings else nullcontext():
+        for rows, sink in destinations.values():
+            sink.write(rows, sink.next_version())
     read, timed = events.agg(F.count("*"), F.count(job.profile.window_field if job.profile else "*")).first()
     log.info("Job %s read %d records and dropped %d without an event time", job.name, read, read - timed)
     return Backfill(read, read - timed, {name: sink for name, (_, sink) in destinations.items()})

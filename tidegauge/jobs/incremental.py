@@ -24,8 +24,8 @@ class IncrementalProfile:
     in which that load was the first to see the id. A run counts its own first sightings and adds its totals to the
     groups that it touches. It reads only the ledger's partitions for those windows, and never an earlier load.
 
-    The profile is written last, under the load's number, and that is the record of the load being done. A run that
-    stopped half-way is simply repeated.
+    Both are written under the load's number, the profile last, so the loads that are done are those in the ledger up to
+    the profile's latest. A run that stopped half-way is simply repeated.
     """
 
     def __init__(
@@ -59,7 +59,8 @@ class IncrementalProfile:
 
     def loads_done(self) -> list[int]:
         """The numbers of the loads that the profile holds, ascending."""
-        return self._profile.versions()
+        merged = self._profile.versions()
+        return [load_no for load_no in self._ledger.versions() if merged and load_no <= merged[-1]]
 
     def merge(self, records: DataFrame, load_no: int) -> bool:
         """Merge in one load, unless it is done already; returns whether it was new. Loads come in ascending order."""
@@ -68,6 +69,8 @@ class IncrementalProfile:
             return False
         if done and load_no < done[-1]:
             raise ValueError(f"load {load_no} comes too late: the profile already holds load {done[-1]}")
+        if unfinished := set(self._ledger.versions()) - {*done, load_no}:
+            raise ValueError(f"load {min(unfinished)} stopped half-way and must be run again first")
         values = {self._id: F.col(self._id), "_amount": F.col(self._amount).cast("double")}
         marked = mark_windows(records, self._time_field, self._windows, self._groups, values)
         self._ledger.write(self._first_sightings(marked, done), load_no)

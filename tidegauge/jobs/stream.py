@@ -77,7 +77,8 @@ def replay_job(spark: SparkSession, job: Job, restart: bool = False) -> tuple[Ru
 
 
 def _flow(job: Job, name: str, rows: DataFrame, sink: Sink, mode: str) -> Flow:
-    return Flow(rows, sink, f"{job.checkpoint_location}/{name}", mode, job.state, trigger_millis(job.trigger))
+    checkpoint = f"{job.checkpoint_location}/{name}"
+    return Flow(rows, sink, checkpoint, mode, job.state, trigger_millis(job.trigger), job.spark_settings)
 
 
 def _buffered_flow(job: Job, events: DataFrame, planned: Result) -> Flow:

@@ -4,59 +4,109 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidegauge.functions.columns import finite, join_groups
 from tidegauge.storage import materialize
 
+# The most distinct values that one task is given: 32 MB of numbers.
+MAX_TASK_VALUES = 2_000_000
+
+_STATS = "passes int, kept_count bigint, removed_count bigint, mean double, stddev double"
+
 
 def clipped_stats(
-    rows: DataFrame, keys: Sequence[str], measure: Column | str, deviations: float = 3.0, max_passes: int = 10
+    rows: DataFrame,
+    keys: Sequence[str],
+    measure: Column | str,
+    deviations: float = 3.0,
+    max_passes: int = 10,
+    max_task_values: int = MAX_TASK_VALUES,
 ) -> DataFrame:
     """Per group: `passes`, `kept_count`, `removed_count`, and the `mean` and sample `stddev` of the values kept.
 
     Each pass removes the finite values that lie more than `deviations` standard deviations from the mean of those kept
     so far. `passes` counts the passes that removed something.
 
-    The input is read once and reduced to its distinct values with their frequencies. The kept values always form an
-    interval, so a pass only has to hand one row of limits per group to the next.
+    The input is read once and reduced to its distinct values with their frequencies. A group with few enough of them
+    makes all its passes in one task. A larger group is never gathered: each of its passes is an aggregation.
     """
+    if deviations < 1:
+        raise ValueError("less than one deviation could remove every value")
     values = rows.select(*keys, finite(measure).cast("double").alias("_value")).where("_value IS NOT NULL")
     values = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_weight")), "clipping_values")
+    large = values.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > max_task_values)
+    if large.isEmpty():
+        return _clip_in_tasks(values, keys, deviations, max_passes)
+    large = materialize(large, "clipping_groups")
+    in_tasks = _clip_in_tasks(join_groups(values, large, keys, "left_anti"), keys, deviations, max_passes)
+    return in_tasks.union(_clip_by_aggregation(join_groups(values, large, keys, "left_semi"), keys, deviations, max_passes))
+
+
+def _clip_in_tasks(values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        ordered = group.select(["_value", "_weight"]).sort_by("_value")
+        value, weight = ordered["_value"].to_numpy(), ordered["_weight"].to_numpy()
+        total = weight.sum()
+        for passes in range(max_passes + 1):
+            kept = weight.sum()
+            mean = value[0] if len(value) == 1 else np.average(value, weights=weight)
+            stddev = np.sqrt(np.sum(weight * (value - mean) ** 2) / (kept - 1)) if kept > 1 else None
+            inside = np.abs(value - mean) <= deviations * (stddev or 0)
+            if inside.all():
+                break
+            value, weight = value[inside], weight[inside]
+        stats = {
+            "passes": pa.array([passes], pa.int32()),
+            "kept_count": [kept],
+            "removed_count": [total - kept],
+            "mean": [mean],
+            "stddev": pa.array([stddev], pa.float64()),
+        }
+        return pa.table({key: group[key].slice(0, 1) for key in keys} | stats)
+
+    schema = StructType([*(values.schema[key] for key in keys), *StructType.fromDDL(_STATS)])
+    return values.groupBy(*keys).applyInArrow(clip, schema)
+
 
+def _clip_by_aggregation(values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int) -> DataFrame:
+    """The kept values always form an interval, so a pass hands only one row of limits per group to the next."""
     limits = values.groupBy(*keys).agg(
         F.expr("min(_value) AS _low"),
         F.expr("max(_value) AS _high"),
-        F.expr("min_by(_value, abs(_value)) AS _origin"),
         F.expr("sum(_weight) AS _total"),
         F.expr("sum(_weight) AS _previous"),
         F.expr("0 AS passes"),
     )
-    stats = _stats_within(values, limits, keys)
+    stats = _stats_within(values, materialize(limits, "clipping_limits"), keys)
+    reach = f"{float(deviations)}D * coalesce(stddev, 0)"
     for _ in range(max_passes):
-        reach = f"{float(deviations)}D * coalesce(stddev, 0)"
-        limits = stats.select(
+        limits = stats.selectExpr(
             *keys,
-            F.expr(f"greatest(_least, mean - {reach}) AS _low"),
-            F.expr(f"least(_greatest, mean + {reach}) AS _high"),
-            F.expr("greatest(_least, least(_greatest, 0)) AS _origin"),
+            f"greatest(_least, mean - {reach}) AS _low",
+            f"least(_greatest, mean + {reach}) AS _high",
             "_total",
-            F.expr("kept_count AS _previous"),
+            "kept_count AS _previous",
             "passes",
         )
         stats = _stats_within(values, limits, keys)
-    return stats.select(*keys, "passes", "kept_count", F.expr("_total - kept_count AS removed_count"), "mean", "stddev")
+        if stats.where("kept_count < _previous").isEmpty():
+            break
+    return stats.selectExpr(*keys, "passes", "kept_count", "_total - kept_count AS removed_count", "mean", "stddev")
 
 
 def _stats_within(values: DataFrame, limits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Statistics of each group's values within its limits.
 
-    Sums are taken around `_origin`, the point of the kept range that is nearest to zero. That keeps the variance of a
-    tight cluster of large values accurate, and unlike the last mean it is not dragged away by a huge outlier.
+    Sums are taken around the point of that range which is nearest to zero. That keeps the variance of a tight cluster
+    of large values accurate, and unlike the last mean it is not dragged away by a huge outlier.
     """
     sums = (
-        join_groups(values, limits, keys)
+        join_groups(values, limits.withColumn("_origin", F.expr("greatest(_low, least(_high, 0))")), keys)
         .where("_value BETWEEN _low AND _high")
         .groupBy(*keys, "_origin", "_total", "_previous", "passes")
         .agg(
@@ -67,13 +117,12 @@ def _stats_within(values: DataFrame, limits: DataFrame, keys: Sequence[str]) ->
             F.expr("max(_value) AS _greatest"),
         )
     )
-    return sums.withColumns(
+    scatter = "if(_least = _greatest, 0, greatest(_squares - _sum * _sum / kept_count, 0))"
+    stats = sums.withColumns(
         {
             "passes": F.expr("passes + int(kept_count < _previous)"),
             "mean": F.expr("if(_least = _greatest, _least, _origin + _sum / kept_count)"),
-            "stddev": F.expr(
-                """sqrt(try_divide(if(_least = _greatest, 0, greatest(_squares - _sum * _sum / kept_count, 0)),
-                                   kept_count - 1))"""
-            ),
+            "stddev": F.expr(f"sqrt(try_divide({scatter}, kept_count - 1))"),
         }
     )
+    return materialize(stats, "clipping_limits")

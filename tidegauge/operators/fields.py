@@ -125,25 +125,22 @@ def spelling_variants(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 def json_key_counts(messages: DataFrame, keys: Sequence[str], payload: str) -> DataFrame:
     """Per group, top-level `key_name` and JSON `value_type`: the `message_count` of the payloads that carry it.
 
-    Only payloads that are one JSON object count. A key that is written twice counts once, with its last value.
+    Only payloads that are one JSON object count. A key that is written twice counts once, with its last value. Messages
+    come in few shapes, so the shapes are counted first and only then taken apart.
     """
     as_text = T.MapType(T.StringType(), T.StringType())
-    objects = with_json_object(messages, mark_strings(payload_text(payload)), as_text).select(
-        *keys,
-        "_object",
-        F.expr(
-            """if(size(array_distinct(map_keys(_object))) < size(_object), reverse(map_keys(_object)), NULL)
-               AS _repeated_from_end"""
-        ),
+    shapes = (
+        with_json_object(messages, mark_strings(payload_text(payload)), as_text)
+        .select(*keys, F.map_keys("_object").alias("_keys"), F.transform(F.map_values("_object"), marked_type).alias("_types"))
+        .groupBy(*keys, "_keys", "_types")
+        .agg(F.count("*").alias("_messages"))
     )
     return (
-        objects.select(*keys, "_repeated_from_end", F.posexplode("_object").alias("_position", "key_name", "_value"))
-        .where(
-            """_repeated_from_end IS NULL
-               OR array_position(_repeated_from_end, key_name) = size(_repeated_from_end) - _position"""
-        )
-        .groupBy(*keys, "key_name", marked_type(F.col("_value")).alias("value_type"))
-        .agg(F.count("*").alias("message_count"))
+        shapes.withColumn("_repeating", F.expr("if(size(array_distinct(_keys)) < size(_keys), reverse(_keys), NULL)"))
+        .selectExpr("*", "posexplode(_keys) AS (_position, key_name)")
+        .where("_repeating IS NULL OR array_position(_repeating, key_name) = size(_repeating) - _position")
+        .groupBy(*keys, "key_name", F.expr("_types[_position] AS value_type"))
+        .agg(F.sum("_messages").alias("message_count"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F, types as T
 
 from tidegauge.functions.columns import finite, floor_div, quoted
-from tidegauge.functions.event_time import EPOCH_UNIT_MICROS, date_from_offset_text, from_epoch
+from tidegauge.functions.event_time import EPOCH_UNIT_MICROS, date_from_offset_text
 from tidegauge.functions.json_objects import payload_text, with_json_object
 from tidegauge.record_types import RecordType
 
@@ -28,7 +28,7 @@ def parse_messages(messages: DataFrame, payload: str, record_type: RecordType, k
 
     def from_wire(value: Column, kind: T.DataType) -> Column:
         if isinstance(kind, T.TimestampType):
-            return from_epoch(value, record_type.time_unit)
+            return record_type.instant(value)
         if isinstance(kind, T.DateType):
             return date_from_offset_text(value)
         return value.try_cast(kind)

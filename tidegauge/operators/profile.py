@@ -24,37 +24,23 @@ def window_profile(
     Events without a time belong to no window. Each event is aggregated once for every window that holds it, so for
     heavily overlapping windows over a table `sliced_profile` does less work.
     """
-    grouped = assign_windows(events, time_field, windows).groupBy("_window", *groups).agg(*aggregates)
-    return with_window_bounds(grouped, windows)
+    if events.isStreaming:
+        windowed, number = _with_closing_windows(events, time_field, windows), windows.last_number("_window.start")
+    else:
+        windowed, number = with_window_number(events, time_field, windows), F.col("_window")
+    grouped = windowed.groupBy("_window", *groups).agg(*aggregates)
+    return grouped.select(*windows.bounds(number), "*").drop("_window")
 
 
-def assign_windows(events: DataFrame, time_field: str, windows: Windows) -> DataFrame:
-    """Repeat each event for every window that holds it, as the grouping column `_window`."""
-    window = F.window(time_field, f"{windows.duration} microseconds", f"{windows.slide} microseconds")
-    windowed = events.select("*", window.alias("_window"))
-    if not events.isStreaming:
-        return windowed
-    # A watermark starts at the epoch, which would close earlier windows before their first event. Ending them just
-    # after it keeps them open until the watermark first moves; `with_window_bounds` restores the true end.
-    open_at_first = F.col("_window").withField("end", F.expr("greatest(_window.end, timestamp_millis(1))"))
-    return windowed.select(
-        *map(quoted, events.columns), open_at_first.alias("_window", metadata=windowed.schema["_window"].metadata)
-    )
-
-
-def with_window_bounds(grouped: DataFrame, windows: Windows) -> DataFrame:
-    """Replace `_window` by leading `window_start` and `window_end` columns, which every file format can hold."""
-    return grouped.selectExpr(
-        "_window.start AS window_start",
-        f"timestamp_micros(unix_micros(_window.start) + {windows.duration}) AS window_end",
-        "*",
-    ).drop("_window")
+def with_window_number(events: DataFrame, time_field: str, windows: Windows) -> DataFrame:
+    """Repeat each event of a table for every window that holds it, adding that window's number as `_window`."""
+    return events.where(F.isnotnull(time_field)).select("*", windows.each_number(time_field).alias("_window"))
 
 
 def with_window_start(events: DataFrame, time_field: str, windows: Windows) -> DataFrame:
-    """Repeat each event of a table for every window that holds it, adding that window's `window_start`."""
-    numbered = events.where(F.isnotnull(time_field)).select("*", windows.each_number(time_field).alias("_number"))
-    return numbered.select("*", windows.start(F.col("_number")).alias("window_start")).drop("_number")
+    """Like `with_window_number`, but adding the window's `window_start`."""
+    numbered = with_window_number(events, time_field, windows)
+    return numbered.withColumn("window_start", windows.start(F.col("_window"))).drop("_window")
 
 
 def pivot_column_name(value: object, suffix: str = "") -> str:
@@ -80,3 +66,15 @@ def newest_rows(profile: DataFrame, keys: Sequence[str], count: int) -> DataFram
     """The first `count` rows by descending `window_start`, then by the other keys, nulls first."""
     order = [F.desc(key) if key == "window_start" else F.asc_nulls_first(quoted(key)) for key in keys]
     return profile.orderBy(*order).limit(count)
+
+
+def _with_closing_windows(events: DataFrame, time_field: str, windows: Windows) -> DataFrame:
+    """Repeat each event of a stream for its windows, as a `_window` whose state Spark releases by the watermark."""
+    window = F.window(time_field, f"{windows.duration} microseconds", f"{windows.slide} microseconds")
+    windowed = events.select("*", window.alias("_window"))
+    # A watermark starts at the epoch, which would close earlier windows before their first event. Ending them just
+    # after it keeps them open until the watermark first moves. Their true end follows from their start.
+    open_at_first = F.col("_window").withField("end", F.expr("greatest(_window.end, timestamp_millis(1))"))
+    return windowed.select(
+        *map(quoted, events.columns), open_at_first.alias("_window", metadata=windowed.schema["_window"].metadata)
+    )

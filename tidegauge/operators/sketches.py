@@ -12,6 +12,10 @@ from tidegauge.functions.windows import Windows
 from tidegauge.operators.profile import window_profile
 from tidegauge.operators.slices import distinct_value_profile
 
+# Past 128 groups in a task Spark stops hashing aggregates whose size it cannot know, and sorts all input rows instead.
+# Sketches take a few KB each, so many more of them fit.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
+
 # HyperLogLog with 2^12 registers: at most 4 KB per sketch, and a standard error of 1.6%.
 _SKETCH_BITS = 12
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows (Anderson et al., 2017).

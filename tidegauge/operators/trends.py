@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import join_groups
 from tidegauge.functions.windows import DAYS, WINDOW_COLUMNS, Windows, duration_micros
 
 
@@ -63,11 +64,9 @@ def leaders(profile: DataFrame, group: str, metric: str, places: int) -> DataFra
     """
     ranking = Window.partitionBy("window_start").orderBy(F.desc(metric), F.asc_nulls_last(group))
     totals = profile.groupBy("window_start").agg(F.sum(metric).alias("_total"))
-    return (
-        profile.withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .join(totals, "window_start")
-        .select(*WINDOW_COLUMNS, "place", group, metric, F.try_divide(metric, "_total").alias("share"))
+    placed = profile.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    return join_groups(placed, totals, ["window_start"]).select(
+        *WINDOW_COLUMNS, "place", group, metric, F.try_divide(metric, "_total").alias("share")
     )
 
 

@@ -130,10 +130,11 @@ def with_event_time(events: DataFrame, profile: Profile) -> DataFrame:
         return timed
     with blame("watermark_duration"):
         delay = f"{duration_micros(profile.watermark_duration)} microseconds"
-    if closes_windows(profile):
-        return timed.withWatermark(EVENT_TIME, delay)
-    watched = _instant(events, profile.watermark_field, "watermark_field")
-    return timed.withColumn("_watched_time", watched).withWatermark("_watched_time", delay)
+    watched = EVENT_TIME if closes_windows(profile) else "_watched_time"
+    if watched != EVENT_TIME:
+        timed = timed.withColumn(watched, _instant(events, profile.watermark_field, "watermark_field"))
+    # On a table a watermark has no effect, except that it keeps filters from reaching the scan.
+    return timed.withWatermark(watched, delay) if events.isStreaming else timed
 
 
 def group_fields(profile: Profile) -> list[str]:
@@ -177,11 +178,13 @@ def _groups(events: DataFrame, profile: Profile) -> list[str]:
 
 
 def _aggregates(events: DataFrame, aggregations: Sequence[str]) -> list[Column]:
-    if not _texts(aggregations, "aggregations"):
-        return []
-    with blame("aggregations"):
-        aggregates = [F.expr(text) for text in aggregations]
-        events.agg(*aggregates)
+    aggregates = []
+    for text in _texts(aggregations, "aggregations"):
+        with blame("aggregations"):
+            aggregates.append(F.expr(text))
+            # Selecting an expression aggregates the rows only if it holds an aggregate function.
+            is_aggregate = events.agg(aggregates[-1]).sameSemantics(events.select(aggregates[-1]))
+        require(is_aggregate, "aggregations", f"{text!r} is not an aggregate")
     return aggregates
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType, VariantType
 
-from tidegauge.functions.event_time import date_from_offset_text, from_epoch, from_epoch_of_any_unit, from_iso_text
-from tidegauge.functions.json_objects import mark_strings, marked_string, payload_text, with_json_object
+from tidegauge.functions.event_time import date_from_offset_text, from_any_form, from_epoch
+from tidegauge.functions.json_objects import payload_text, with_json_object
 from tidegauge.operators.messages import decode_messages, encode_message
 from tidegauge.operators.records import conform, flatten
 from tidegauge.queries import sql
@@ -82,19 +82,10 @@ FROM txn_exports
 def event_time_mixed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each message's event time and the form in which it was sent: seconds, millis, micros, ISO text or none."""
     key = TRANSACTION.json_key("time_field")
-    parsed = with_json_object(
-        transaction_messages(spark, sf_dir), mark_strings(payload_text(PAYLOAD)), StructType().add(key, StringType())
-    )
-    value = F.col("_object")[key]
-    readings = parsed.select(
-        *_POSITION,
-        F.when(~value.startswith(" "), value.try_cast("bigint")).alias("count"),
-        from_iso_text(marked_string(value)).alias("written"),
-    ).withColumn("counted", from_epoch_of_any_unit(F.col("count")))
-    return readings.selectExpr(
-        *_POSITION,
-        "coalesce(counted.unit, if(written IS NULL, 'none', 'text')) AS time_form",
-        "coalesce(counted.instant, written) AS event_time",
+    any_value = StructType().add(key, VariantType())
+    parsed = with_json_object(transaction_messages(spark, sf_dir), payload_text(PAYLOAD), any_value)
+    return parsed.withColumn("sent", from_any_form(F.col("_object")[key])).selectExpr(
+        *_POSITION, "coalesce(sent.form, 'none') AS time_form", "sent.instant AS event_time"
     )
 
 

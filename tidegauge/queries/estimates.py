@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.functions.windows import DAYS, WEEKS, WINDOW_COLUMNS
 from tidegauge.jobs.stream import run_job
-from tidegauge.operators.sketches import distinct_summaries, estimates_beside_exact, heavy_hitters, roll_up_summaries
+from tidegauge.operators.sketches import (
+    SKETCH_SETTINGS,
+    distinct_summaries,
+    estimates_beside_exact,
+    heavy_hitters,
+    roll_up_summaries,
+)
 from tidegauge.queries.feeds import (
     FOUR_HOURS,
     STANDARD_WINDOWS,
@@ -15,6 +21,7 @@ from tidegauge.queries.feeds import (
     transaction_job,
     transactions,
 )
+from tidegauge.session import session_settings
 from tidegauge.settings import Output
 from tidegauge.sinks.versions import Snapshot
 from tidegauge.storage import new_folder
@@ -31,7 +38,8 @@ def approx_distinct_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     fields = ["id", "account_id"]
     summaries = distinct_summaries(transactions(spark, sf_dir), "time_field", FOUR_HOURS, ["country"], fields)
     stored = Snapshot(spark, new_folder(spark, "distinct_summaries"), summaries.schema)
-    stored.write(summaries, stored.next_version())
+    with session_settings(spark, SKETCH_SETTINGS):
+        stored.write(summaries, stored.next_version())
     return roll_up_summaries(stored.read(), {"day": DAYS, "week": WEEKS}, [], fields).selectExpr(
         "grain", "period_start", "id_count", "id_distinct AS unique_ids", "account_id_distinct AS unique_accounts"
     )
@@ -40,24 +48,27 @@ def approx_distinct_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_percentiles_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The median, tail and number of distinct finite amounts of each closed window, from sketches kept on a stream.
 
-    A percentile's rank is off by at most a thousandth of the window's amounts.
+    The percentiles come from a KLL sketch of about 12 KB, whose rank error is under 0.3% of the window's amounts.
     """
     amount = "if(abs(amount) < float('Infinity'), amount, NULL)"
     profile = standard_profile(
         f"count({amount}) AS amount_count",
-        f"percentile_approx({amount}, array(0.5, 0.95, 0.99), 1000) AS percentiles",
+        f"kll_sketch_agg_float({amount}, 1000) AS sketch",
         f"approx_count_distinct({amount}) AS unique_amounts",
         select_fields=(
             *WINDOW_COLUMNS,
             "country",
             "amount_count",
-            "percentiles[0] AS p50",
-            "percentiles[1] AS p95",
-            "percentiles[2] AS p99",
+            *(
+                f"if(amount_count > 0, kll_sketch_get_quantile_float(sketch, {percent / 100}D), NULL) AS p{percent}"
+                for percent in (50, 95, 99)
+            ),
             "unique_amounts",
         ),
     )
-    job = transaction_job(spark, sf_dir, "amount_estimates", profile=profile, output=Output("parquet"))
+    job = transaction_job(
+        spark, sf_dir, "amount_estimates", profile=profile, output=Output("parquet"), spark_settings=SKETCH_SETTINGS
+    )
     return run_job(spark, job).read()
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tidegauge.functions.event_time import EPOCH_UNIT_MICROS
+from tidegauge.functions.event_time import EPOCH_UNIT_MICROS, from_epoch
 
 
 @dataclass(frozen=True)
@@ -16,12 +18,14 @@ class RecordType:
 
     `fields` maps each name to a Spark type or its DDL text. `json_keys` holds the message key of any field whose key
     differs from its name. In a message a timestamp is an integer count of `time_unit` since the epoch, and a date is
-    text like `2024-03-20T09:15:00+0530`.
+    text like `2024-03-20T09:15:00+0530`. A timestamp outside the years 1970 to 9998 is taken for a producer's mistake
+    and read as null, unless the type has `trusted_times`.
     """
 
     fields: Mapping[str, str | DataType]
     json_keys: Mapping[str, str] = field(default_factory=dict)
     time_unit: str = "millis"
+    trusted_times: bool = False
 
     def __post_init__(self) -> None:
         if not self.fields:
@@ -49,6 +53,12 @@ class RecordType:
         """The key under which a field travels in a message."""
         return self.json_keys.get(name, name)
 
+    def instant(self, count: Column) -> Column:
+        """The timestamp that an integer in a message stands for."""
+        if self.trusted_times:
+            return F.timestamp_micros(count * EPOCH_UNIT_MICROS[self.time_unit])
+        return from_epoch(count, self.time_unit)
+
     def only(self, *names: str) -> RecordType:
         """The same type with just these fields, so that a job decodes and carries nothing it does not use."""
         return replace(self, fields={name: self.fields[name] for name in names})

@@ -137,7 +137,7 @@ class Job:
 
     `trigger` is the time between refreshes, in milliseconds or as interval text; 0 means as soon as possible. Each
     output keeps a checkpoint of its own under `checkpoint_location`. With `preview` the job shows its newest rows and
-    writes nothing.
+    writes nothing. `spark_settings` are session settings that apply to this job's writes alone.
     """
 
     name: str
@@ -150,6 +150,7 @@ class Job:
     trigger: int | str = 0
     state: State = State()
     preview: bool = False
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def outputs(self) -> dict[str, Output | None]:

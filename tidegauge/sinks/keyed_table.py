@@ -71,12 +71,12 @@ class KeyedTable(VersionedFolder):
         changes.persist()
         try:
             touched = [row[0] for row in changes.select(self._period).distinct().collect()]
-            if touched:
-                stored = self._load([current[period] for period in touched if period in current])
-                self._commit(self._merge(stored, changes).withColumn(_PERIOD, self._period), version, [_PERIOD])
-                self._release(in_use=current.values())
+            stored = [current[period] for period in touched if period in current]
+            merged = self._merge(self._load(stored), changes) if stored else changes
+            self._commit(merged.withColumn(_PERIOD, self._period) if touched else None, version, [_PERIOD])
         finally:
             changes.unpersist()
+        self._release(in_use=current.values())
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         both = stored.withColumn("_is_new", F.lit(False)).union(changes.withColumn("_is_new", F.lit(True)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import socket
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -78,7 +79,7 @@ class BulkFiles(BatchSink):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, target: str, whole_result: bool):
-        self._record_type = RecordType.of(schema)
+        self._record_type = replace(RecordType.of(schema), trusted_times=True)
         self._address = dict(zip(("_index", "_type"), target.split("/")))
         lines = StructType().add("value", StringType())
         layout = Snapshot if whole_result else ChangeLog

@@ -58,10 +58,14 @@ class VersionedFolder(BatchSink):
     def _add(self, rows: DataFrame, version: int) -> None:
         self._commit(rows, version, self._format.partition_by)
 
-    def _commit(self, rows: DataFrame, version: int, partition_by: Sequence[str]) -> None:
+    def _commit(self, rows: DataFrame | None, version: int, partition_by: Sequence[str]) -> None:
+        """Write a batch. One that is known to be empty needs only its marker."""
         attempt = f"{VERSION}={version}/write_attempt=a{uuid.uuid4().hex}"
-        writer = rows.write.format(self._format.name).options(**self._format.options).partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self._path}/{attempt}")
+        if rows is None:
+            SharedPath(self._spark, f"{self._path}/{attempt}/_SUCCESS").write_text("")
+        else:
+            writer = rows.write.format(self._format.name).options(**self._format.options).partitionBy(*partition_by)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self._path}/{attempt}")
         self._written[version] = attempt
 
     def _committed(self, version: int | str = "*") -> dict[int, str]:

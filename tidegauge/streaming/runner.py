@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -48,6 +48,7 @@ class Flow:
     mode: str = "append"
     state: State = State()
     trigger_millis: int = 0
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, available_now: bool = False) -> StreamingQuery:
         """Start from the checkpoint, either on the trigger's timer or just for the input that is there now."""
@@ -67,7 +68,7 @@ class Flow:
         if SharedPath(spark, self.checkpoint).scheme == "file":
             settings |= _PLAIN_RENAMES
         # A stream copies the session's settings as it starts, so they need to hold only for this call.
-        with session_settings(spark, settings):
+        with session_settings(spark, {**settings, **self.spark_settings}):
             return self.sink.attach(writer).start()
 
 

@@ -1,8 +1,8 @@
 """Exact distinct counts on a stream, which Spark's streaming aggregation does not offer.
 
 They could be had from a state-store entry per window and value. But that is a keyed read, write and delete for every
-record and each of its windows, which measures more than ten times slower than what is done here: the records of open
-windows wait in columnar files, and each window is aggregated as a table, once, when it closes.
+record and each of its windows, which is several times slower than what is done here: the records of open windows
+wait in columnar files, and each window is aggregated as a table, once, when it closes.
 """
 
 from __future__ import annotations
