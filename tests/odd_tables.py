@@ -19,7 +19,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 NAN, INFINITY = float("nan"), float("inf")
 
 LABELS = [
-    *(None, "", " ", "null", "NULL", "ARDEN", "Arden", " ARDEN ", "ÉTOLE", "ÉTOLE", "STRAßE", "strasse"),
+    *(None, "", " ", "null", "NULL", "ARDEN", "Arden", " ARDEN ", "ÉTOLE", "E\u0301TOLE", "STRAßE", "strasse"),
     *('a"b', "a,b", "a\\b", "a\\", '""', "#a", "a.b", "a`b", "ab", "line\nbreak", "line\r\nbreak", "\t", "～", "🌊"),
 ]
 CHANNELS = ["web", "web", "Web", "app", "store", "phone", "kiosk", "partner.api", "we`b", "null", "", " web", None]
@@ -120,7 +120,7 @@ SCHEMAS = {
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write every table to `folder`: the given ones with their rows, in which missing columns are null, the rest empty."""
+    """Write every table to `folder`. Tables that are not given are empty, and columns that a row lacks are null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), pa.schema(columns)), folder / f"{name}.parquet")
@@ -207,9 +207,10 @@ def _payload(rng: random.Random, row: dict) -> str:
 
 
 def _basket_payload(rng: random.Random, row: dict) -> str:
+    buyer = {"country": row["country"]}
     basket = {
         "placedAt": _millis(row["time_field"]),
-        "buyer": rng.choice([None, "someone", {"country": row["country"]}, {"loyal": "yes", "country": row["country"]}]),
+        "buyer": rng.choice([None, "someone", buyer, {"loyal": "yes", **buyer}]),
         "entries": rng.choice([None, [], "none", [None], [{"sku": "K1", "units": "two"}, {"price": 1.25}]]),
         "total": rng.choice([None, "n/a", "12.50", 7, 0.1, -9_999_999_999.99, round(rng.uniform(0, 90), 2)]),
     }
@@ -239,9 +240,12 @@ def _messages(rng: random.Random) -> list[dict]:
 def _export(rng: random.Random, row_id: int) -> dict:
     numbers = [None, "", " ", "7", " +7 ", "\t7", "7\n", "-0", "2.5", ".5", "5.", "1e3", "1E+39", "12,50", "1f", "0x10"]
     numbers += ["NaN", "Infinity", "٣", "9223372036854775807", "9223372036854775808"]
-    dates = ["2024-03-20T02:15:00+0530", "2024-03-10T23:59:59-0001", "2024-02-29T10:00:00+1800", "1969-12-31T23:00:00+0000"]
-    dates += ["2024-03-20T10:00:00+1801", "2024-02-30T10:00:00+0000", "2024-03-20T25:00:00+0000", "2024-03-20", None]
-    dates += ["2024-03-20T10:00:00Z", "2024-03-20 10:00:00+0000", "2024-03-20T10:00:00+05:30", "2024-03-20T10:00:00+0000\n"]
+    dates = [
+        *("2024-03-20T02:15:00+0530", "2024-03-10T23:59:59-0001", "2024-02-29T10:00:00+1800"),
+        *("1969-12-31T23:00:00+0000", "2024-03-20T10:00:00+1801", "2024-02-30T10:00:00+0000"),
+        *("2024-03-20T25:00:00+0000", "2024-03-20", None, "2024-03-20T10:00:00Z", "2024-03-20 10:00:00+0000"),
+        *("2024-03-20T10:00:00+05:30", "2024-03-20T10:00:00+0000\n"),
+    ]
     return {
         "row_id": row_id,
         "country": _country(rng),
@@ -255,13 +259,15 @@ def _export(rng: random.Random, row_id: int) -> dict:
 
 def _basket(rng: random.Random) -> dict:
     def entry() -> dict | None:
-        return rng.choice([None, {"sku": rng.choice([None, "", "K1", "k1"]), "units": rng.choice([None, 2, 2**31 - 1])}])
+        filled = {"sku": rng.choice([None, "", "K1", "k1"]), "units": rng.choice([None, 2, 2**31 - 1])}
+        return rng.choice([None, filled])
 
     device = rng.choice([None, {"kind": rng.choice([None, "", "handset"]), "build": "9"}])
+    buyer = {"country": _country(rng), "loyal": rng.choice([None, True, False]), "device": device}
     return {
         "id": rng.choice(IDS),
         "placed_at": rng.choice([None, START, START + timedelta(hours=rng.randrange(72))]),
-        "buyer": rng.choice([None, {"country": _country(rng), "loyal": rng.choice([None, True, False]), "device": device}]),
+        "buyer": rng.choice([None, buyer]),
         "total": rng.choice([None, Decimal("0.10"), Decimal("-9999999999.99")]),
         "entries": rng.choice([None, [entry() for _ in range(rng.randrange(4))]]),
         "marks": rng.choice([None, [], [None], ["Gift"], ["gift", None, "gift"]]),
@@ -285,12 +291,13 @@ def _document(rng: random.Random, doc_id: int) -> dict:
 
 def _event(rng: random.Random) -> dict:
     time = START.replace(tzinfo=None) + timedelta(minutes=30 * rng.randrange(100))
+    properties = [None, '{"k": 1}', '{"k": 2}', '{"K": 3}', '{"k": "4"}', '{"k": 5.0}', '[{"k": 6}]', '{"k": 7']
     return {
         "event_id": 1,
         "ts": rng.choice([None, time, time, time - timedelta(microseconds=1)]),
         "user_id": rng.choice([None, 1, 2, 3]),
         "event_type": rng.choice([None, "view"]),
-        "props": rng.choice([None, '{"k": 1}', '{"k": 2}', '{"K": 3}', '{"k": "4"}', '{"k": 5.0}', '[{"k": 6}]', '{"k": 7']),
+        "props": rng.choice(properties),
     }
 
 

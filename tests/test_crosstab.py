@@ -35,7 +35,8 @@ def test_too_many_labels_for_columns_still_fit_cell_by_cell(spark):
     pairs = spark.range(2500).selectExpr("id % 3 AS p", "id AS q")
     with pytest.raises(ValueError, match="more than 2000"):
         crosstab_wide(pairs, "p", "q", max_columns=2000)
-    totals = crosstab_cells(pairs, "p", "q").agg(F.count("*"), F.count_distinct("p_q", "column_label"), F.sum("pair_count"))
+    cells = crosstab_cells(pairs, "p", "q")
+    totals = cells.agg(F.count("*"), F.count_distinct("p_q", "column_label"), F.sum("pair_count"))
     assert_rows(totals, [(7500, 7500, 2500)])
 
 

@@ -78,7 +78,9 @@ def test_sound_definitions_run_in_every_mode_and_faulty_ones_are_named(spark, tm
             group_by_keys=["account_id", "Country"],
             aggregations=["avg(amount) as `mean.amount`", "sum(coalesce(quantity, 1)) as units"],
         ),
-        job_definition("Running", output_mode="complete", output_format="orc", window_field="received_at", group_by_fields=[]),
+        job_definition(
+            "Running", output_mode="complete", output_format="orc", window_field="received_at", group_by_fields=[]
+        ),
     ]
     faulty = {
         "slide_duration": job_definition("no slide", slide_duration=None),

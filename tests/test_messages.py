@@ -97,9 +97,11 @@ def test_any_record_survives_encoding_and_decoding(spark, rows):
 
 @pytest.mark.parametrize(("unit", "count"), [("seconds", 1704070800), ("micros", 1704070800_000_000)])
 def test_nested_times_dates_and_decimals_travel_in_the_declared_form(spark, unit, count):
-    columns = "`a.b` array<struct<seen: timestamp, price: decimal(8,2)>>, due map<string, date>, gone struct<at: timestamp>"
+    columns = """`a.b` array<struct<seen: timestamp, price: decimal(8,2)>>, due map<string, date>,
+                 gone struct<at: timestamp>"""
     record_type = RecordType.of(columns, time_unit=unit)
-    records = frame(spark, columns, [([{"seen": at(1), "price": Decimal("0.10")}, None], {"x": date(2024, 2, 29)}, None)])
+    sightings = [{"seen": at(1), "price": Decimal("0.10")}, None]
+    records = frame(spark, columns, [(sightings, {"x": date(2024, 2, 29)}, None)])
     messages = records.select(encode_message(record_type).alias("payload"))
     assert json.loads(messages.first().payload) == {
         "a.b": [{"seen": count, "price": 0.1}, None],
@@ -150,6 +152,7 @@ def test_conforming_matches_names_in_any_case_and_counts_what_does_not_fit(spark
 
 
 def test_flattening_names_columns_by_path_and_leaves_lists_whole(spark):
-    nested = frame(spark, "a struct<`b.c`: int, d: struct<e: array<int>>>", [({"b.c": 1, "d": {"e": [2, 3]}},), (None,)])
+    rows = [({"b.c": 1, "d": {"e": [2, 3]}},), (None,)]
+    nested = frame(spark, "a struct<`b.c`: int, d: struct<e: array<int>>>", rows)
     assert flatten(nested).columns == ["a_b.c", "a_d_e"]
     assert_rows(flatten(nested), [(1, [2, 3]), (None, None)])

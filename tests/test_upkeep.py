@@ -20,7 +20,8 @@ RECORD_COLUMNS = "time timestamp, country string, id string, amount float"
 @pytest.fixture
 def open_profile(spark, tmp_path):
     schema = frame(spark, RECORD_COLUMNS, []).schema
-    return lambda: IncrementalProfile(spark, str(tmp_path), schema, "time", Windows.of("8 hours", "4 hours"), ["country"])
+    windows = Windows.of("8 hours", "4 hours")
+    return lambda: IncrementalProfile(spark, str(tmp_path), schema, "time", windows, ["country"])
 
 
 def test_a_load_is_merged_once_however_often_it_is_run(spark, open_profile):

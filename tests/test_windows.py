@@ -18,21 +18,28 @@ from tidegauge.operators.profile import window_profile
 from tidegauge.operators.slices import sliced_profile
 from tidegauge.plans.metrics import as_metrics, uses_distinct
 
-SHAPES = [("1 hour", "1 hour"), ("3 hours", "1 hour"), ("5 hours", "2 hours"), ("64 hours", "1 hour"), ("7 days", "1 hour")]
+SHAPES = [
+    ("1 hour", "1 hour"),
+    ("3 hours", "1 hour"),
+    ("5 hours", "2 hours"),
+    ("64 hours", "1 hour"),
+    ("7 days", "1 hour"),
+]
 
 
 @pytest.fixture(scope="module")
 def scattered():
     """Events on both sides of the epoch, many of them on or just before a window's edge."""
     rng = random.Random(1)
+    times = [EPOCH + timedelta(hours=rng.randrange(-150, 150), microseconds=rng.choice([-1, 0])) for _ in range(800)]
     return [
         (
-            rng.choice([None, *[EPOCH + timedelta(hours=rng.randrange(-150, 150), microseconds=rng.choice([-1, 0]))] * 9]),
+            time if rng.random() < 0.9 else None,
             rng.choice([None, "a", "a", "a", "b"]),
             rng.choice([None, "", *map(str, range(12))]),
             rng.choice([None, 0.0, -0.0, 1.5, -2.25, 8.0] * 30 + [NAN]),
         )
-        for _ in range(800)
+        for time in times
     ]
 
 
@@ -102,7 +109,8 @@ def test_a_profile_orders_its_columns_as_window_dimensions_keys_and_metrics(spar
 
 def test_decimals_keep_their_type_in_heavily_overlapping_windows(spark):
     events = frame(spark, "time timestamp, price decimal(6,2)", [(at(0), Decimal("0.10")), (at(0), Decimal("0.25"))])
-    result = apply_profile(events, Profile("time", "10 hours", "1 hour", aggregations=["sum(price) AS s", "avg(price) AS a"]))
+    profile = Profile("time", "10 hours", "1 hour", aggregations=["sum(price) AS s", "avg(price) AS a"])
+    result = apply_profile(events, profile)
     assert_rows(result.select("s", "a").distinct(), [(Decimal("0.35"), Decimal("0.175"))])
     assert result.dtypes[2:] == [("s", "decimal(16,2)"), ("a", "decimal(10,6)")]
 
@@ -110,6 +118,7 @@ def test_decimals_keep_their_type_in_heavily_overlapping_windows(spark):
 def test_a_pivot_takes_any_aggregate_and_a_column_for_the_rest(spark):
     rows = [(at(0), 1, 5.0), (at(0), 1, 7.0), (at(0), 3, 2.0), (at(0), None, 9.0)]
     pivot = Pivot("size", [1, 2], function="max", measure="amount * 2", suffix="_top", others="rest")
-    result = apply_profile(frame(spark, "time timestamp, size int, amount double", rows), Profile("time", "1 day", pivot=pivot))
+    events = frame(spark, "time timestamp, size int, amount double", rows)
+    result = apply_profile(events, Profile("time", "1 day", pivot=pivot))
     assert result.columns[2:] == ["1_top", "2_top", "rest"]
     assert_rows(result, [(at(0), at(24), 14.0, None, 18.0)])

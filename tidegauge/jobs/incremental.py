@@ -20,9 +20,9 @@ _TOTALS = "id_count bigint, unique_ids bigint, amount_sum double, amount_count b
 class IncrementalProfile:
     """Ids, exact distinct ids and the mean amount per window and group. No window closes, so late records revise it.
 
-    Distinct counts cannot be added up, so beside the profile lies a ledger that holds, for each load and id, the windows
-    in which that load was the first to see the id. A run counts its own first sightings and adds its totals to the
-    groups that it touches. It reads only the ledger's partitions for those windows, and never an earlier load.
+    Distinct counts cannot be added up, so beside the profile lies a ledger that holds, for each load and id, the
+    windows in which that load was the first to see the id. A run counts its own first sightings and adds its totals to
+    the groups that it touches. It reads only the ledger's partitions for those windows, and never an earlier load.
 
     Both are written under the load's number, the profile last, so the loads that are done are those in the ledger up to
     the profile's latest. A run that stopped half-way is simply repeated.
@@ -78,7 +78,7 @@ class IncrementalProfile:
         return True
 
     def read(self) -> DataFrame:
-        """The profile: `id_count`, `unique_ids`, `avg_amount`, and the number of loads that made `revisions` to a row."""
+        """The profile: `id_count`, `unique_ids`, `avg_amount`, and the loads that touched a row as `revisions`."""
         return self._profile.read().select(
             *WINDOW_COLUMNS,
             *self._groups,

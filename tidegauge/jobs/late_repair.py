@@ -26,7 +26,8 @@ class RepairableMetrics(BatchSink):
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self._keys = [quoted(key) for key in keys]
         self._metrics = StructType([StructField(c.name, c.dataType) for c in schema if c.name not in keys])
-        stored = StructType([schema[key] for key in keys]).add("streamed", self._metrics).add("recounted", self._metrics)
+        stored = StructType([schema[key] for key in keys])
+        stored = stored.add("streamed", self._metrics).add("recounted", self._metrics)
         self._table = KeyedTable(spark, path, stored, keys, rules={"streamed": prefer_new, "recounted": prefer_new})
 
     def write(self, rows: DataFrame, version: int) -> None:

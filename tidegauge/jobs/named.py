@@ -33,7 +33,7 @@ _METRIC_COLUMNS = """job_name string, window_start timestamp, window_end timesta
 
 @dataclass(frozen=True)
 class NamedJobsRun:
-    """The `metrics` of all jobs that ran, one row per window, group and aggregate, and why the others were `refused`."""
+    """The `metrics` of the jobs that ran, by window, group and aggregate, and why the others were `refused`."""
 
     metrics: DataFrame
     refused: Mapping[str, SettingError]

@@ -43,8 +43,9 @@ def clipped_stats(
     if large.isEmpty():
         return _clip_in_tasks(values, keys, deviations, max_passes)
     large = materialize(large, "clipping_groups")
-    in_tasks = _clip_in_tasks(join_groups(values, large, keys, "left_anti"), keys, deviations, max_passes)
-    return in_tasks.union(_clip_by_aggregation(join_groups(values, large, keys, "left_semi"), keys, deviations, max_passes))
+    few, many = (join_groups(values, large, keys, how) for how in ("left_anti", "left_semi"))
+    in_tasks = _clip_in_tasks(few, keys, deviations, max_passes)
+    return in_tasks.union(_clip_by_aggregation(many, keys, deviations, max_passes))
 
 
 def _clip_in_tasks(values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int) -> DataFrame:

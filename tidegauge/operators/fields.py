@@ -57,8 +57,8 @@ def value_frequencies(rows: DataFrame, keys: Sequence[str], fields: Sequence[str
 def field_summary(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per `field_name`: `null_count`, `value_count`, the exact `distinct_count`, and the range of its measure.
 
-    `top_count` is the most rows that share one value, which shows skew. `min_measure` and `max_measure` bound the length
-    of a text, the epoch day of a time, or a finite number itself.
+    `top_count` is the most rows that share one value, which shows skew. `min_measure` and `max_measure` bound the
+    length of a text, the epoch day of a time, or a finite number itself.
     """
     all_rows = F.expr(f"coalesce(sum(_rows), 0) div {len(fields)}")
 
@@ -88,7 +88,8 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], l
     aggregates = [F.sort_array(F.collect_list(field)).alias(f"{field}_values") for field in listed]
     for field in fields:
         best = F.min(F.when(F.isnotnull(field), F.struct(F.expr("-_rows AS rank"), F.col(field).alias("value"))))
-        aggregates += [best["value"].alias(f"top_{field}"), F.coalesce(-best["rank"], F.lit(0)).alias(f"top_{field}_rows")]
+        aggregates.append(best["value"].alias(f"top_{field}"))
+        aggregates.append(F.coalesce(-best["rank"], F.lit(0)).alias(f"top_{field}_rows"))
     return value_frequencies(rows, keys, fields).groupBy(*keys).agg(*aggregates)
 
 
@@ -129,9 +130,10 @@ def json_key_counts(messages: DataFrame, keys: Sequence[str], payload: str) -> D
     come in few shapes, so the shapes are counted first and only then taken apart.
     """
     as_text = T.MapType(T.StringType(), T.StringType())
+    value_types = F.transform(F.map_values("_object"), marked_type)
     shapes = (
         with_json_object(messages, mark_strings(payload_text(payload)), as_text)
-        .select(*keys, F.map_keys("_object").alias("_keys"), F.transform(F.map_values("_object"), marked_type).alias("_types"))
+        .select(*keys, F.map_keys("_object").alias("_keys"), value_types.alias("_types"))
         .groupBy(*keys, "_keys", "_types")
         .agg(F.count("*").alias("_messages"))
     )

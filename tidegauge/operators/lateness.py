@@ -117,5 +117,8 @@ def _closing_times(arrivals: DataFrame, windows: Windows, delays: Sequence[int])
         marks.withColumn("closing", F.min("closed_at").over(at_or_beyond))
         .where("closed_at IS NULL AND closing IS NOT NULL")
         .groupBy("_first", "_last")
-        .agg(F.expr("collect_set(struct(delay, number, closing)) AS _closings"), F.min("closing").alias("_first_closing"))
+        .agg(
+            F.expr("collect_set(struct(delay, number, closing)) AS _closings"),
+            F.expr("min(closing) AS _first_closing"),
+        )
     )

@@ -37,8 +37,8 @@ def ranked_values(
     `value` must be finite. `samples` names conditions that select rows. For a sample `s`, column `s_at` counts the
     group's selected rows with this value, `s_below` those with a smaller one and `s_total` all of them.
 
-    Bands have the same columns, with `s_at` counting the whole band. `wanted` is a condition on them that picks the bands
-    whose values are returned. It may compare a band with the others of its group.
+    Bands have the same columns, with `s_at` counting the whole band. `wanted` is a condition on them that picks the
+    bands whose values are returned. It may compare a band with the others of its group.
     """
     values = rows.select(*keys, value.alias("_value"), *(member.alias(name) for name, member in samples.items()))
     values = values.where("_value IS NOT NULL").withColumn("_band_0", F.expr(_FIRST_BAND))

@@ -57,7 +57,8 @@ SELECT row_id, id::VARCHAR AS id, typed_time AS time_field, typed_amount AS amou
 FROM (SELECT *, {sql.epoch_millis("time_field")} AS typed_time,
              CASE WHEN regexp_full_match(amount, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                    AND isfinite(try_cast(amount AS FLOAT)) THEN try_cast(amount AS FLOAT) END AS typed_amount,
-             CASE WHEN regexp_full_match(quantity, ' *[+-]?\d+ *') THEN try_cast(quantity AS BIGINT) END AS typed_quantity
+             CASE WHEN regexp_full_match(quantity, ' *[+-]?\d+ *')
+                  THEN try_cast(quantity AS BIGINT) END AS typed_quantity
       FROM txn_exports)
 """
 
@@ -121,7 +122,7 @@ FROM txn_exports
 
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each transaction as a JSON `document` for a topic or an index, beside the values that a consumer reads from it."""
+    """Each transaction as a JSON `document` for a topic or an index, beside the values read back from it."""
     message = encode_message(TRANSACTION.only("id", "time_field", "amount", "country"))
     documents = transactions(spark, sf_dir).select(message.alias("document"))
     return documents.withColumn("sent", F.from_json("document", "map<string, string>")).selectExpr(

@@ -77,7 +77,8 @@ def stream_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STREAM_WATERMARK_SQL = f"""
-WITH groups AS (SELECT window_end, country, min(delivery_no) AS opened FROM {sql.counted(sql.TRANSACTIONS)} GROUP BY ALL)
+WITH groups AS (SELECT window_end, country, min(delivery_no) AS opened
+                FROM {sql.counted(sql.TRANSACTIONS)} GROUP BY ALL)
 SELECT delivery_no, (SELECT count(*) FROM txn_records t WHERE t.delivery_no = w.delivery_no) AS input_rows,
        make_timestamp(epoch_us(watermark_after) - (epoch_us(watermark_after) % 1000 + 1000) % 1000) AS watermark,
        (SELECT count(*) FROM groups WHERE opened <= delivery_no AND window_end > watermark_after) AS open_groups,

@@ -16,7 +16,7 @@ from tidegauge.streaming.runner import Runner
 
 
 def sink_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Metric rows as search-index documents with stable ids and explicit nulls, read back from their bulk-load files."""
+    """Metric rows as search-index documents with stable ids and explicit nulls, read back from bulk-load files."""
     profile = standard_profile(
         "count(id) AS id_count",
         "max(quantity) AS max_quantity",

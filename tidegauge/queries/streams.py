@@ -54,7 +54,9 @@ WINDOW so_far AS (PARTITION BY window_start, country ORDER BY delivery_no)
 
 def stream_complete(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A full snapshot of the counts per window and channel after every delivery. No window closes."""
-    profile = standard_profile("count(*) AS row_count", "count(id) AS id_count", by=["channel"], watermark_duration=None)
+    profile = standard_profile(
+        "count(*) AS row_count", "count(id) AS id_count", by=["channel"], watermark_duration=None
+    )
     return _emitted_by_delivery(spark, sf_dir, profile, "complete")
 
 
@@ -70,7 +72,9 @@ def stream_trigger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Throughput per hour of arrival, refreshed every second until the input is consumed. No record is ever late."""
     aggregations = ["count(*) AS row_count", "count(id) AS id_count", "max(time_field) AS newest_event"]
     profile = Profile("received_at", "1 hour", aggregations=aggregations)
-    job = transaction_job(spark, sf_dir, "throughput", profile=profile, output=Output("parquet", "update"), trigger=1000)
+    job = transaction_job(
+        spark, sf_dir, "throughput", profile=profile, output=Output("parquet", "update"), trigger=1000
+    )
     runner = open_job(spark, job)
     runner.run_until_idle()
     return runner.read()
@@ -128,7 +132,8 @@ FROM {sql.counted(sql.TRANSACTIONS, 24 * 60, 24 * 60)} WHERE {sql.is_closed(sql.
 
 def pivot_amounts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per closed window, with the total amount of each declared channel in a column of its own."""
-    totals = Pivot("channel", ["web", "app", "store", "partner.api"], function="sum", measure="amount", suffix="_amount")
+    channels = ["web", "app", "store", "partner.api"]
+    totals = Pivot("channel", channels, function="sum", measure="amount", suffix="_amount")
     profile = standard_profile("count(*) AS row_count", by=[], pivot=totals)
     job = transaction_job(spark, sf_dir, "channel_amounts", profile=profile, output=Output("parquet"))
     return run_job(spark, job).read()

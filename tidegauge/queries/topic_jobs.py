@@ -135,17 +135,16 @@ STATS_JOB_SQL = f"SELECT country, channel, count(*) AS pair_count FROM {sql.MESS
 
 def profile_and_stats_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One job that feeds both the metrics and the statistics destination, and what each received per country."""
-    both = replace(load_job("pair_stats"), profile=standard_profile("count(id) AS count"), output=STANDARD_JOB.output)
-    runner = run_job(spark, topic_job(spark, sf_dir, both))
-    metrics = runner.read(METRICS).groupBy("country").agg(F.count("*").alias("rows"), F.sum("count").alias("ids"))
-    stats = runner.read(STATS).groupBy("country").agg(F.count("*").alias("pairs"), F.sum("pair_count").alias("messages"))
-    return join_groups(stats, metrics, ["country"], "left").selectExpr(
-        "country",
-        "coalesce(rows, 0) AS metric_rows",
-        "coalesce(ids, 0) AS metric_ids",
-        "pairs AS stats_pairs",
-        "messages AS stats_messages",
-    )
+    job = replace(load_job("pair_stats"), profile=standard_profile("count(id) AS count"), output=STANDARD_JOB.output)
+    runner = run_job(spark, topic_job(spark, sf_dir, job))
+
+    def received(name: str, rows: str, total: str) -> DataFrame:
+        written = runner.read(name)
+        return written.groupBy("country").agg(F.count("*").alias(rows), F.sum(written.columns[-1]).alias(total))
+
+    metrics, stats = received(METRICS, "metric_rows", "metric_ids"), received(STATS, "stats_pairs", "stats_messages")
+    both = join_groups(stats, metrics, ["country"], "left").fillna(0)
+    return both.select("country", "metric_rows", "metric_ids", "stats_pairs", "stats_messages")
 
 
 PROFILE_AND_STATS_JOB_SQL = f"""

@@ -112,8 +112,8 @@ class BulkFiles(BatchSink):
 def _split_entries(entries: DataFrame) -> DataFrame:
     lines = F.split("value", "\n")
     # Only the first action of a file still has the start that the reader took for a separator.
-    action_line = F.when(lines[0].startswith(_ACTION_START), lines[0]).otherwise(F.concat(F.lit(_ACTION_START), lines[0]))
-    action = F.from_json(action_line, "index map<string, string>")["index"]
+    lost_start = F.when(lines[0].startswith(_ACTION_START), "").otherwise(_ACTION_START)
+    action = F.from_json(F.concat(lost_start, lines[0]), "index map<string, string>")["index"]
     return entries.select("*", action.alias("_action"), lines[1].alias("_document")).selectExpr(
         "*", f"_action['_id'] AS {DOC_ID}", "concat_ws('/', _action['_index'], _action['_type']) AS _target"
     )

@@ -105,7 +105,8 @@ def watermark_report(
     rows, newest = [], None
     for delivery_no, reports in sorted(progress.items()):
         inputs = [report.observedMetrics[_INPUT_METRICS] for report in reports if report.observedMetrics]
-        newest = max((time for time in (newest, *(seen["newest"] for seen in inputs)) if time is not None), default=None)
+        times = [newest, *(seen["newest"] for seen in inputs)]
+        newest = max((time for time in times if time is not None), default=None)
         rows.append(
             {
                 "delivery_no": delivery_no,

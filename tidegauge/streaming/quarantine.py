@@ -24,8 +24,8 @@ def classify_messages(
     """Decode broker records and give each the first `status` that fits it.
 
     `empty` has no payload or only white space, `malformed` is not one JSON object, and `no_time` lacks a usable event
-    time. These are `quarantined` and keep their raw bytes. The others are `mistyped`, if a field had to be left null, or
-    `ok`.
+    time. These are `quarantined` and keep their raw bytes. The others are `mistyped`, if a field had to be left null,
+    or `ok`.
     """
     parsed = parse_messages(messages, PAYLOAD, record_type, keep=[*envelope, PAYLOAD])
     has_content = F.col(PAYLOAD).cast("string").rlike(r"[^ \t\r\n]")
