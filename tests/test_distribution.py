@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.helpers import at, frame
 from tests.odd_tables import INFINITY, NAN
 from tidegauge.functions.windows import DAYS
+from tidegauge.operators import lookup
 from tidegauge.operators.clipping import clipped_stats
 from tidegauge.operators.distribution import distribution_drift, exact_percentiles
 from tidegauge.operators.ranks import ranked_values
+from tidegauge.queries.lateness import WATERMARK_DELAY_CHOICE_SQL, watermark_delay_choice
 
 IGNORED = [None, NAN, INFINITY, -INFINITY]
 
@@ -34,7 +36,13 @@ def as_rows(groups):
     return [(name, value) for name, values in groups.items() for value in [*values.tolist(), *IGNORED]]
 
 
-@pytest.mark.parametrize("max_band_rows", [20, 10_000])
+@pytest.fixture(params=["ordinary", "crowded bands", "crowded bands, too many to broadcast"])
+def max_band_rows(request, monkeypatch):
+    if "broadcast" in request.param:
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    return 20 if "crowded" in request.param else 10_000
+
+
 def test_percentiles_are_exact(spark, max_band_rows):
     groups = samples(1)
     fractions = {"low": 0, "third": 1 / 3, "median": 0.5, "tail": 0.99, "high": 1}
@@ -53,7 +61,6 @@ def test_ranks_are_exact_without_any_grouping(spark):
     assert_rows(ranked.select("_value", "n_below", "n_at", "n_total"), expected)
 
 
-@pytest.mark.parametrize("max_band_rows", [20, 10_000])
 def test_drift_is_the_widest_gap_between_consecutive_days(spark, max_band_rows):
     days = {0: samples(1), 1: samples(2), 3: samples(3)}
     days[1]["huge outlier"] = days[1]["huge outlier"] * 100
@@ -86,3 +93,8 @@ def test_clipping_gives_the_same_whether_a_group_is_gathered_or_not(spark, max_t
         *expected, expected_stddev = clip(groups[name])
         assert found == pytest.approx(expected, rel=1e-12)
         assert stddev == (None if name == "single" else pytest.approx(expected_stddev, rel=1e-6, abs=1e-12))
+
+
+def test_losses_by_delay_are_the_same_without_a_broadcast(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(watermark_delay_choice(spark, awkward_tables), awkward_tables, WATERMARK_DELAY_CHOICE_SQL)

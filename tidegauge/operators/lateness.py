@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import join_groups
 from tidegauge.functions.windows import Windows, duration_micros
 from tidegauge.operators.distribution import exact_percentiles
-from tidegauge.storage import materialize
+from tidegauge.operators.lookup import write_lookup
 
 _MINUTE = duration_micros("1 minute")
 
@@ -80,20 +80,19 @@ def losses_by_delay(
         windows.first_number(time_field).alias("_first"),
         windows.last_number(time_field).alias("_last"),
     )
-    closings = materialize(_closing_times(arrivals, windows, delays), "window_closings")
-    late = arrivals.join(closings, ["_first", "_last"]).where("_arrival > _first_closing")
-    misses = late.select(
-        F.expr("_last - _first + 1 AS _windows"),
-        *(
-            F.expr(f"size(filter(_closings, c -> c.delay = {delay} AND c.closing < _arrival)) AS _missed_{delay}")
-            for delay in delays
-        ),
+    closings = write_lookup(_closing_times(arrivals, windows, delays), ["_first", "_last"], "window_closings")
+    counted = arrivals.drop("_time").withColumn("_rows", F.lit(1))
+    late = closings.join(counted, ["_closings", "_first_closing"], ["_rows"]).where("_arrival > _first_closing")
+    misses = late.selectExpr(
+        "_rows",
+        "_last - _first + 1 AS _windows",
+        *(f"size(filter(_closings, c -> c.delay = {n} AND c.closing < _arrival)) AS _missed_{n}" for n in delays),
     )
     losses = (
         f"""struct({delay} AS delay_minutes,
-                   count_if(_missed_{delay} > 0) AS affected_rows,
-                   count_if(_missed_{delay} = _windows) AS dropped_rows,
-                   coalesce(sum(_missed_{delay}), 0) AS missed_windows)"""
+                   coalesce(sum(if(_missed_{delay} > 0, _rows, 0)), 0) AS affected_rows,
+                   coalesce(sum(if(_missed_{delay} = _windows, _rows, 0)), 0) AS dropped_rows,
+                   coalesce(sum(_missed_{delay} * _rows), 0) AS missed_windows)"""
         for delay in delays
     )
     return misses.agg(F.expr(f"array({', '.join(losses)}) AS _losses")).select(F.inline("_losses"))

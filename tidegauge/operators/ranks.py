@@ -7,18 +7,18 @@ crowded are cut again. Values are then sorted only within their band, and only i
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import join_groups
-from tidegauge.storage import materialize
+from tidegauge.operators.lookup import Lookup, write_lookup
 
 # The most values that one task is asked to sort.
 MAX_BAND_ROWS = 1_000_000
 
-# The first cut makes 16 bands for each doubling of magnitude, on either side of zero.
+# The first cut makes 16 bands for each doubling of magnitude, on either side of zero. The offset keeps the numbers of
+# the smallest doubles positive.
 _FIRST_BAND = "if(_value = 0, 0, bigint(signum(_value)) * (floor(log2(abs(_value)) * 16) + 20000))"
 # A crowded band is cut into parts of equal width, this many for each time that it exceeds the limit.
 _PARTS_PER_EXCESS = 16
@@ -40,37 +40,48 @@ def ranked_values(
     Bands have the same columns, with `s_at` counting the whole band. `wanted` is a condition on them that picks the
     bands whose values are returned. It may compare a band with the others of its group.
     """
-    values = rows.select(*keys, value.alias("_value"), *(member.alias(name) for name, member in samples.items()))
-    values = values.where("_value IS NOT NULL").withColumn("_band_0", F.expr(_FIRST_BAND))
-    counts = [F.count_if(name).alias(f"{name}_at") for name in samples]
-    extent = [F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
-    carried = [f"{name}_{count}" for name in samples for count in ("below", "total")]
-    crowded = F.expr(f"_rows > {max_band_rows} AND _low < _high")
+    weights = [f"{sample}_at" for sample in samples]
+    positions = [f"{sample}_{count}" for sample in samples for count in ("below", "total")]
+    counts = [F.sum(weight).alias(weight) for weight in weights]
+    extent = [
+        F.expr(f"sum({' + '.join(weights)}) AS _rows"),
+        F.expr("min(_value) AS _low"),
+        F.expr("max(_value) AS _high"),
+    ]
+    is_crowded = F.expr(f"_rows > {max_band_rows} AND _low < _high")
     part = F.expr(f"floor((_value - _low) / (_high - _low) * _rows / {max_band_rows} * {_PARTS_PER_EXCESS})")
 
-    def placed(parts: DataFrame, parent: Sequence[str], order: str) -> DataFrame:
-        """Advance each part's position past the earlier parts of the same parent."""
-        earlier = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return parts.withColumns(
-            {f"{s}_below": F.col(f"{s}_below") + F.coalesce(F.sum(f"{s}_at").over(earlier), F.lit(0)) for s in samples}
-        )
-
-    def keep_wanted(bands: DataFrame) -> DataFrame:
-        return materialize(bands.withColumn("_wanted", wanted).where("_wanted"), "rank_bands")
-
-    band = [*keys, "_band_0"]
-    bands = values.groupBy(*band).agg(*counts, *extent)
-    bands = bands.withColumns({f"{s}_total": F.sum(f"{s}_at").over(Window.partitionBy(*keys)) for s in samples})
-    bands = bands.withColumns({f"{s}_below": F.lit(0) for s in samples})
-    bands = keep_wanted(placed(bands, keys, band[-1]))
-
-    while not bands.where(crowded).isEmpty():
-        parent, band = band, [*band, f"_band_{len(band) - len(keys)}"]
-        values = join_groups(values, bands.select(*parent, "_rows", "_low", "_high"), parent)
-        values = values.withColumn(band[-1], F.when(crowded, part)).drop("_rows", "_low", "_high")
-        parts = join_groups(values.groupBy(*band).agg(*counts, *extent), bands.select(*parent, *carried), parent)
-        bands = keep_wanted(placed(parts, parent, band[-1]))
-
-    in_bands = join_groups(values, bands.select(*band, *carried), band)
-    ranked = placed(in_bands.groupBy(*band, *carried, "_value").agg(*counts), band, "_value")
-    return ranked.drop(*band[len(keys) :])
+    members = (member.cast("bigint").alias(weight) for weight, member in zip(weights, samples.values()))
+    values = rows.select(*keys, value.alias("_value"), *members).where("_value IS NOT NULL")
+    values = values.withColumn("_band_0", F.expr(_FIRST_BAND))
+    first_cut = values.groupBy(*keys, "_band_0").agg(*counts, *extent)
+    for sample in samples:
+        total = F.sum(f"{sample}_at").over(Window.partitionBy(*keys))
+        first_cut = first_cut.withColumns({f"{sample}_below": F.lit(0), f"{sample}_total": total})
+    bands = _wanted_bands(first_cut, [*keys, "_band_0"], samples, wanted)
+
+    while not bands.table.where(is_crowded).isEmpty():
+        path = [*bands.keys, f"_band_{len(bands.keys) - len(keys)}"]
+        cut = bands.join(values, [*positions, "_rows", "_low", "_high"], weights)
+        cut = cut.withColumn(path[-1], F.when(is_crowded, part))
+        bands = _wanted_bands(cut.groupBy(*path, *positions).agg(*counts, *extent), path, samples, wanted)
+        values = cut.select(*path, "_value", *weights)
+
+    distinct = bands.join(values, positions, weights).groupBy(*bands.keys, *positions, "_value").agg(*counts)
+    return _placed(distinct, [*bands.keys, "_value"], samples).select(*keys, "_value", *weights, *positions)
+
+
+def _wanted_bands(bands: DataFrame, path: Sequence[str], samples: Collection[str], wanted: Column) -> Lookup:
+    kept = _placed(bands, path, samples).withColumn("_wanted", wanted).where("_wanted")
+    return write_lookup(kept, path, "rank_bands")
+
+
+def _placed(parts: DataFrame, path: Sequence[str], samples: Collection[str]) -> DataFrame:
+    """Advance each part from its parent's position past the earlier parts. The last column of `path` orders them."""
+    earlier = Window.partitionBy(*path[:-1]).orderBy(path[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    return parts.withColumns(
+        {
+            f"{sample}_below": F.col(f"{sample}_below") + F.coalesce(F.sum(f"{sample}_at").over(earlier), F.lit(0))
+            for sample in samples
+        }
+    )

@@ -160,7 +160,9 @@ LEFT JOIN (SELECT country, count(DISTINCT window_start) AS metric_rows, count(id
 
 def validate_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lands the topic's usable records, quarantines the other messages, and counts both by delivery and status."""
-    messages = load_topic(spark, recorded(STANDARD_JOB.source, sf_dir), streaming=True)
+    # Each micro-batch is cached while it is split, so a long backlog is taken in portions.
+    source = replace(recorded(STANDARD_JOB.source, sf_dir), options={"maxBytesPerTrigger": str(128 * 1024**3)})
+    messages = load_topic(spark, source, streaming=True)
     classified = classify_messages(messages, TRANSACTION, "time_field", ["delivery_no", "partition_no", "msg_offset"])
     folder = new_folder(spark, "landing")
     landing = Landing(spark, folder, classified.schema, TRANSACTION)

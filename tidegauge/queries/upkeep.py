@@ -9,10 +9,11 @@ from tidegauge.jobs.incremental import IncrementalProfile
 from tidegauge.jobs.index_upkeep import StoredIndex, repair_index
 from tidegauge.operators.documents import IndexLayout, daily_rollup
 from tidegauge.queries import sql
-from tidegauge.queries.feeds import STANDARD_JOB, STANDARD_WINDOWS, transactions
+from tidegauge.queries.feeds import STANDARD_JOB, STANDARD_WINDOWS, transaction_source
 from tidegauge.queries.windows import TRANSACTION_PROFILE_SQL, transaction_profile
 from tidegauge.sources.tables import read_table
 from tidegauge.storage import new_folder
+from tidegauge.streaming.replay import replay
 
 METRICS_INDEX = IndexLayout(
     keys=("job_name", "window_start", "window_end", "country"), figures=("id_count", "unique_ids", "unique_quantities")
@@ -75,11 +76,12 @@ GROUP BY ALL
 
 def incremental_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored profile after one scheduled batch run per delivery. It equals a single run over all of them."""
-    records = transactions(spark, sf_dir)
+    source = transaction_source(sf_dir, "id", "time_field", "amount", "country")
     folder = new_folder(spark, "incremental_profile")
-    profile = IncrementalProfile(spark, folder, records.schema, "time_field", STANDARD_WINDOWS, ["country"])
-    for delivery_no in sorted(row.delivery_no for row in records.select("delivery_no").distinct().collect()):
-        profile.merge(records.where(F.col("delivery_no") == delivery_no), delivery_no)
+    profile = IncrementalProfile(spark, folder, source.record_type.schema, "time_field", STANDARD_WINDOWS, ["country"])
+    with replay(spark, source) as recording:
+        for delivery_no in recording.waiting:
+            profile.merge(recording.read(delivery_no), delivery_no)
     return profile.read()
 
 

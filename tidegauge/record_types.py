@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,12 +43,7 @@ class RecordType:
     @property
     def schema(self) -> StructType:
         """The columns of a decoded record."""
-        return StructType(
-            [
-                StructField(name, DataType.fromDDL(kind) if isinstance(kind, str) else kind)
-                for name, kind in self.fields.items()
-            ]
-        )
+        return StructType([StructField(name, _data_type(kind)) for name, kind in self.fields.items()])
 
     def json_key(self, name: str) -> str:
         """The key under which a field travels in a message."""
@@ -64,6 +60,11 @@ class RecordType:
         return replace(self, fields={name: self.fields[name] for name in names})
 
 
+@cache
+def _data_type(kind: str | DataType) -> DataType:
+    return DataType.fromDDL(kind) if isinstance(kind, str) else kind
+
+
 TRANSACTION = RecordType(
     {
         "id": "string",

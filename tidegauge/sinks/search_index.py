@@ -80,7 +80,9 @@ class BulkFiles(BatchSink):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, target: str, whole_result: bool):
         self._record_type = replace(RecordType.of(schema), trusted_times=True)
-        self._address = dict(zip(("_index", "_type"), target.split("/")))
+        address = (F.lit(value).alias(key) for key, value in zip(("_index", "_type"), target.split("/")))
+        action = F.to_json(F.struct(F.struct(*address, F.col(DOC_ID).alias("_id")).alias("index")))
+        self._entry = F.concat(action, F.lit("\n"), encode_message(self._record_type)).alias("value")
         lines = StructType().add("value", StringType())
         layout = Snapshot if whole_result else ChangeLog
         self._writer = layout(spark, path, lines, FileFormat("text", {"maxRecordsPerFile": str(_DOCUMENTS_PER_FILE)}))
@@ -91,10 +93,7 @@ class BulkFiles(BatchSink):
         return self._writer.next_version()
 
     def write(self, rows: DataFrame, version: int) -> None:
-        address = (F.lit(value).alias(key) for key, value in self._address.items())
-        action = F.to_json(F.struct(F.struct(*address, F.col(DOC_ID).alias("_id")).alias("index")))
-        entry = F.concat(action, F.lit("\n"), encode_message(self._record_type))
-        self._writer.write(rows.select(entry.alias("value")), version)
+        self._writer.write(rows.select(self._entry), version)
 
     def documents(self) -> DataFrame:
         """What an index would hold after loading the files: `doc_id`, `target`, the JSON `document`, and its fields."""

@@ -35,15 +35,19 @@ class Replay:
         self.source = replace(source, path=f"{folder}/arrived", options={"recursiveFileLookup": "true"})
         SharedPath(spark, self.source.path).make_folder()
         recording = _recording(spark, source)
+        self._schema = recording.schema
         recording.withColumn("staged", F.col(DELIVERY)).write.partitionBy("staged").parquet(f"{folder}/waiting")
         staged = SharedPath(spark, f"{folder}/waiting").glob("staged=*")
         self.waiting = sorted(int(path.rpartition("=")[2]) for path in staged)
 
+    def read(self, delivery_no: int) -> DataFrame:
+        """A waiting delivery as a table, for runs that take it as a batch."""
+        return self._spark.read.schema(self._schema).parquet(self._staged(delivery_no))
+
     def release(self) -> int:
         """Let the next delivery arrive, and return its number."""
         delivery_no = self.waiting.pop(0)
-        staged = SharedPath(self._spark, f"{self._folder}/waiting/staged={delivery_no}")
-        staged.move_to(f"{self.source.path}/delivery_{delivery_no}")
+        SharedPath(self._spark, self._staged(delivery_no)).move_to(f"{self.source.path}/delivery_{delivery_no}")
         return delivery_no
 
     def play(self, runner: Runner, restart: bool = False) -> dict[int, Progress]:
@@ -58,6 +62,9 @@ class Replay:
         with runner.running() as catch_up:
             return {self.release(): catch_up() for _ in deliveries}
 
+    def _staged(self, delivery_no: int) -> str:
+        return f"{self._folder}/waiting/staged={delivery_no}"
+
 
 @contextmanager
 def replay(spark: SparkSession, source: Source) -> Iterator[Replay]:
