@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,9 +14,11 @@ from pyspark.sql.types import StructType
 from tidegauge.functions.columns import finite, join_groups
 from tidegauge.storage import materialize
 
-# The most distinct values that one task is given: 32 MB of numbers.
+# The most distinct values of one group that a task is given: 32 MB of numbers.
 MAX_TASK_VALUES = 2_000_000
 
+# Small groups are clipped together, in batches of about this many values.
+_VALUES_PER_BATCH = 200_000
 _STATS = "passes int, kept_count bigint, removed_count bigint, mean double, stddev double"
 
 
@@ -39,39 +42,47 @@ def clipped_stats(
         raise ValueError("less than one deviation could remove every value")
     values = rows.select(*keys, finite(measure).cast("double").alias("_value")).where("_value IS NOT NULL")
     values = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_weight")), "clipping_values")
-    large = values.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > max_task_values)
-    if large.isEmpty():
-        return _clip_in_tasks(values, keys, deviations, max_passes)
-    large = materialize(large, "clipping_groups")
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
+    total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
+    batches = (total or 0) // _VALUES_PER_BATCH + 1
+    if (largest or 0) <= max_task_values:
+        return _clip_in_tasks(values, keys, batches, deviations, max_passes)
+    large = materialize(sizes.where(F.col("_size") > max_task_values), "clipping_groups")
     few, many = (join_groups(values, large, keys, how) for how in ("left_anti", "left_semi"))
-    in_tasks = _clip_in_tasks(few, keys, deviations, max_passes)
+    in_tasks = _clip_in_tasks(few, keys, batches, deviations, max_passes)
     return in_tasks.union(_clip_by_aggregation(many, keys, deviations, max_passes))
 
 
-def _clip_in_tasks(values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        ordered = group.select(["_value", "_weight"]).sort_by("_value")
-        value, weight = ordered["_value"].to_numpy(), ordered["_weight"].to_numpy()
-        total = weight.sum()
-        for passes in range(max_passes + 1):
-            kept = weight.sum()
-            mean = value[0] if len(value) == 1 else np.average(value, weights=weight)
-            stddev = np.sqrt(np.sum(weight * (value - mean) ** 2) / (kept - 1)) if kept > 1 else None
-            inside = np.abs(value - mean) <= deviations * (stddev or 0)
-            if inside.all():
+def _clip_in_tasks(
+    values: DataFrame, keys: Sequence[str], batches: int, deviations: float, max_passes: int
+) -> DataFrame:
+    def clip(batch: pa.Table) -> pa.Table:
+        groups = batch.group_by(list(keys), use_threads=False).aggregate([("_value", "list"), ("_weight", "list")])
+        value, weight = (pc.list_flatten(groups[name]).to_numpy() for name in ("_value_list", "_weight_list"))
+        group = np.repeat(np.arange(len(groups)), pc.list_value_length(groups["_value_list"]))
+        total = kept = np.bincount(group, weight)
+        passes = np.zeros(len(groups), np.int32)
+        for remaining in range(max_passes, -1, -1):
+            mean = np.bincount(group, weight * value) / kept
+            variance = np.bincount(group, weight * (value - mean[group]) ** 2) / np.maximum(kept - 1, 1)
+            outside = (weight > 0) & (np.abs(value - mean[group]) > deviations * np.sqrt(variance)[group])
+            if not remaining or not outside.any():
                 break
-            value, weight = value[inside], weight[inside]
+            weight = np.where(outside, 0, weight)
+            kept = np.bincount(group, weight)
+            passes[np.unique(group[outside])] += 1
         stats = {
-            "passes": pa.array([passes], pa.int32()),
-            "kept_count": [kept],
-            "removed_count": [total - kept],
-            "mean": [mean],
-            "stddev": pa.array([stddev], pa.float64()),
+            "passes": passes,
+            "kept_count": kept.astype(np.int64),
+            "removed_count": (total - kept).astype(np.int64),
+            "mean": mean,
+            "stddev": pa.array(np.sqrt(variance), mask=kept < 2),
         }
-        return pa.table({key: group[key].slice(0, 1) for key in keys} | stats)
+        return pa.table({key: groups[key] for key in keys} | stats)
 
     schema = StructType([*(values.schema[key] for key in keys), *StructType.fromDDL(_STATS)])
-    return values.groupBy(*keys).applyInArrow(clip, schema)
+    batched = values.withColumn("_batch", F.pmod(F.xxhash64(*keys, F.lit(0)), F.lit(batches)))
+    return batched.groupBy("_batch").applyInArrow(clip, schema)
 
 
 def _clip_by_aggregation(values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int) -> DataFrame:
