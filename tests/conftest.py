@@ -16,6 +16,7 @@ pytest.register_assert_rewrite("tests.compare")
 def spark() -> Iterator[SparkSession]:
     """A session whose time zone has a half-hour offset and daylight saving, since no result may depend on it."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.ui.retainedExecutions": "10",

@@ -110,6 +110,31 @@ def test_sound_definitions_run_in_every_mode_and_faulty_ones_are_named(spark, tm
     assert_rows(run.metrics, sql_rows(tables, " UNION ALL ".join(expected)))
 
 
+def test_the_recorded_definitions_give_the_metrics_of_their_four_sound_jobs(spark, recorded_tables):
+    rows, week = sql.TRANSACTIONS, 7 * 24 * 60
+    by_arrival = f"(SELECT time_field AS happened, received_at AS time_field FROM {rows})"
+    ids = {"ids": "count(id)", "top_quantity": "max(quantity)"}
+    amounts = {"mean_amount": "avg(amount)", "units": "sum(coalesce(quantity, 1))"}
+    expected = [
+        metric_sql("by_country", ["country"], ids, sql.windowed(rows), sql.is_closed(rows)),
+        metric_sql("by_channel", ["country", "channel"], amounts, sql.windowed(rows, 360, 360)),
+        metric_sql(
+            "by_account",
+            ["channel", "account_id"],
+            {"largest": "max(abs(amount))"},
+            sql.windowed(rows, week, week),
+            sql.is_closed(rows, "2 hours"),
+        ),
+        metric_sql(
+            "by_arrival",
+            [],
+            {"seen": "count(*)", "untimed": "count(*) - count(happened)"},
+            sql.windowed(by_arrival, 90, 30),
+        ),
+    ]
+    assert_rows(run_named_jobs(spark, recorded_tables), sql_rows(recorded_tables, " UNION ALL ".join(expected)))
+
+
 def test_without_any_definition_there_are_no_metrics(spark, empty_tables):
     assert_rows(run_named_jobs(spark, empty_tables), [])
 

@@ -62,6 +62,7 @@ def test_a_snapshot_clears_away_only_what_it_wrote_itself(spark, tmp_path):
         snapshot.write(spark.range(version, version + 1), version)
     assert_rows(snapshot.read(), [(10,)])
     assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", *(f"output_version={n}" for n in (0, 9, 10))}
+    assert [folder.split("/")[-2] for folder in snapshot.superseded()] == ["output_version=0", "output_version=9"]
 
 
 def test_a_partitioned_log_keeps_each_batch_once(spark, tmp_path):
@@ -93,6 +94,7 @@ def test_merge_rules_combine_stored_and_new_values_and_old_copies_are_released(s
         table.write(frame(spark, columns, [(at(0), value, value, value)]), version)
     assert_rows(table.read(), [(at(0), 1, 3, 6), (at(WEEK), 9, 9, 9)])
     assert table.versions() == [0, 3, 4]
+    assert [folder.split("/")[-2] for folder in table.superseded()] == ["output_version=3"]
 
 
 def test_document_ids_depend_on_job_and_key_alone(spark):

@@ -82,6 +82,14 @@ def test_a_batch_that_is_replayed_after_a_failure_counts_once(spark, inbox, outp
     )
 
 
+def test_a_new_checkpoint_is_refused_the_folder_of_an_earlier_run(spark, inbox):
+    job = inbox.job(output=Output("parquet", "complete"))
+    inbox.deliver(1)
+    run_job(spark, job)
+    with pytest.raises(StreamingQueryException, match="holds the output of another run"):
+        run_job(spark, replace(job, checkpoint_location=str(inbox.folder / "new")))
+
+
 def test_buffered_windows_survive_a_failure_between_their_output_and_their_note(spark, inbox, monkeypatch):
     job = inbox.job("count(DISTINCT id) AS n")
     inbox.deliver({"hours": 1, "id": "a"}, {"hours": 5, "id": "a"})

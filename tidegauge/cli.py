@@ -27,7 +27,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         job = load_job(options.job, options.jobs)
         spark = spark or build_session(f"tidegauge {job.name}", options.master)
-        folder = options.folder or f"{shared_root(spark)}/{folder_name(job.name)}"
+        kind = "batch" if options.command is _batch else "stream"
+        folder = options.folder or f"{shared_root(spark)}/{folder_name(job.name)}/{kind}"
         options.command(spark, replace(job, preview=job.preview or options.preview).under(folder))
     except SettingError as error:
         print(f"Job {options.job} is refused: {error}", file=sys.stderr)

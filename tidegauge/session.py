@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default for times, this has statistics, so a filter on a window skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site costs several JVM calls for every column expression.

@@ -59,8 +59,8 @@ class KeyedTable(VersionedFolder):
         self._rules = rules or {}
         self._period = period.last_number("window_start") if "window_start" in keys else F.lit(0).cast("bigint")
 
-    def read(self) -> DataFrame:
-        return self._load(list(self._current_periods().values()))
+    def _in_use(self) -> list[str]:
+        return list(self._current_periods().values())
 
     def _add(self, rows: DataFrame, version: int) -> None:
         current = self._current_periods()

@@ -1,8 +1,8 @@
 """Folders of numbered batches, for results that change after they were first written.
 
-Batch `n` goes to a new folder `output_version=n/write_attempt=<random>` and counts once that holds Spark's `_SUCCESS`
-marker. Nothing is ever overwritten. So a reader never sees half a write, a failed write leaves the last result intact,
-and a replayed batch is recognised by its number. As with Spark's file sink, a new checkpoint needs a new folder.
+Batch `n` goes to a new folder `output_version=n/write_attempt=<writer>_<random>` and counts once that holds Spark's
+`_SUCCESS` marker. Nothing is ever overwritten. So a reader never sees half a write, a failed write leaves the last
+result intact, and a replayed batch is recognised by its number.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tidegauge.storage import SharedPath
 
 VERSION = "output_version"
 
+_ATTEMPT = "write_attempt"
 _VERSION_FOLDER = re.compile(rf"/{VERSION}=(-?\d+)/[^/]+$")
 
 
@@ -43,11 +44,21 @@ class VersionedFolder(BatchSink):
         return max(self.versions(), default=-1) + 1
 
     def write(self, rows: DataFrame, version: int) -> None:
+        if not self._written:
+            self._refuse_foreign_batches(version)
         if self._committed(version):
             drain(rows)
         else:
             self._add(rows, version)
 
+    def read(self) -> DataFrame:
+        return self._load(self._in_use())
+
+    def superseded(self) -> list[str]:
+        """The folders of batches that are no longer part of the result, for a retention policy to remove."""
+        in_use = self._in_use()
+        return [attempt for attempt in self._committed().values() if not _holds_any(attempt, in_use)]
+
     def discard(self, *versions: int) -> None:
         """Remove batches that are no longer needed, as far as this object wrote them. Those of earlier runs stay."""
         for version in self._written.keys() & versions:
@@ -55,12 +66,16 @@ class VersionedFolder(BatchSink):
             only_attempt = len(self._folder.glob(f"{VERSION}={version}/*")) == 1
             SharedPath(self._spark, f"{self._path}/{posixpath.dirname(attempt) if only_attempt else attempt}").remove()
 
+    def _in_use(self) -> list[str]:
+        """The folders that make up the result."""
+        return list(self._committed().values())
+
     def _add(self, rows: DataFrame, version: int) -> None:
         self._commit(rows, version, self._format.partition_by)
 
     def _commit(self, rows: DataFrame | None, version: int, partition_by: Sequence[str]) -> None:
         """Write a batch. One that is known to be empty needs only its marker."""
-        attempt = f"{VERSION}={version}/write_attempt=a{uuid.uuid4().hex}"
+        attempt = f"{VERSION}={version}/{self._attempt_prefix()}{uuid.uuid4().hex[:12]}"
         if rows is None:
             SharedPath(self._spark, f"{self._path}/{attempt}/_SUCCESS").write_text("")
         else:
@@ -68,6 +83,17 @@ class VersionedFolder(BatchSink):
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self._path}/{attempt}")
         self._written[version] = attempt
 
+    def _attempt_prefix(self) -> str:
+        """Names the writer: a stream by its id, which lasts as long as its checkpoint, or else a batch run."""
+        stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        return f"{_ATTEMPT}=stream-{stream_id[:8]}_" if stream_id else f"{_ATTEMPT}=batch_"
+
+    def _refuse_foreign_batches(self, version: int) -> None:
+        """A stream with a new checkpoint counts from 0 again. Its batches must not pass for replays of another's."""
+        own = self._attempt_prefix()
+        if any(number >= version and own not in attempt for number, attempt in self._committed().items()):
+            raise FileExistsError(f"{self._path} holds the output of another run; a new checkpoint needs a new folder")
+
     def _committed(self, version: int | str = "*") -> dict[int, str]:
         """The folder of each completely written batch, by ascending number."""
         attempts = map(posixpath.dirname, self._folder.glob(f"{VERSION}={version}/*/_SUCCESS"))
@@ -79,35 +105,33 @@ class VersionedFolder(BatchSink):
     def _release(self, in_use: Collection[str]) -> None:
         """Discard the batches before the latest one that hold none of the folders in use."""
         earlier = list(self._written.items())[:-1]
-        self.discard(*(version for version, attempt in earlier if not any(attempt in folder for folder in in_use)))
+        self.discard(*(version for version, attempt in earlier if not _holds_any(attempt, in_use)))
 
 
 class ChangeLog(VersionedFolder):
     """Keeps every batch."""
 
-    def read(self) -> DataFrame:
-        return self._load(list(self._committed().values()))
-
     def batches(self, *versions: int) -> DataFrame:
-        """The rows of some batches."""
-        committed = self._committed(*versions) if len(versions) == 1 else self._committed()
-        return self._load([committed[version] for version in versions if version in committed])
+        """The rows of some batches, all of which must be there."""
+        committed = self._committed(versions[0] if len(versions) == 1 else "*")
+        return self._load([committed[version] for version in versions])
 
     def history(self) -> DataFrame:
         """All rows, each with the number of its batch as `output_version`."""
-        return self._load(list(self._committed().values()), StructField(VERSION, LongType()))
+        return self._load(self._in_use(), StructField(VERSION, LongType()))
 
 
 class Snapshot(VersionedFolder):
     """Each batch replaces the whole result. The one before it stays, for readers that are still on it."""
 
-    def read(self) -> DataFrame:
-        return self._load(self._latest())
+    def _in_use(self) -> list[str]:
+        return super()._in_use()[-1:]
 
     def _add(self, rows: DataFrame, version: int) -> None:
-        previous = self._latest()
+        previous = self._in_use()
         super()._add(rows, version)
         self._release(in_use=previous)
 
-    def _latest(self) -> list[str]:
-        return list(self._committed().values())[-1:]
+
+def _holds_any(attempt: str, folders: Collection[str]) -> bool:
+    return any(attempt in folder for folder in folders)

@@ -26,6 +26,7 @@ class WindowBuffer(BatchSink):
 
     As with a watermark, a window closes after the batch that brings a record `delay` past its end, and a later record
     counts only in those of its windows that are still open. A batch is released once all of its windows have closed.
+    Every batch adds files, so the trigger should be a matter of minutes for windows of hours.
     """
 
     def __init__(
@@ -63,9 +64,9 @@ class WindowBuffer(BatchSink):
             self._sink.write(self._aggregate(records, closing), version)
             closed = closes
 
-        finished = [batch for batch, last in waiting.items() if last <= closed]
-        self._notes.write(version, last_closed=closed, waiting=[w for w in waiting.items() if w[0] not in finished])
-        self._records.discard(*finished)
+        still_waiting = {batch: last for batch, last in waiting.items() if last > closed}
+        self._notes.write(version, last_closed=closed, waiting=list(still_waiting.items()))
+        self._records.discard(*(waiting.keys() - still_waiting.keys()))
 
     def read(self) -> DataFrame:
         return self._sink.read()
