@@ -11,7 +11,7 @@ from tests.helpers import at, frame
 from tidegauge.functions.windows import Windows
 from tidegauge.operators.forecast import forecast_volumes
 from tidegauge.operators.sketches import heavy_hitters
-from tidegauge.queries import estimates, sql, topic_jobs, trends
+from tidegauge.queries import estimates, sql, topic_jobs, trends, windows
 
 
 def paired(result, exact, key_length):
@@ -95,6 +95,13 @@ def test_the_standard_job_counts_exactly_and_estimates_closely(spark, tables, jo
         assert all(is_near(estimate, count, 0.25) for estimate, count in zip(found[1:], wanted[1:]))
 
 
+def test_the_standard_job_backfills_every_window_of_a_table(spark, tables):
+    exact = sql_rows(tables, windows.TRANSACTION_PROFILE_SQL)
+    for found, wanted in paired(topic_jobs.standard_backfill(spark, tables), exact, 3):
+        assert found[0] == wanted[0]
+        assert is_near(found[1], wanted[1], 0.25) and is_near(found[2], wanted[2], 0.25)
+
+
 def test_the_forecast_holds_its_own_against_the_baseline_on_held_out_days(spark, tables):
     exact = f"""
         WITH placed AS (SELECT country, first_day, floor((epoch(time_field) - epoch(first_day)) / 14400) AS place

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tidegauge.operators.offsets import offset_progress
 from tidegauge.plans.destinations import open_sink, output_rows
 from tidegauge.plans.metrics import uses_distinct
 from tidegauge.plans.profile import (
@@ -24,7 +25,6 @@ from tidegauge.sinks.connector import Connector
 from tidegauge.sources.reader import stream_records
 from tidegauge.sources.topics import load_topic
 from tidegauge.storage import session_folder
-from tidegauge.streaming.monitors import offset_progress
 from tidegauge.streaming.replay import replay
 from tidegauge.streaming.runner import Flow, Progress, Runner
 from tidegauge.streaming.window_buffer import WindowBuffer

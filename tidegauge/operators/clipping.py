@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.functions.columns import finite, join_groups
+from tidegauge.operators.lookup import write_lookup
 from tidegauge.storage import materialize
 
 # The most distinct values of one group that a task is given: 32 MB of numbers.
@@ -53,6 +54,36 @@ def clipped_stats(
     return in_tasks.union(_clip_by_aggregation(many, keys, deviations, max_passes))
 
 
+def outlier_counts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    measure: Column | str,
+    norms: DataFrame,
+    norm_keys: Sequence[str],
+    deviations: float = 3.0,
+) -> DataFrame:
+    """Per group: its `value_count`, and how many of those finite values are `too_low` or `too_high` for their norm.
+
+    `norms` has a `mean` and a `stddev` for each combination of `norm_keys`, which are some of the `keys`. A group
+    without a norm cannot be judged and gets no row.
+    """
+    reach = F.col("stddev") * deviations
+    limits = norms.where("stddev IS NOT NULL").select(
+        *norm_keys, (F.col("mean") - reach).alias("low_limit"), (F.col("mean") + reach).alias("high_limit")
+    )
+    values = rows.select(*keys, finite(measure).alias("_value"), F.lit(1).alias("_weight")).where("_value IS NOT NULL")
+    return (
+        write_lookup(limits, norm_keys, "outlier_limits")
+        .join(values, ["low_limit", "high_limit"], ["_weight"])
+        .groupBy(*keys, "low_limit", "high_limit")
+        .agg(
+            F.expr("sum(_weight) AS value_count"),
+            F.expr("sum(if(_value < low_limit, _weight, 0)) AS too_low"),
+            F.expr("sum(if(_value > high_limit, _weight, 0)) AS too_high"),
+        )
+    )
+
+
 def _clip_in_tasks(
     values: DataFrame, keys: Sequence[str], batches: int, deviations: float, max_passes: int
 ) -> DataFrame:

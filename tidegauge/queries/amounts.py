@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import finite
 from tidegauge.functions.windows import DAYS
-from tidegauge.operators.clipping import clipped_stats
+from tidegauge.operators.clipping import clipped_stats, outlier_counts
 from tidegauge.operators.distribution import distribution_drift, exact_percentiles, first_and_last, histogram
+from tidegauge.operators.profile import with_window_start
 from tidegauge.plans.profile import apply_profile
 from tidegauge.queries import sql
-from tidegauge.queries.feeds import daily_transactions, transactions
+from tidegauge.queries.feeds import FOUR_HOURS, daily_transactions, transactions
 from tidegauge.settings import Profile
 
 _MAGNITUDE_EDGES = [-1000, -100, -10, 0, 10, 100, 1000]
@@ -137,8 +138,33 @@ WITH RECURSIVE kept AS (
     SELECT pass + 1, country, amount FROM kept WHERE pass < 10
     QUALIFY abs(amount - avg(amount) OVER (PARTITION BY country))
             <= 3 * coalesce(stddev_samp(amount) OVER (PARTITION BY country), 0))
-SELECT country, (count(DISTINCT n) - 1)::INTEGER AS rounds, min(n) AS kept_count, max(n) - min(n) AS removed_count,
-       max(mean) FILTER (pass = 10) AS mean_amount, max(deviation) FILTER (pass = 10) AS stddev_amount
-FROM (SELECT country, pass, count(*) AS n, avg(amount) AS mean, stddev_samp(amount) AS deviation FROM kept GROUP BY ALL)
+SELECT country, (count(DISTINCT n) - 1)::INTEGER AS rounds, min(n) AS kept_count,
+       max(n) - min(n) AS removed_count, max(mean) FILTER (pass = 10) AS mean_amount,
+       max(deviation) FILTER (pass = 10) AS stddev_amount
+FROM (SELECT country, pass, count(*) AS n, avg(amount) AS mean, stddev_samp(amount) AS deviation
+      FROM kept GROUP BY ALL)
 GROUP BY country
 """
+
+
+def amount_limit_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per four hours and country, the amounts outside the limits that the country's clipped statistics set.
+
+    A producer that starts sending cents shows as a window in which nearly every amount is too high.
+    """
+    events = transactions(spark, sf_dir)
+    norms = clipped_stats(events, ["country"], "amount", deviations=3, max_passes=10)
+    windowed = with_window_start(events, "time_field", FOUR_HOURS)
+    checks = outlier_counts(windowed, ["window_start", "country"], "amount", norms, ["country"], deviations=3)
+    return checks.withColumnRenamed("value_count", "amount_count")
+
+
+AMOUNT_LIMIT_CHECKS_SQL = f"""
+SELECT window_start, t.country, mean_amount - 3 * stddev_amount AS low_limit,
+       mean_amount + 3 * stddev_amount AS high_limit, count(*) AS amount_count,
+       count(*) FILTER (amount < mean_amount - 3 * stddev_amount) AS too_low,
+       count(*) FILTER (amount > mean_amount + 3 * stddev_amount) AS too_high
+FROM {sql.windowed(sql.TRANSACTIONS, 4 * 60, 4 * 60)} t
+JOIN ({AMOUNT_CLIPPED_STATS_SQL}) norms ON norms.country IS NOT DISTINCT FROM t.country
+WHERE isfinite(amount) AND stddev_amount IS NOT NULL GROUP BY ALL
+"""

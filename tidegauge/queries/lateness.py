@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.jobs.late_repair import RepairableMetrics, recount_closed_windows
 from tidegauge.jobs.stream import open_job
@@ -24,7 +25,7 @@ from tidegauge.queries.feeds import (
 from tidegauge.settings import METRICS, Output
 from tidegauge.sources.reader import stream_records
 from tidegauge.storage import new_folder
-from tidegauge.streaming.monitors import LatenessLog, observe_input, watermark_report
+from tidegauge.streaming.monitors import LatenessLog, observe_newest_event, watermark_report
 from tidegauge.streaming.replay import replay
 from tidegauge.streaming.runner import Flow, Runner
 
@@ -67,13 +68,18 @@ WATERMARK_DELAY_CHOICE_SQL = " UNION ALL ".join(
 
 
 def stream_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A running profile's watermark after each delivery, with the groups that its state holds open and has released."""
+    """A running profile's watermark after each delivery, with the groups that its state holds open and has released.
+
+    Input rows are counted from the table, because a stream's own counter includes the rows of recomputed tasks.
+    """
     profile = standard_profile("count(id) AS id_count")
     job = transaction_job(spark, sf_dir, "watermark_watch", profile=profile, output=Output("parquet"))
     with replay(spark, transaction_source(sf_dir, "id", "time_field", "country")) as recording:
-        events = observe_input(stream_records(spark, recording.source), "time_field")
+        events = observe_newest_event(stream_records(spark, recording.source), "time_field")
         progress = recording.play(open_job(spark, replace(job, source=recording.source), events))
-    return watermark_report(spark, {number: reports[METRICS] for number, reports in progress.items()}, STANDARD_DELAY)
+    report = watermark_report(spark, {number: reports[METRICS] for number, reports in progress.items()}, STANDARD_DELAY)
+    input_rows = transactions(spark, sf_dir).groupBy("delivery_no").agg(F.count("*").alias("input_rows"))
+    return input_rows.join(report, "delivery_no")
 
 
 STREAM_WATERMARK_SQL = f"""

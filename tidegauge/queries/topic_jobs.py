@@ -11,16 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import join_groups
+from tidegauge.jobs.batch import run_batch
 from tidegauge.jobs.stream import open_job, replay_job, run_job
+from tidegauge.operators.offsets import lost_ranges, offset_progress
 from tidegauge.plans.job_file import load_job
 from tidegauge.queries import sql
-from tidegauge.queries.feeds import STANDARD_JOB, recorded, standard_profile, state_for, topic_job
+from tidegauge.queries.feeds import (
+    STANDARD_JOB,
+    fresh_run,
+    recorded,
+    standard_profile,
+    state_for,
+    topic_job,
+    transaction_source,
+)
 from tidegauge.record_types import TRANSACTION
 from tidegauge.settings import METRICS, STATS, Output
 from tidegauge.sinks.versions import Snapshot
+from tidegauge.sources.tables import read_table
 from tidegauge.sources.topics import load_topic
 from tidegauge.storage import new_folder
-from tidegauge.streaming.monitors import offset_progress
 from tidegauge.streaming.quarantine import Landing, classify_messages
 from tidegauge.streaming.replay import replay
 from tidegauge.streaming.runner import Flow, Runner
@@ -31,6 +41,11 @@ def profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_job(spark, topic_job(spark, sf_dir, STANDARD_JOB)).read()
 
 
+def standard_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The standard job with a table of typed records in place of its topic, run as a batch. All windows appear."""
+    return run_batch(spark, fresh_run(spark, replace(STANDARD_JOB, source=transaction_source(sf_dir)))).read()
+
+
 def profile_job_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard job's id metrics when it is stopped after every delivery and resumed from its checkpoint.
 
@@ -202,3 +217,16 @@ SELECT topic, partition_no, count(*) AS message_count, min(msg_offset) AS first_
        count(*) - count(msg_value) AS null_payloads, coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS payload_bytes
 FROM topic_messages GROUP BY topic, partition_no
 """
+
+
+def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ranges of offsets that each partition lost, which its producer can be asked to send again."""
+    return lost_ranges(read_table(spark, sf_dir, "topic_messages"))
+
+
+OFFSET_GAPS_SQL = """
+SELECT topic, partition_no, msg_offset + 1 AS first_lost,
+       lead(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - 1 AS last_lost,
+       last_lost - first_lost + 1 AS lost_offsets
+FROM topic_messages QUALIFY lost_offsets > 0
+"""

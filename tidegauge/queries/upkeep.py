@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.functions.windows import Windows
 from tidegauge.jobs.incremental import IncrementalProfile
 from tidegauge.jobs.index_upkeep import StoredIndex, repair_index
 from tidegauge.operators.documents import IndexLayout, daily_rollup
+from tidegauge.operators.trends import silences
 from tidegauge.queries import sql
 from tidegauge.queries.feeds import STANDARD_JOB, STANDARD_WINDOWS, transaction_source
 from tidegauge.queries.windows import TRANSACTION_PROFILE_SQL, transaction_profile
@@ -74,6 +76,21 @@ GROUP BY ALL
 """
 
 
+def index_missing_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each run of windows for which a job left no document at all, by their starts: what a backfill has to cover."""
+    starts = Windows(STANDARD_WINDOWS.slide, STANDARD_WINDOWS.slide)
+    gaps = silences(read_table(spark, sf_dir, "index_documents"), "window_start", starts, ["job_name"])
+    return gaps.withColumnsRenamed({"gap_start": "first_missing", "gap_end": "next_stored"})
+
+
+INDEX_MISSING_WINDOWS_SQL = f"""
+SELECT job_name, lag(window_end) OVER (PARTITION BY job_name ORDER BY window_start) AS first_missing,
+       window_start AS next_stored, date_diff('hour', first_missing, next_stored) // 4 AS missing_windows
+FROM {sql.windowed("(SELECT job_name, window_start AS time_field FROM index_documents)", 4 * 60, 4 * 60)}
+QUALIFY missing_windows > 0
+"""
+
+
 def incremental_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored profile after one scheduled batch run per delivery. It equals a single run over all of them."""
     source = transaction_source(sf_dir, "id", "time_field", "amount", "country")

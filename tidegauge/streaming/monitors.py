@@ -1,4 +1,4 @@
-"""Streams that watch a feed instead of profiling it: its offsets, its late records and its watermark."""
+"""Watching a stream instead of profiling it: its late records and its watermark."""
 
 from __future__ import annotations
 
@@ -17,38 +17,15 @@ from tidegauge.sinks.base import BatchSink
 from tidegauge.sinks.versions import ChangeLog
 from tidegauge.streaming.notes import BatchNotes
 
-_INPUT_METRICS = "input"
-
-
-def offset_progress(records: DataFrame, fail_on_data_loss: bool = False) -> DataFrame:
-    """Per topic and partition: its messages, their range of offsets, the offsets lost within it, and payload volume.
-
-    With `fail_on_data_loss` a lost offset fails the query instead of being reported.
-    """
-    lost = "last_offset - first_offset + 1 - message_count"
-    if fail_on_data_loss:
-        complaint = f"format_string('%d offsets were lost in partition %d of %s', {lost}, partition_no, topic)"
-        lost = f"if({lost} > 0, raise_error({complaint}), 0L)"
-    return (
-        records.groupBy("topic", "partition_no")
-        .agg(
-            F.expr("count(*) AS message_count"),
-            F.expr("min(msg_offset) AS first_offset"),
-            F.expr("max(msg_offset) AS last_offset"),
-            F.expr("count_if(msg_value IS NULL) AS null_payloads"),
-            F.expr("coalesce(sum(octet_length(msg_value)), 0) AS payload_bytes"),
-        )
-        .select(
-            "topic",
-            "partition_no",
-            "message_count",
-            "first_offset",
-            "last_offset",
-            F.expr(f"{lost} AS lost_offsets"),
-            "null_payloads",
-            "payload_bytes",
-        )
-    )
+_NEWEST_EVENT = "newest_event"
+_REPORT_COLUMNS = pa.schema(
+    {
+        "delivery_no": pa.int32(),
+        "watermark": pa.timestamp("us", "UTC"),
+        "open_groups": pa.int64(),
+        "closed_groups": pa.int64(),
+    }
+)
 
 
 class LatenessLog(BatchSink):
@@ -89,40 +66,29 @@ class LatenessLog(BatchSink):
         return lateness_counts(rows, self._keys, self._time_field, self._windows, F.lit(last_closed).cast("bigint"))
 
 
-def observe_input(events: DataFrame, time_field: str) -> DataFrame:
-    """Make a stream's progress reports carry what `watermark_report` needs to know about each micro-batch."""
-    return events.observe(_INPUT_METRICS, F.count("*").alias("rows"), F.unix_millis(F.max(time_field)).alias("newest"))
+def observe_newest_event(events: DataFrame, time_field: str) -> DataFrame:
+    """Make a stream report each micro-batch's newest event time. Spark's own figure takes a null time for the epoch."""
+    return events.observe(_NEWEST_EVENT, F.unix_millis(F.max(time_field)).alias("millis"))
 
 
 def watermark_report(
     spark: SparkSession, progress: Mapping[int, Sequence[StreamingQueryProgress]], delay: str
 ) -> DataFrame:
-    """One row per delivery of a replay: its `input_rows`, then the `watermark`, `open_groups` and `closed_groups`.
+    """One row per delivery of a replay: the `watermark` after it, the `open_groups`, and the `closed_groups`.
 
-    The group counts are those that the state store reported. The stream must have passed through `observe_input`.
+    The group counts are those that the state store reported. The stream must have passed `observe_newest_event`.
     """
     delay_millis = duration_micros(delay) // 1000
     rows, newest = [], None
     for delivery_no, reports in sorted(progress.items()):
-        inputs = [report.observedMetrics[_INPUT_METRICS] for report in reports if report.observedMetrics]
-        times = [newest, *(seen["newest"] for seen in inputs)]
-        newest = max((time for time in times if time is not None), default=None)
+        seen = [report.observedMetrics[_NEWEST_EVENT]["millis"] for report in reports if report.observedMetrics]
+        newest = max((time for time in (newest, *seen) if time is not None), default=None)
         rows.append(
             {
                 "delivery_no": delivery_no,
-                "input_rows": sum(seen["rows"] for seen in inputs),
                 "watermark": None if newest is None else (newest - delay_millis) * 1000,
                 "open_groups": reports[-1].stateOperators[0].numRowsTotal,
                 "closed_groups": sum(report.stateOperators[0].numRowsRemoved for report in reports),
             }
         )
-    schema = pa.schema(
-        {
-            "delivery_no": pa.int32(),
-            "input_rows": pa.int64(),
-            "watermark": pa.timestamp("us", "UTC"),
-            "open_groups": pa.int64(),
-            "closed_groups": pa.int64(),
-        }
-    )
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _REPORT_COLUMNS))
