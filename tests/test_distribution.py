@@ -50,7 +50,7 @@ def test_percentiles_are_exact(spark, max_band_rows):
     result = exact_percentiles(rows, ["name"], "value", fractions, max_band_rows).collect()
     assert {row.name: row.value_count for row in result} == {name: len(values) for name, values in groups.items()}
     for name, _, *found in result:
-        assert found == pytest.approx(np.quantile(groups[name], list(fractions.values())), rel=1e-14)
+        assert found == pytest.approx(np.quantile(groups[name], [*fractions.values(), 1]), rel=1e-14)
 
 
 def test_ranks_are_exact_without_any_grouping(spark):

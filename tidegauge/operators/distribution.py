@@ -18,10 +18,12 @@ def exact_percentiles(
     measure: Column | str,
     fractions: Mapping[str, float],
     max_band_rows: int = MAX_BAND_ROWS,
+    tallies: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per group: `value_count`, the number n of its finite values, and one column for each named fraction.
+    """Per group: the number n of its finite values as `value_count`, each named fraction, and `max_value`.
 
     A fraction f gives the value at position f * (n - 1), counted from 0 and interpolated between its neighbours.
+    `tallies` names conditions; the values whose rows meet each are counted in the same passes.
     """
     positions = {name: f"{float(fraction)}D * (n_total - 1)" for name, fraction in fractions.items()}
 
@@ -30,17 +32,15 @@ def exact_percentiles(
 
     def interpolated(position: str) -> str:
         lower, upper = (f"max(if({holds(f'{side}({position})')}, _value, NULL))" for side in ("floor", "ceil"))
-        return f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
+        return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
 
     wanted = " OR ".join(holds(f"{side}({position})") for position in positions.values() for side in ("floor", "ceil"))
-    neighbours = ranked_values(
-        rows, keys, finite(measure).cast("double"), {"n": F.lit(True)}, F.expr(wanted), max_band_rows
-    )
-    return (
-        neighbours.groupBy(*keys, "n_total")
-        .agg(*(F.expr(interpolated(position)).alias(name) for name, position in positions.items()))
-        .withColumnRenamed("n_total", "value_count")
-    )
+    tallies = tallies or {}
+    samples = {"n": F.lit(True), **tallies}
+    nearby = ranked_values(rows, keys, finite(measure).cast("double"), samples, F.expr(wanted), max_band_rows)
+    counts = [F.col("n_total").alias("value_count"), *(F.col(f"{name}_total").alias(name) for name in tallies)]
+    percentiles = [F.expr(interpolated(position)).alias(name) for name, position in positions.items()]
+    return nearby.groupBy(*keys, *counts).agg(*percentiles, F.max("_greatest").alias("max_value"))
 
 
 def distribution_drift(

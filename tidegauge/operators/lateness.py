@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import join_groups
 from tidegauge.functions.windows import Windows, duration_micros
 from tidegauge.operators.distribution import exact_percentiles
 from tidegauge.operators.lookup import write_lookup
@@ -23,17 +22,9 @@ def arrival_delays(
     A row is early if it arrived before its own event time, which points to a fast clock.
     """
     micros = F.unix_micros(arrival_field) - F.unix_micros(time_field)
-    delays = events.select(*keys, micros.alias("_micros")).where("_micros IS NOT NULL")
-    counts = delays.groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(_micros < 0) AS early_rows"),
-        F.expr(f"count_if(_micros > {duration_micros(overdue_after)}) AS overdue_rows"),
-        F.expr("max(_micros) / 1e6 AS max_delay"),
-    )
-    medians = exact_percentiles(delays, keys, F.expr("_micros / 1e6"), {"median_delay": 0.5})
-    return join_groups(counts, medians, keys).select(
-        *keys, "row_count", "early_rows", "overdue_rows", "median_delay", "max_delay"
-    )
+    tallies = {"early_rows": micros < 0, "overdue_rows": micros > duration_micros(overdue_after)}
+    delays = exact_percentiles(events, keys, micros / 1e6, {"median_delay": 0.5}, tallies=tallies)
+    return delays.withColumnsRenamed({"value_count": "row_count", "max_value": "max_delay"})
 
 
 def lateness_counts(
@@ -83,19 +74,17 @@ def losses_by_delay(
     closings = write_lookup(_closing_times(arrivals, windows, delays), ["_first", "_last"], "window_closings")
     counted = arrivals.drop("_time").withColumn("_rows", F.lit(1))
     late = closings.join(counted, ["_closings", "_first_closing"], ["_rows"]).where("_arrival > _first_closing")
-    misses = late.selectExpr(
-        "_rows",
-        "_last - _first + 1 AS _windows",
-        *(f"size(filter(_closings, c -> c.delay = {n} AND c.closing < _arrival)) AS _missed_{n}" for n in delays),
-    )
+    misses = late.selectExpr("* EXCEPT (_closings)", "inline(_closings)").where("closing < _arrival")
+    # Windows close in order, so a row that misses any misses its first, and one that misses its last misses all.
     losses = (
         f"""struct({delay} AS delay_minutes,
-                   coalesce(sum(if(_missed_{delay} > 0, _rows, 0)), 0) AS affected_rows,
-                   coalesce(sum(if(_missed_{delay} = _windows, _rows, 0)), 0) AS dropped_rows,
-                   coalesce(sum(_missed_{delay} * _rows), 0) AS missed_windows)"""
+                   coalesce(sum(_rows) FILTER (WHERE delay = {delay} AND number = _first), 0) AS affected_rows,
+                   coalesce(sum(_rows) FILTER (WHERE delay = {delay} AND number = _last), 0) AS dropped_rows,
+                   coalesce(sum(_rows) FILTER (WHERE delay = {delay}), 0) AS missed_windows)"""
         for delay in delays
     )
-    return misses.agg(F.expr(f"array({', '.join(losses)}) AS _losses")).select(F.inline("_losses"))
+    per_window = misses.groupBy("delay", "number", "_first", "_last").agg(F.sum("_rows").alias("_rows"))
+    return per_window.agg(F.expr(f"array({', '.join(losses)}) AS _losses")).select(F.inline("_losses"))
 
 
 def _closing_times(arrivals: DataFrame, windows: Windows, delays: Sequence[int]) -> DataFrame:

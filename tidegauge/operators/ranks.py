@@ -36,39 +36,45 @@ def ranked_values(
 
     `value` must be finite. `samples` names conditions that select rows. For a sample `s`, column `s_at` counts the
     group's selected rows with this value, `s_below` those with a smaller one and `s_total` all of them.
+    `_greatest` is the group's greatest value.
 
     Bands have the same columns, with `s_at` counting the whole band. `wanted` is a condition on them that picks the
     bands whose values are returned. It may compare a band with the others of its group.
     """
-    weights = [f"{sample}_at" for sample in samples]
-    positions = [f"{sample}_{count}" for sample in samples for count in ("below", "total")]
-    counts = [F.sum(weight).alias(weight) for weight in weights]
-    extent = [
-        F.expr(f"sum({' + '.join(weights)}) AS _rows"),
-        F.expr("min(_value) AS _low"),
-        F.expr("max(_value) AS _high"),
-    ]
-    is_crowded = F.expr(f"_rows > {max_band_rows} AND _low < _high")
-    part = F.expr(f"floor((_value - _low) / (_high - _low) * _rows / {max_band_rows} * {_PARTS_PER_EXCESS})")
-
-    members = (member.cast("bigint").alias(weight) for weight, member in zip(weights, samples.values()))
-    values = rows.select(*keys, value.alias("_value"), *members).where("_value IS NOT NULL")
-    values = values.withColumn("_band_0", F.expr(_FIRST_BAND))
-    first_cut = values.groupBy(*keys, "_band_0").agg(*counts, *extent)
-    for sample in samples:
-        total = F.sum(f"{sample}_at").over(Window.partitionBy(*keys))
-        first_cut = first_cut.withColumns({f"{sample}_below": F.lit(0), f"{sample}_total": total})
+    members = {f"{sample}_at": F.when(member, 1).otherwise(0) for sample, member in samples.items()}
+    weights = ["_rows", *members]
+    positions = [*(f"{sample}_{count}" for sample in samples for count in ("below", "total")), "_greatest"]
+    counts = [F.sum(weight).alias(weight) for weight in members]
+    extent = [F.sum("_rows").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+    is_crowded = F.expr(f"_size > {max_band_rows} AND _low < _high")
+    part = F.expr(f"floor((_value - _low) / (_high - _low) * _size / {max_band_rows} * {_PARTS_PER_EXCESS})")
+
+    values = (
+        rows.withColumns({"_value": value, "_rows": F.lit(1), **members})
+        .where("_value IS NOT NULL")
+        .select(*keys, "_value", *weights, F.expr(_FIRST_BAND).alias("_band_0"))
+    )
+    group = Window.partitionBy(*keys)
+    first_cut = (
+        values.groupBy(*keys, "_band_0")
+        .agg(*counts, *extent)
+        .withColumns(
+            {"_greatest": F.max("_high").over(group)}
+            | {f"{sample}_total": F.sum(f"{sample}_at").over(group) for sample in samples}
+            | {f"{sample}_below": F.lit(0) for sample in samples}
+        )
+    )
     bands = _wanted_bands(first_cut, [*keys, "_band_0"], samples, wanted)
 
     while not bands.table.where(is_crowded).isEmpty():
         path = [*bands.keys, f"_band_{len(bands.keys) - len(keys)}"]
-        cut = bands.join(values, [*positions, "_rows", "_low", "_high"], weights)
+        cut = bands.join(values, [*positions, "_size", "_low", "_high"], weights)
         cut = cut.withColumn(path[-1], F.when(is_crowded, part))
         bands = _wanted_bands(cut.groupBy(*path, *positions).agg(*counts, *extent), path, samples, wanted)
         values = cut.select(*path, "_value", *weights)
 
     distinct = bands.join(values, positions, weights).groupBy(*bands.keys, *positions, "_value").agg(*counts)
-    return _placed(distinct, [*bands.keys, "_value"], samples).select(*keys, "_value", *weights, *positions)
+    return _placed(distinct, [*bands.keys, "_value"], samples).select(*keys, "_value", *members, *positions)
 
 
 def _wanted_bands(bands: DataFrame, path: Sequence[str], samples: Collection[str], wanted: Column) -> Lookup:

@@ -22,7 +22,7 @@ def amount_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quartiles and the 99th percentile per day and country."""
     fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
     daily = exact_percentiles(daily_transactions(spark, sf_dir), ["window_start", "country"], "amount", fractions)
-    return daily.withColumnRenamed("value_count", "amount_count")
+    return daily.withColumnRenamed("value_count", "amount_count").drop("max_value")
 
 
 AMOUNT_PERCENTILES_SQL = f"""
