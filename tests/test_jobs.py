@@ -168,6 +168,11 @@ def test_the_command_line_checks_previews_and_runs_a_named_job(spark, inbox, com
     assert_rows(spark.read.json(str(inbox.folder / "run" / "metrics")).select("country", "ids"), [("A", 1)])
 
 
+def test_the_command_line_reports_a_backfill(command, capsys):
+    assert command("batch", "hourly") == 0
+    assert "Read 3 records; dropped 1 without an event time" in capsys.readouterr().out
+
+
 def test_the_command_line_explains_a_refusal(command, capsys):
     assert command("stream", "daily") == 2
     assert "there is no job 'daily'; the file defines hourly" in capsys.readouterr().err

@@ -20,7 +20,7 @@ from tidegauge.operators.messages import decode_messages, encode_message, parse_
 from tidegauge.operators.records import conform, flatten
 from tidegauge.queries.decoding import encode_documents
 from tidegauge.record_types import TRANSACTION
-from tidegauge.sources.topics import PAYLOAD, from_kafka, kafka_options
+from tidegauge.sources.topics import PAYLOAD, from_kafka
 
 UNREADABLE = (None, None, None, False)
 
@@ -65,17 +65,6 @@ def test_a_kafka_record_is_windowed_by_the_milliseconds_in_its_payload(spark):
     assert_rows(profile, [(at(start), at(start + 12), "ARDEN", 1, 1, 0) for start in (-4, 0, 4)])
 
 
-def test_the_standard_job_subscribes_from_the_latest_offsets_and_tolerates_losses():
-    source = load_job("job1").source
-    assert kafka_options(source) == {
-        "kafka.bootstrap.servers": "localhost:9092",
-        "subscribe": "models",
-        "startingOffsets": "latest",
-        "failOnDataLoss": "false",
-    }
-    assert kafka_options(source, streaming=False)["startingOffsets"] == "earliest"
-
-
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(

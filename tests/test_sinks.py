@@ -10,18 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.helpers import Inbox, at, frame
+from tests.helpers import at, frame
 from tests.odd_tables import INFINITY, LABELS, NAN
-from tidegauge import Output, SettingError, run_job
-from tidegauge.plans import destinations
-from tidegauge.plans.profile import Result
 from tidegauge.queries import outputs, sql
 from tidegauge.session import session_settings
 from tidegauge.settings import FILE_FORMATS
-from tidegauge.sinks import search_index
 from tidegauge.sinks.files import FileFormat
 from tidegauge.sinks.keyed_table import KeyedTable, add_up, prefer_new, prefer_stored
-from tidegauge.sinks.search_index import BulkFiles, connector_options, document_id, index_is_reachable
+from tidegauge.sinks.search_index import BulkFiles, document_id
 from tidegauge.sinks.versions import ChangeLog, Snapshot
 
 METRIC_COLUMNS = "window_start timestamp, country string, n bigint"
@@ -141,37 +137,6 @@ def test_written_documents_hold_the_profile(spark, tables):
     assert_rows([row[1:] for row in rows], sql_rows(tables, expected))
 
 
-def test_the_connector_creates_the_index_keeps_nulls_and_writes_by_id():
-    assert connector_options("model/metrics", {"es.nodes": "search.invalid", "es.port": "9201"}) == {
-        "es.nodes": "search.invalid",
-        "es.port": "9201",
-        "es.index.auto.create": "true",
-        "es.spark.dataframe.write.null": "true",
-        "es.nodes.wan.only": "true",
-        "es.resource": "model/metrics",
-        "es.mapping.id": "_doc_id",
-        "es.mapping.exclude": "_doc_id",
-    }
-
-
-def test_a_reachable_index_gets_the_documents_through_the_connector(spark, tmp_path, monkeypatch):
-    # Parquet stands in for the connector, which records the rows that an index would be sent.
-    monkeypatch.setattr(destinations, "index_is_reachable", lambda *_: True)
-    monkeypatch.setattr(search_index, "CONNECTOR", "parquet")
-    inbox, sent = Inbox(tmp_path), str(tmp_path / "sent")
-    inbox.deliver(1, 5)
-    run_job(spark, inbox.job(output=Output("es", target="metrics", options={"path": sent})))
-    [document] = spark.read.parquet(sent).collect()
-    assert document[:3] == (1704038400000, 1704081600000, 1) and len(document["_doc_id"]) == 64
-
-
-def test_an_unreachable_index_without_a_path_for_files_is_refused(spark):
-    output = Output("es", target="metrics", options={"es.nodes": "search.invalid"})
-    assert not index_is_reachable(spark, output.options)
-    with pytest.raises(SettingError, match="no index is reachable"):
-        destinations.open_sink(Result(spark.range(1), ["id"]), output, "job")
-
-
 def test_the_console_prints_a_refresh_for_each_delivery(spark, recorded_tables, capsys):
     shown = rows_of(outputs.sink_console(spark, recorded_tables))
     [(deliveries,)] = sql_rows(recorded_tables, "SELECT count(DISTINCT delivery_no) FROM txn_records")

@@ -11,11 +11,14 @@ from tests.compare import assert_rows, rows_of
 from tests.helpers import Inbox, at
 from tests.odd_tables import write_tables
 from tidegauge import Crosstab, Job, Output, Profile, RecordType, SettingError, Source, State, open_job, run_job
+from tidegauge.functions.windows import Windows
 from tidegauge.record_types import TRANSACTION
 from tidegauge.settings import METRICS, STATS
 from tidegauge.sinks.base import BatchSink
+from tidegauge.sources.reader import stream_records
+from tidegauge.streaming.monitors import LatenessLog
 from tidegauge.streaming.notes import BatchNotes
-from tidegauge.streaming.runner import Runner
+from tidegauge.streaming.runner import Flow, Runner
 
 
 @pytest.fixture
@@ -112,6 +115,23 @@ def test_buffered_records_are_released_once_their_windows_have_closed(spark, inb
     assert_rows(runner.read().select("n"), [(5,)] * 6)
 
 
+def test_the_lateness_log_keeps_its_watermark_through_a_replayed_batch(spark, inbox):
+    events = stream_records(spark, inbox.job().source)
+    windows = Windows.of("12 hours", "4 hours")
+
+    def run(failing_batch=None):
+        log = LatenessLog(spark, str(inbox.folder / "log"), events.schema, ["id"], "time_field", windows, "30 minutes")
+        flow = Flow(events, FailsAfterWriting(log, failing_batch), str(inbox.folder / "checkpoint"))
+        Runner({"lateness": flow}).run_available()
+        return log.read()
+
+    inbox.deliver({"id": "first", "hours": 1}, {"id": "first", "hours": 12.5})
+    with pytest.raises(StreamingQueryException):
+        run(failing_batch=0)
+    inbox.deliver({"id": "second", "hours": 1}, {"id": "second", "hours": 5}, {"id": "second"})
+    assert_rows(run(), [("first", 0, 2, 0, 0, 0), ("second", 1, 0, 1, 1, 5)])
+
+
 def test_update_mode_never_revives_a_closed_window(spark, inbox):
     job = inbox.job(output=Output("parquet", "update"))
     for hours in ([1, 1, 5], [2], [2]):

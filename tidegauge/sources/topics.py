@@ -13,6 +13,7 @@ from tidegauge.sources.tables import BROKER_RECORD
 from tidegauge.storage import SharedPath
 
 PAYLOAD = "msg_value"
+CONNECTOR = "kafka"
 
 _KAFKA_COLUMNS = {
     "key": "msg_key",
@@ -49,7 +50,7 @@ def load_topic(spark: SparkSession, source: Source, streaming: bool, checkpoint:
     """The broker records of the source's topics, which are separated by commas. A recording may name none for all."""
     if source.format == KAFKA:
         reader = spark.readStream if streaming else spark.read
-        return from_kafka(reader.format(KAFKA).options(**kafka_options(source, streaming)).load())
+        return from_kafka(reader.format(CONNECTOR).options(**kafka_options(source, streaming)).load())
     records = load_files(spark, "parquet", source.path, BROKER_RECORD.schema, source.options, streaming)
     if source.topic is not None:
         records = records.where(F.col("topic").isin([topic.strip() for topic in source.topic.split(",")]))
