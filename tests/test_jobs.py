@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_rows, sql_rows
 from tests.helpers import Inbox, at
 from tests.odd_tables import job_definition, odd_tables, write_tables
-from tidegauge import Crosstab, Output, State, run_batch
+from tidegauge import Crosstab, Output, State, read_output, run_batch, run_job
 from tidegauge.cli import main
 from tidegauge.jobs.named import run_job_table
 from tidegauge.queries import sql
@@ -37,6 +37,20 @@ def test_a_backfill_reports_its_records_and_a_rerun_replaces_both_outputs(spark,
     second = run_batch(spark, job)
     assert_rows(second.read(), [(at(start), at(start + 12), 3) for start in (-8, -4, 0)])
     assert_rows(second.read(STATS), [("A", None, 2), ("B", None, 2)])
+    assert_rows(read_output(spark.newSession(), job, STATS, streaming=False), [("A", None, 2), ("B", None, 2)])
+
+
+@pytest.mark.parametrize(
+    ("aggregate", "mode", "rows"),
+    [("count(id)", "append", 3), ("count(DISTINCT id)", "append", 3), ("count(id)", "update", 6)],
+)
+def test_an_output_is_read_without_the_source_or_the_run(spark, inbox, aggregate, mode, rows):
+    job = inbox.job(f"{aggregate} AS n", output=Output("orc", mode))
+    elsewhere = replace(job, source=replace(job.source, path="/nowhere"))
+    assert read_output(spark, elsewhere).isEmpty()
+    inbox.deliver(50)
+    run_job(spark, job)
+    assert read_output(spark.newSession(), elsewhere).count() == rows
 
 
 def test_a_batch_preview_picks_the_newest_rows_before_projecting_and_writes_nothing(spark, inbox):

@@ -1,6 +1,7 @@
 """Windowed profiling of event streams and tables on Apache Spark."""
 
 from tidegauge.jobs.batch import run_batch
+from tidegauge.jobs.outputs import read_output
 from tidegauge.jobs.stream import open_job, replay_job, run_job
 from tidegauge.plans.errors import SettingError
 from tidegauge.plans.job_file import load_job
@@ -24,6 +25,7 @@ __all__ = [
     "build_session",
     "load_job",
     "open_job",
+    "read_output",
     "replay_job",
     "run_batch",
     "run_job",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.profile import newest_rows
-from tidegauge.plans.destinations import open_sink, output_rows
+from tidegauge.plans.destinations import effective_output, open_sink, output_rows
 from tidegauge.plans.profile import narrow_source, plan_job
 from tidegauge.plans.validation import validate_job
 from tidegauge.session import session_settings
@@ -77,7 +77,7 @@ def _preview(events: DataFrame, job: Job) -> Preview:
 def _backfill(events: DataFrame, job: Job) -> Backfill:
     destinations = {}
     for name, result in plan_job(events, job).items():
-        output = replace(job.outputs[name], mode="complete", layout=None)
+        output = effective_output(job, name, streaming=False)
         destinations[name] = output_rows(result, output, job.name), open_sink(result, output, job.name)
     with session_settings(events.sparkSession, job.spark_settings) if job.spark_settings else nullcontext():
         for rows, sink in destinations.values():

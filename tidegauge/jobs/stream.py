@@ -7,20 +7,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidegauge.operators.offsets import offset_progress
-from tidegauge.plans.destinations import open_sink, output_rows
-from tidegauge.plans.metrics import uses_distinct
-from tidegauge.plans.profile import (
-    EVENT_TIME,
-    Result,
-    narrow_source,
-    plan_job,
-    plan_profile,
-    profile_windows,
-    with_event_time,
-)
+from tidegauge.plans.destinations import effective_output, is_buffered, open_sink, output_rows
+from tidegauge.plans.profile import EVENT_TIME, narrow_source, plan_job, plan_profile, profile_windows, with_event_time
 from tidegauge.plans.validation import trigger_millis, validate_job
 from tidegauge.settings import CONSOLE, METRICS, RECORDED_TOPIC, Job, Output, State
-from tidegauge.sinks.base import Sink
+from tidegauge.sinks.base import BatchSink, Sink
 from tidegauge.sinks.connector import Connector
 from tidegauge.sources.reader import stream_records
 from tidegauge.sources.topics import load_topic
@@ -44,12 +35,12 @@ def open_job(spark: SparkSession, job: Job, events: DataFrame | None = None) ->
 
     flows = {}
     for name, result in plan_job(events, job).items():
-        output = job.outputs[name]
-        if name == METRICS and uses_distinct(job.profile.aggregations):
-            flows[name] = _buffered_flow(job, events, result)
+        output = effective_output(job, name, streaming=True)
+        sink = open_sink(result, output, job.name)
+        if is_buffered(job, name):
+            flows[name] = _buffered_flow(job, events, output, sink)
         else:
-            rows, sink = output_rows(result, output, job.name), open_sink(result, output, job.name)
-            flows[name] = _flow(job, name, rows, sink, output.mode)
+            flows[name] = _flow(job, name, output_rows(result, output, job.name), sink, output.mode)
     if job.source.format == RECORDED_TOPIC and job.source.fail_on_data_loss:
         # Kafka's connector notices lost offsets by itself; for a recording it takes a flow that watches them.
         records = load_topic(spark, job.source, streaming=True, checkpoint=job.checkpoint_location)
@@ -81,9 +72,8 @@ def _flow(job: Job, name: str, rows: DataFrame, sink: Sink, mode: str) -> Flow:
     return Flow(rows, sink, checkpoint, mode, job.state, trigger_millis(job.trigger), job.spark_settings)
 
 
-def _buffered_flow(job: Job, events: DataFrame, planned: Result) -> Flow:
+def _buffered_flow(job: Job, events: DataFrame, output: Output, sink: BatchSink) -> Flow:
     """The flow of a profile with DISTINCT aggregates, whose windows are aggregated as tables when they close."""
-    output = replace(job.output, layout="log") if job.output.file_layout == "files" else job.output
     on_table = replace(job.profile, watermark_duration=None)
 
     def aggregate(records: DataFrame, closing: Column) -> DataFrame:
@@ -99,6 +89,6 @@ def _buffered_flow(job: Job, events: DataFrame, planned: Result) -> Flow:
         profile_windows(job.profile),
         job.profile.watermark_duration,
         aggregate,
-        open_sink(planned, output, job.name),
+        sink,
     )
     return replace(_flow(job, METRICS, timed, buffer, "append"), state=State())

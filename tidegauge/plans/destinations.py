@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidegauge.plans.errors import require
+from tidegauge.plans.metrics import uses_distinct
 from tidegauge.plans.profile import Result
-from tidegauge.settings import CONSOLE, FILE_FORMATS, SEARCH_INDEX, Output
+from tidegauge.settings import CONSOLE, FILE_FORMATS, METRICS, SEARCH_INDEX, Job, Output
 from tidegauge.sinks.base import Sink
 from tidegauge.sinks.connector import Connector
 from tidegauge.sinks.console import SHOWN_ROWS, Console
@@ -22,6 +24,22 @@ from tidegauge.sinks.versions import ChangeLog, Snapshot
 log = logging.getLogger(__name__)
 
 
+def effective_output(job: Job, name: str, streaming: bool) -> Output:
+    """The output of a result as a run writes it."""
+    output = job.outputs[name]
+    if not streaming:
+        return replace(output, mode="complete", layout=None)
+    if is_buffered(job, name) and output.file_layout == "files":
+        # Spark's file sink takes only the rows of a stream, and buffered windows are computed as tables.
+        return replace(output, layout="log")
+    return output
+
+
+def is_buffered(job: Job, name: str) -> bool:
+    """Whether a stream has to hold back the records of a result until their windows close."""
+    return name == METRICS and uses_distinct(job.profile.aggregations)
+
+
 def output_rows(result: Result, output: Output, job_name: str) -> DataFrame:
     """The rows that the output's sink takes for a job's result."""
     if output.format == SEARCH_INDEX:

@@ -32,8 +32,11 @@ from tidegauge.sources.tables import BROKER_RECORD
 from tidegauge.sources.topics import envelope_columns
 
 
-def validate_job(spark: SparkSession, job: Job, streaming: bool = True) -> None:
-    """Raise `SettingError` for the first setting that would keep the job from running as a stream, or as a batch."""
+def validate_job(spark: SparkSession, job: Job, streaming: bool = True) -> dict[str, Result]:
+    """Raise `SettingError` for the first setting that would keep the job from running as a stream, or as a batch.
+
+    Returns the job's results over no records, which tell their columns and keys.
+    """
     require(job.name, "name", "a job needs a name")
     require(job.profile or job.crosstab, "profile", "a job needs a profile or a crosstab")
     require(job.profile or not job.output, "profile", "the output has no profile to write")
@@ -42,7 +45,7 @@ def validate_job(spark: SparkSession, job: Job, streaming: bool = True) -> None:
     if streaming:
         _validate_stream(job)
     if job.preview:
-        return
+        return results
     require(job.stats_output or not job.crosstab, "stats_output", "the crosstab has nowhere to go")
     require(results, "output", "the profile has nowhere to go")
     for name, setting, output in ((METRICS, "output", job.output), (STATS, "stats_output", job.stats_output)):
@@ -52,6 +55,7 @@ def validate_job(spark: SparkSession, job: Job, streaming: bool = True) -> None:
                 _validate_mode(job, results[name], output, setting)
     if job.output and job.stats_output and job.output.path:
         require(job.output.path != job.stats_output.path, "stats_output.path", "each output needs a path of its own")
+    return results
 
 
 def trigger_millis(trigger: int | str) -> int:

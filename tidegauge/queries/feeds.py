@@ -23,8 +23,10 @@ STANDARD_WINDOWS = profile_windows(STANDARD_JOB.profile)
 STANDARD_DELAY = STANDARD_JOB.profile.watermark_duration
 FOUR_HOURS = Windows.of("4 hours")
 
-# Every state partition costs a file per refresh, so a small recording is given fewer of them.
-_BYTES_PER_STATE_PARTITION = 1024 * 1024
+# Every state partition costs a task and a file per refresh. A recording gets one for each small share of its size while
+# there are cores to run them, and beyond that one for each large share.
+_SMALL_SHARE_BYTES = 1024**2
+_LARGE_SHARE_BYTES = 128 * 1024**2
 
 
 def standard_profile(*aggregations: str, by: Sequence[str] = ("country",), **settings: object) -> Profile:
@@ -62,7 +64,9 @@ def recorded(source: Source, sf_dir: str, starting_offsets: str = "earliest") ->
 
 def state_for(spark: SparkSession, source: Source, on_disk: bool = False) -> State:
     """State with as many partitions as suit the size of a recording, up to the session's shuffle partitions."""
-    wanted = math.ceil(SharedPath(spark, source.path).size() / _BYTES_PER_STATE_PARTITION)
+    size = SharedPath(spark, source.path).size()
+    cores = spark.sparkContext.defaultParallelism
+    wanted = math.ceil(max(min(size / _SMALL_SHARE_BYTES, cores), size / _LARGE_SHARE_BYTES))
     return State(max(1, min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))), on_disk)
 
 

@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 
 from tidegauge.functions.columns import quoted
 from tidegauge.functions.windows import WEEKS, Windows
+from tidegauge.session import session_settings
 from tidegauge.sinks.files import PARQUET, FileFormat
 from tidegauge.sinks.versions import VERSION, VersionedFolder
 
 _PERIOD = "window_period"
+# Without this, a few changed rows would be cached in, and written from, all of the session's shuffle partitions.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 # Gives a column's value from its stored and its new one. Either is null where that row is missing.
 MergeRule = Callable[[Column, Column], Column]
@@ -68,7 +71,8 @@ class KeyedTable(VersionedFolder):
         if not current:
             self._commit(changes.withColumn(_PERIOD, self._period), version, [_PERIOD])
             return
-        changes.persist()
+        with session_settings(changes.sparkSession, _COALESCED_CACHE):
+            changes.persist()
         try:
             touched = [row[0] for row in changes.select(self._period).distinct().collect()]
             stored = [current[period] for period in touched if period in current]
