@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.helpers import frame
 from tidegauge.operators.crosstab import association, crosstab_cells, crosstab_wide
-from tidegauge.queries.crosstabs import CHANNEL_CELLS_SQL, channel_table
+from tidegauge.queries.crosstabs import CHANNEL_CELLS_SQL, channel_table, crosstab_stream
 
 
 def test_the_wide_table_is_labelled_like_the_built_in_crosstab(spark):
@@ -31,6 +31,13 @@ def test_the_wide_table_holds_the_same_cells_as_the_long_one(spark, tables):
     assert_rows([(line, *cell) for line, *counts in wide for cell in zip(labels, counts, strict=True)], cells)
 
 
+def test_streamed_pair_counts_laid_out_wide_equal_the_batch_table(spark, awkward_tables):
+    streamed = crosstab_wide(crosstab_stream(spark, awkward_tables), "country", "channel", weight="pair_count")
+    batch = channel_table(spark, awkward_tables)
+    assert streamed.columns == batch.columns
+    assert_rows(streamed, rows_of(batch))
+
+
 def test_too_many_labels_for_columns_still_fit_cell_by_cell(spark):
     pairs = spark.range(2500).selectExpr("id % 3 AS p", "id AS q")
     with pytest.raises(ValueError, match="more than 2000"):

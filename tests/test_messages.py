@@ -84,16 +84,24 @@ def test_any_record_survives_encoding_and_decoding(spark, rows):
     assert_rows(decode_messages(messages, "payload", record_type), rows)
 
 
-@pytest.mark.parametrize(("unit", "count"), [("seconds", 1704070800), ("micros", 1704070800_000_000)])
-def test_nested_times_dates_and_decimals_travel_in_the_declared_form(spark, unit, count):
+@pytest.mark.parametrize(
+    ("form", "sent"),
+    [
+        ("seconds", 1704070800),
+        ("micros", 1704070800_000_000),
+        ("text", "2024-01-01T01:00:00.000000Z"),
+        ("any", "2024-01-01T01:00:00.000000Z"),
+    ],
+)
+def test_nested_times_dates_and_decimals_travel_in_the_declared_form(spark, form, sent):
     columns = """`a.b` array<struct<seen: timestamp, price: decimal(8,2)>>, due map<string, date>,
                  gone struct<at: timestamp>"""
-    record_type = RecordType.of(columns, time_unit=unit)
+    record_type = RecordType.of(columns, time_form=form)
     sightings = [{"seen": at(1), "price": Decimal("0.10")}, None]
     records = frame(spark, columns, [(sightings, {"x": date(2024, 2, 29)}, None)])
     messages = records.select(encode_message(record_type).alias("payload"))
     assert json.loads(messages.first().payload) == {
-        "a.b": [{"seen": count, "price": 0.1}, None],
+        "a.b": [{"seen": sent, "price": 0.1}, None],
         "due": {"x": "2024-02-29T00:00:00+0000"},
         "gone": None,
     }

@@ -104,7 +104,7 @@ def test_only_the_fields_that_a_job_mentions_are_decoded():
 SOUND_FILE = """
 [record_types.reading]
 fields = { taken = "timestamp", level = "double" }
-time_unit = "seconds"
+time_form = "seconds"
 
 [jobs.levels]
 source = { format = "jsonl", path = "/nowhere", record_type = "reading" }
@@ -116,7 +116,7 @@ output = { format = "orc", mode = "complete" }
 def test_a_job_file_declares_its_own_record_types(spark, tmp_path):
     (tmp_path / "jobs.toml").write_text(SOUND_FILE)
     job = load_job("levels", tmp_path / "jobs.toml")
-    assert job.source.record_type == RecordType({"taken": "timestamp", "level": "double"}, time_unit="seconds")
+    assert job.source.record_type == RecordType({"taken": "timestamp", "level": "double"}, time_form="seconds")
     validate_job(spark, job.under("/nowhere"))
 
 

@@ -5,12 +5,17 @@ Every function gives null for a value it cannot use, so a bad time never fails a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType, VariantType
 
+from tidegauge.functions.columns import floor_div
 from tidegauge.functions.windows import DAYS
 
-EPOCH_UNIT_MICROS = {"seconds": 1_000_000, "millis": 1_000, "micros": 1}
+_EPOCH_UNIT_MICROS = {"seconds": 1_000_000, "millis": 1_000, "micros": 1}
 
 # 9999-01-01 UTC. Stopping a year short of the last timestamp leaves room for the end of any window.
 _END_OF_RANGE_MICROS = 253_370_764_800_000_000
@@ -24,7 +29,7 @@ _ISO_TEXT = _DATE_AND_TIME + r"(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
 def from_epoch(count: Column, unit: str = "millis") -> Column:
     """The instant `count` units after the epoch, or null outside the years 1970 to 9998."""
-    micros = EPOCH_UNIT_MICROS[unit]
+    micros = _EPOCH_UNIT_MICROS[unit]
     return F.timestamp_micros(F.when(count.between(0, _END_OF_RANGE_MICROS // micros - 1), count) * micros)
 
 
@@ -40,7 +45,7 @@ def from_any_form(value: Column) -> Column:
 
     counted = (
         F.when(count.between(0, _GUESS_LIMIT_MICROS // micros - 1), reading(unit, F.timestamp_micros(count * micros)))
-        for unit, micros in EPOCH_UNIT_MICROS.items()
+        for unit, micros in _EPOCH_UNIT_MICROS.items()
     )
     is_integer = F.schema_of_variant(value) == "BIGINT"
     return F.when(is_integer, F.coalesce(*counted)).when(F.isnotnull(written), reading("text", written))
@@ -65,3 +70,30 @@ def from_utc_wall_clock(wall_clock: Column) -> Column:
     """The instant at which UTC clocks show a `timestamp_ntz`, whatever the session's time zone."""
     since_epoch = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+
+
+@dataclass(frozen=True)
+class TimeForm:
+    """How a timestamp travels in a JSON message: the type as which it is parsed, and the conversion each way."""
+
+    wire_type: DataType
+    read: Callable[[Column], Column]
+    write: Callable[[Column], Column] = lambda instant: instant
+
+
+def _counted_in(unit: str) -> TimeForm:
+    return TimeForm(
+        LongType(),
+        lambda count: from_epoch(count, unit),
+        lambda instant: floor_div(F.unix_micros(instant), _EPOCH_UNIT_MICROS[unit]),
+    )
+
+
+TIME_FORMS = {
+    "seconds": _counted_in("seconds"),
+    "millis": _counted_in("millis"),
+    "micros": _counted_in("micros"),
+    "signed_millis": TimeForm(LongType(), F.timestamp_millis, F.unix_millis),
+    "text": TimeForm(StringType(), from_iso_text),
+    "any": TimeForm(VariantType(), lambda value: from_any_form(value)["instant"]),
+}

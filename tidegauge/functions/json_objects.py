@@ -1,4 +1,4 @@
-"""Strict parsing of text that should hold exactly one JSON object."""
+"""JSON objects: strict parsing of text that should hold exactly one, and the options to write one without loss."""
 
 from __future__ import annotations
 
@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType
 
+# By default Spark leaves out nulls, and writes times in the session's zone, cut to milliseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+LOSSLESS_JSON = {**EXACT_TIMES, "ignoreNullFields": "false"}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 # Random, so that no payload can bring a closing marker of its own.
 _MARKER = f"end{secrets.token_hex(4)}"

@@ -92,6 +92,7 @@ class IncrementalProfile:
         """Each id of a load, with the mask of the windows in which no earlier load had it."""
         keys = [*self._groups, self._id, "_block"]
         sightings = marked.where(F.isnotnull(self._id)).select(*keys, "_mask", F.expr("0L AS _seen"))
+        # One row per 64 windows, so its size follows the calendar and not the load.
         touched = marked.groupBy("_block").agg(F.bit_or("_mask")).collect() if done else []
         if touched:
             masks = ", ".join(f"{block}L, {mask}L" for block, mask in touched)

@@ -12,7 +12,6 @@ from tidegauge.storage import materialize
 
 MAX_WIDE_COLUMNS = 10_000
 
-# A line of the table meets the column labels in batches of about this many, each in a task of its own.
 _LABELS_PER_BATCH = 1_000
 _NEGLIGIBLE_CHI_SQUARE = 1e-6
 
@@ -22,17 +21,25 @@ def pair_counts(events: DataFrame, rows: str, columns: str) -> DataFrame:
     return events.groupBy(rows, columns).agg(F.count("*").alias("pair_count"))
 
 
-def crosstab_cells(events: DataFrame, rows: str, columns: str) -> DataFrame:
+def crosstab_cells(events: DataFrame, rows: str, columns: str, weight: str | None = None) -> DataFrame:
     """The whole table cell by cell, with zeros for absent pairs: `<rows>_<columns>`, `column_label` and `pair_count`.
 
-    The zeros are laid out from the two lists of labels, after the events have been counted, so their number is that of
-    the table's cells and does not depend on the number of events.
+    `weight` names a column of counts, for input that is counted already, such as the pair counts of a stream.
+
+    The zeros are filled in after counting, by unfolding the list of column labels along each line. If there are too
+    many labels for one list, they are split into batches that meet the lines in separate tasks.
     """
-    cells = _labelled_cells(events, rows, columns)
+    cells = _labelled_cells(events, rows, columns, weight)
     labels = cells.select("column_label").distinct()
     batches = labels.count() // _LABELS_PER_BATCH + 1
-    lines = cells.select("line_label").distinct().withColumn("_batch", F.expr(f"explode(sequence(0, {batches - 1}))"))
-    grid = lines.join(labels.withColumn("_batch", F.expr(f"pmod(hash(column_label), {batches})")), "_batch")
+    lines = cells.select("line_label").distinct()
+    if batches == 1:
+        lines = lines.withColumn("_labels", labels.agg(F.collect_list("column_label")).scalar())
+    else:
+        batched = labels.groupBy(F.expr(f"pmod(hash(column_label), {batches}) AS _batch"))
+        lists = batched.agg(F.collect_list("column_label").alias("_labels"))
+        lines = lines.withColumn("_batch", F.expr(f"explode(sequence(0, {batches - 1}))")).join(lists, "_batch")
+    grid = lines.select("line_label", F.explode("_labels").alias("column_label"))
     return grid.join(cells, ["line_label", "column_label"], "left").select(
         F.col("line_label").alias(f"{rows}_{columns}"),
         "column_label",
@@ -40,13 +47,15 @@ def crosstab_cells(events: DataFrame, rows: str, columns: str) -> DataFrame:
     )
 
 
-def crosstab_wide(events: DataFrame, rows: str, columns: str, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+def crosstab_wide(
+    events: DataFrame, rows: str, columns: str, weight: str | None = None, max_columns: int = MAX_WIDE_COLUMNS
+) -> DataFrame:
     """The table with the line label as `<rows>_<columns>`, then one count column per column label, in ascending order.
 
     Spark cannot tell column names apart by case, so a label that differs from an earlier one only by case gets a suffix
     such as `_2`. More than `max_columns` labels are refused; `crosstab_cells` has no such limit.
     """
-    cells = _labelled_cells(events, rows, columns)
+    cells = _labelled_cells(events, rows, columns, weight)
     labels = sorted(row[0] for row in cells.select("column_label").distinct().take(max_columns + 1))
     if len(labels) > max_columns:
         raise ValueError(f"{columns} has more than {max_columns} values; use crosstab_cells")
@@ -95,9 +104,10 @@ def association(events: DataFrame, keys: Sequence[str], rows: str, columns: str)
     )
 
 
-def _labelled_cells(events: DataFrame, rows: str, columns: str) -> DataFrame:
+def _labelled_cells(events: DataFrame, rows: str, columns: str, weight: str | None) -> DataFrame:
     """The occupied cells, labelled as `DataFrame.crosstab` does: null is 'null', and columns lose their backticks."""
-    pairs = pair_counts(events.select(F.col(rows).alias("line"), F.col(columns).alias("label")), "line", "label")
+    count = F.count("*") if weight is None else F.sum(weight)
+    pairs = events.groupBy(F.col(rows).alias("line"), F.col(columns).alias("label")).agg(count.alias("pair_count"))
     cells = pairs.groupBy(
         F.expr("coalesce(string(line), 'null') AS line_label"),
         F.expr("replace(coalesce(string(label), 'null'), '`', '') AS column_label"),

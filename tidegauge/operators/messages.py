@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F, types as T
 
-from tidegauge.functions.columns import finite, floor_div, quoted
-from tidegauge.functions.event_time import EPOCH_UNIT_MICROS, date_from_offset_text
-from tidegauge.functions.json_objects import payload_text, with_json_object
+from tidegauge.functions.columns import finite, quoted
+from tidegauge.functions.event_time import date_from_offset_text
+from tidegauge.functions.json_objects import LOSSLESS_JSON, payload_text, with_json_object
+from tidegauge.functions.nested import map_scalars, map_types
 from tidegauge.record_types import RecordType
 
 # A double holds any decimal number of up to this many digits exactly enough to give it back.
@@ -23,21 +24,34 @@ def parse_messages(messages: DataFrame, payload: str, record_type: RecordType, k
     unknown ones are ignored. A missing or mistyped field is null and leaves the others intact, except that a text field
     takes any JSON value as its text. A quoted number is mistyped, and so is a fraction where an integer belongs.
     """
-    schema = record_type.schema
-    wire = T.StructType([T.StructField(record_type.json_key(f.name), _wire_type(f.dataType)) for f in schema])
-
-    def from_wire(value: Column, kind: T.DataType) -> Column:
-        if isinstance(kind, T.TimestampType):
-            return record_type.instant(value)
-        if isinstance(kind, T.DateType):
-            return date_from_offset_text(value)
-        return value.try_cast(kind)
-
-    content = F.col("_object")
-    fields = (
-        _convert(content[record_type.json_key(f.name)], f.dataType, _differs_on_wire, from_wire).alias(f.name)
-        for f in schema
-    )
+    schema, times = record_type.schema, record_type.times
+
+    def wire_type(kind: T.DataType) -> T.DataType:
+        match kind:
+            case T.TimestampType():
+                return times.wire_type
+            case T.DateType():
+                return T.StringType()
+            # Spark's parser for decimals would also take a quoted number.
+            case T.DecimalType() if kind.precision <= _DIGITS_IN_A_DOUBLE:
+                return T.DoubleType()
+        return kind
+
+    def reader(kind: T.DataType) -> Callable[[Column], Column] | None:
+        match kind:
+            case T.TimestampType():
+                return times.read
+            case T.DateType():
+                return date_from_offset_text
+            case T.DecimalType():
+                return lambda number: number.try_cast(kind)
+        return None
+
+    wire, fields = T.StructType(), []
+    for field in schema:
+        key = record_type.json_key(field.name)
+        wire.add(key, map_types(field.dataType, wire_type))
+        fields.append(map_scalars(F.col(f"_object.{quoted(key)}"), field.dataType, reader).alias(field.name))
     parsed = with_json_object(messages, payload_text(payload), wire)
     return parsed.select(*keep, *fields, F.isnotnull("_object").alias("_readable"), "_mistyped")
 
@@ -50,75 +64,21 @@ def decode_messages(messages: DataFrame, payload: str, record_type: RecordType,
 def encode_message(record_type: RecordType) -> Column:
     """The record's columns as one line of JSON that `decode_messages` reads back.
 
-    Nulls are written out, times are rounded down to the type's unit, and numbers that JSON cannot hold become null.
+    Nulls are written out, times are rounded down to fit the type's form, and numbers that JSON cannot hold become null.
     """
 
-    def to_wire(value: Column, kind: T.DataType) -> Column:
-        if isinstance(kind, T.TimestampType):
-            return floor_div(F.unix_micros(value), EPOCH_UNIT_MICROS[record_type.time_unit])
-        if isinstance(kind, T.DateType):
-            return F.concat(value.cast("string"), F.lit("T00:00:00+0000"))
-        return finite(value)
-
-    def needs_encoding(kind: T.DataType) -> bool:
-        return isinstance(kind, (T.TimestampType, T.DateType, T.FloatType, T.DoubleType))
+    def writer(kind: T.DataType) -> Callable[[Column], Column] | None:
+        match kind:
+            case T.TimestampType():
+                return record_type.times.write
+            case T.DateType():
+                return lambda day: F.concat(day.cast("string"), F.lit("T00:00:00+0000"))
+            case T.FloatType() | T.DoubleType():
+                return finite
+        return None
 
     fields = (
-        _convert(F.col(quoted(f.name)), f.dataType, needs_encoding, to_wire).alias(record_type.json_key(f.name))
-        for f in record_type.schema
+        map_scalars(F.col(quoted(field.name)), field.dataType, writer).alias(record_type.json_key(field.name))
+        for field in record_type.schema
     )
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-
-
-def _wire_type(kind: T.DataType) -> T.DataType:
-    """The type as which a value is parsed. Decimals pass as doubles because their parser accepts quoted numbers."""
-    match kind:
-        case T.TimestampType():
-            return T.LongType()
-        case T.DateType():
-            return T.StringType()
-        case T.DecimalType() if kind.precision <= _DIGITS_IN_A_DOUBLE:
-            return T.DoubleType()
-        case T.StructType():
-            return T.StructType([T.StructField(f.name, _wire_type(f.dataType)) for f in kind])
-        case T.ArrayType():
-            return T.ArrayType(_wire_type(kind.elementType))
-        case T.MapType():
-            return T.MapType(kind.keyType, _wire_type(kind.valueType))
-    return kind
-
-
-def _differs_on_wire(kind: T.DataType) -> bool:
-    return _wire_type(kind) != kind
-
-
-def _holds(kind: T.DataType, wanted: Callable[[T.DataType], bool]) -> bool:
-    """Whether any scalar within `kind` is of a wanted type."""
-    match kind:
-        case T.StructType():
-            return any(_holds(f.dataType, wanted) for f in kind)
-        case T.ArrayType():
-            return _holds(kind.elementType, wanted)
-        case T.MapType():
-            return _holds(kind.valueType, wanted)
-    return wanted(kind)
-
-
-def _convert(
-    value: Column,
-    kind: T.DataType,
-    wanted: Callable[[T.DataType], bool],
-    change: Callable[[Column, T.DataType], Column],
-) -> Column:
-    """Apply `change` to every scalar of a wanted type within `value`, however deeply it is nested."""
-    if not _holds(kind, wanted):
-        return value
-    match kind:
-        case T.StructType():
-            fields = (_convert(value[f.name], f.dataType, wanted, change).alias(f.name) for f in kind)
-            return F.when(F.isnotnull(value), F.struct(*fields))
-        case T.ArrayType():
-            return F.transform(value, lambda element: _convert(element, kind.elementType, wanted, change))
-        case T.MapType():
-            return F.transform_values(value, lambda _, element: _convert(element, kind.valueType, wanted, change))
-    return change(value, kind)
+    return F.to_json(F.struct(*fields), LOSSLESS_JSON)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F, types as T
 
 from tidegauge.functions.columns import finite, quoted
-from tidegauge.functions.event_time import date_from_offset_text, from_iso_text, from_utc_wall_clock
+from tidegauge.functions.event_time import TimeForm, date_from_offset_text, from_iso_text, from_utc_wall_clock
 from tidegauge.record_types import RecordType
 
 # Spark's own casts also accept padding other than spaces, type suffixes such as `1f`, and hexadecimal floats.
@@ -49,7 +49,7 @@ def conform(
         if column.dataType == field.dataType:
             fields.append(raw.alias(field.name))
             continue
-        value = _convert(raw, column.dataType, field.dataType, record_type)
+        value = _convert(raw, column.dataType, field.dataType, record_type.times)
         fields.append(value.alias(field.name))
         failures.append((F.isnull(value) & F.isnotnull(raw)).cast("int"))
     if failure_count is not None:
@@ -57,10 +57,10 @@ def conform(
     return rows.select(*keep, *fields)
 
 
-def _convert(value: Column, actual: T.DataType, wanted: T.DataType, record_type: RecordType) -> Column:
+def _convert(value: Column, actual: T.DataType, wanted: T.DataType, times: TimeForm) -> Column:
     match actual, wanted:
         case T.IntegralType(), T.TimestampType():
-            return record_type.instant(value.cast("bigint"))
+            return times.read(value.cast(times.wire_type))
         case T.TimestampNTZType(), T.TimestampType():
             return from_utc_wall_clock(value)
         case T.StringType(), T.TimestampType():

@@ -6,11 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tidegauge.functions.event_time import EPOCH_UNIT_MICROS, from_epoch
+from tidegauge.functions.event_time import TIME_FORMS, TimeForm
 
 
 @dataclass(frozen=True)
@@ -18,43 +16,45 @@ class RecordType:
     """Named, typed and nullable fields, and how they are written in a JSON message.
 
     `fields` maps each name to a Spark type or its DDL text. `json_keys` holds the message key of any field whose key
-    differs from its name. In a message a timestamp is an integer count of `time_unit` since the epoch, and a date is
-    text like `2024-03-20T09:15:00+0530`. A timestamp outside the years 1970 to 9998 is taken for a producer's mistake
-    and read as null, unless the type has `trusted_times`.
+    differs from its name. In a message a date is text like `2024-03-20T09:15:00+0530`, and a timestamp has the type's
+    `time_form`:
+
+    - `seconds`, `millis` or `micros` since the epoch; a time outside the years 1970 to 9998 is taken for a mistake
+    - `signed_millis`, the same without that check
+    - `text` like `2024-03-20T09:15:00.25+02:00`
+    - `any` of those, for producers that disagree; an integer's unit is guessed from its size
     """
 
     fields: Mapping[str, str | DataType]
     json_keys: Mapping[str, str] = field(default_factory=dict)
-    time_unit: str = "millis"
-    trusted_times: bool = False
+    time_form: str = "millis"
 
     def __post_init__(self) -> None:
         if not self.fields:
             raise ValueError("a record type needs at least one field")
-        if self.time_unit not in EPOCH_UNIT_MICROS:
-            raise ValueError(f"time_unit must be one of {', '.join(EPOCH_UNIT_MICROS)}, not {self.time_unit!r}")
+        if self.time_form not in TIME_FORMS:
+            raise ValueError(f"time_form must be one of {', '.join(TIME_FORMS)}, not {self.time_form!r}")
 
     @classmethod
-    def of(cls, schema: StructType | str, time_unit: str = "millis") -> RecordType:
+    def of(cls, schema: StructType | str, time_form: str = "millis") -> RecordType:
         """The record type of a Spark schema or of DDL text such as `id string, seen timestamp`."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return cls({column.name: column.dataType for column in schema}, time_unit=time_unit)
+        return cls({column.name: column.dataType for column in schema}, time_form=time_form)
 
     @property
     def schema(self) -> StructType:
         """The columns of a decoded record."""
         return StructType([StructField(name, _data_type(kind)) for name, kind in self.fields.items()])
 
+    @property
+    def times(self) -> TimeForm:
+        """How its timestamps travel."""
+        return TIME_FORMS[self.time_form]
+
     def json_key(self, name: str) -> str:
         """The key under which a field travels in a message."""
         return self.json_keys.get(name, name)
 
-    def instant(self, count: Column) -> Column:
-        """The timestamp that an integer in a message stands for."""
-        if self.trusted_times:
-            return F.timestamp_micros(count * EPOCH_UNIT_MICROS[self.time_unit])
-        return from_epoch(count, self.time_unit)
-
     def only(self, *names: str) -> RecordType:
         """The same type with just these fields, so that a job decodes and carries nothing it does not use."""
         return replace(self, fields={name: self.fields[name] for name in names})

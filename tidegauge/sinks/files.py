@@ -11,15 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tidegauge.functions.columns import empty_frame, quoted
+from tidegauge.functions.json_objects import EXACT_TIMES, LOSSLESS_JSON
 from tidegauge.sinks.base import Sink
 from tidegauge.storage import SharedPath
 
-# By default the text formats cut times to milliseconds, and CSV trims values and confuses quotes with backslashes.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# By default CSV trims values and confuses quotes with backslashes.
 _LOSSLESS_OPTIONS = {
-    "json": {**_EXACT_TIMES, "ignoreNullFields": "false"},
+    "json": LOSSLESS_JSON,
     "csv": {
-        **_EXACT_TIMES,
+        **EXACT_TIMES,
         "header": "true",
         "escape": '"',
         "multiLine": "true",

@@ -74,6 +74,7 @@ class KeyedTable(VersionedFolder):
         with session_settings(changes.sparkSession, _COALESCED_CACHE):
             changes.persist()
         try:
+            # One number per period, so its size follows the calendar and not the batch.
             touched = [row[0] for row in changes.select(self._period).distinct().collect()]
             stored = [current[period] for period in touched if period in current]
             merged = self._merge(self._load(stored), changes) if stored else changes

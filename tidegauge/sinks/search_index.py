@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import socket
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from tidegauge.functions.columns import quoted
+from tidegauge.functions.json_objects import LOSSLESS_JSON
 from tidegauge.operators.messages import decode_messages, encode_message
 from tidegauge.record_types import RecordType
 from tidegauge.sinks.base import BatchSink
@@ -44,7 +44,7 @@ def document_id(job_name: str, keys: Sequence[str]) -> Column:
     """A stable id for each row of a job. Hashing the key as JSON keeps null, 'null' and '' apart."""
     parts = [F.lit(job_name), *(F.col(quoted(key)) for key in keys)]
     identity = F.struct(*(part.alias(str(position)) for position, part in enumerate(parts)))
-    return F.sha2(F.to_json(identity, FileFormat("json").options), 256).alias(DOC_ID)
+    return F.sha2(F.to_json(identity, LOSSLESS_JSON), 256).alias(DOC_ID)
 
 
 def connector_options(target: str, options: Mapping[str, str]) -> dict[str, str]:
@@ -79,7 +79,7 @@ class BulkFiles(BatchSink):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, target: str, whole_result: bool):
-        self._record_type = replace(RecordType.of(schema), trusted_times=True)
+        self._record_type = RecordType.of(schema, time_form="signed_millis")
         address = (F.lit(value).alias(key) for key, value in zip(("_index", "_type"), target.split("/")))
         action = F.to_json(F.struct(F.struct(*address, F.col(DOC_ID).alias("_id")).alias("index")))
         self._entry = F.concat(action, F.lit("\n"), encode_message(self._record_type)).alias("value")
