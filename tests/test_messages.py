@@ -36,6 +36,8 @@ PAYLOADS = {
     b'{"id":"a","amount":NaN}': UNREADABLE,
     b'{"id":"a","amount":1.5': UNREADABLE,
     b'{"id":"a",}': UNREADABLE,
+    b'{"id":"a\\u1","quantity":2}': UNREADABLE,
+    b'{"id":"a\t,"quantity":2}': UNREADABLE,
     b'{"id":"a"} and more': UNREADABLE,
     b'{"id":"a"}}': UNREADABLE,
     b'{"id":"a"},{"id":"b"}': UNREADABLE,

@@ -25,19 +25,20 @@ def with_json_object(rows: DataFrame, text: Column, content: StructType | MapTyp
 
     On its own `from_json` ignores whatever follows the first value, and reports a broken document just like a mistyped
     field. Nesting the text as the only element of a list, with a closing marker after it, tells these cases apart in
-    the same parse. The generator keeps Catalyst from copying the parse into every later filter.
+    the same parse. What remains is a broken string, which can pass for a mistyped field; so the few texts with such a
+    fault are read once more for their syntax alone.
     """
     wrapper = StructType().add("content", ArrayType(content)).add(_MARKER, BooleanType()).add("fault", StringType())
     nested = F.concat(F.lit('{"content":['), text, F.lit(f'],"{_MARKER}":true}}'))
-    return (
-        rows.select("*", F.explode(F.array(F.from_json(nested, wrapper, _STRICT_JSON))).alias("_parsed"))
-        .selectExpr(
-            "*",
-            f"if(_parsed.{_MARKER} AND size(_parsed.content) = 1, _parsed.content[0], NULL) AS _object",
-            "isnotnull(_parsed.fault) AS _mistyped",
-        )
-        .drop("_parsed")
+    is_whole = F.expr(f"_parsed.{_MARKER} AND size(_parsed.content) = 1")
+    has_fault = F.isnotnull("_parsed.fault")
+    is_sound = ~has_fault | F.isnull(F.from_json("_parsed.fault", "fault string", _STRICT_JSON)["fault"])
+    outcome = F.struct(
+        F.when(is_whole & is_sound, F.expr("_parsed.content[0]")).alias("_object"), has_fault.alias("_mistyped")
     )
+    # The generator keeps Catalyst from copying the parse into every later filter.
+    parsed = rows.withColumn("_parsed", F.from_json(nested, wrapper, _STRICT_JSON))
+    return parsed.select("*", F.inline(F.array(outcome))).drop("_parsed")
 
 
 def payload_text(payload: Column | str) -> Column:
