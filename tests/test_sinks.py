@@ -29,7 +29,7 @@ WEEK = 24 * 7
 def test_no_format_loses_anything(spark, tmp_path, file_format):
     times = [None, datetime(1969, 12, 31, 23, 59, 58, 999999, UTC), datetime(9998, 1, 1, 0, 0, 0, 1, UTC)]
     numbers = [None, NAN, INFINITY, -INFINITY, 0.1 + 0.2, 1e-300]
-    texts = [*LABELS, "\r", "a\rb", "ends\n", "nul\0byte", '"', '"quoted"', '\\"', "\\N", "\ufeffmark", "x" * 70_000]
+    texts = [*LABELS, "\r", "a\rb", "ends\n", 'nul\0"', '"', '"quoted"', '\\"', "\\N", "\ufeffmark", "x" * 70_000]
     rows = [
         (text, times[n % 3], numbers[n % 6], Decimal("-0.10"), date(2024, 2, 29), texts[-n])
         for n, text in enumerate(texts)

@@ -15,13 +15,14 @@ from tidegauge.functions.json_objects import EXACT_TIMES, LOSSLESS_JSON
 from tidegauge.sinks.base import Sink
 from tidegauge.storage import SharedPath
 
-# By default CSV trims values and confuses quotes with backslashes.
+# CSV is written as RFC 4180 has it, with doubled quotes, and keeps the spaces and line breaks in a value.
 _LOSSLESS_OPTIONS = {
     "json": LOSSLESS_JSON,
     "csv": {
         **EXACT_TIMES,
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
