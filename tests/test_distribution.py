@@ -13,7 +13,7 @@ from tidegauge.functions.windows import DAYS
 from tidegauge.operators import lookup
 from tidegauge.operators.clipping import clipped_stats
 from tidegauge.operators.distribution import distribution_drift, exact_percentiles
-from tidegauge.operators.ranks import ranked_values
+from tidegauge.operators.ranks import Sample, ranked_values
 from tidegauge.queries.lateness import WATERMARK_DELAY_CHOICE_SQL, watermark_delay_choice
 
 IGNORED = [None, NAN, INFINITY, -INFINITY]
@@ -56,7 +56,7 @@ def test_percentiles_are_exact(spark, max_band_rows):
 def test_ranks_are_exact_without_any_grouping(spark):
     values = np.repeat(np.linspace(100, 101, 90), 3)
     rows = frame(spark, "value double", [(value,) for value in values.tolist()])
-    ranked = ranked_values(rows, [], F.col("value"), {"n": F.lit(True)}, F.lit(True), max_band_rows=10)
+    ranked = ranked_values(rows, [], F.col("value"), [Sample("n", F.lit(True))], F.lit(True), max_band_rows=10)
     expected = [(value, 3 * place, 3, 270) for place, value in enumerate(np.unique(values).tolist())]
     assert_rows(ranked.select("_value", "n_below", "n_at", "n_total"), expected)
 

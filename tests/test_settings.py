@@ -28,6 +28,7 @@ FAULTS = [
     ("window_field", with_profile(window_field="amount")),
     ("window_duration", with_profile(window_duration="1 month")),
     ("window_duration", with_profile(window_duration="0 hours")),
+    ("window_duration", with_profile(window_duration="99999999999 weeks")),
     ("slide_duration", with_profile(slide_duration="13 hours")),
     ("watermark_duration", with_profile(watermark_duration="a while")),
     ("watermark_duration", with_profile(watermark_duration=None)),

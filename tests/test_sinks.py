@@ -109,7 +109,7 @@ def test_bulk_files_pair_each_document_with_its_action_and_the_last_write_wins(s
     def documents(*rows):
         return frame(spark, METRIC_COLUMNS, rows).select("*", document_id("job", KEYS)).coalesce(1)
 
-    bulk = BulkFiles(spark, str(tmp_path / "new"), frame(spark, METRIC_COLUMNS, []).schema, "a/b", whole_result=False)
+    bulk = BulkFiles(spark, str(tmp_path / "new"), frame(spark, METRIC_COLUMNS, []).schema, "a/b", "update")
     tricky = '\n{"index":{"_index":'
     bulk.write(documents((at(0), None, None), (at(0), tricky, 1)), 0)
     [file] = tmp_path.rglob("part-*")
@@ -122,7 +122,7 @@ def test_bulk_files_pair_each_document_with_its_action_and_the_last_write_wins(s
 
 def test_bulk_files_are_read_whole_wherever_a_split_falls(spark, tmp_path):
     rows = spark.range(300, numPartitions=1)
-    bulk = BulkFiles(spark, str(tmp_path), rows.schema, "metrics", whole_result=True)
+    bulk = BulkFiles(spark, str(tmp_path), rows.schema, "metrics", "complete")
     bulk.write(rows.select("*", document_id("job", ["id"])), 0)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "311"}):
         assert_rows(bulk.read(), rows_of(rows))

@@ -21,7 +21,7 @@ def finite(value: Column | str) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Whole-number division that rounds down, exact over the full 64-bit range."""
+    """Division towards minus infinity in whole numbers, which unlike doubles keep every microsecond of a time."""
     step = F.lit(divisor)
     return F.call_function("div", value - F.pmod(value, step), step)
 

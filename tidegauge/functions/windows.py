@@ -27,6 +27,7 @@ _UNIT_MICROS = {
     "day": 86_400_000_000,
     "week": 604_800_000_000,
 }
+_LONGEST_MICROS = 36_525 * _UNIT_MICROS["day"]
 _TERM = re.compile(rf"([0-9]+(?:\.[0-9]+)?)\s+({'|'.join(_UNIT_MICROS)})s?")
 _DURATION = re.compile(rf"(?:interval\s+)?{_TERM.pattern}(?:\s+{_TERM.pattern})*")
 
@@ -36,7 +37,10 @@ def duration_micros(text: str) -> int:
     words = str(text).strip().lower()
     if not _DURATION.fullmatch(words):
         raise ValueError(f"{text!r} is not a fixed duration such as '30 minutes'; the longest unit is the week")
-    return int(sum(Decimal(count) * _UNIT_MICROS[unit] for count, unit in _TERM.findall(words)))
+    micros = int(sum(Decimal(count) * _UNIT_MICROS[unit] for count, unit in _TERM.findall(words)))
+    if micros > _LONGEST_MICROS:
+        raise ValueError(f"{text!r} is longer than a century")
+    return micros
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import finite
 from tidegauge.functions.windows import Windows
-from tidegauge.operators.ranks import MAX_BAND_ROWS, ranked_values
+from tidegauge.operators.ranks import MAX_BAND_ROWS, Sample, ranked_values
 
 
 def exact_percentiles(
@@ -25,22 +25,21 @@ def exact_percentiles(
     A fraction f gives the value at position f * (n - 1), counted from 0 and interpolated between its neighbours.
     `tallies` names conditions; the values whose rows meet each are counted in the same passes.
     """
-    positions = {name: f"{float(fraction)}D * (n_total - 1)" for name, fraction in fractions.items()}
-
-    def holds(rank: str) -> str:
-        return f"(n_below <= {rank} AND {rank} < n_below + n_at)"
-
-    def interpolated(position: str) -> str:
-        lower, upper = (f"max(if({holds(f'{side}({position})')}, _value, NULL))" for side in ("floor", "ceil"))
-        return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
-
-    wanted = " OR ".join(holds(f"{side}({position})") for position in positions.values() for side in ("floor", "ceil"))
-    tallies = tallies or {}
-    samples = {"n": F.lit(True), **tallies}
-    nearby = ranked_values(rows, keys, finite(measure).cast("double"), samples, F.expr(wanted), max_band_rows)
-    counts = [F.col("n_total").alias("value_count"), *(F.col(f"{name}_total").alias(name) for name in tallies)]
-    percentiles = [F.expr(interpolated(position)).alias(name) for name, position in positions.items()]
-    return nearby.groupBy(*keys, *counts).agg(*percentiles, F.max("_greatest").alias("max_value"))
+    everything = Sample("value_count", F.lit(True))
+    samples = [everything, *(Sample(name, condition) for name, condition in (tallies or {}).items())]
+    first_rank, last_rank, value = everything.below, everything.up_to - 1, F.col("_value")
+    wanted, percentiles = F.lit(False), []
+    for name, fraction in fractions.items():
+        position = (everything.total - 1) * float(fraction)
+        has_lower, has_upper = (rank.between(first_rank, last_rank) for rank in (F.floor(position), F.ceil(position)))
+        wanted = wanted | has_lower | has_upper
+        lower, upper = F.max(F.when(has_lower, value)), F.max(F.when(has_upper, value))
+        percentiles.append((lower + (upper - lower) * F.max(position % 1)).alias(name))
+    return (
+        ranked_values(rows, keys, finite(measure).cast("double"), samples, wanted, max_band_rows)
+        .groupBy(*keys, *(sample.total.alias(sample.name) for sample in samples))
+        .agg(*percentiles, F.max("_greatest").alias("max_value"))
+    )
 
 
 def distribution_drift(
@@ -61,23 +60,25 @@ def distribution_drift(
     """
     if periods.overlap > 1:
         raise ValueError("drift compares periods that do not overlap")
-    paired = events.where(F.isnotnull(time_field)).select("*", F.expr("explode(array(0, 1)) AS _age"))
-    paired = paired.withColumn("window_start", periods.start(periods.last_number(time_field) + F.col("_age")))
-    start = {period: f"try_divide({period}_below, {period}_total)" for period in ("now", "before")}
-    end = {period: f"try_divide({period}_below + {period}_at, {period}_total)" for period in ("now", "before")}
-    gap = F.expr(f"abs({end['now']} - {end['before']})")
-    widest_inside = F.expr(f"greatest({end['now']} - {start['before']}, {end['before']} - {start['now']})")
-    steps = ranked_values(
-        paired,
-        ["window_start", *groups],
-        finite(measure).cast("double"),
-        {"now": F.expr("_age = 0"), "before": F.expr("_age = 1")},
-        widest_inside >= F.max(gap).over(Window.partitionBy("window_start", *groups)),
-        max_band_rows,
+    # Each event takes part in the comparison of its own period and, one period old, in that of the next.
+    paired = (
+        events.where(F.isnotnull(time_field))
+        .withColumn("_age", F.expr("explode(array(0, 1))"))
+        .withColumn("window_start", periods.start(periods.last_number(time_field) + F.col("_age")))
+    )
+    keys = ["window_start", *groups]
+    now, before = Sample("now", F.col("_age") == 0), Sample("before", F.col("_age") == 1)
+
+    def lead(ahead: Sample, behind: Sample) -> Column:
+        return F.try_divide(ahead.up_to, ahead.total) - F.try_divide(behind.below, behind.total)
+
+    gap = F.abs(F.try_divide(now.up_to, now.total) - F.try_divide(before.up_to, before.total))
+    may_be_widest = F.greatest(lead(now, before), lead(before, now)) >= F.max(gap).over(Window.partitionBy(*keys))
+    return (
+        ranked_values(paired, keys, finite(measure).cast("double"), [now, before], may_be_widest, max_band_rows)
+        .groupBy(*keys, now.total.alias("value_count"), before.total.alias("previous_count"))
+        .agg(F.max(gap).alias("distance"))
     )
-    return steps.groupBy(
-        "window_start", *groups, F.expr("now_total AS value_count"), F.expr("before_total AS previous_count")
-    ).agg(F.max(gap).alias("distance"))
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], measure: Column | str, edges: Sequence[float]) -> DataFrame:
@@ -85,14 +86,14 @@ def histogram(rows: DataFrame, keys: Sequence[str], measure: Column | str, edges
 
     A value's bucket is the number of edges that are at most the value.
     """
-    bucket = " + ".join(f"int(_value >= {float(edge)}D)" for edge in edges)
-    counts = ", ".join(f"count_if(_bucket = {number})" for number in range(len(edges) + 1))
+    bucket = sum((F.col("_value") >= edge).cast("int") for edge in edges)
+    counts = F.array(*(F.count_if(F.col("_bucket") == number) for number in range(len(edges) + 1)))
     return (
         rows.select(*keys, finite(measure).cast("double").alias("_value"))
         .where("_value IS NOT NULL")
-        .withColumn("_bucket", F.expr(bucket))
+        .withColumn("_bucket", bucket)
         .groupBy(*keys)
-        .agg(F.expr(f"array({counts}) AS _counts"), F.count("*").alias("_total"))
+        .agg(counts.alias("_counts"), F.count("*").alias("_total"))
         .select(*keys, "_total", F.posexplode("_counts").alias("bucket_no", "value_count"))
         .select(*keys, "bucket_no", "value_count", F.expr("value_count / _total AS share"))
     )
@@ -103,16 +104,16 @@ def first_and_last(rows: DataFrame, keys: Sequence[str], time_field: str, measur
 
     Rows are ordered by time and equal times by value, so the result does not depend on their order of arrival.
     """
+    first, last = F.min(F.struct("_time", "_value")), F.max(F.struct("_time", "_value"))
     return (
-        rows.select(*keys, F.col(time_field).alias("time"), finite(measure).cast("double").alias("value"))
-        .where("time IS NOT NULL AND value IS NOT NULL")
+        rows.select(*keys, F.col(time_field).alias("_time"), finite(measure).cast("double").alias("_value"))
+        .where("_time IS NOT NULL AND _value IS NOT NULL")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("value_count"),
-            *(
-                F.expr(f"{extreme}(struct(time, value)).{part} AS {end}_{part}")
-                for extreme, end in (("min", "first"), ("max", "last"))
-                for part in ("time", "value")
-            ),
+            first["_time"].alias("first_time"),
+            first["_value"].alias("first_value"),
+            last["_time"].alias("last_time"),
+            last["_value"].alias("last_value"),
         )
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.windows import DAYS, Windows
@@ -34,45 +34,61 @@ def forecast_volumes(
         raise ValueError("the windows must divide a day and lie back to back")
     if training_days < 2:
         raise ValueError("at least two training days are needed")
-    slots = DAYS.duration // windows.duration
     newest_day = events.agg(DAYS.last_number(F.max(time_field))).first()[0] or 0
-    test_day = newest_day - test_days
-    first, end = (DAYS.start(F.lit(day)) for day in (test_day - training_days, newest_day))
-    recent = events.where((F.col(time_field) >= first) & (F.col(time_field) < end))
-    volumes = window_volumes(recent, time_field, windows, groups).withColumns(
-        {"_offset": F.expr(f"_number - {test_day * slots}"), "_slot": F.expr(f"pmod(_number, {slots})")}
+    first_test_day = newest_day - test_days
+    start, end = (DAYS.start(F.lit(day)) for day in (first_test_day - training_days, newest_day))
+    recent = events.where((F.col(time_field) >= start) & (F.col(time_field) < end))
+
+    # A window's `_offset` counts from the start of the test period, so the training windows have negative ones.
+    per_day = DAYS.duration // windows.duration
+    first_test_window = first_test_day * per_day
+    volumes = window_volumes(recent, time_field, windows, groups)
+    volumes = volumes.withColumn("_offset", F.col("_number") - first_test_window)
+    history = _history_per_test_window(volumes, groups, per_day, test_days)
+
+    baseline = F.col("_sum") / training_days
+    uncertainty = F.greatest(F.col("_squares") / training_days - baseline**2, F.lit(0)) / (training_days - 1)
+    by_rhythm = F.col("_total") / training_days * F.col("_share")
+    return history.select(
+        windows.start(F.col("_offset").cast("bigint") + first_test_window).alias("window_start"),
+        *groups,
+        "actual_rows",
+        baseline.alias("baseline_rows"),
+        _pull(baseline, uncertainty, towards=by_rhythm).alias("expected_rows"),
     )
 
-    def array_of_sums(term: str, conditions: Sequence[str]) -> str:
-        return f"array({', '.join(f'sum(if({condition}, {term}, 0))' for condition in conditions)})"
 
-    training = [f"_offset < 0 AND _slot = {slot}" for slot in range(slots)]
-    testing = [f"_offset = {offset}" for offset in range(test_days * slots)]
-    history = volumes.groupBy(*groups).agg(
-        F.expr("sum(if(_offset < 0, row_count, 0)) AS _total"),
-        F.expr(f"{array_of_sums('row_count', training)} AS _sums"),
-        F.expr(f"{array_of_sums('pow(row_count, 2)', training)} AS _squares"),
-        F.expr(f"{array_of_sums('row_count', testing)} AS _actual"),
+def _history_per_test_window(volumes: DataFrame, groups: Sequence[str], per_day: int, test_days: int) -> DataFrame:
+    """One row per trained group and test window, empty ones included, with what the training days say about it.
+
+    `_sum` and `_squares` add up the group's counts at that time of day, and `_total` those at any. `_share` is the part
+    of all groups' traffic that falls on that time of day.
+    """
+    offset, count = F.col("_offset"), F.col("row_count")
+    times_of_day = [(offset < 0) & (F.pmod(offset, F.lit(per_day)) == slot) for slot in range(per_day)]
+    test_windows = [offset == number for number in range(test_days * per_day)]
+
+    def sums(value: Column, conditions: Sequence[Column]) -> Column:
+        return F.array(*(F.sum(F.when(condition, value).otherwise(0)) for condition in conditions))
+
+    per_group = volumes.groupBy(*groups).agg(
+        F.sum(F.when(offset < 0, count)).alias("_total"),
+        sums(count, times_of_day).alias("_sum"),
+        sums(count**2, times_of_day).alias("_squares"),
+        sums(count, test_windows).alias("_actual"),
     )
-    rhythm = volumes.agg(F.expr(array_of_sums("row_count", training))).scalar()
+    overall = volumes.agg(sums(count, times_of_day).alias("_sum"), F.sum(F.when(offset < 0, count)).alias("_total"))
+    rhythm = overall.select(F.transform("_sum", lambda part: part / F.col("_total"))).scalar()
     return (
-        history.where("_total > 0")
-        .select("*", rhythm.alias("_rhythm"))
+        per_group.where("_total > 0")
+        .withColumn("_share", rhythm)
         .select("*", F.posexplode("_actual").alias("_offset", "actual_rows"))
-        .selectExpr(
-            "*",
-            f"_sums[_offset % {slots}] / {training_days} AS baseline_rows",
-            f"""greatest(_squares[_offset % {slots}] / {training_days} - pow(baseline_rows, 2), 0)
-                / {training_days - 1} AS _variance""",
-            f"""_total / {training_days} * _rhythm[_offset % {slots}] / aggregate(_rhythm, 0L, (a, b) -> a + b)
-                - baseline_rows AS _gap""",
-            "coalesce(try_divide(_gap * _variance, _variance + pow(_gap / 2, 2)), 0) AS _pull",
-        )
-        .select(
-            windows.start(F.col("_offset").cast("bigint") + test_day * slots).alias("window_start"),
-            *groups,
-            "actual_rows",
-            "baseline_rows",
-            F.expr("greatest(baseline_rows + _pull, 0) AS expected_rows"),
-        )
+        .withColumns({name: F.get(name, offset % per_day) for name in ("_sum", "_squares", "_share")})
     )
+
+
+def _pull(estimate: Column, variance: Column, towards: Column) -> Column:
+    """Move an estimate part of the way: most if the gap is within its noise, hardly at all if it is far beyond it."""
+    gap = towards - estimate
+    weight = F.coalesce(F.try_divide(variance, variance + (gap / 2) ** 2), F.lit(0))
+    return estimate + weight * gap

@@ -60,7 +60,7 @@ def losses_by_delay(
     Per `delay_minutes`: `affected_rows` miss at least one window, `dropped_rows` miss all of theirs, and
     `missed_windows` adds up the misses.
 
-    Following the newest event time would take a sort of the whole feed by arrival. Asking the other way round does not:
+    Following the newest event time would take a sort of the whole feed by arrival. The reverse question does not:
     a window closes at the earliest arrival of any event that is far enough past its end, and a row misses the window if
     it arrives after that. Those closing times form a table with one row per window.
     """
@@ -74,39 +74,49 @@ def losses_by_delay(
     closings = write_lookup(_closing_times(arrivals, windows, delays), ["_first", "_last"], "window_closings")
     counted = arrivals.drop("_time").withColumn("_rows", F.lit(1))
     late = closings.join(counted, ["_closings", "_first_closing"], ["_rows"]).where("_arrival > _first_closing")
-    misses = late.selectExpr("* EXCEPT (_closings)", "inline(_closings)").where("closing < _arrival")
-    # Windows close in order, so a row that misses any misses its first, and one that misses its last misses all.
-    losses = (
-        f"""struct({delay} AS delay_minutes,
-                   coalesce(sum(_rows) FILTER (WHERE delay = {delay} AND number = _first), 0) AS affected_rows,
-                   coalesce(sum(_rows) FILTER (WHERE delay = {delay} AND number = _last), 0) AS dropped_rows,
-                   coalesce(sum(_rows) FILTER (WHERE delay = {delay}), 0) AS missed_windows)"""
-        for delay in delays
+    misses = (
+        late.select("*", F.inline("_closings"))
+        .where("closing < _arrival")
+        .groupBy("delay", "number", "_first", "_last")
+        .agg(F.sum("_rows").alias("_rows"))
     )
-    per_window = misses.groupBy("delay", "number", "_first", "_last").agg(F.sum("_rows").alias("_rows"))
-    return per_window.agg(F.expr(f"array({', '.join(losses)}) AS _losses")).select(F.inline("_losses"))
+
+    def losses(delay: int) -> Column:
+        def rows_missing(window: str) -> Column:
+            return F.expr(f"coalesce(sum(_rows) FILTER (WHERE delay = {delay} AND {window}), 0)")
+
+        # Windows close in order, so a row that misses any misses its first, and one that misses its last misses all.
+        return F.struct(
+            F.lit(delay).alias("delay_minutes"),
+            rows_missing("number = _first").alias("affected_rows"),
+            rows_missing("number = _last").alias("dropped_rows"),
+            rows_missing("true").alias("missed_windows"),
+        )
+
+    return misses.agg(F.array(*map(losses, delays)).alias("_losses")).select(F.inline("_losses"))
 
 
 def _closing_times(arrivals: DataFrame, windows: Windows, delays: Sequence[int]) -> DataFrame:
     """For each occupied span of windows, from `_first` to `_last`: when each of them closes under each delay."""
     closes = {f"_closes_{delay}": windows.last_closed("_time", delay * _MINUTE) for delay in delays}
-    earliest = arrivals.withColumns(closes).groupBy("_first", "_last", *closes).agg(F.min("_arrival").alias("_arrival"))
-    per_delay = ", ".join(f"struct({delay} AS delay, _closes_{delay} AS closes)" for delay in delays)
-    # Each span puts two kinds of marks on the axis of window numbers: its own windows, and the last one that it closes.
-    marks = earliest.selectExpr("*", f"inline(array({per_delay}))").selectExpr(
-        "_first",
-        "_last",
-        "delay",
-        """inline(concat(transform(sequence(_first, _last), n -> struct(n AS number, timestamp(NULL) AS closed_at)),
-                         array(struct(closes AS number, _arrival AS closed_at))))""",
+    per_delay = (F.expr(f"struct({delay} AS delay, _closes_{delay} AS closes)") for delay in delays)
+    earliest = (
+        arrivals.withColumns(closes)
+        .groupBy("_first", "_last", *closes)
+        .agg(F.min("_arrival").alias("_arrival"))
+        .select("*", F.inline(F.array(*per_delay)))
     )
+    # Each span puts two kinds of marks on the axis of window numbers: its own windows, and the last one that it closes.
+    own_windows = F.expr("transform(sequence(_first, _last), n -> struct(n AS number, timestamp(NULL) AS closed_at))")
+    closed_window = F.expr("struct(closes AS number, _arrival AS closed_at)")
     at_or_beyond = Window.partitionBy("delay").orderBy(F.desc("number"))
     return (
-        marks.withColumn("closing", F.min("closed_at").over(at_or_beyond))
+        earliest.select("_first", "_last", "delay", F.inline(F.array_append(own_windows, closed_window)))
+        .withColumn("closing", F.min("closed_at").over(at_or_beyond))
         .where("closed_at IS NULL AND closing IS NOT NULL")
         .groupBy("_first", "_last")
         .agg(
-            F.expr("collect_set(struct(delay, number, closing)) AS _closings"),
-            F.expr("min(closing) AS _first_closing"),
+            F.collect_set(F.struct("delay", "number", "closing")).alias("_closings"),
+            F.min("closing").alias("_first_closing"),
         )
     )

@@ -7,7 +7,8 @@ crowded are cut again. Values are then sorted only within their band, and only i
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,26 +25,45 @@ _FIRST_BAND = "if(_value = 0, 0, bigint(signum(_value)) * (floor(log2(abs(_value
 _PARTS_PER_EXCESS = 16
 
 
+@dataclass(frozen=True)
+class Sample:
+    """The rows of a group that meet a `condition`, and the columns that place a value or a band among them."""
+
+    name: str
+    condition: Column
+
+    @property
+    def below(self) -> Column:
+        """The number of them with a smaller value."""
+        return F.col(f"{self.name}_below")
+
+    @property
+    def up_to(self) -> Column:
+        """The number of them with a value that is smaller, or equal or within the band."""
+        return F.expr(f"{self.name}_below + {self.name}_at")
+
+    @property
+    def total(self) -> Column:
+        """The number of all of them."""
+        return F.col(f"{self.name}_total")
+
+
 def ranked_values(
     rows: DataFrame,
     keys: Sequence[str],
     value: Column,
-    samples: Mapping[str, Column],
+    samples: Sequence[Sample],
     wanted: Column,
     max_band_rows: int = MAX_BAND_ROWS,
 ) -> DataFrame:
-    """One row per group and distinct `_value`, with its position in each sample. Null values are skipped.
-
-    `value` must be finite. `samples` names conditions that select rows. For a sample `s`, column `s_at` counts the
-    group's selected rows with this value, `s_below` those with a smaller one and `s_total` all of them.
-    `_greatest` is the group's greatest value.
+    """One row per group and distinct `_value`, with its place in each sample and the group's `_greatest` value.
 
-    Bands have the same columns, with `s_at` counting the whole band. `wanted` is a condition on them that picks the
+    `value` must be finite, or null to skip a row. `wanted` is a condition on the places of a band, which picks the
     bands whose values are returned. It may compare a band with the others of its group.
     """
-    members = {f"{sample}_at": F.when(member, 1).otherwise(0) for sample, member in samples.items()}
+    members = {f"{sample.name}_at": F.when(sample.condition, 1).otherwise(0) for sample in samples}
     weights = ["_rows", *members]
-    positions = [*(f"{sample}_{count}" for sample in samples for count in ("below", "total")), "_greatest"]
+    positions = [*(f"{sample.name}_{count}" for sample in samples for count in ("below", "total")), "_greatest"]
     counts = [F.sum(weight).alias(weight) for weight in members]
     extent = [F.sum("_rows").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
     is_crowded = F.expr(f"_size > {max_band_rows} AND _low < _high")
@@ -60,8 +80,8 @@ def ranked_values(
         .agg(*counts, *extent)
         .withColumns(
             {"_greatest": F.max("_high").over(group)}
-            | {f"{sample}_total": F.sum(f"{sample}_at").over(group) for sample in samples}
-            | {f"{sample}_below": F.lit(0) for sample in samples}
+            | {f"{sample.name}_total": F.sum(f"{sample.name}_at").over(group) for sample in samples}
+            | {f"{sample.name}_below": F.lit(0) for sample in samples}
         )
     )
     bands = _wanted_bands(first_cut, [*keys, "_band_0"], samples, wanted)
@@ -77,17 +97,17 @@ def ranked_values(
     return _placed(distinct, [*bands.keys, "_value"], samples).select(*keys, "_value", *members, *positions)
 
 
-def _wanted_bands(bands: DataFrame, path: Sequence[str], samples: Collection[str], wanted: Column) -> Lookup:
+def _wanted_bands(bands: DataFrame, path: Sequence[str], samples: Sequence[Sample], wanted: Column) -> Lookup:
     kept = _placed(bands, path, samples).withColumn("_wanted", wanted).where("_wanted")
     return write_lookup(kept, path, "rank_bands")
 
 
-def _placed(parts: DataFrame, path: Sequence[str], samples: Collection[str]) -> DataFrame:
+def _placed(parts: DataFrame, path: Sequence[str], samples: Sequence[Sample]) -> DataFrame:
     """Advance each part from its parent's position past the earlier parts. The last column of `path` orders them."""
     earlier = Window.partitionBy(*path[:-1]).orderBy(path[-1]).rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumns(
         {
-            f"{sample}_below": F.col(f"{sample}_below") + F.coalesce(F.sum(f"{sample}_at").over(earlier), F.lit(0))
+            f"{sample.name}_below": sample.below + F.coalesce(F.sum(f"{sample.name}_at").over(earlier), F.lit(0))
             for sample in samples
         }
     )

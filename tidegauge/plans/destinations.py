@@ -74,4 +74,4 @@ def _index_sink(spark: SparkSession, output: Output, schema: StructType) -> Sink
     require(output.path, "output.path", f"no index is reachable for {output.target}, and no path is set for files")
     if "es.nodes" in output.options:
         log.warning("No index is reachable for %s; writing bulk-load files to %s", output.target, output.path)
-    return BulkFiles(spark, output.path, schema, output.target, whole_result=output.mode == "complete")
+    return BulkFiles(spark, output.path, schema, output.target, output.mode)

@@ -75,16 +75,17 @@ class SearchIndex(BatchSink):
 class BulkFiles(BatchSink):
     """Bulk-load files: for each document an action line with its target and id, then the document's own line.
 
-    If every batch is the `whole_result`, only the latest counts. Otherwise the batches are to be loaded in order.
+    In the output mode `complete` only the latest batch counts. Otherwise the batches are to be loaded in order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, target: str, whole_result: bool):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, target: str, mode: str):
+        self._mode = mode
         self._record_type = RecordType.of(schema, time_form="signed_millis")
         address = (F.lit(value).alias(key) for key, value in zip(("_index", "_type"), target.split("/")))
         action = F.to_json(F.struct(F.struct(*address, F.col(DOC_ID).alias("_id")).alias("index")))
         self._entry = F.concat(action, F.lit("\n"), encode_message(self._record_type)).alias("value")
         lines = StructType().add("value", StringType())
-        layout = Snapshot if whole_result else ChangeLog
+        layout = Snapshot if mode == "complete" else ChangeLog
         self._writer = layout(spark, path, lines, FileFormat("text", {"maxRecordsPerFile": str(_DOCUMENTS_PER_FILE)}))
         # Splitting at the start of each action keeps it in one row with its document, wherever a file is cut.
         self._reader = layout(spark, path, lines, FileFormat("text", {"lineSep": "\n" + _ACTION_START}))
@@ -96,12 +97,12 @@ class BulkFiles(BatchSink):
         self._writer.write(rows.select(self._entry), version)
 
     def documents(self) -> DataFrame:
-        """What an index would hold after loading the files: `doc_id`, `target`, the JSON `document`, and its fields."""
-        if isinstance(self._reader, Snapshot):
-            current = _split_entries(self._reader.read())
-        else:
+        """What an index would hold after loading the files: `_doc_id`, `_target`, the `_document`, and its fields."""
+        if self._mode == "update":
             entries = _split_entries(self._reader.history())
             current = entries.groupBy(DOC_ID, "_target").agg(F.max_by("_document", VERSION).alias("_document"))
+        else:
+            current = _split_entries(self._reader.read())
         return decode_messages(current, "_document", self._record_type, keep=[DOC_ID, "_target", "_document"])
 
     def read(self) -> DataFrame:
