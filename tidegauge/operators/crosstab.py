@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import join_groups, quoted
+from tidegauge.functions.columns import join_groups
 from tidegauge.storage import materialize
 
 MAX_WIDE_COLUMNS = 10_000
@@ -77,21 +77,20 @@ def association(events: DataFrame, keys: Sequence[str], rows: str, columns: str)
     counted = events.where(F.isnotnull(rows) & F.isnotnull(columns)).groupBy(*keys, rows, columns)
     cells = counted.agg(F.count("*").alias("_observed"))
     with_totals = cells
-    for field, other, side in ((rows, columns, "row"), (columns, rows, "column")):
-        totals = cells.groupBy(*keys, field).agg(
-            F.sum("_observed").alias(f"_{side}_total"), F.min(other).alias(f"_{side}_head")
-        )
-        with_totals = join_groups(with_totals, totals, [*keys, field])
-    with_totals = join_groups(with_totals, cells.groupBy(*keys).agg(F.sum("_observed").alias("row_count")), keys)
-
-    expected = "(double(_row_total) * _column_total / row_count)"
+    for total, margin in {"_row_total": [*keys, rows], "_column_total": [*keys, columns], "row_count": keys}.items():
+        with_totals = join_groups(with_totals, cells.groupBy(*margin).agg(F.sum("_observed").alias(total)), margin)
+
+    # What the empty cells add is a small difference of large products, so those are kept exact.
+    row_total, column_total, size = (
+        F.col(name).cast("decimal(18,0)") for name in ("_row_total", "_column_total", "row_count")
+    )
+    expected = F.col("_row_total") / F.col("row_count") * F.col("_column_total")
     sums = with_totals.groupBy(*keys, "row_count").agg(
-        F.expr(f"count_if({quoted(columns)} = _row_head) AS row_values"),
-        F.expr(f"count_if({quoted(rows)} = _column_head) AS column_values"),
-        F.expr(f"sum(pow(_observed - {expected}, 2) / {expected}) AS _occupied"),
-        F.expr("sum(CAST(_row_total AS decimal(18, 0)) * CAST(_column_total AS decimal(18, 0))) AS _covered"),
+        F.count_distinct(rows).alias("row_values"),
+        F.count_distinct(columns).alias("column_values"),
+        F.sum((F.col("_observed") - expected) ** 2 / expected).alias("_occupied"),
+        F.sum(row_total * column_total).alias("_covered"),
     )
-    size = F.col("row_count").cast("decimal(18,0)")
     statistic = F.col("_occupied") + (size * size - F.col("_covered")).cast("double") / F.col("row_count")
     return sums.select(
         *keys,

@@ -32,8 +32,9 @@ class SharedPath:
         return self._fs.isFile(self._path)
 
     def size(self) -> int:
-        """The bytes held by the file or by everything under the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """The bytes in the file, under the folder, or in everything that matches the pattern."""
+        matches = self._fs.globStatus(self._path)
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches or ())
 
     def glob(self, pattern: str) -> list[str]:
         """The paths under this folder that match a relative pattern."""

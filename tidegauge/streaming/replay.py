@@ -24,6 +24,9 @@ from tidegauge.streaming.runner import Progress, Runner
 DELIVERY = "delivery_no"
 
 _ATOMIC_FOLDER_MOVES = ("file", "hdfs")
+_ROW_GROUPS_PER_CORE = 32
+_MIN_ROW_GROUP_BYTES = 1024**2
+_MAX_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 class Replay:
@@ -36,7 +39,8 @@ class Replay:
         SharedPath(spark, self.source.path).make_folder()
         recording = _recording(spark, source)
         self._schema = recording.schema
-        recording.withColumn("staged", F.col(DELIVERY)).write.partitionBy("staged").parquet(f"{folder}/waiting")
+        writer = recording.withColumn("staged", F.col(DELIVERY)).write.partitionBy("staged")
+        writer.option("parquet.block.size", _row_group_bytes(spark, source)).parquet(f"{folder}/waiting")
         staged = SharedPath(spark, f"{folder}/waiting").glob("staged=*")
         self.waiting = sorted(int(path.rpartition("=")[2]) for path in staged)
 
@@ -94,3 +98,9 @@ def _recording(spark: SparkSession, source: Source) -> DataFrame:
         raise ValueError(f"a {source.format} source does not record its deliveries")
     numbered = replace(source.record_type, fields={**source.record_type.fields, DELIVERY: "int"})
     return load_files(spark, source.format, source.path, numbered.schema, source.options, streaming=False)
+
+
+def _row_group_bytes(spark: SparkSession, source: Source) -> int:
+    """Row groups small enough for one delivery to keep every core busy, although few tasks may have written it."""
+    share = SharedPath(spark, source.path).size() // (spark.sparkContext.defaultParallelism * _ROW_GROUPS_PER_CORE)
+    return min(max(share, _MIN_ROW_GROUP_BYTES), _MAX_ROW_GROUP_BYTES)
