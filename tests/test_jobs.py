@@ -16,6 +16,7 @@ from tidegauge.queries import sql
 from tidegauge.queries.feeds import transaction_source
 from tidegauge.queries.json_files import backfill_folder, watch_folder
 from tidegauge.queries.streams import run_named_jobs
+from tidegauge.queries.trends import WINDOW_GAPS_SQL
 from tidegauge.record_types import TRANSACTION
 from tidegauge.settings import STATS
 from tidegauge.sources.files import read_json_lines
@@ -190,3 +191,10 @@ def test_the_command_line_reports_a_backfill(command, capsys):
 def test_the_command_line_explains_a_refusal(command, capsys):
     assert command("stream", "daily") == 2
     assert "there is no job 'daily'; the file defines hourly" in capsys.readouterr().err
+
+
+def test_the_command_line_lists_and_runs_the_ready_made_queries(spark, awkward_tables, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert "\nwindow_gaps: Each country's runs of empty" in capsys.readouterr().out
+    assert main(["query", "window_gaps", awkward_tables, "--output", str(tmp_path / "gaps")], spark) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "gaps")), sql_rows(awkward_tables, WINDOW_GAPS_SQL))

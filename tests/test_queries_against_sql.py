@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import tidegauge.queries
 from tests.compare import assert_matches_sql
+from tidegauge.queries.catalog import ready_made_queries
 
-MODULES = [
-    importlib.import_module(f"tidegauge.queries.{module.name}")
-    for module in pkgutil.iter_modules(tidegauge.queries.__path__)
-]
 QUERIES = {
-    name: (function, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, function in vars(module).items()
-    if callable(function) and hasattr(module, f"{name.upper()}_SQL")
+    name: (query, statement)
+    for name, query in ready_made_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 

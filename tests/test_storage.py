@@ -21,6 +21,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_local_session_is_given_a_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_root(session) == shared_root(session) == folders[1] and Path(folders[1]).is_dir()
+
+
 def test_a_scratch_folder_is_removed_even_after_an_error(spark):
     with pytest.raises(KeyError), scratch_folder(spark, "trial") as folder:
         SharedPath(spark, f"{folder}/note").write_text("é")

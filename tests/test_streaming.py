@@ -115,6 +115,15 @@ def test_buffered_records_are_released_once_their_windows_have_closed(spark, inb
     assert_rows(runner.read().select("n"), [(5,)] * 6)
 
 
+def test_buffered_records_of_earlier_runs_are_listed_once_they_are_not_needed(spark, inbox):
+    job = inbox.job("count(DISTINCT id) AS n")
+    unneeded = []
+    for hours in (1, 2, 30):
+        inbox.deliver(hours)
+        unneeded.append([folder.split("/")[-2] for folder in run_job(spark, job).superseded()])
+    assert unneeded == [[], [], ["output_version=0", "output_version=1"]]
+
+
 def test_the_lateness_log_keeps_its_watermark_through_a_replayed_batch(spark, inbox):
     events = stream_records(spark, inbox.job().source)
     windows = Windows.of("12 hours", "4 hours")

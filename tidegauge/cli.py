@@ -1,4 +1,4 @@
-"""Runs one named job from a job file."""
+"""Runs one named job from a job file, or one ready-made query."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tidegauge.jobs.stream import open_job, run_job
 from tidegauge.plans.errors import SettingError
 from tidegauge.plans.job_file import load_job
 from tidegauge.plans.validation import validate_job
+from tidegauge.queries.catalog import ready_made_queries
 from tidegauge.session import build_session
 from tidegauge.settings import Job
 from tidegauge.storage import folder_name, shared_root
@@ -25,17 +26,35 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        job = load_job(options.job, options.jobs)
-        spark = spark or build_session(f"tidegauge {job.name}", options.master)
-        kind = "batch" if options.command is _batch else "stream"
-        folder = options.folder or f"{shared_root(spark)}/{folder_name(job.name)}/{kind}"
-        options.command(spark, replace(job, preview=job.preview or options.preview).under(folder))
+        options.action(options, spark)
     except SettingError as error:
-        print(f"Job {options.job} is refused: {error}", file=sys.stderr)
+        print(f"The job is refused: {error}", file=sys.stderr)
         return 2
     return 0
 
 
+def _run_job(options: argparse.Namespace, spark: SparkSession | None) -> None:
+    job = load_job(options.job, options.jobs)
+    spark = spark or build_session(f"tidegauge {job.name}", options.master)
+    kind = "batch" if options.command is _batch else "stream"
+    folder = options.folder or f"{shared_root(spark)}/{folder_name(job.name)}/{kind}"
+    options.command(spark, replace(job, preview=job.preview or options.preview).under(folder))
+
+
+def _run_query(options: argparse.Namespace, spark: SparkSession | None) -> None:
+    spark = spark or build_session(f"tidegauge {options.query}", options.master)
+    result = ready_made_queries()[options.query](spark, options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _list_queries(options: argparse.Namespace, spark: SparkSession | None) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
 def _stream(spark: SparkSession, job: Job) -> None:
     """run as a stream, without end"""
     open_job(spark, job).run_forever()
@@ -64,13 +83,21 @@ def _check(spark: SparkSession, job: Job) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidegauge", description=__doc__)
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, command in {"stream": _stream, "catch-up": _catch_up, "batch": _batch, "check": _check}.items():
-        options = commands.add_parser(name, help=command.__doc__)
-        options.set_defaults(command=command)
+        options = commands.add_parser(name, parents=[on_spark], help=command.__doc__)
+        options.set_defaults(action=_run_job, command=command)
         options.add_argument("job", help="the job's name in the job file")
         options.add_argument("--jobs", metavar="FILE", help="a TOML job file (default: the standard jobs)")
         options.add_argument("--folder", help="for the checkpoint and outputs (default: under spark.checkpoint.dir)")
         options.add_argument("--preview", action="store_true", help="show the newest rows and write nothing")
-        options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
+    commands.add_parser("list", help="say what each ready-made query does").set_defaults(action=_list_queries)
+    options = commands.add_parser("query", parents=[on_spark], help="run a ready-made query on recorded tables")
+    options.set_defaults(action=_run_query)
+    options.add_argument("query", choices=ready_made_queries(), metavar="query", help="a name that `list` gives")
+    options.add_argument("tables", help="the folder of Parquet tables")
+    options.add_argument("--output", help="a new folder for the whole result (default: show its first rows)")
     return parser

@@ -28,7 +28,7 @@ FROM grid LEFT JOIN cells USING (country_channel, column_label)
 
 
 def channel_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same table laid out wide: one row per country, and one count column per channel found."""
+    """The country by channel table laid out wide: one row per country, and one count column per channel found."""
     return crosstab_wide(transactions(spark, sf_dir), "country", "channel")
 
 

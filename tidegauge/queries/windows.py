@@ -39,7 +39,7 @@ FROM {sql.WINDOWED_TRANSACTIONS} GROUP BY ALL
 
 
 def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same profile for a table of another shape: users per event type, with a quantity from JSON properties."""
+    """The exact id profile of a table of another shape: users per event type, with a quantity from its JSON."""
     events = read_table(spark, sf_dir, "events")
     records = decode_messages(events, "props", RecordType({"k": "bigint"}), keep=["ts", "event_type", "user_id"])
     return exact_id_profile(records, time="ts", dimension="event_type", id_field="user_id", quantity="k")

@@ -19,6 +19,10 @@ class Sink(ABC):
         """The rows that the destination holds now."""
         raise NotImplementedError(f"{type(self).__name__} cannot be read back")
 
+    def superseded(self) -> list[str]:
+        """The folders that are no longer needed, for a retention policy to remove. A run clears away only its own."""
+        return []
+
 
 class BatchSink(Sink):
     """A destination that takes one numbered batch at a time, from a stream or from a scheduled run."""

@@ -108,6 +108,9 @@ class BulkFiles(BatchSink):
     def read(self) -> DataFrame:
         return self.documents().drop(DOC_ID, "_target", "_document")
 
+    def superseded(self) -> list[str]:
+        return self._writer.superseded()
+
 
 def _split_entries(entries: DataFrame) -> DataFrame:
     lines = F.split("value", "\n")

@@ -55,7 +55,6 @@ class VersionedFolder(BatchSink):
         return self._load(self._in_use())
 
     def superseded(self) -> list[str]:
-        """The folders of batches that are no longer part of the result, for a retention policy to remove."""
         in_use = self._in_use()
         return [attempt for attempt in self._committed().values() if not _holds_any(attempt, in_use)]
 
@@ -116,6 +115,10 @@ class ChangeLog(VersionedFolder):
         committed = self._committed(versions[0] if len(versions) == 1 else "*")
         return self._load([committed[version] for version in versions])
 
+    def folders(self) -> dict[int, str]:
+        """Where each batch lies."""
+        return self._committed()
+
     def history(self) -> DataFrame:
         """All rows, each with the number of its batch as `output_version`."""
         return self._load(self._in_use(), StructField(VERSION, LongType()))

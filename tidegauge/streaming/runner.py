@@ -118,6 +118,10 @@ class Runner:
         """What a flow's sink holds now; by default the first flow's."""
         return self.flows[name or next(iter(self.flows))].sink.read()
 
+    def superseded(self) -> list[str]:
+        """The folders that none of the flows needs any more."""
+        return [folder for flow in self.flows.values() for folder in flow.sink.superseded()]
+
     @contextmanager
     def _started(self, available_now: bool) -> Iterator[dict[str, StreamingQuery]]:
         queries: dict[str, StreamingQuery] = {}

@@ -71,6 +71,13 @@ class WindowBuffer(BatchSink):
     def read(self) -> DataFrame:
         return self._sink.read()
 
+    def superseded(self) -> list[str]:
+        folders = self._records.folders()
+        latest = self._notes.read(max(folders, default=0))
+        # While the latest batch is unfinished, any of the others may still be needed to replay it.
+        waiting = dict(latest["waiting"]) if latest else folders
+        return [folder for batch, folder in folders.items() if batch not in waiting] + self._sink.superseded()
+
     def _buffer(self, rows: DataFrame, version: int, closed: int | None) -> tuple[int | None, int | None]:
         """Store the records that have an open window. Returns their last window, and the last one that they close."""
         numbered = rows.withColumn("_last_window", self._windows.last_number(self._time_field))
