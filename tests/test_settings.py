@@ -48,6 +48,8 @@ FAULTS = [
     ("pivot", with_profile(pivot=Pivot("channel", ["a.b", "a b"]))),
     ("select_fields", with_profile(select_fields=["amount"])),
     ("select_fields", with_output(with_profile(select_fields=["n"]), mode="update")),
+    ("select_fields", with_profile(select_fields=["*", "rank() OVER (ORDER BY n) AS place"])),
+    ("select_fields", with_profile(select_fields=["*", "n AS Output_Version"])),
     ("output", replace(JOB, output=None)),
     ("output.mode", with_output(mode="overwrite")),
     ("output.format", with_output(format="spreadsheet")),

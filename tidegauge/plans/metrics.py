@@ -1,4 +1,4 @@
-"""Recognising the aggregates that can be computed by slices."""
+"""Recognising the kinds of SQL expression that decide how a profile can be computed."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ _SIMPLE_AGGREGATE = re.compile(
 )
 _QUOTED_TEXT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""")
 _DISTINCT_CALL = re.compile(r"\(\s*distinct\b", re.IGNORECASE)
+_ANALYTIC_CALL = re.compile(r"\bover\s*\(", re.IGNORECASE)
 
 
 def as_metrics(aggregations: Sequence[str]) -> list[Metric] | None:
@@ -32,3 +33,8 @@ def as_metrics(aggregations: Sequence[str]) -> list[Metric] | None:
 def uses_distinct(aggregations: Sequence[str]) -> bool:
     """Whether any of the aggregates needs every distinct value of its window."""
     return any(_DISTINCT_CALL.search(_QUOTED_TEXT.sub("", text)) for text in aggregations)
+
+
+def looks_across_rows(expressions: Sequence[str]) -> bool:
+    """Whether any of the expressions has an OVER clause."""
+    return any(_ANALYTIC_CALL.search(_QUOTED_TEXT.sub("", text)) for text in expressions)

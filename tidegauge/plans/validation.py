@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, StructType
 from tidegauge.functions.columns import empty_frame
 from tidegauge.functions.windows import duration_micros
 from tidegauge.plans.errors import blame, require
-from tidegauge.plans.metrics import uses_distinct
+from tidegauge.plans.metrics import looks_across_rows, uses_distinct
 from tidegauge.plans.profile import Result, closes_windows, plan_job
 from tidegauge.settings import (
     CONSOLE,
@@ -28,6 +28,7 @@ from tidegauge.settings import (
     Output,
     Source,
 )
+from tidegauge.sinks.versions import refuse_reserved_names
 from tidegauge.sources.tables import BROKER_RECORD
 from tidegauge.sources.topics import envelope_columns
 
@@ -87,7 +88,11 @@ def _validate_stream(job: Job) -> None:
     trigger_millis(job.trigger)
     require(job.checkpoint_location or job.preview, "checkpoint_location", "a stream needs a checkpoint")
     require(job.state.partitions is None or job.state.partitions > 0, "state.partitions", "must be positive")
-    if job.profile and (job.output or job.preview) and uses_distinct(job.profile.aggregations):
+    if not (job.profile and (job.output or job.preview)):
+        return
+    for setting in ("aggregations", "select_fields"):
+        require(not looks_across_rows(getattr(job.profile, setting)), setting, "a stream cannot compute an OVER clause")
+    if uses_distinct(job.profile.aggregations):
         require(
             closes_windows(job.profile) and (job.preview or job.output.mode == "append"),
             "aggregations",
@@ -104,6 +109,8 @@ def _validate_destination(spark: SparkSession, result: Result, output: Output, s
         return
     require(output.path, f"{setting}.path", "a path is needed")
     schema = result.published().schema
+    with blame("select_fields"):
+        refuse_reserved_names(schema)
     require(set(output.partition_by) < set(schema.names), f"{setting}.partition_by", "name some published columns")
     if output.format == "csv":
         nested = [column.name for column in schema if not isinstance(column.dataType, AtomicType)]

@@ -13,9 +13,8 @@ from tidegauge.functions.columns import quoted
 from tidegauge.functions.windows import WEEKS, Windows
 from tidegauge.session import session_settings
 from tidegauge.sinks.files import PARQUET, FileFormat
-from tidegauge.sinks.versions import VERSION, VersionedFolder
+from tidegauge.sinks.versions import PERIOD, VERSION, VersionedFolder
 
-_PERIOD = "window_period"
 # Without this, a few changed rows would be cached in, and written from, all of the session's shuffle partitions.
 _COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -69,7 +68,7 @@ class KeyedTable(VersionedFolder):
         current = self._current_periods()
         changes = rows.select(*map(quoted, self._schema.names))
         if not current:
-            self._commit(changes.withColumn(_PERIOD, self._period), version, [_PERIOD])
+            self._commit(changes.withColumn(PERIOD, self._period), version, [PERIOD])
             return
         with session_settings(changes.sparkSession, _COALESCED_CACHE):
             changes.persist()
@@ -78,7 +77,7 @@ class KeyedTable(VersionedFolder):
             touched = [row[0] for row in changes.select(self._period).distinct().collect()]
             stored = [current[period] for period in touched if period in current]
             merged = self._merge(self._load(stored), changes) if stored else changes
-            self._commit(merged.withColumn(_PERIOD, self._period) if touched else None, version, [_PERIOD])
+            self._commit(merged.withColumn(PERIOD, self._period) if touched else None, version, [PERIOD])
         finally:
             changes.unpersist()
         self._release(in_use=current.values())
@@ -101,7 +100,7 @@ class KeyedTable(VersionedFolder):
         version_of = {attempt: version for version, attempt in self._committed().items()}
         copies = [
             (version_of[posixpath.dirname(folder)], int(folder.rpartition("=")[2]), folder)
-            for folder in self._folder.glob(f"{VERSION}=*/*/{_PERIOD}=*")
+            for folder in self._folder.glob(f"{VERSION}=*/*/{PERIOD}=*")
             if posixpath.dirname(folder) in version_of
         ]
         return {period: folder for _, period, folder in sorted(copies)}

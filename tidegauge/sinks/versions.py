@@ -20,8 +20,9 @@ from tidegauge.sinks.files import PARQUET, FileFormat
 from tidegauge.storage import SharedPath
 
 VERSION = "output_version"
+ATTEMPT = "write_attempt"
+PERIOD = "window_period"
 
-_ATTEMPT = "write_attempt"
 _VERSION_FOLDER = re.compile(rf"/{VERSION}=(-?\d+)/[^/]+$")
 
 
@@ -29,6 +30,7 @@ class VersionedFolder(BatchSink):
     """The writing and listing that logs, snapshots and tables share."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET):
+        refuse_reserved_names(schema)
         self._spark = spark
         self._path = path.rstrip("/")
         self._folder = SharedPath(spark, path)
@@ -85,7 +87,7 @@ class VersionedFolder(BatchSink):
     def _attempt_prefix(self) -> str:
         """Names the writer: a stream by its id, which lasts as long as its checkpoint, or else a batch run."""
         stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        return f"{_ATTEMPT}=stream-{stream_id[:8]}_" if stream_id else f"{_ATTEMPT}=batch_"
+        return f"{ATTEMPT}=stream-{stream_id[:8]}_" if stream_id else f"{ATTEMPT}=batch_"
 
     def _refuse_foreign_batches(self, version: int) -> None:
         """A stream with a new checkpoint counts from 0 again. Its batches must not pass for replays of another's."""
@@ -136,5 +138,12 @@ class Snapshot(VersionedFolder):
         self._release(in_use=previous)
 
 
+def refuse_reserved_names(schema: StructType) -> None:
+    """A column that is named like one of the folder levels would be read back with the folder's value."""
+    for name in schema.names:
+        if name.lower() in (VERSION, ATTEMPT, PERIOD):
+            raise ValueError(f"the column name {name} is reserved for the output's folders")
+
+
 def _holds_any(attempt: str, folders: Collection[str]) -> bool:
     return any(attempt in folder for folder in folders)
