@@ -85,6 +85,16 @@ def test_a_batch_that_is_replayed_after_a_failure_counts_once(spark, inbox, outp
     )
 
 
+def test_a_failure_just_before_a_window_is_emitted_does_not_reopen_it(spark, inbox):
+    job = inbox.job(output=Output("parquet", layout="log"))
+    inbox.deliver(1, 5)
+    flow = open_job(spark, job).flows[METRICS]
+    with pytest.raises(StreamingQueryException):
+        Runner({METRICS: replace(flow, sink=FailsAfterWriting(flow.sink, 0))}).run_available()
+    inbox.deliver(2)
+    assert_rows(run_job(spark, job).read(), [(at(-8), at(4), 1)])
+
+
 def test_a_new_checkpoint_is_refused_the_folder_of_an_earlier_run(spark, inbox):
     job = inbox.job(output=Output("parquet", "complete"))
     inbox.deliver(1)

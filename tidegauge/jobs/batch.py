@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +78,7 @@ def _backfill(events: DataFrame, job: Job) -> Backfill:
     for name, result in plan_job(events, job).items():
         output = effective_output(job, name, streaming=False)
         destinations[name] = output_rows(result, output, job.name), open_sink(result, output, job.name)
-    with session_settings(events.sparkSession, job.spark_settings) if job.spark_settings else nullcontext():
+    with session_settings(events.sparkSession, job.spark_settings):
         for rows, sink in destinations.values():
             sink.write(rows, sink.next_version())
     read, timed = events.agg(F.count("*"), F.count(job.profile.window_field if job.profile else "*")).first()

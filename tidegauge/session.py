@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -29,8 +29,8 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a `with` block."""
-    with _settings_lock:
+    """Change session settings for the length of a `with` block. Threads that do so take turns."""
+    with _settings_lock if settings else nullcontext():
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():

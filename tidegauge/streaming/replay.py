@@ -7,7 +7,7 @@ be tried on past traffic.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 
 import pyarrow as pa
@@ -60,11 +60,13 @@ class Replay:
         With `restart` they are stopped between deliveries and resume from their checkpoints. That is also done on
         storage where a moved folder appears file by file, since a running flow could take half a delivery there.
         """
-        deliveries = range(len(self.waiting))
-        if restart or SharedPath(self._spark, self._folder).scheme not in _ATOMIC_FOLDER_MOVES:
-            return {self.release(): runner.run_available() for _ in deliveries}
-        with runner.running() as catch_up:
-            return {self.release(): catch_up() for _ in deliveries}
+        stays_running = not restart and SharedPath(self._spark, self._folder).scheme in _ATOMIC_FOLDER_MOVES
+        progress = {}
+        with runner.running() if stays_running else nullcontext(runner.run_available) as catch_up:
+            while self.waiting:
+                delivery_no = self.release()
+                progress[delivery_no] = catch_up()
+        return progress
 
     def _staged(self, delivery_no: int) -> str:
         return f"{self._folder}/waiting/staged={delivery_no}"

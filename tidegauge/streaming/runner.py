@@ -24,12 +24,11 @@ _ROCKSDB_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# In update mode closing a window emits nothing, so no batch without data is run for it. Instead each batch judges
-# lateness by the latest watermark, where Spark would use the one before it for the sake of chained aggregations.
-_PROMPT_LATENESS = {
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-}
+# Judge lateness by the latest watermark. For the sake of chained aggregations Spark would use the one before it, and
+# then whether a late record counts would depend on whether a batch without data happened to run in between.
+_STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# In update mode closing a window emits nothing, so it needs no batch of its own.
+_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # On a mounted file system a plain rename is atomic. Spark's default takes several child processes for each one.
 _PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -40,7 +39,7 @@ _PLAIN_RENAMES = {
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream of rows on its way to a sink, with a checkpoint of its own."""
+    """A stream of rows, aggregated at most once, on its way to a sink, with a checkpoint of its own."""
 
     rows: DataFrame
     sink: Sink
@@ -58,13 +57,13 @@ class Flow:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_millis} milliseconds")
-        settings = {}
+        settings = dict(_STRICT_LATENESS)
         if self.state.partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state.partitions)
         if self.state.on_disk:
             settings |= _ROCKSDB_STATE
         if self.mode == "update":
-            settings |= _PROMPT_LATENESS
+            settings |= _ONLY_BATCHES_WITH_DATA
         if SharedPath(spark, self.checkpoint).scheme == "file":
             settings |= _PLAIN_RENAMES
         # A stream copies the session's settings as it starts, so they need to hold only for this call.
