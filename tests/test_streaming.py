@@ -15,6 +15,7 @@ from tidegauge.functions.windows import Windows
 from tidegauge.record_types import TRANSACTION
 from tidegauge.settings import METRICS, STATS
 from tidegauge.sinks.base import BatchSink
+from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sources.reader import stream_records
 from tidegauge.streaming.monitors import LatenessLog
 from tidegauge.streaming.notes import BatchNotes
@@ -95,6 +96,29 @@ def test_a_failure_just_before_a_window_is_emitted_does_not_reopen_it(spark, inb
     assert_rows(run_job(spark, job).read(), [(at(-8), at(4), 1)])
 
 
+@pytest.mark.parametrize("on_disk", [False, True])
+def test_a_batch_that_is_recomputed_after_a_lost_executor_counts_once(spark, inbox, monkeypatch, on_disk):
+    merge, losses = KeyedTable._merge, []
+
+    def lose_executor_then_merge(table, stored, changes):
+        """Drops what an executor would take with it, after the batch has already updated its state once."""
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+            losses.append(cached)
+        return merge(table, stored, changes)
+
+    monkeypatch.setattr(KeyedTable, "_merge", lose_executor_then_merge)
+    runner = open_job(spark, inbox.job(output=Output("parquet", "update"), state=State(2, on_disk)))
+    with runner.running() as catch_up:
+        for _ in range(3):
+            inbox.deliver(1, 2)
+            catch_up()
+    assert losses
+    assert_rows(runner.read().select("n"), [(6,)] * 3)
+
+
 def test_a_new_checkpoint_is_refused_the_folder_of_an_earlier_run(spark, inbox):
     job = inbox.job(output=Output("parquet", "complete"))
     inbox.deliver(1)
