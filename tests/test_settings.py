@@ -123,6 +123,15 @@ def test_a_job_file_declares_its_own_record_types(spark, tmp_path):
     validate_job(spark, job.under("/nowhere"))
 
 
+def test_an_environment_overrides_the_connector_defaults_but_not_a_jobs_own_options(tmp_path):
+    jobs, environment = tmp_path / "jobs.toml", tmp_path / "environment.toml"
+    jobs.write_text(SOUND_FILE.replace("mode =", 'options = { a = "job" }, mode =') + "[connectors.orc]\nb = 1\nc = 1")
+    environment.write_text('[connectors.orc]\na = 2\nb = 2\n[connectors.es]\n"es.nodes" = "search.invalid"')
+    job = load_job("levels", jobs, environment)
+    assert (job.source.options, job.output.options) == ({}, {"a": "job", "b": 2, "c": 1})
+    assert load_job("job1", environment=environment).output.options == {"es.nodes": "search.invalid"}
+
+
 @pytest.mark.parametrize(
     ("sound", "faulty", "setting"),
     [

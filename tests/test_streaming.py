@@ -194,6 +194,15 @@ def test_two_outputs_keep_separate_checkpoints_and_both_stay_current(spark, inbo
     assert {path.name for path in Path(job.checkpoint_location).iterdir()} == {METRICS, STATS}
 
 
+def test_documents_can_nest_their_window_and_still_replace_one_another(spark, inbox):
+    job = inbox.job(output=Output("es", "update", target="metrics"))
+    nested = ["struct(window_start AS start, window_end AS end) AS window", "n"]
+    for _ in range(2):
+        inbox.deliver(1)
+        documents = run_job(spark, replace(job, profile=replace(job.profile, select_fields=nested))).read()
+    assert_rows(documents, [((at(start), at(start + 12)), 2) for start in (-8, -4, 0)])
+
+
 def test_no_output_starts_if_the_other_is_faulty(spark, inbox):
     job = inbox.job(crosstab=Crosstab("country", "district"), stats_output=Output("parquet", "complete"))
     with pytest.raises(SettingError):

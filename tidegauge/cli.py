@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _run_job(options: argparse.Namespace, spark: SparkSession | None) -> None:
-    job = load_job(options.job, options.jobs)
+    job = load_job(options.job, options.jobs, options.environment)
     spark = spark or build_session(f"tidegauge {job.name}", options.master)
     kind = "batch" if options.command is _batch else "stream"
     folder = options.folder or f"{shared_root(spark)}/{folder_name(job.name)}/{kind}"
@@ -91,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=_run_job, command=command)
         options.add_argument("job", help="the job's name in the job file")
         options.add_argument("--jobs", metavar="FILE", help="a TOML job file (default: the standard jobs)")
+        options.add_argument("--environment", metavar="FILE", help="a TOML file that names the broker and the index")
         options.add_argument("--folder", help="for the checkpoint and outputs (default: under spark.checkpoint.dir)")
         options.add_argument("--preview", action="store_true", help="show the newest rows and write nothing")
 

@@ -6,6 +6,7 @@ import dataclasses
 import tomllib
 from collections.abc import Mapping
 from importlib import resources
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -26,19 +27,36 @@ _SECTIONS = {
 }
 
 
-def load_job(name: str, path: str | Path | None = None) -> Job:
-    """The job defined under `[jobs.<name>]` in a file, by default the one that comes with the library."""
-    file = Path(path) if path else resources.files(__package__) / "standard_jobs.toml"
-    document = tomllib.loads(file.read_text(encoding="utf-8"))
+def load_job(name: str, path: str | Path | None = None, environment: str | Path | None = None) -> Job:
+    """The job defined under `[jobs.<name>]` in a file, by default the one that comes with the library.
+
+    A table `[connectors.<format>]` gives default options to every source and output of that format. Those in an
+    `environment` file override the job file's, so the same jobs can run against another broker or index.
+    """
+    document = _read(Path(path) if path else resources.files(__package__) / "standard_jobs.toml")
     jobs = document.get("jobs", {})
     require(name in jobs, "name", f"there is no job {name!r}; the file defines {', '.join(jobs) or 'none'}")
-    record_types = dict(RECORD_TYPES)
+    shared = _Shared(dict(RECORD_TYPES), document.get("connectors", {}))
+    for connector, options in (_read(Path(environment)) if environment else {}).get("connectors", {}).items():
+        shared.connectors.setdefault(connector, {}).update(options)
     for type_name, values in document.get("record_types", {}).items():
-        record_types[type_name] = _build(RecordType, values, f"record_types.{type_name}.", {})
-    return _build(Job, {**jobs[name], "name": name}, "", record_types)
+        shared.record_types[type_name] = _build(RecordType, values, f"record_types.{type_name}.", shared)
+    return _build(Job, {**jobs[name], "name": name}, "", shared)
+
+
+@dataclasses.dataclass(frozen=True)
+class _Shared:
+    """What all jobs of a file can refer to."""
+
+    record_types: dict[str, RecordType]
+    connectors: dict[str, dict[str, str]]
+
+
+def _read(file: Traversable) -> dict[str, Any]:
+    return tomllib.loads(file.read_text(encoding="utf-8"))
 
 
-def _build(kind: type[Settings], values: Any, prefix: str, record_types: Mapping[str, RecordType]) -> Settings:
+def _build(kind: type[Settings], values: Any, prefix: str, shared: _Shared) -> Settings:
     require(isinstance(values, Mapping), prefix.rstrip("."), "a table of settings is needed")
     fields = {field.name: field for field in dataclasses.fields(kind)}
     for key in values:
@@ -48,11 +66,14 @@ def _build(kind: type[Settings], values: Any, prefix: str, record_types: Mapping
         require(optional or key in values, prefix + key, "this setting is required")
 
     arguments = dict(values)
-    for key in values.keys() & _SECTIONS.keys():
-        arguments[key] = _build(_SECTIONS[key], values[key], f"{prefix}{key}.", record_types)
+    for key, section in _SECTIONS.items():
+        if key in values:
+            arguments[key] = _build(section, values[key], f"{prefix}{key}.", shared)
+    if "format" in values:
+        arguments["options"] = {**shared.connectors.get(str(values["format"]), {}), **values.get("options", {})}
     if "record_type" in values:
         type_name = str(values["record_type"])
-        require(type_name in record_types, prefix + "record_type", f"unknown record type {type_name!r}")
-        arguments["record_type"] = record_types[type_name]
+        require(type_name in shared.record_types, prefix + "record_type", f"unknown record type {type_name!r}")
+        arguments["record_type"] = shared.record_types[type_name]
     with blame(prefix.rstrip(".")):
         return kind(**arguments)
