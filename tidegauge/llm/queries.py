@@ -6,13 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm.byte_cnn import ByteCnn
+from tidegauge.llm.jaccard_join import similarity_components
 from tidegauge.llm.language import fit_language_model, language_of
 from tidegauge.llm.licenses import LICENSE_NAMES, license_notices
 from tidegauge.llm.quality import ACCEPT_FROM, fit_quality_model, quality_score
+from tidegauge.llm.suffix_dedup import kept_bytes, with_repeated_spans
+from tidegauge.llm.texts import utf8
 from tidegauge.llm.training import fold
 from tidegauge.sources.tables import read_table
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in repeats of 200 bytes or more, and a digest of the others."""
+    marked = with_repeated_spans(read_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return marked.select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the places of the three common license names, and the labels and spans of all notices."""
     scanned = read_table(spark, sf_dir, "documents").select("doc_id", license_notices().alias("scan"))
@@ -58,3 +74,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_language_model(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), language_of(model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its number of three-word shingles and its component under a similarity of 0.9."""
+    return similarity_components(read_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)

@@ -55,6 +55,11 @@ def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_PER_CALL).columns))
 
 
+def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """An Arrow batch of the given tuples."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
     return text.translate(_FOLD_TO_WORDS).split()

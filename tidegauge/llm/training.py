@@ -28,12 +28,13 @@ def sampling_share(wanted: int, total: int) -> float:
     return min(1.0, (wanted + 5 * math.sqrt(wanted)) / max(total, 1))
 
 
-def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
-    """At most `size` rows, chosen and ordered by a hash of `key` whatever the partitioning.
+def bounded_sample(rows: DataFrame, size: int, key: str, count: int | None = None) -> DataFrame:
+    """At most `size` of the `count` rows, chosen and ordered by a hash of `key` whatever the partitioning.
 
     The rows are thinned before they are ranked, so that the tasks together pass on little more than `size` of them.
     """
-    return rows.where(draw(key) < sampling_share(size, rows.count())).orderBy(draw(key)).limit(size)
+    share = sampling_share(size, rows.count() if count is None else count)
+    return rows.where(draw(key) < share).orderBy(draw(key)).limit(size)
 
 
 def spread_excerpt(data: Column, size: int, pieces: int = 4) -> Column:
