@@ -15,6 +15,7 @@ from tidegauge.operators.clipping import clipped_stats
 from tidegauge.operators.distribution import distribution_drift, exact_percentiles
 from tidegauge.operators.ranks import Sample, ranked_values
 from tidegauge.queries.lateness import WATERMARK_DELAY_CHOICE_SQL, watermark_delay_choice
+from tidegauge.session import session_settings
 
 IGNORED = [None, NAN, INFINITY, -INFINITY]
 
@@ -98,3 +99,14 @@ def test_clipping_gives_the_same_whether_a_group_is_gathered_or_not(spark, max_t
 def test_losses_by_delay_are_the_same_without_a_broadcast(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(watermark_delay_choice(spark, awkward_tables), awkward_tables, WATERMARK_DELAY_CHOICE_SQL)
+
+
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join_without_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(4000).select(F.lit("hot").alias("key"), "id")
+    table = lookup.write_lookup(frame(spark, "key string, figure int", [("hot", 1), ("cold", 2)]), ["key"], "figures")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        joined = table.join(rows, ["figure"]).select(F.spark_partition_id().alias("task"), "figure")
+        loads = [load for _, load in joined.groupBy("task").sum("figure").collect()]
+    assert sum(loads) == 4000 and max(loads) < 1200

@@ -8,31 +8,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import join_groups
+from tidegauge.functions.columns import join_groups, quoted
 from tidegauge.storage import SharedPath, session_folder
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+SALTS = 64
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A written table with one row per key, and whether it was measured to be small enough to broadcast."""
+    """A written table with few rows per key, and whether it was measured to be small enough to broadcast."""
 
     table: DataFrame
     keys: Sequence[str]
     is_small: bool
 
-    def join(self, rows: DataFrame, columns: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    def join(self, rows: DataFrame, columns: Sequence[str], weights: Sequence[str] = ()) -> DataFrame:
         """Add `columns` to the rows whose key is in the table, and leave out the others.
 
-        A small table is broadcast, so the rows stay where they are. For a large one they must be shuffled by key. Then
-        rows that differ only in their `weights` are first merged into one, which takes the bulk out of a hot key.
+        A small table is broadcast, so the rows stay where they are. For a large one they must be shuffled. Then rows
+        that differ only in their `weights` are first merged into one, and the rest of a hot key is spread over `SALTS`
+        tasks by a hash of each row, with the table repeated for each salt.
         """
         table = self.table.select(*self.keys, *columns)
         if self.is_small:
             return join_groups(rows, F.broadcast(table), self.keys)
-        alike = rows.groupBy(*(name for name in rows.columns if name not in weights))
-        return join_groups(alike.agg(*(F.sum(name).alias(name) for name in weights)), table, self.keys)
+        content = [quoted(name) for name in rows.columns if name not in weights]
+        if weights:
+            rows = rows.groupBy(*content).agg(*(F.sum(name).alias(name) for name in weights))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*content), F.lit(SALTS)))
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return join_groups(salted, repeated, [*self.keys, "_salt"]).drop("_salt")
 
 
 def write_lookup(table: DataFrame, keys: Sequence[str], label: str) -> Lookup:
