@@ -27,6 +27,11 @@ class SharedPath:
         """The kind of file system, such as `hdfs`, `s3a` or `file`."""
         return self._fs.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the path names an existing file, as opposed to a folder or a pattern."""
         return self._fs.isFile(self._path)
