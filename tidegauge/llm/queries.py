@@ -6,14 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm.byte_cnn import ByteCnn
+from tidegauge.llm.decontamination import with_benchmark_overlaps
+from tidegauge.llm.html_extraction import fit_block_labeller, main_text
 from tidegauge.llm.jaccard_join import similarity_components
 from tidegauge.llm.language import fit_language_model, language_of
 from tidegauge.llm.licenses import LICENSE_NAMES, license_notices
+from tidegauge.llm.neighbours import nearest_neighbours
+from tidegauge.llm.packing import pack_documents
 from tidegauge.llm.quality import ACCEPT_FROM, fit_quality_model, quality_score
 from tidegauge.llm.suffix_dedup import kept_bytes, with_repeated_spans
 from tidegauge.llm.texts import utf8
 from tidegauge.llm.training import fold
+from tidegauge.llm.warc import write_archive
 from tidegauge.sources.tables import read_table
+from tidegauge.storage import session_folder
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page, the text of its article without the furniture around it."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = pages.select("page_id", "url", main_text(fit_block_labeller(pages)).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +42,31 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, whether 11 of some 13 consecutive words agree with a benchmark item, with which, and where."""
+    marked = with_benchmark_overlaps(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    items = F.array_distinct("overlaps.item_id")
+    return marked.select(
+        "doc_id",
+        (F.size("overlaps") > 0).alias("contaminated"),
+        F.size(items).alias("n_items"),
+        F.array_join(items.cast("array<string>"), ",").alias("items"),
+        F.array_min("overlaps.first_word").alias("first_word"),
+        F.array_max("overlaps.last_word").alias("last_word"),
+    )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per piece of a document, its place in a sequence of 1,024 words that holds no source and no text twice."""
+    return pack_documents(read_table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page, its record as read back from a web archive that stores each payload once."""
+    archive = write_archive(read_table(spark, sf_dir, "pages"), session_folder(spark, "web_archive"))
+    return archive.records().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the places of the three common license names, and the labels and spans of all notices."""
     scanned = read_table(spark, sf_dir, "documents").select("doc_id", license_notices().alias("scan"))
@@ -51,9 +89,10 @@ def _listed(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
-def quality_model(documents: DataFrame, sf_dir: str) -> ByteCnn:
+def quality_model(spark: SparkSession, sf_dir: str) -> ByteCnn:
     """The network trained on the folder's quality labels, without the fifth of them that is held out."""
-    return fit_quality_model(documents, read_table(documents.sparkSession, sf_dir, "labels").where(~_quality_held_out()))
+    labels = read_table(spark, sf_dir, "labels").where(~_quality_held_out())
+    return fit_quality_model(read_table(spark, sf_dir, "documents"), labels)
 
 
 def _quality_held_out() -> Column:
@@ -63,11 +102,17 @@ def _quality_held_out() -> Column:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the probability that it is of good quality, and whether that is enough to keep it."""
     documents = read_table(spark, sf_dir, "documents")
-    score = quality_score(quality_model(documents, sf_dir))
+    score = quality_score(quality_model(spark, sf_dir))
     scored = documents.select("doc_id", _quality_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five nearest by cosine that are found among all others."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its predicted language. A quarter of the documents is held out of training."""
     documents, held_out = read_table(spark, sf_dir, "documents"), fold("doc_id", 4) == 2
