@@ -75,8 +75,8 @@ def test_drift_is_the_widest_gap_between_consecutive_days(spark, max_band_rows):
     assert_rows(distribution_drift(events, "time", DAYS, ["name"], "value", max_band_rows), expected)
 
 
-@pytest.mark.parametrize("max_task_values", [0, 100, 10_000])
-def test_clipping_gives_the_same_whether_a_group_is_gathered_or_not(spark, max_task_values):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, lookup.MAX_BROADCAST_BYTES])
+def test_clipping_matches_brute_force_with_and_without_a_broadcast(spark, monkeypatch, max_broadcast_bytes):
     def clip(values):
         kept, passes = values, 0
         while passes < 6 and np.ptp(kept) > 0:
@@ -88,7 +88,8 @@ def test_clipping_gives_the_same_whether_a_group_is_gathered_or_not(spark, max_t
 
     groups = samples(4)
     rows = frame(spark, "name string, value double", as_rows(groups))
-    result = clipped_stats(rows, ["name"], "value", max_passes=6, max_task_values=max_task_values).collect()
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    result = clipped_stats(rows, ["name"], "value", max_passes=6).collect()
     assert len(result) == len(groups) and max(row.passes for row in result) == 6
     for name, *found, stddev in result:
         *expected, expected_stddev = clip(groups[name])

@@ -4,54 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tidegauge.functions.columns import finite, join_groups
-from tidegauge.operators.lookup import write_lookup
+from tidegauge.functions.columns import finite
+from tidegauge.operators.lookup import Lookup, write_lookup
 from tidegauge.storage import materialize
 
-# The most distinct values of one group that a task is given: 32 MB of numbers.
-MAX_TASK_VALUES = 2_000_000
-
-# Small groups are clipped together, in batches of about this many values.
-_VALUES_PER_BATCH = 200_000
-_STATS = "passes int, kept_count bigint, removed_count bigint, mean double, stddev double"
-
 
 def clipped_stats(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measure: Column | str,
-    deviations: float = 3.0,
-    max_passes: int = 10,
-    max_task_values: int = MAX_TASK_VALUES,
+    rows: DataFrame, keys: Sequence[str], measure: Column | str, deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Per group: `passes`, `kept_count`, `removed_count`, and the `mean` and sample `stddev` of the values kept.
 
     Each pass removes the finite values that lie more than `deviations` standard deviations from the mean of those kept
     so far. `passes` counts the passes that removed something.
 
-    The input is read once and reduced to its distinct values with their frequencies. A group with few enough of them
-    makes all its passes in one task. A larger group is never gathered: each of its passes is an aggregation.
+    The input is read once and reduced to its distinct values with their frequencies. No group is ever gathered: the
+    kept values form an interval, so a pass is one aggregation that hands a row of limits per group to the next.
     """
     if deviations < 1:
         raise ValueError("less than one deviation could remove every value")
     values = rows.select(*keys, finite(measure).cast("double").alias("_value")).where("_value IS NOT NULL")
     values = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_weight")), "clipping_values")
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
-    total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-    batches = (total or 0) // _VALUES_PER_BATCH + 1
-    if (largest or 0) <= max_task_values:
-        return _clip_in_tasks(values, keys, batches, deviations, max_passes)
-    large = materialize(sizes.where(F.col("_size") > max_task_values), "clipping_groups")
-    few, many = (join_groups(values, large, keys, how) for how in ("left_anti", "left_semi"))
-    in_tasks = _clip_in_tasks(few, keys, batches, deviations, max_passes)
-    return in_tasks.union(_clip_by_aggregation(many, keys, deviations, max_passes))
+    everything = values.groupBy(*keys).agg(
+        F.expr("min(_value) AS _low"),
+        F.expr("max(_value) AS _high"),
+        F.expr("sum(_weight) AS _total"),
+        F.expr("sum(_weight) AS _kept"),
+        F.expr("0 AS passes"),
+    )
+    limits = write_lookup(everything, keys, "clipping_limits")
+    for passes in range(max_passes + 1):
+        progress = Observation()
+        stats = _stats_within(values, limits, deviations).observe(progress, F.max("passes").alias("passes"))
+        limits = write_lookup(stats, keys, "clipping_limits")
+        if progress.get["passes"] != passes:
+            break
+    counts = ["_kept AS kept_count", "_total - _kept AS removed_count"]
+    return limits.table.selectExpr(*keys, "passes", *counts, "mean", "stddev")
 
 
 def outlier_counts(
@@ -84,88 +75,34 @@ def outlier_counts(
     )
 
 
-def _clip_in_tasks(
-    values: DataFrame, keys: Sequence[str], batches: int, deviations: float, max_passes: int
-) -> DataFrame:
-    def clip(batch: pa.Table) -> pa.Table:
-        groups = batch.group_by(list(keys), use_threads=False).aggregate([("_value", "list"), ("_weight", "list")])
-        value, weight = (pc.list_flatten(groups[name]).to_numpy() for name in ("_value_list", "_weight_list"))
-        group = np.repeat(np.arange(len(groups)), pc.list_value_length(groups["_value_list"]))
-        total = kept = np.bincount(group, weight)
-        passes = np.zeros(len(groups), np.int32)
-        for remaining in range(max_passes, -1, -1):
-            mean = np.bincount(group, weight * value) / kept
-            variance = np.bincount(group, weight * (value - mean[group]) ** 2) / np.maximum(kept - 1, 1)
-            outside = (weight > 0) & (np.abs(value - mean[group]) > deviations * np.sqrt(variance)[group])
-            if not remaining or not outside.any():
-                break
-            weight = np.where(outside, 0, weight)
-            kept = np.bincount(group, weight)
-            passes[np.unique(group[outside])] += 1
-        stats = {
-            "passes": passes,
-            "kept_count": kept.astype(np.int64),
-            "removed_count": (total - kept).astype(np.int64),
-            "mean": mean,
-            "stddev": pa.array(np.sqrt(variance), mask=kept < 2),
-        }
-        return pa.table({key: groups[key] for key in keys} | stats)
-
-    schema = StructType([*(values.schema[key] for key in keys), *StructType.fromDDL(_STATS)])
-    batched = values.withColumn("_batch", F.pmod(F.xxhash64(*keys, F.lit(0)), F.lit(batches)))
-    return batched.groupBy("_batch").applyInArrow(clip, schema)
-
-
-def _clip_by_aggregation(values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int) -> DataFrame:
-    """The kept values always form an interval, so a pass hands only one row of limits per group to the next."""
-    limits = values.groupBy(*keys).agg(
-        F.expr("min(_value) AS _low"),
-        F.expr("max(_value) AS _high"),
-        F.expr("sum(_weight) AS _total"),
-        F.expr("sum(_weight) AS _previous"),
-        F.expr("0 AS passes"),
-    )
-    stats = _stats_within(values, materialize(limits, "clipping_limits"), keys)
-    reach = f"{float(deviations)}D * coalesce(stddev, 0)"
-    for _ in range(max_passes):
-        limits = stats.selectExpr(
-            *keys,
-            f"greatest(_least, mean - {reach}) AS _low",
-            f"least(_greatest, mean + {reach}) AS _high",
-            "_total",
-            "kept_count AS _previous",
-            "passes",
-        )
-        stats = _stats_within(values, limits, keys)
-        if stats.where("kept_count < _previous").isEmpty():
-            break
-    return stats.selectExpr(*keys, "passes", "kept_count", "_total - kept_count AS removed_count", "mean", "stddev")
-
-
-def _stats_within(values: DataFrame, limits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Statistics of each group's values within its limits.
+def _stats_within(values: DataFrame, limits: Lookup, deviations: float) -> DataFrame:
+    """Statistics of each group's values within its limits, and the limits that follow from them.
 
     Sums are taken around the point of that range which is nearest to zero. That keeps the variance of a tight cluster
     of large values accurate, and unlike the last mean it is not dragged away by a huge outlier.
     """
     sums = (
-        join_groups(values, limits.withColumn("_origin", F.expr("greatest(_low, least(_high, 0))")), keys)
+        limits.join(values, ["_low", "_high", "_total", "_kept", "passes"])
         .where("_value BETWEEN _low AND _high")
-        .groupBy(*keys, "_origin", "_total", "_previous", "passes")
+        .withColumn("_origin", F.expr("greatest(_low, least(_high, 0))"))
+        .groupBy(*limits.keys, "_origin", "_total", F.col("_kept").alias("_kept_before"), "passes")
         .agg(
-            F.expr("sum(_weight) AS kept_count"),
+            F.expr("sum(_weight) AS _kept"),
             F.expr("sum(_weight * (_value - _origin)) AS _sum"),
             F.expr("sum(_weight * (_value - _origin) * (_value - _origin)) AS _squares"),
             F.expr("min(_value) AS _least"),
             F.expr("max(_value) AS _greatest"),
         )
     )
-    scatter = "if(_least = _greatest, 0, greatest(_squares - _sum * _sum / kept_count, 0))"
-    stats = sums.withColumns(
-        {
-            "passes": F.expr("passes + int(kept_count < _previous)"),
-            "mean": F.expr("if(_least = _greatest, _least, _origin + _sum / kept_count)"),
-            "stddev": F.expr(f"sqrt(try_divide({scatter}, kept_count - 1))"),
-        }
+    scatter = "if(_least = _greatest, 0, greatest(_squares - _sum * _sum / _kept, 0))"
+    reach = f"{float(deviations)}D * coalesce(stddev, 0)"
+    return sums.selectExpr(
+        *limits.keys,
+        "_total",
+        "_kept",
+        "passes + int(_kept < _kept_before) AS passes",
+        "if(_least = _greatest, _least, _origin + _sum / _kept) AS mean",
+        f"sqrt(try_divide({scatter}, _kept - 1)) AS stddev",
+        f"greatest(_least, mean - {reach}) AS _low",
+        f"least(_greatest, mean + {reach}) AS _high",
     )
-    return materialize(stats, "clipping_limits")
