@@ -47,6 +47,12 @@ def test_too_many_labels_for_columns_still_fit_cell_by_cell(spark):
     assert_rows(totals, [(7500, 7500, 2500)])
 
 
+def test_a_wide_table_has_no_limit_unless_the_caller_sets_one(spark):
+    wide = crosstab_wide(spark.range(10_050).selectExpr("id % 2 AS p", "id AS q"), "p", "q")
+    assert len(wide.columns) == 10_051
+    assert_rows(wide.select("p_q", "10048", "9999"), [("0", 1, 0), ("1", 0, 1)])
+
+
 def test_association_runs_from_independence_to_full_dependence(spark):
     rows = [("independent", p, q) for p in "aab" for q in "xyy"]
     rows += [("dependent", p, p) for p in "aabc"] + [("one column", p, "x") for p in "ab"] + [("nulls", None, "x")]

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import join_groups
 from tidegauge.storage import materialize
 
-MAX_WIDE_COLUMNS = 10_000
-
 _LABELS_PER_BATCH = 1_000
 _NEGLIGIBLE_CHI_SQUARE = 1e-6
 
@@ -48,23 +46,24 @@ def crosstab_cells(events: DataFrame, rows: str, columns: str, weight: str | Non
 
 
 def crosstab_wide(
-    events: DataFrame, rows: str, columns: str, weight: str | None = None, max_columns: int = MAX_WIDE_COLUMNS
+    events: DataFrame, rows: str, columns: str, weight: str | None = None, max_columns: int | None = None
 ) -> DataFrame:
     """The table with the line label as `<rows>_<columns>`, then one count column per column label, in ascending order.
 
     Spark cannot tell column names apart by case, so a label that differs from an earlier one only by case gets a suffix
-    such as `_2`. More than `max_columns` labels are refused; `crosstab_cells` has no such limit.
+    such as `_2`. There is no limit to their number, unless the caller asks to refuse more than `max_columns`.
     """
     cells = _labelled_cells(events, rows, columns, weight)
-    labels = sorted(row[0] for row in cells.select("column_label").distinct().take(max_columns + 1))
-    if len(labels) > max_columns:
+    labels = sorted(row[0] for row in cells.select("column_label").distinct().toLocalIterator())
+    if max_columns is not None and len(labels) > max_columns:
         raise ValueError(f"{columns} has more than {max_columns} values; use crosstab_cells")
     wide = cells.groupBy("line_label").agg(
         F.map_from_entries(F.collect_list(F.struct("column_label", "pair_count"))).alias("counts")
     )
     line_name, *names = _distinct_names([f"{rows}_{columns}", *labels])
-    counts = (F.coalesce(F.col("counts")[label], F.lit(0)).alias(name) for label, name in zip(labels, names))
-    return wide.select(F.col("line_label").alias(line_name), *counts)
+    in_order = F.transform(F.lit(labels).cast("array<string>"), lambda label: F.coalesce(F.col("counts")[label], F.lit(0)))
+    counts = (f"counts[{position}]" for position in range(len(labels)))
+    return wide.withColumn("counts", in_order).selectExpr("line_label", *counts).toDF(line_name, *names)
 
 
 def association(events: DataFrame, keys: Sequence[str], rows: str, columns: str) -> DataFrame:
