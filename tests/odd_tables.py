@@ -28,7 +28,8 @@ QUANTITIES = [None, 0, 1, 1, 2, 3, -4, 5_000_000_000]
 IDS = [None, "", "0", "00", " 7", "7", "a", "A"]
 DELIVERIES = [-2, 3, 10]
 
-BROKEN_PAYLOADS = [
+BROKEN_PAYLOADS = ['{"id":"a","timeField":1710900000000}],"x":[1', '],"content":[{"id":"i","timeField":1710900000000}']
+BROKEN_PAYLOADS += [
     *("", " \t", "null", "42", '"text"', "plain words", "{", '{"id":"cut', '{"id":"a"', "[]", "{}", "{'id':'a'}"),
     *('[{"id":"a","timeField":1710000000000}]', '{"id":"a"} tail', '{"id":"a"}}', '{"id":"a"}{"id":"b"}'),
 ]

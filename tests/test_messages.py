@@ -10,12 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.helpers import at, frame
 from tests.odd_tables import EPOCH
 from tidegauge import RecordType, apply_profile, load_job
 from tidegauge.functions.event_time import from_any_form
+from tidegauge.functions.json_objects import with_json_object
 from tidegauge.operators.messages import decode_messages, encode_message, parse_messages
 from tidegauge.operators.records import conform, flatten
 from tidegauge.queries.decoding import encode_documents
@@ -43,6 +45,10 @@ PAYLOADS = {
     b'{"id":"a"},{"id":"b"}': UNREADABLE,
     b'{"id":"a"},"quantity":2': UNREADABLE,
     b'{"id":"a"},"closed":true}': UNREADABLE,
+    b'{"id":"a"}],"x":[1': UNREADABLE,
+    b'{"id":"a"},{}],"x":[1': UNREADABLE,
+    b'],"content":[{"id":"i"}': UNREADABLE,
+    b'{"x":[1],"id":"a"}': ("a", None, None, True),
     b'[{"id":"a"}]': UNREADABLE,
     b"{'id':'a'}": UNREADABLE,
     b'{"id":"\xff"}': UNREADABLE,
@@ -58,6 +64,34 @@ def test_only_one_whole_json_object_is_readable(spark):
     assert_rows(parsed.drop("_mistyped"), [(payload, *fields) for payload, fields in PAYLOADS.items()])
 
 
+# Made up for the test: pieces from which payloads that try to escape their wrapper are spliced.
+SPLICES = ['{"id":"a"}', '{"id":[1],"amount":"x"}', "{}", *'{}[],:" ', "],", '"content":[', '"x":[', '"id":', "1", "null"]
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(st.randoms(use_true_random=True))
+def test_a_spliced_payload_is_readable_only_if_a_strict_parser_finds_an_object(spark, rng):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = {"".join(rng.choices(SPLICES[:4]) + rng.choices(SPLICES, k=rng.randrange(6))) for _ in range(3000)}
+    messages = frame(spark, "payload string", [(text,) for text in texts | {text[1:] for text in texts}])
+    for content in (TRANSACTION.only("id", "amount").schema, MapType(StringType(), StringType())):
+        parsed = with_json_object(messages, F.col("payload"), content).select("payload", F.isnotnull("_object"))
+        assert [text for text, readable in rows_of(parsed) if readable != is_object(text)] == []
+
+
+@pytest.mark.parametrize("digits", ["12.34", "12345678901234567890123.45"])
+def test_a_decimal_of_any_width_keeps_its_digits_and_is_never_taken_from_text(spark, digits):
+    sent = {digits: Decimal(digits), "7": Decimal(7), "15e-1": Decimal("1.5"), f'"{digits}"': None, "true": None}
+    messages = frame(spark, "payload string", [(f'{{"price":{value}}}',) for value in sent])
+    decoded = decode_messages(messages, "payload", RecordType.of(f"price decimal({len(digits)},2)"))
+    assert_rows(decoded, [(price and price.quantize(Decimal("0.01")),) for price in sent.values()])
+
+
 def test_a_kafka_record_is_windowed_by_the_milliseconds_in_its_payload(spark):
     payload = b'{"id":"t-9","timeField":1704094831000,"amount":-12.5,"country":"ARDEN"}'
     columns = """key binary, value binary, topic string, partition int, offset long, timestamp timestamp,

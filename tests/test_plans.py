@@ -56,7 +56,7 @@ def test_joins_are_equi_joins(plan_of, query):
 
 @pytest.mark.parametrize("query", [decoding.decoded_transactions, decoding.event_time_mixed, windows.table_profile])
 def test_each_payload_is_parsed_once_and_only_a_faulty_one_is_checked_again(plan_of, query):
-    assert re.findall(r"from_json\(StructField\((\w+)", plan_of(query)) == ["fault", "content"]
+    assert re.findall(r"from_json\(StructField\(([a-z]+)", plan_of(query)) == ["fault", "content"]
 
 
 def test_decoding_filters_the_topic_in_the_scan_and_never_shuffles(plan_of):

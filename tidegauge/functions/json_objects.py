@@ -6,15 +6,15 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 # By default Spark leaves out nulls, and writes times in the session's zone, cut to milliseconds.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 LOSSLESS_JSON = {**EXACT_TIMES, "ignoreNullFields": "false"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-# Random, so that no payload can bring a closing marker of its own.
-_MARKER = f"end{secrets.token_hex(4)}"
+# Random, so that no payload can bring one of these keys itself.
+_CONTENT, _MARKER = f"content_{secrets.token_hex(4)}", f"end_{secrets.token_hex(4)}"
 
 
 def with_json_object(rows: DataFrame, text: Column, content: StructType | MapType) -> DataFrame:
@@ -24,18 +24,19 @@ def with_json_object(rows: DataFrame, text: Column, content: StructType | MapTyp
     left null because its value had another type.
 
     On its own `from_json` ignores whatever follows the first value, and reports a broken document just like a mistyped
-    field. Nesting the text as the only element of a list, with a closing marker after it, tells these cases apart in
-    the same parse. What remains is a broken string, which can pass for a mistyped field; so the few texts with such a
-    fault are read once more for their syntax alone.
+    field. Nesting the text in a list, with a marker object as the second element, tells these cases apart in the same
+    parse: a text that adds an element or closes the list moves the marker. What remains is a broken string, which can
+    pass for a mistyped field; so the few texts with such a fault are read once more for their syntax alone.
     """
-    wrapper = StructType().add("content", ArrayType(content)).add(_MARKER, BooleanType()).add("fault", StringType())
-    nested = F.concat(F.lit('{"content":['), text, F.lit(f'],"{_MARKER}":true}}'))
-    is_whole = F.expr(f"_parsed.{_MARKER} AND size(_parsed.content) = 1")
+    first, second = (F.get(f"_parsed.{_CONTENT}", position) for position in (0, 1))
+    if isinstance(content, StructType):
+        content, first = StructType([*content]).add(_MARKER, StringType()), first.dropFields(_MARKER)
+    wrapper = StructType().add(_CONTENT, ArrayType(content)).add("fault", StringType())
+    nested = F.concat(F.lit(f'{{"{_CONTENT}":['), text, F.lit(f',{{"{_MARKER}":0}}]}}'))
+    is_whole = (F.size(f"_parsed.{_CONTENT}") == 2) & F.isnotnull(second[_MARKER])
     has_fault = F.isnotnull("_parsed.fault")
     is_sound = ~has_fault | F.isnull(F.from_json("_parsed.fault", "fault string", _STRICT_JSON)["fault"])
-    outcome = F.struct(
-        F.when(is_whole & is_sound, F.expr("_parsed.content[0]")).alias("_object"), has_fault.alias("_mistyped")
-    )
+    outcome = F.struct(F.when(is_whole & is_sound, first).alias("_object"), has_fault.alias("_mistyped"))
     # The generator keeps Catalyst from copying the parse into every later filter.
     parsed = rows.withColumn("_parsed", F.from_json(nested, wrapper, _STRICT_JSON))
     return parsed.select("*", F.inline(F.array(outcome))).drop("_parsed")

@@ -13,9 +13,6 @@ from tidegauge.functions.json_objects import LOSSLESS_JSON, payload_text, with_j
 from tidegauge.functions.nested import map_scalars, map_types
 from tidegauge.record_types import RecordType
 
-# A double holds any decimal number of up to this many digits exactly enough to give it back.
-_DIGITS_IN_A_DOUBLE = 15
-
 
 def parse_messages(messages: DataFrame, payload: str, record_type: RecordType, keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: the `keep` columns, the record's fields, and the flags `_readable` and `_mistyped`.
@@ -32,9 +29,9 @@ def parse_messages(messages: DataFrame, payload: str, record_type: RecordType, k
                 return times.wire_type
             case T.DateType():
                 return T.StringType()
-            # Spark's parser for decimals would also take a quoted number.
-            case T.DecimalType() if kind.precision <= _DIGITS_IN_A_DOUBLE:
-                return T.DoubleType()
+            # Spark's parser for decimals would also take a quoted number. A variant keeps both digits and type.
+            case T.DecimalType():
+                return T.VariantType()
         return kind
 
     def reader(kind: T.DataType) -> Callable[[Column], Column] | None:
@@ -44,7 +41,7 @@ def parse_messages(messages: DataFrame, payload: str, record_type: RecordType, k
             case T.DateType():
                 return date_from_offset_text
             case T.DecimalType():
-                return lambda number: number.try_cast(kind)
+                return lambda value: F.when(_is_number(value), value.try_cast(kind))
         return None
 
     wire, fields = T.StructType(), []
@@ -56,6 +53,10 @@ def parse_messages(messages: DataFrame, payload: str, record_type: RecordType, k
     return parsed.select(*keep, *fields, F.isnotnull("_object").alias("_readable"), "_mistyped")
 
 
+def _is_number(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+
+
 def decode_messages(messages: DataFrame, payload: str, record_type: RecordType, keep: Sequence[str] = ()) -> DataFrame:
     """The records of `parse_messages` without its flags."""
     return parse_messages(messages, payload, record_type, keep).drop("_readable", "_mistyped")
