@@ -51,6 +51,12 @@ def test_durations_are_read(text, seconds):
     assert duration_micros(text) == seconds * 1_000_000
 
 
+def test_a_window_may_last_for_centuries(spark):
+    events = frame(spark, "time timestamp", [(at(0),), (EPOCH,)])
+    result = apply_profile(events, Profile("time", "10000 weeks", aggregations=["count(*) AS n"]))
+    assert_rows(result, [(EPOCH, EPOCH + timedelta(weeks=10_000), 2)])
+
+
 @pytest.mark.parametrize("text", ["1 month", "2 years", "1 month 1 day", "soon", "", "12", "-1 hour", None])
 def test_durations_without_a_fixed_length_are_refused(text):
     with pytest.raises(ValueError):
@@ -88,12 +94,24 @@ def test_duplicate_counts_match_counting_by_hand(spark, scattered, duration, sli
 @pytest.mark.parametrize(
     "text",
     ["count(a) + 1", "sum(a) / count(b)", "count(DISTINCT a, b)", "count(DISTINCT *)", "sum(DISTINCT a)", "stddev(a)"]
-    + ["count(a) FILTER (WHERE b)", "max(a * b)"],
+    + ["count(a) FILTER (WHERE b)", "max(a) - min(f(a, b))", "count(a, b)", "count(a.*)", "max(')') || min('(')"],
 )
 def test_other_aggregates_are_not_taken_for_simple_ones(text):
     assert as_metrics(["count(*) AS n", text]) is None
 
 
+def test_conditions_expressions_and_pivots_keep_a_long_overlap_from_expanding_events(spark, scattered):
+    events = frame(spark, "time timestamp, kind string, id string, amount double", scattered)
+    aggregations = ["count_if(amount < 0 OR id = '),') AS a", "sum(abs(amount) * 2) AS b", "avg(length(id)) AS `c.d`"]
+    aggregations += ["max(coalesce(id, 'x')) AS e", "count(DISTINCT(upper(id))) AS f", "sum(decimal(length(id))) AS g"]
+    pivot = Pivot("id", ["1"], "max", "amount", others="rest")
+    sliced = apply_profile(events, Profile("time", "7 days", "1 hour", ["kind"], [], aggregations, pivot))
+    aggregations += ["max(if(id = '1', amount, NULL)) AS `1`", "max(if(id <=> '1', NULL, amount)) AS rest"]
+    expanded = window_profile(events, "time", Windows.of("7 days", "1 hour"), ["kind"], list(map(F.expr, aggregations)))
+    assert "_mask" in sliced._jdf.queryExecution().optimizedPlan().toString() and sliced.dtypes == expanded.dtypes
+    assert_rows(sliced, rows_of(expanded))
+
+
 def test_distinct_is_recognised_outside_quotes_only():
     assert uses_distinct(["sum( Distinct a) AS n"])
     assert not uses_distinct(["approx_count_distinct(a)", "count_if(a = '(distinct b')", "count(distinct_id)"])

@@ -27,7 +27,8 @@ _UNIT_MICROS = {
     "day": 86_400_000_000,
     "week": 604_800_000_000,
 }
-_LONGEST_MICROS = 36_525 * _UNIT_MICROS["day"]
+# Any longer duration would overflow 64 bits when added to the last timestamp, at the end of the year 9999.
+_LONGEST_MICROS = 2**63 - 1 - 253_402_300_800_000_000
 _TERM = re.compile(rf"([0-9]+(?:\.[0-9]+)?)\s+({'|'.join(_UNIT_MICROS)})s?")
 _DURATION = re.compile(rf"(?:interval\s+)?{_TERM.pattern}(?:\s+{_TERM.pattern})*")
 
@@ -39,7 +40,7 @@ def duration_micros(text: str) -> int:
         raise ValueError(f"{text!r} is not a fixed duration such as '30 minutes'; the longest unit is the week")
     micros = int(sum(Decimal(count) * _UNIT_MICROS[unit] for count, unit in _TERM.findall(words)))
     if micros > _LONGEST_MICROS:
-        raise ValueError(f"{text!r} is longer than a century")
+        raise ValueError(f"{text!r} is too long to add to a timestamp")
     return micros
 
 

@@ -40,6 +40,17 @@ class Metric:
     function: str
     value: Column
 
+    @property
+    def summand(self) -> Column:
+        """The value in the type in which it is aggregated."""
+        return self.value.cast("double") if self.function == "avg" else self.value
+
+    def in_two_steps(self, value: str) -> tuple[dict[str, Column], Column]:
+        """The named aggregates of a part of the rows, over their summands in column `value`, and how parts merge."""
+        partials, merge = _PARTIALS_AND_MERGE[self.function]
+        parts = {f"{value}_{partial}": F.expr(f"{partial}({value}) AS {value}_{partial}") for partial in partials}
+        return parts, F.expr(merge.format(*parts))
+
 
 def sliced_profile(
     events: DataFrame, time_field: str, windows: Windows, groups: Sequence[str], metrics: Mapping[str, Metric]
@@ -48,10 +59,8 @@ def sliced_profile(
     values, unique, plain_parts, unique_parts, merged = {}, [], {}, {}, {}
     for position, (name, metric) in enumerate(metrics.items()):
         value = f"_value_{position}"
-        partials, merge = _PARTIALS_AND_MERGE[metric.function]
-        parts = {f"{value}_{partial}": F.expr(f"{partial}({value}) AS {value}_{partial}") for partial in partials}
-        values[value] = metric.value.cast("double") if metric.function == "avg" else metric.value
-        merged[name] = F.expr(merge.format(*parts))
+        values[value] = metric.summand
+        parts, merged[name] = metric.in_two_steps(value)
         if metric.function == "count_distinct":
             unique.append(value)
             unique_parts |= parts

@@ -7,27 +7,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
+from tidegauge.operators.profile import pivot_conditions
 from tidegauge.operators.slices import Metric
+from tidegauge.settings import Pivot
 
-_SIMPLE_AGGREGATE = re.compile(
-    r"""\s* (?: (?P<distinct> count \s* \( \s* distinct \s) | (?P<function> count|sum|avg|min|max) \s* \( ) \s*
-        (?P<value> \* | [\w.]+ | double \( [\w.]+ \) ) \s* \) (?: \s* as \s+ \w+ )? \s*""",
-    re.IGNORECASE | re.VERBOSE,
+_MERGEABLE_CALL = re.compile(
+    r"""\s* (?: (?P<distinct> count \s* \( \s* distinct \b) | (?P<function> count_if|count|sum|avg|min|max) \s* \( )
+        (?P<value> .+ ) \) (?: \s* as \s+ (?: \w+ | `[^`]+` ) )? \s*""",
+    re.IGNORECASE | re.VERBOSE | re.DOTALL,
 )
+_INNERMOST_BRACKETS = re.compile(r"\([^()]*\)")
+# Outside any brackets: the end of the call, a second argument, a star, a quantifier or a comment.
+_NOT_ONE_VALUE = re.compile(r"[(),]|\*\s*$|^\s*(\*|distinct\b|all\b)|--|/\*", re.IGNORECASE)
 _QUOTED_TEXT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""")
 _DISTINCT_CALL = re.compile(r"\(\s*distinct\b", re.IGNORECASE)
 _ANALYTIC_CALL = re.compile(r"\bover\s*\(", re.IGNORECASE)
 
 
-def as_metrics(aggregations: Sequence[str]) -> list[Metric] | None:
-    """The aggregates as metrics if each is the count, distinct count, sum, mean, minimum or maximum of one field."""
-    matches = [_SIMPLE_AGGREGATE.fullmatch(text) for text in aggregations]
-    if not all(match and not (match["distinct"] and match["value"] == "*") for match in matches):
+def as_metrics(aggregations: Sequence[str], pivot: Pivot | None = None) -> list[Metric] | None:
+    """The aggregates and pivot columns as metrics, if each can be merged from parts.
+
+    That holds for the count, conditional count, distinct count, sum, mean, minimum and maximum of any one expression.
+    """
+    metrics = list(map(_as_metric, aggregations))
+    if pivot is not None:
+        whole = _as_metric(f"{pivot.function}({pivot.measure})")
+        conditions = pivot_conditions(pivot.field, pivot.values, others=pivot.others)
+        metrics += [whole and Metric(whole.function, F.when(condition, whole.value)) for _, condition in conditions]
+    return metrics if all(metrics) else None
+
+
+def _as_metric(text: str) -> Metric | None:
+    call = _MERGEABLE_CALL.fullmatch(text)
+    if not call:
+        return None
+    function = (call["function"] or "count_distinct").lower()
+    value = "1" if function == "count" and call["value"].strip() == "*" else call["value"]
+    outermost, nested = _QUOTED_TEXT.sub("_", value), True
+    while nested:
+        outermost, nested = _INNERMOST_BRACKETS.subn("_", outermost)
+    if _NOT_ONE_VALUE.search(outermost):
         return None
-    return [
-        Metric((match["function"] or "count_distinct").lower(), F.expr(match["value"].replace("*", "1")))
-        for match in matches
-    ]
+    if function == "count_if":
+        return Metric("count", F.when(F.expr(value).cast("boolean"), 1))
+    return Metric(function, F.expr(value))
 
 
 def uses_distinct(aggregations: Sequence[str]) -> bool:

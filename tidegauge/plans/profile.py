@@ -12,13 +12,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AnsiIntervalType, DecimalType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, StructType, TimestampNTZType, TimestampType
 
 from tidegauge.functions.event_time import from_utc_wall_clock
 from tidegauge.functions.windows import WINDOW_COLUMNS, Windows, duration_micros
 from tidegauge.operators.crosstab import pair_counts
 from tidegauge.operators.profile import pivot_conditions, window_profile
-from tidegauge.operators.slices import sliced_profile
+from tidegauge.operators.slices import Metric, sliced_profile
 from tidegauge.plans.errors import blame, require
 from tidegauge.plans.metrics import as_metrics, uses_distinct
 from tidegauge.settings import METRICS, STATS, Crosstab, Job, Pivot, Profile, Source
@@ -67,8 +67,9 @@ def plan_profile(events: DataFrame, profile: Profile) -> Result:
     with blame("aggregations"):
         rows = window_profile(timed, EVENT_TIME, windows, groups, aggregates)
     _require_distinct_names(rows, "aggregations")
-    if not events.isStreaming and profile.pivot is None:
-        rows = _by_slices(timed, windows, groups, profile.aggregations, rows)
+    saves_work = windows.overlap > (1 if uses_distinct(profile.aggregations) else _CHEAP_OVERLAP)
+    if not events.isStreaming and saves_work and (metrics := mergeable_metrics(profile, rows.schema)):
+        rows = sliced_profile(timed, EVENT_TIME, windows, groups, metrics).to(rows.schema.toNullable())
     result = Result(rows, rows.columns[: len(WINDOW_COLUMNS) + len(groups)], profile.select_fields)
     require(_texts(profile.select_fields, "select_fields"), "select_fields", "at least one field is needed")
     with blame("select_fields"):
@@ -145,19 +146,16 @@ def group_fields(profile: Profile) -> list[str]:
     return list(first_spelling.values())
 
 
-def _by_slices(
-    timed: DataFrame, windows: Windows, groups: Sequence[str], aggregations: Sequence[str], plain: DataFrame
-) -> DataFrame:
-    """The same rows as `plain`, computed by slices where the aggregates allow it and it saves work."""
-    if windows.overlap <= (1 if uses_distinct(aggregations) else _CHEAP_OVERLAP):
-        return plain
-    metrics = as_metrics(aggregations)
-    columns = plain.schema.fields[-len(aggregations) :]
-    # Adding up partial sums would change the precision of a decimal.
-    if metrics is None or any(isinstance(column.dataType, (DecimalType, AnsiIntervalType)) for column in columns):
-        return plain
-    named = {column.name: metric for column, metric in zip(columns, metrics)}
-    return sliced_profile(timed, EVENT_TIME, windows, groups, named)
+def mergeable_metrics(profile: Profile, result: StructType) -> dict[str, Metric] | None:
+    """The profile's metrics by their names in its `result`, if all of them can be merged from parts exactly."""
+    metrics = as_metrics(profile.aggregations, profile.pivot)
+    if metrics is None:
+        return None
+    columns = result.fields[-len(metrics) :]
+    # A mean is merged in doubles, which would lose the digits of a decimal and cannot hold an interval.
+    if any(metric.function == "avg" and column.dataType != DoubleType() for column, metric in zip(columns, metrics)):
+        return None
+    return {column.name: metric for column, metric in zip(columns, metrics)}
 
 
 def _instant(events: DataFrame, field: str, setting: str) -> Column:
