@@ -6,11 +6,12 @@ import pytest
 
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.helpers import at, frame
+from tests.odd_tables import write_tables
 from tidegauge.functions.windows import Windows
 from tidegauge.jobs.incremental import IncrementalProfile
 from tidegauge.jobs.index_upkeep import StoredIndex, repair_index
 from tidegauge.jobs.late_repair import RepairableMetrics
-from tidegauge.queries.upkeep import INDEX_REPAIR_SQL, METRICS_INDEX
+from tidegauge.queries.upkeep import INDEX_REPAIR_SQL, METRICS_INDEX, index_missing_windows
 from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sources.tables import read_table
 
@@ -88,3 +89,14 @@ def test_merging_into_an_index_again_changes_no_figure(spark, awkward_tables, tm
     twice = rows_of(index.upsert(figures.distinct()))
     assert [row[:-1] for row in twice] == [row[:-1] for row in once]
     assert {(row[4] == 99, row[-1]) for row in twice} == {(True, "replaced"), (False, "kept")}
+
+
+def test_a_window_is_missing_for_a_country_although_another_has_it(spark, tmp_path):
+    stored = {"A": (0, 4, 8, 12), None: (0, 0, 12)}
+    documents = [
+        {"job_name": "job", "country": country, "window_start": at(hours)}
+        for country, starts in stored.items()
+        for hours in starts
+    ]
+    missing = index_missing_windows(spark, write_tables(tmp_path, index_documents=documents))
+    assert_rows(missing, [("job", None, at(4), at(12), 2)])

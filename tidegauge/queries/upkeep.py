@@ -77,16 +77,16 @@ GROUP BY ALL
 
 
 def index_missing_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each run of windows for which a job left no document at all, by their starts: what a backfill has to cover."""
+    """Each run of windows for which a job left no document of a country, by their starts: the work for a backfill."""
     starts = Windows(STANDARD_WINDOWS.slide, STANDARD_WINDOWS.slide)
-    gaps = silences(read_table(spark, sf_dir, "index_documents"), "window_start", starts, ["job_name"])
+    gaps = silences(read_table(spark, sf_dir, "index_documents"), "window_start", starts, ["job_name", "country"])
     return gaps.withColumnsRenamed({"gap_start": "first_missing", "gap_end": "next_stored"})
 
 
 INDEX_MISSING_WINDOWS_SQL = f"""
-SELECT job_name, lag(window_end) OVER (PARTITION BY job_name ORDER BY window_start) AS first_missing,
+SELECT job_name, country, lag(window_end) OVER (PARTITION BY job_name, country ORDER BY window_start) AS first_missing,
        window_start AS next_stored, date_diff('hour', first_missing, next_stored) // 4 AS missing_windows
-FROM {sql.windowed("(SELECT job_name, window_start AS time_field FROM index_documents)", 4 * 60, 4 * 60)}
+FROM {sql.windowed("(SELECT job_name, country, window_start AS time_field FROM index_documents)", 4 * 60, 4 * 60)}
 QUALIFY missing_windows > 0
 """
 
