@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows, sql_rows
 from tests.helpers import Inbox, at
@@ -72,6 +73,11 @@ def test_a_folder_of_lines_can_be_loaded_watched_and_backfilled(spark, inbox):
     assert_rows(backfill_folder(spark, folder), [(at(start), at(start + 12), "A", 2, 1, 0) for start in (-8, -4, 0)])
 
 
+def run_definitions(spark, tables):
+    definitions = read_table(spark, tables, "job_settings")
+    return run_job_table(definitions, transaction_source(tables), f"{tables}/jobs", State(partitions=1))
+
+
 def metric_sql(job_name, groups, metrics, rows, condition="true"):
     values = ", ".join(f"{group}::VARCHAR" for group in groups)
     return " UNION ALL ".join(
@@ -106,8 +112,7 @@ def test_sound_definitions_run_in_every_mode_and_faulty_ones_are_named(spark, tm
         "output.mode": job_definition("overwrites", output_mode="overwrite"),
     }
     tables = write_tables(tmp_path, txn_records=odd_tables()["txn_records"], job_settings=[*sound, *faulty.values()])
-    definitions = read_table(spark, tables, "job_settings")
-    run = run_job_table(definitions, transaction_source(tables), str(tmp_path / "jobs"), State(partitions=1))
+    run = run_definitions(spark, tables)
 
     assert {name: error.setting for name, error in run.refused.items()} == {
         definition["job_name"]: setting for setting, definition in faulty.items()
@@ -125,6 +130,34 @@ def test_sound_definitions_run_in_every_mode_and_faulty_ones_are_named(spark, tm
     assert_rows(run.metrics, sql_rows(tables, " UNION ALL ".join(expected)))
 
 
+def test_an_aggregate_that_fails_on_the_data_refuses_only_its_own_job(spark, tmp_path):
+    distinct = {"ids": "count(DISTINCT id)", "country": "count(country)"}
+    aggregations = [f"{expression} as {alias}" for alias, expression in distinct.items()]
+    definitions = [job_definition(mode, aggregations=aggregations, output_mode=mode) for mode in ("update", "complete")]
+    definitions.append(job_definition("adds up text", aggregations=["sum(country) as total"]))
+    tables = write_tables(tmp_path, txn_records=odd_tables()["txn_records"], job_settings=definitions)
+    run = run_definitions(spark, tables)
+    assert list(run.refused) == ["adds up text"] and "CAST_INVALID_INPUT" in run.refused["adds up text"].reason
+    expected = (metric_sql(mode, ["country"], distinct, sql.WINDOWED_TRANSACTIONS) for mode in ("update", "complete"))
+    assert_rows(run.metrics, sql_rows(tables, " UNION ALL ".join(expected)))
+
+
+def test_a_storage_error_in_one_job_is_raised(spark, tmp_path):
+    tables = write_tables(tmp_path, job_settings=[job_definition("sound")])
+    # Made up for the test: a file that is not Parquet at all.
+    (tmp_path / "txn_records.parquet").write_text("damaged beyond repair")
+    with pytest.raises(StreamingQueryException):
+        run_definitions(spark, tables)
+
+
+def test_there_is_no_limit_to_the_number_of_definitions(spark, tmp_path):
+    definitions = [*(job_definition(f"draft {number}", output_mode=None) for number in range(600)), job_definition("last")]
+    tables = write_tables(tmp_path, txn_records=odd_tables()["txn_records"], job_settings=definitions)
+    run = run_definitions(spark, tables)
+    assert len(run.refused) == 600
+    assert_rows(run.metrics.select("job_name").distinct(), [("last",)])
+
+
 def test_the_recorded_definitions_give_the_metrics_of_their_four_sound_jobs(spark, recorded_tables):
     rows, week = sql.TRANSACTIONS, 7 * 24 * 60
     by_arrival = f"(SELECT time_field AS happened, received_at AS time_field FROM {rows})"

@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from tests.compare import assert_rows
-from tidegauge import Output, SettingError, State, load_job, open_job
+from tests.helpers import Inbox
+from tidegauge import Output, SettingError, State, load_job, open_job, run_job
 from tidegauge.plans import destinations
 from tidegauge.plans.profile import Result
 from tidegauge.sinks import search_index
-from tidegauge.sinks.search_index import BulkFiles, connector_options, index_is_reachable
+from tidegauge.sinks.search_index import connector_options, index_is_reachable
 from tidegauge.sources import topics
 from tidegauge.sources.topics import kafka_options
 
@@ -63,10 +64,11 @@ def test_the_standard_job_runs_from_its_topic_to_its_index_until_it_is_stopped(s
     session.dataSource.register(kafka_stand_in({"models": messages}))
     monkeypatch.setattr(topics, "CONNECTOR", "kafka_stand_in")
     # Parquet takes the rows that the index's connector would be given.
-    monkeypatch.setattr(destinations, "index_is_reachable", lambda *_: True)
+    monkeypatch.setattr(search_index, "index_is_reachable", lambda *_: True)
     monkeypatch.setattr(search_index, "CONNECTOR", "parquet")
     job = load_job("job1")
-    job = replace(job, output=replace(job.output, options={"path": str(tmp_path / "sent")}), state=State(1))
+    options = {"es.nodes": "search.invalid", "path": str(tmp_path / "sent")}
+    job = replace(job, output=replace(job.output, options=options), state=State(1))
 
     with ThreadPoolExecutor(max_workers=1) as pool:
         running = pool.submit(open_job(session, job.under(str(tmp_path))).run_forever)
@@ -80,7 +82,7 @@ def test_the_standard_job_runs_from_its_topic_to_its_index_until_it_is_stopped(s
 
     sent = spark.read.parquet(str(tmp_path / "sent"))
     assert still_running and len(sent.first()["_doc_id"]) == 64
-    assert_rows(sent.drop("_doc_id"), [(NEW_YEAR - 8 * HOUR, NEW_YEAR + 4 * HOUR, None, 2, 1, 0)])
+    assert_rows(sent.drop("_doc_id"), [((NEW_YEAR - 8 * HOUR, NEW_YEAR + 4 * HOUR), None, 2, 1, 0)])
 
 
 def test_the_standard_job_subscribes_from_the_latest_offsets_and_tolerates_losses():
@@ -118,9 +120,22 @@ def test_an_index_is_reachable_with_its_connector_and_any_one_node(spark, monkey
     assert [call.args[0] for call in connect.call_args_list] == [("first.invalid", 9200), ("second.invalid", 9443)]
 
 
-def test_an_unreachable_index_falls_back_to_files_only_if_it_has_a_path(spark, tmp_path, caplog):
-    output, result = Output("es", target="metrics", options={"es.nodes": "search.invalid"}), Result(spark.range(1), [])
+def test_an_unreachable_index_is_refused_if_its_documents_have_nowhere_to_wait(spark):
+    output = Output("es", target="metrics", options={"es.nodes": "search.invalid"})
     with pytest.raises(SettingError, match="no index is reachable"):
-        destinations.open_sink(result, output, "job")
-    assert isinstance(destinations.open_sink(result, replace(output, path=str(tmp_path)), "job"), BulkFiles)
-    assert "writing bulk-load files" in caplog.text
+        destinations.open_sink(Result(spark.range(1), []), output, "job")
+
+
+def test_an_index_that_was_down_gets_every_window_once_when_it_answers_again(spark, tmp_path, monkeypatch, caplog):
+    inbox, sent = Inbox(tmp_path), tmp_path / "sent"
+    # Parquet takes the rows that the index's connector would be given.
+    monkeypatch.setattr(search_index, "CONNECTOR", "parquet")
+    job = inbox.job(output=Output("es", target="metrics", options={"es.nodes": "search.invalid", "path": str(sent)}))
+    waiting = []
+    for hours, is_up in [([1, 5], False), ([9], False), ([13], True), ([17], False), ([18], True)]:
+        monkeypatch.setattr(search_index, "index_is_reachable", Mock(return_value=is_up))
+        inbox.deliver(*hours)
+        waiting.append(run_job(spark, job).read().count())
+    assert waiting == [1, 2, 0, 1, 0] and "waits in files" in caplog.text
+    received = spark.read.parquet(str(sent)).select("window_end", "n")
+    assert_rows(received, [(NEW_YEAR + end * HOUR, count) for end, count in [(4, 1), (8, 2), (12, 3), (16, 3)]])

@@ -98,7 +98,7 @@ def test_a_kafka_record_is_windowed_by_the_milliseconds_in_its_payload(spark):
                  timestampType int"""
     records = from_kafka(frame(spark, columns, [(None, payload, "models", 0, 5, at(9000), 1)]))
     profile = apply_profile(decode_messages(records, PAYLOAD, TRANSACTION), load_job("job1").profile)
-    assert_rows(profile, [(at(start), at(start + 12), "ARDEN", 1, 1, 0) for start in (-4, 0, 4)])
+    assert_rows(profile, [((at(start), at(start + 12)), "ARDEN", 1, 1, 0) for start in (-4, 0, 4)])
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

@@ -43,7 +43,6 @@ FAULTS = [
     ("aggregations", with_profile(aggregations=["count(*) AS n", "abs(-1) AS one"])),
     ("aggregations", with_profile(aggregations=["no_such_function(id) AS n"])),
     ("aggregations", with_profile(aggregations=["count(*) AS n", "count(id) AS N"])),
-    ("aggregations", with_output(with_profile(aggregations=["count(DISTINCT id) AS n"]), mode="update")),
     ("pivot", with_profile(pivot=Pivot("channel", []))),
     ("pivot", with_profile(pivot=Pivot("channel", ["a.b", "a b"]))),
     ("select_fields", with_profile(select_fields=["amount"])),
@@ -65,6 +64,7 @@ FAULTS = [
     ("trigger", replace(JOB, trigger=-5)),
     ("checkpoint_location", replace(JOB, checkpoint_location=None)),
     ("state.partitions", replace(JOB, state=State(partitions=0))),
+    ("settings_version", replace(JOB, settings_version=0)),
     ("source.topic", replace(JOB, source=replace(SOURCE, format="kafka"))),
     ("source.options", replace(JOB, source=replace(SOURCE, format="kafka", topic="models"))),
     ("source.envelope", replace(JOB, source=replace(SOURCE, envelope=["msg_offset"]))),
@@ -102,6 +102,8 @@ def test_only_relative_paths_move_under_the_job_folder():
 def test_only_the_fields_that_a_job_mentions_are_decoded():
     assert list(narrow_source(JOB).record_type.fields) == ["id", "time_field", "country"]
     assert narrow_source(with_profile(aggregations=["max(hash(*)) AS n"])) == SOURCE
+    assert list(narrow_source(replace(JOB, crosstab=PAIRS), "stats").record_type.fields) == ["country", "channel"]
+    assert narrow_source(replace(JOB, crosstab=PAIRS), "metrics") == narrow_source(JOB)
 
 
 SOUND_FILE = """

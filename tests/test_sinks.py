@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -13,8 +14,11 @@ from tests.compare import assert_rows, rows_of, sql_rows
 from tests.helpers import at, frame
 from tests.odd_tables import INFINITY, LABELS, NAN
 from tidegauge.queries import outputs, sql
+from tidegauge.queries.streams import STREAM_UPDATE_SQL
+from tidegauge.queries.topic_jobs import profile_job_documents
 from tidegauge.session import session_settings
 from tidegauge.settings import FILE_FORMATS
+from tidegauge.sinks.console import Console
 from tidegauge.sinks.files import FileFormat
 from tidegauge.sinks.keyed_table import KeyedTable, add_up, prefer_new, prefer_stored
 from tidegauge.sinks.search_index import BulkFiles, document_id
@@ -70,7 +74,7 @@ def test_a_partitioned_log_keeps_each_batch_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_an_upsert_matches_null_keys_and_rewrites_only_the_weeks_it_touches(spark, tmp_path, file_format):
+def test_an_upsert_matches_null_keys_and_writes_only_its_own_rows(spark, tmp_path, file_format):
     first = frame(spark, METRIC_COLUMNS, [(at(0), None, 1), (at(0), "", 2), (at(0), "null", 3), (at(WEEK), None, 4)])
     second = frame(spark, METRIC_COLUMNS, [(at(0), None, None), (at(-WEEK), "new", 6)])
     table = KeyedTable(spark, str(tmp_path), first.schema, KEYS, FileFormat(file_format))
@@ -78,19 +82,31 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_the_weeks_it_touches(spar
         table.write(rows, version)
     expected = [(at(0), None, None), (at(0), "", 2), (at(0), "null", 3), (at(WEEK), None, 4), (at(-WEEK), "new", 6)]
     assert_rows(table.read(), expected)
-    assert len(list(tmp_path.glob("output_version=1/*/window_period=*"))) == 2
+    assert table.versions() == [0, 1] and table.batches(1).count() == 2
 
 
-def test_merge_rules_combine_stored_and_new_values_and_old_copies_are_released(spark, tmp_path):
+@pytest.mark.parametrize("compact_after", [2, 100])
+def test_merge_rules_combine_stored_and_new_values_with_or_without_compaction(spark, tmp_path, compact_after):
     columns = "window_start timestamp, first int, last int, total int"
     rules = {"first": prefer_stored, "last": prefer_new, "total": add_up}
-    table = KeyedTable(spark, str(tmp_path), frame(spark, columns, []).schema, ["window_start"], rules=rules)
+    schema = frame(spark, columns, []).schema
+    table = KeyedTable(spark, str(tmp_path), schema, ["window_start"], rules=rules, compact_after=compact_after)
     table.write(frame(spark, columns, [(at(WEEK), 9, 9, 9)]), 0)
-    for version, value in enumerate([1, 2, 3, None], start=1):
+    for version, value in enumerate([None, 1, 2, 3, None], start=1):
         table.write(frame(spark, columns, [(at(0), value, value, value)]), version)
     assert_rows(table.read(), [(at(0), 1, 3, 6), (at(WEEK), 9, 9, 9)])
-    assert table.versions() == [0, 3, 4]
-    assert [folder.split("/")[-2] for folder in table.superseded()] == ["output_version=3"]
+
+
+def test_compaction_bounds_the_folders_and_leaves_a_large_history_alone(spark, tmp_path):
+    history = spark.range(20_000).selectExpr("id", "xxhash64(id) AS n")
+    table = KeyedTable(spark, str(tmp_path), history.schema, ["id"], compact_after=3)
+    table.write(history, 0)
+    for version in (*range(1, 10), 9):
+        table.write(frame(spark, "id bigint, n bigint", [(version % 2, version)]), version)
+    assert table.versions() == [0, 7, 8, 9] and table.batches(9).count() == 2
+    assert [folder.split("/")[-2] for folder in table.superseded()] == ["output_version=7", "output_version=8"]
+    assert table.read().count() == 20_000
+    assert_rows(table.read().where("id < 2"), [(0, 8), (1, 9)])
 
 
 def test_document_ids_depend_on_job_and_key_alone(spark):
@@ -137,10 +153,27 @@ def test_written_documents_hold_the_profile(spark, tables):
     assert_rows([row[1:] for row in rows], sql_rows(tables, expected))
 
 
-def test_the_console_prints_a_refresh_for_each_delivery(spark, recorded_tables, capsys):
+def test_the_standard_documents_nest_their_window_and_keep_null_fields(spark, awkward_tables):
+    rows = rows_of(profile_job_documents(spark, awkward_tables))
+    for document, start, end, country, count, ids, quantities, paths in rows:
+        figures = {"country": country, "count": count, "countUniqueId": ids, "countUniqueQty": quantities}
+        assert json.loads(document) == {"window": {"start": start, "end": end}, **figures}
+        assert paths == ("/count", "/countUniqueId", "/countUniqueQty", "/country", "/window/end", "/window/start")
+    expected = f"""SELECT epoch_ms(window_start), epoch_ms(window_end), country, count(id)
+                   FROM {sql.windowed(sql.MESSAGES)} WHERE {sql.is_closed(sql.MESSAGES)} GROUP BY ALL"""
+    assert_rows([row[1:5] for row in rows], sql_rows(awkward_tables, expected))
+
+
+def test_the_console_prints_and_returns_every_row_of_every_refresh(spark, recorded_tables, capsys):
     shown = rows_of(outputs.sink_console(spark, recorded_tables))
-    [(deliveries,)] = sql_rows(recorded_tables, "SELECT count(DISTINCT delivery_no) FROM txn_records")
-    assert capsys.readouterr().out.count(", refresh ") == deliveries
-    newest = f"""SELECT window_start, window_end, country, count(*), count(id) FROM {sql.WINDOWED_TRANSACTIONS}
-                 GROUP BY ALL ORDER BY window_start DESC, country NULLS FIRST LIMIT 20"""
-    assert_rows(shown, sql_rows(recorded_tables, newest))
+    changes = f"SELECT delivery_no - 1, * EXCLUDE (delivery_no, max_quantity) FROM ({STREAM_UPDATE_SQL})"
+    assert_rows(shown, sql_rows(recorded_tables, changes))
+    printed = capsys.readouterr().out
+    assert printed.count(", refresh ") == len({row[0] for row in shown})
+    assert len(re.findall(r"^\|\d{4}-", printed, re.MULTILINE)) == len(shown)
+
+
+def test_a_console_with_a_row_limit_says_how_many_rows_there_are(spark, tmp_path, capsys):
+    rows = spark.range(100, 130)
+    Console("watch", Snapshot(spark, str(tmp_path), rows.schema), ["id"], row_limit=2).write(rows, 0)
+    assert capsys.readouterr().out == "watch, refresh 0: 2 of 30 rows\n+---+\n|id |\n+---+\n|100|\n|101|\n+---+\n"

@@ -8,17 +8,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows, rows_of
-from tests.helpers import Inbox, at
+from tests.helpers import FailsAfterWriting, Inbox, at
 from tests.odd_tables import write_tables
-from tidegauge import Crosstab, Job, Output, Profile, RecordType, SettingError, Source, State, open_job, run_job
+from tidegauge import (
+    Crosstab,
+    Job,
+    Output,
+    Profile,
+    RecordType,
+    SettingError,
+    Source,
+    State,
+    apply_profile,
+    load_job,
+    open_job,
+    run_job,
+)
 from tidegauge.functions.windows import Windows
 from tidegauge.record_types import TRANSACTION
 from tidegauge.settings import METRICS, STATS
-from tidegauge.sinks.base import BatchSink
+from tidegauge.sinks.base import drain
 from tidegauge.sinks.keyed_table import KeyedTable
-from tidegauge.sources.reader import stream_records
+from tidegauge.sources.reader import read_records, stream_records
 from tidegauge.streaming.monitors import LatenessLog
-from tidegauge.streaming.notes import BatchNotes
 from tidegauge.streaming.runner import Flow, Runner
 
 
@@ -31,18 +43,6 @@ def data_files(folder):
     return sorted(Path(folder).rglob("part-*"))
 
 
-class FailsAfterWriting(BatchSink):
-    """Dies between a sink's write and the stream's commit, so that the batch is replayed."""
-
-    def __init__(self, sink, version):
-        self.sink, self.version = sink, version
-
-    def write(self, rows, version):
-        self.sink.write(rows, version)
-        if version == self.version:
-            raise OSError("lost the machine")
-
-
 @pytest.mark.parametrize("aggregate", ["count(*) AS n", "count(DISTINCT time_field) AS n"])
 def test_lateness_is_judged_per_window_and_across_restarts(spark, inbox, aggregate):
     first, later = [(at(-8), at(4), 2)], [(at(-4), at(8), 4), (at(0), at(12), 4)]
@@ -70,6 +70,9 @@ def test_a_restart_without_new_input_reads_and_writes_nothing(spark, inbox, file
         (Output("parquet", "update"), "count(*) AS n", 0),
         (Output("orc", "complete"), "count(*) AS n", 0),
         (Output("parquet"), "count(DISTINCT time_field) AS n", 0),
+        (Output("parquet"), "count(DISTINCT time_field) AS n", 1),
+        (Output("parquet", "update"), "count(DISTINCT time_field) AS n", 0),
+        (Output("parquet", "complete"), "count(DISTINCT time_field, id IS NULL) AS n", 0),
     ],
 )
 def test_a_batch_that_is_replayed_after_a_failure_counts_once(spark, inbox, output, aggregate, failing_batch):
@@ -98,18 +101,17 @@ def test_a_failure_just_before_a_window_is_emitted_does_not_reopen_it(spark, inb
 
 @pytest.mark.parametrize("on_disk", [False, True])
 def test_a_batch_that_is_recomputed_after_a_lost_executor_counts_once(spark, inbox, monkeypatch, on_disk):
-    merge, losses = KeyedTable._merge, []
+    upsert, losses = KeyedTable._add, []
 
-    def lose_executor_then_merge(table, stored, changes):
+    def lose_executor_then_upsert(table, rows, version):
         """Drops what an executor would take with it, after the batch has already updated its state once."""
+        drain(rows)
         environment = spark._jsc.sc().env()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in spark._jsc.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(cached, True)
-            losses.append(cached)
-        return merge(table, stored, changes)
+        losses.append(version)
+        upsert(table, rows, version)
 
-    monkeypatch.setattr(KeyedTable, "_merge", lose_executor_then_merge)
+    monkeypatch.setattr(KeyedTable, "_add", lose_executor_then_upsert)
     runner = open_job(spark, inbox.job(output=Output("parquet", "update"), state=State(2, on_disk)))
     with runner.running() as catch_up:
         for _ in range(3):
@@ -127,35 +129,56 @@ def test_a_new_checkpoint_is_refused_the_folder_of_an_earlier_run(spark, inbox):
         run_job(spark, replace(job, checkpoint_location=str(inbox.folder / "new")))
 
 
-def test_buffered_windows_survive_a_failure_between_their_output_and_their_note(spark, inbox, monkeypatch):
-    job = inbox.job("count(DISTINCT id) AS n")
-    inbox.deliver({"hours": 1, "id": "a"}, {"hours": 5, "id": "a"})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchNotes, "write", None)
-        run_job(spark, job)
-    inbox.deliver({"hours": 2, "id": "b"}, {"hours": 9, "id": "a"})
-    assert_rows(run_job(spark, job).read().select("window_end", "n"), [(at(4), 1), (at(8), 2)])
+def test_distinct_values_are_held_only_for_open_windows_also_across_restarts(spark, inbox):
+    job, held = inbox.job("count(DISTINCT id) AS n"), []
+    for events in ([(1, "a"), (1, "a"), (1, "b"), (5, "a")], [(2, "c"), (3, "d"), (9000, "from the future")]):
+        inbox.deliver(*({"hours": hours, "id": name} for hours, name in events))
+        runner = open_job(spark, job)
+        held.append(runner.run_available()[METRICS][-1].stateOperators[0].numRowsTotal)
+    assert held == [5, 3]
+    assert_rows(runner.read().select("window_end", "n"), [(at(4), 2), (at(8), 4), (at(12), 4), (at(16), 1)])
 
 
-def test_buffered_records_are_released_once_their_windows_have_closed(spark, inbox):
-    job = inbox.job("sum(DISTINCT quantity) AS n")
+@pytest.mark.parametrize("mode", ["append", "update"])
+@pytest.mark.parametrize(
+    "aggregations",
+    [
+        ["count(DISTINCT quantity) AS a", "count(DISTINCT upper(id)) AS b", "avg(quantity) AS c", "count(*) AS d"],
+        ["sum(DISTINCT quantity) AS a", "count(*) - count(DISTINCT id, country) AS b", "stddev(quantity) AS c"],
+    ],
+)
+def test_distinct_aggregates_on_a_stream_equal_those_of_a_batch(spark, inbox, aggregations, mode):
+    job = inbox.job(*aggregations, by=["country"], output=Output("parquet", mode))
     runner = open_job(spark, job)
     with runner.running() as catch_up:
-        for hours in (1, 30, 60):
-            inbox.deliver(*({"hours": hours, "quantity": quantity} for quantity in (2, 2, 3)))
+        for events in ([("A", "a", 2)] * 5000 + [("A", None, 3), (None, "a", None)], [("A", "A", 2), ("B", "b", 7)]):
+            inbox.deliver(*({"hours": 1, **dict(zip(("country", "id", "quantity"), event))} for event in events))
+            catch_up()
+        inbox.deliver(50)
+        catch_up()
+    whole = apply_profile(read_records(spark, job.source), job.profile)
+    assert runner.read().dtypes == whole.dtypes
+    assert_rows(runner.read(), rows_of(whole if mode == "update" else whole.where(whole.window_end < at(50))))
+
+
+def test_a_batch_that_closes_no_window_leaves_no_folder(spark, inbox):
+    job = inbox.job(output=Output("es", target="metrics"))
+    with open_job(spark, job).running() as catch_up:
+        for hours in (1, 2, 3, 5):
+            inbox.deliver(hours)
             catch_up()
-    buffered = spark.read.parquet(f"{job.checkpoint_location}/open_windows/records")
-    assert_rows(buffered.select("time_field").distinct(), [(at(60),)])
-    assert_rows(runner.read().select("n"), [(5,)] * 6)
+    assert len(list(Path(job.output.path).iterdir())) == 1
 
 
-def test_buffered_records_of_earlier_runs_are_listed_once_they_are_not_needed(spark, inbox):
-    job = inbox.job("count(DISTINCT id) AS n")
-    unneeded = []
-    for hours in (1, 2, 30):
-        inbox.deliver(hours)
-        unneeded.append([folder.split("/")[-2] for folder in run_job(spark, job).superseded()])
-    assert unneeded == [[], [], ["output_version=0", "output_version=1"]]
+@pytest.mark.parametrize("output", [Output("json", "update"), load_job("pair_stats").stats_output])
+def test_a_refresh_of_the_pair_counts_writes_only_the_pairs_that_changed(spark, inbox, output):
+    job = inbox.job(profile=None, output=None, crosstab=Crosstab("country", "channel"), stats_output=output)
+    for countries in (range(40), [7]):
+        inbox.deliver(*({"country": country} for country in countries))
+        counts = run_job(spark, job).read()
+    written = "".join(file.read_text() for file in data_files(f"{job.stats_output.path}/output_version=1"))
+    assert written.count("pair_count") == 1
+    assert_rows(counts, [(str(country), None, 1 + (country == 7)) for country in range(40)])
 
 
 def test_the_lateness_log_keeps_its_watermark_through_a_replayed_batch(spark, inbox):
@@ -194,12 +217,12 @@ def test_two_outputs_keep_separate_checkpoints_and_both_stay_current(spark, inbo
     assert {path.name for path in Path(job.checkpoint_location).iterdir()} == {METRICS, STATS}
 
 
-def test_documents_can_nest_their_window_and_still_replace_one_another(spark, inbox):
-    job = inbox.job(output=Output("es", "update", target="metrics"))
-    nested = ["struct(window_start AS start, window_end AS end) AS window", "n"]
+@pytest.mark.parametrize("output", [Output("es", "update", target="metrics"), Output("parquet", "update")])
+def test_rows_can_nest_their_window_and_still_replace_one_another(spark, inbox, output):
+    job = inbox.job(output=output)
     for _ in range(2):
         inbox.deliver(1)
-        documents = run_job(spark, replace(job, profile=replace(job.profile, select_fields=nested))).read()
+        documents = run_job(spark, replace(job, profile=replace(job.profile, nested_window=True))).read()
     assert_rows(documents, [((at(start), at(start + 12)), 2) for start in (-8, -4, 0)])
 
 

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.helpers import at, frame
 from tests.odd_tables import write_tables
-from tidegauge.functions.windows import Windows
+from tidegauge.functions.windows import DAYS, Windows
 from tidegauge.jobs.incremental import IncrementalProfile
 from tidegauge.jobs.index_upkeep import StoredIndex, repair_index
 from tidegauge.jobs.late_repair import RepairableMetrics
+from tidegauge.jobs.recovery import POSITION, RecoverableProfile
 from tidegauge.queries.upkeep import INDEX_REPAIR_SQL, METRICS_INDEX, index_missing_windows
+from tidegauge.record_types import TRANSACTION
 from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sources.tables import read_table
+from tidegauge.streaming.quarantine import Landing, classify_messages
 
 RECORD_COLUMNS = "time timestamp, country string, id string, amount float"
 
@@ -22,7 +29,8 @@ RECORD_COLUMNS = "time timestamp, country string, id string, amount float"
 def open_profile(spark, tmp_path):
     schema = frame(spark, RECORD_COLUMNS, []).schema
     windows = Windows.of("8 hours", "4 hours")
-    return lambda: IncrementalProfile(spark, str(tmp_path), schema, "time", windows, ["country"])
+    sums = {"ids": F.expr("int(id IS NOT NULL)"), "amount": F.col("amount")}
+    return lambda: IncrementalProfile(spark, str(tmp_path), schema, "time", windows, ["country"], sums)
 
 
 def test_a_load_is_merged_once_however_often_it_is_run(spark, open_profile):
@@ -31,7 +39,7 @@ def test_a_load_is_merged_once_however_often_it_is_run(spark, open_profile):
     assert [profile.merge(load, number) for number in (1, 2, 3, 4, 1, 4)] == [True] * 4 + [False] * 2
     assert profile.merge(load.limit(0), 5)
     assert open_profile().loads_done() == [1, 2, 3, 4, 5]
-    assert_rows(profile.read(), [(at(start), at(start + 8), None, 4, 1, 1.0, 4) for start in (-4, 0)])
+    assert_rows(profile.read(), [(at(start), at(start + 8), None, 4, 4.0, 1, 4) for start in (-4, 0)])
     with pytest.raises(ValueError, match="too late"):
         profile.merge(load, 0)
 
@@ -50,15 +58,41 @@ def test_a_run_that_stopped_half_way_is_resumed(spark, open_profile, monkeypatch
     assert_rows(
         resumed.read().drop("window_end"),
         [
-            (at(-4), "A", 1, 1, 1.0, 1),
-            (at(0), "A", 3, 2, 3.0, 2),
-            (at(4), "A", 2, 2, 4.0, 1),
-            (at(-4), "B", 1, 1, None, 1),
-            (at(0), "B", 1, 1, None, 1),
+            (at(-4), "A", 1, 1.0, 1, 1),
+            (at(0), "A", 3, 9.0, 2, 2),
+            (at(4), "A", 2, 8.0, 2, 1),
+            (at(-4), "B", 1, None, 1, 1),
+            (at(0), "B", 1, None, 1, 1),
         ],
     )
 
 
+def test_quarantined_messages_are_recovered_once_and_the_others_stay(spark, tmp_path, monkeypatch):
+    def classified(first_offset, *sent):
+        payloads = [json.dumps({"id": name, "timeField": time}).encode() for name, time in sent]
+        rows = [(0, offset, payload) for offset, payload in enumerate(payloads, first_offset)]
+        messages = frame(spark, "partition_no int, msg_offset bigint, msg_value binary", rows)
+        return classify_messages(messages, TRANSACTION, "time_field", POSITION)
+
+    def reopened():
+        return RecoverableProfile(spark, f"{tmp_path}/profile", landing, "time_field", DAYS, ["country"])
+
+    millis, lenient = int(at(1).timestamp() * 1000), replace(TRANSACTION, time_form="any")
+    first = classified(0, ("a", millis), ("a", millis * 1000), ("b", "2024-01-01T03:00:00+02:00"), ("c", "soon"))
+    landing = Landing(spark, f"{tmp_path}/landing", first.schema, TRANSACTION)
+    landing.write(first, 0)
+    reopened().catch_up()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(KeyedTable, "write", None)
+        reopened().replay(lenient)
+    reopened().replay(lenient)
+    assert_rows(reopened().read(), [(at(0), at(24), None, 3, 2, 2)])
+    landing.write(classified(4, ("b", millis), ("d", millis * 1000)), 1)
+    reopened().replay(lenient)
+    assert_rows(reopened().read(), [(at(0), at(24), None, 5, 3, 3)])
+    assert_rows(reopened().quarantine().select("msg_offset", "msg_value"), [(3, b'{"id": "c", "timeField": "soon"}')])
+
+
 def test_a_recount_wins_over_the_stream_whichever_is_written_again(spark, tmp_path):
     columns = "window_start timestamp, country string, n bigint"
     streamed = frame(spark, columns, [(at(0), None, 1), (at(0), "A", 2)])

@@ -4,6 +4,7 @@ from tidegauge.jobs.batch import run_batch
 from tidegauge.jobs.outputs import read_output
 from tidegauge.jobs.stream import open_job, replay_job, run_job
 from tidegauge.plans.errors import SettingError
+from tidegauge.plans.handover import hand_over
 from tidegauge.plans.job_file import load_job
 from tidegauge.plans.profile import apply_profile
 from tidegauge.plans.validation import validate_job
@@ -23,6 +24,7 @@ __all__ = [
     "State",
     "apply_profile",
     "build_session",
+    "hand_over",
     "load_job",
     "open_job",
     "read_output",

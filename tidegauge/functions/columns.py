@@ -36,3 +36,9 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the given columns and no rows, which costs no task to read."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all frames, joined pairwise so that the plan stays shallow however many there are."""
+    half = len(frames) // 2
+    return union_all(frames[:half]).union(union_all(frames[half:])) if half else frames[0]

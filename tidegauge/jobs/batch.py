@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.profile import newest_rows
@@ -14,9 +14,8 @@ from tidegauge.plans.destinations import effective_output, open_sink, output_row
 from tidegauge.plans.profile import narrow_source, plan_job
 from tidegauge.plans.validation import validate_job
 from tidegauge.session import session_settings
-from tidegauge.settings import JSON_LINES, KAFKA, METRICS, RECORDED_TOPIC, Job
+from tidegauge.settings import METRICS, PREVIEW_ROWS, Job
 from tidegauge.sinks.base import Sink
-from tidegauge.sinks.console import SHOWN_ROWS
 from tidegauge.sources.reader import read_records
 from tidegauge.storage import scratch_folder
 
@@ -56,24 +55,26 @@ def run_batch(spark: SparkSession, job: Job) -> Backfill | Preview:
     events = read_records(spark, narrow_source(job))
     if job.preview:
         return _preview(events, job)
-    if job.source.format not in (KAFKA, RECORDED_TOPIC, JSON_LINES):
-        return _backfill(events, job)
-    # Messages are parsed once, into columns that the counts and each output then read only as far as they need them.
+    counts = F.count("*").alias("read"), F.count(job.profile.window_field if job.profile else "*").alias("timed")
+    if not job.source.holds_messages:
+        return _backfill(events, job, *events.agg(*counts).first())
+    # Messages are parsed and counted once, into columns that each output then reads only as far as it needs them.
     with scratch_folder(spark, "decoded_records") as folder:
-        events.write.parquet(f"{folder}/records")
-        return _backfill(spark.read.schema(events.schema).parquet(f"{folder}/records"), job)
+        seen = Observation()
+        events.observe(seen, *counts).write.parquet(f"{folder}/records")
+        return _backfill(spark.read.schema(events.schema).parquet(f"{folder}/records"), job, **seen.get)
 
 
 def _preview(events: DataFrame, job: Job) -> Preview:
     return Preview(
         {
-            name: replace(result, rows=newest_rows(result.rows, result.keys, SHOWN_ROWS)).published()
+            name: replace(result, rows=newest_rows(result.rows, result.keys, PREVIEW_ROWS)).published()
             for name, result in plan_job(events, job).items()
         }
     )
 
 
-def _backfill(events: DataFrame, job: Job) -> Backfill:
+def _backfill(events: DataFrame, job: Job, read: int, timed: int) -> Backfill:
     destinations = {}
     for name, result in plan_job(events, job).items():
         output = effective_output(job, name, streaming=False)
@@ -81,6 +82,5 @@ def _backfill(events: DataFrame, job: Job) -> Backfill:
     with session_settings(events.sparkSession, job.spark_settings):
         for rows, sink in destinations.values():
             sink.write(rows, sink.next_version())
-    read, timed = events.agg(F.count("*"), F.count(job.profile.window_field if job.profile else "*")).first()
     log.info("Job %s read %d records and dropped %d without an event time", job.name, read, read - timed)
     return Backfill(read, read - timed, {name: sink for name, (_, sink) in destinations.items()})

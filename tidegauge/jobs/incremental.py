@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegauge.functions.columns import empty_frame
 from tidegauge.functions.windows import WINDOW_COLUMNS, Windows
 from tidegauge.operators.slices import aggregate_windows, mark_windows
 from tidegauge.sinks.files import FileFormat
 from tidegauge.sinks.keyed_table import KeyedTable, add_up
 from tidegauge.sinks.versions import ChangeLog
-
-_TOTALS = "id_count bigint, unique_ids bigint, amount_sum double, amount_count bigint, revisions bigint"
+from tidegauge.storage import materialize
 
 
 class IncrementalProfile:
-    """Ids, exact distinct ids and the mean amount per window and group. No window closes, so late records revise it.
+    """Named `sums` and exact distinct ids per window and group. No window closes, so late records revise it.
 
     Distinct counts cannot be added up, so beside the profile lies a ledger that holds, for each load and id, the
     windows in which that load was the first to see the id. A run counts its own first sightings and adds its totals to
@@ -36,25 +36,24 @@ class IncrementalProfile:
         time_field: str,
         windows: Windows,
         groups: Sequence[str],
+        sums: Mapping[str, Column],
         id_field: str = "id",
-        amount_field: str = "amount",
     ):
         self._time_field = time_field
         self._windows = windows
         self._groups = list(groups)
-        self._id = id_field
-        self._amount = amount_field
-        group_columns = [schema[name] for name in groups]
-        ledger = StructType([*group_columns, schema[id_field], *StructType.fromDDL("_mask bigint, _block bigint")])
-        self._ledger = ChangeLog(spark, f"{folder}/ledger", ledger, FileFormat(partition_by=["_block"]))
-        totals = StructType.fromDDL(_TOTALS)
-        bounds = StructType.fromDDL("window_start timestamp, window_end timestamp")
+        self._sums = {name: f"_summand_{position}" for position, name in enumerate(sums)}
+        self._values = {"_id": F.col(id_field)} | dict(zip(self._sums.values(), sums.values()))
+        nothing = self._marked(empty_frame(spark, schema))
+        sightings = self._first_sightings(nothing, [])
+        self._ledger = ChangeLog(spark, f"{folder}/ledger", sightings.schema, FileFormat(partition_by=["_block"]), True)
         self._profile = KeyedTable(
             spark,
             f"{folder}/profile",
-            StructType([*bounds, *group_columns, *totals]),
+            self._additions(nothing, sightings).schema,
             keys=[*WINDOW_COLUMNS, *groups],
-            rules=dict.fromkeys(totals.names, add_up),
+            rules=dict.fromkeys([*sums, "unique_ids", "revisions"], add_up),
+            keep_empty=True,
         )
 
     def loads_done(self) -> list[int]:
@@ -71,48 +70,39 @@ class IncrementalProfile:
             raise ValueError(f"load {load_no} comes too late: the profile already holds load {done[-1]}")
         if unfinished := set(self._ledger.versions()) - {*done, load_no}:
             raise ValueError(f"load {min(unfinished)} stopped half-way and must be run again first")
-        values = {self._id: F.col(self._id), "_amount": F.col(self._amount).cast("double")}
-        marked = mark_windows(records, self._time_field, self._windows, self._groups, values)
+        marked = self._marked(records)
         self._ledger.write(self._first_sightings(marked, done), load_no)
         self._profile.write(self._additions(marked, self._ledger.batches(load_no)), load_no)
         return True
 
     def read(self) -> DataFrame:
-        """The profile: `id_count`, `unique_ids`, `avg_amount`, and the loads that touched a row as `revisions`."""
-        return self._profile.read().select(
-            *WINDOW_COLUMNS,
-            *self._groups,
-            "id_count",
-            "unique_ids",
-            F.try_divide("amount_sum", "amount_count").alias("avg_amount"),
-            "revisions",
-        )
+        """The profile: the sums, `unique_ids`, and the number of loads that touched a row as `revisions`."""
+        return self._profile.read()
+
+    def _marked(self, records: DataFrame) -> DataFrame:
+        return mark_windows(records, self._time_field, self._windows, self._groups, self._values)
 
     def _first_sightings(self, marked: DataFrame, done: Sequence[int]) -> DataFrame:
         """Each id of a load, with the mask of the windows in which no earlier load had it."""
-        keys = [*self._groups, self._id, "_block"]
-        sightings = marked.where(F.isnotnull(self._id)).select(*keys, "_mask", F.expr("0L AS _seen"))
-        # One row per 64 windows, so its size follows the calendar and not the load.
-        touched = marked.groupBy("_block").agg(F.bit_or("_mask")).collect() if done else []
-        if touched:
-            masks = ", ".join(f"{block}L, {mask}L" for block, mask in touched)
-            known = self._ledger.batches(*done).where(F.col("_block").isin([block for block, _ in touched]))
-            known = known.where(f"_mask & map({masks})[_block] != 0")
+        keys = [*self._groups, "_id", "_block"]
+        sightings = marked.where("_id IS NOT NULL").select(*keys, "_mask", F.expr("0L AS _seen"))
+        if done:
+            masks = marked.groupBy("_block").agg(F.bit_or("_mask").alias("_touched"))
+            # With a filter on the small side, Spark prunes the ledger's partitions by the join at run time.
+            touched = materialize(masks, "touched_windows").where("_touched > 0 OR _touched < 0")
+            known = self._ledger.batches(*done).join(touched, "_block").where("_mask & _touched != 0")
             sightings = sightings.union(known.select(*keys, F.expr("0L"), "_mask"))
         return sightings.groupBy(*keys).agg(F.expr("bit_or(_mask) & ~bit_or(_seen) AS _mask")).where("_mask != 0")
 
     def _additions(self, marked: DataFrame, first_sightings: DataFrame) -> DataFrame:
         """What a load adds to each window and group."""
+        summands = {**self._sums, "unique_ids": "_new_id"}
         new_ids = first_sightings.select(*self._groups, "_block", "_mask", F.lit(1).alias("_new_id"))
         slices = (
-            marked.unionByName(new_ids, allowMissingColumns=True)
+            marked.withColumn("_new_id", F.lit(0))
+            .unionByName(new_ids, allowMissingColumns=True)
             .groupBy(*self._groups, "_block", "_mask")
-            .agg(
-                F.count(self._id).alias("id_count"),
-                F.count("_new_id").alias("unique_ids"),
-                F.sum("_amount").alias("amount_sum"),
-                F.count("_amount").alias("amount_count"),
-            )
+            .agg(*(F.sum(summand).alias(summand) for summand in summands.values()))
         )
-        sums = {name: F.sum(name) for name in ("id_count", "unique_ids", "amount_sum", "amount_count")}
+        sums = {name: F.sum(summand) for name, summand in summands.items()}
         return aggregate_windows(slices, self._windows, self._groups, {**sums, "revisions": F.expr("1L")})

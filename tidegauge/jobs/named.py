@@ -4,29 +4,31 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType, TimestampType
 
-from tidegauge.functions.columns import empty_frame, quoted
+from tidegauge.functions.columns import empty_frame, quoted, union_all
 from tidegauge.functions.windows import WINDOW_COLUMNS
 from tidegauge.jobs.stream import open_job
 from tidegauge.plans.errors import SettingError, require
 from tidegauge.plans.profile import group_fields
-from tidegauge.settings import FILE_FORMATS, METRICS, Job, Output, Profile, Source, State
+from tidegauge.settings import FILE_FORMATS, Job, Output, Profile, Source, State
 from tidegauge.storage import folder_name
 from tidegauge.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
 
-# Each job is a streaming query of its own, and one application cannot run many more than this side by side.
-MAX_JOBS = 500
+JOBS_AT_A_TIME = 8
 
-_ALIASED = re.compile(r".*[\s)]as\s+(\w+|`.+`)\s*", re.IGNORECASE | re.DOTALL)
+_ALIASED = re.compile(r"(?P<expression>.*[\s)])as\s+(?:(?P<word>\w+)|`(?P<quoted>.+)`)\s*", re.IGNORECASE | re.DOTALL)
+# The SQL states in which an expression fails on the data: a data exception, or an error that it raised itself.
+_FAILED_EXPRESSION = re.compile(r"\[[A-Z_.]+\](?:(?!SQLSTATE).)*SQLSTATE: (?:22...|P0001)", re.DOTALL)
 _METRIC_COLUMNS = """job_name string, window_start timestamp, window_end timestamp, group_values array<string>,
                      metric string, metric_value double"""
 
@@ -39,64 +41,96 @@ class NamedJobsRun:
     refused: Mapping[str, SettingError]
 
 
-def run_job_table(definitions: DataFrame, source: Source, folder: str, state: State = State()) -> NamedJobsRun:
-    """Validate every definition, then stream the source through the sound ones until it is consumed.
+@dataclass(frozen=True)
+class Definition:
+    """A job whose metrics are named by position, so that none clashes with a group field, and their `aliases`."""
+
+    job: Job
+    aliases: Sequence[str]
+
 
-    Each job has a checkpoint and an output of its own under `folder`.
+def run_job_table(
+    definitions: DataFrame, source: Source, folder: str, state: State = State(), at_a_time: int = JOBS_AT_A_TIME
+) -> NamedJobsRun:
+    """Validate every definition, then stream the source through the sound ones, `at_a_time`, until it is consumed.
+
+    Each job has a checkpoint and an output of its own under `folder`. One whose aggregate fails on the data is refused
+    like a faulty one, and the others go on. Any other error, such as one of storage, is raised.
     """
     spark = definitions.sparkSession
-    rows = definitions.take(MAX_JOBS + 1)
-    if len(rows) > MAX_JOBS:
-        raise ValueError(f"more than {MAX_JOBS} job definitions; split them over several applications")
-    jobs, flows, refused = {}, {}, {}
-    for row in rows:
+    sound: dict[str, tuple[Definition, Runner]] = {}
+    refused: dict[str, SettingError] = {}
+    for row in definitions.toLocalIterator():
         try:
-            job = job_from_row(row, source, state).under(f"{folder}/{folder_name(row.job_name)}")
-            flows[job.name] = open_job(spark, job).flows[METRICS]
-            jobs[job.name] = job
+            definition = read_definition(row, source, state)
+            runner = open_job(spark, definition.job.under(f"{folder}/{folder_name(row.job_name)}"))
+            sound[row.job_name] = definition, runner
         except SettingError as error:
-            log.warning("Job %s is refused: %s", row.job_name, error)
             refused[row.job_name] = error
-    runner = Runner(flows)
-    runner.run_available()
-    metrics = [_one_row_per_metric(job, runner.read(name)) for name, job in jobs.items()]
-    return NamedJobsRun(reduce(DataFrame.union, metrics, _no_metrics(spark)), refused)
-
-
-def job_from_row(row: Row, source: Source, state: State = State()) -> Job:
-    """The job that one row of a definitions table describes. Every setting must be given."""
+    with ThreadPoolExecutor(at_a_time) as pool:
+        faults = dict(zip(sound, pool.map(_run, (runner for _, runner in sound.values()))))
+    refused |= {name: fault for name, fault in faults.items() if fault}
+    for name, error in refused.items():
+        log.warning("Job %s is refused: %s", name, error)
+    finished = (pair for name, pair in sound.items() if not faults[name])
+    metrics = [_one_row_per_metric(definition, runner.read()) for definition, runner in finished]
+    return NamedJobsRun(union_all([empty_frame(spark, StructType.fromDDL(_METRIC_COLUMNS)), *metrics]), refused)
+
+
+def read_definition(row: Row, source: Source, state: State = State()) -> Definition:
+    """What one row of a definitions table describes. Every setting must be given."""
     for setting, value in row.asDict().items():
         require(value is not None and not (isinstance(value, list) and None in value), setting, "a value is needed")
     require(row.output_format in FILE_FORMATS, "output_format", f"unknown format {row.output_format!r}")
-    for text in row.aggregations:
-        require(_ALIASED.fullmatch(text), "aggregations", f"{text!r} is not of the form 'expression as alias'")
+    aggregations, aliases = [], []
+    for position, text in enumerate(row.aggregations):
+        aliased = _ALIASED.fullmatch(text)
+        require(aliased, "aggregations", f"{text!r} is not of the form 'expression as alias'")
+        aggregations.append(f"{aliased['expression']} AS metric_{position}")
+        aliases.append(aliased["word"] or aliased["quoted"].replace("``", "`"))
+    require(len(set(aliases)) == len(aliases), "aggregations", "two aggregates have the same alias")
     profile = Profile(
         window_field=row.window_field,
         window_duration=row.window_duration,
         slide_duration=row.slide_duration,
         group_by_fields=tuple(row.group_by_fields),
         group_by_keys=tuple(row.group_by_keys),
-        aggregations=tuple(row.aggregations),
+        aggregations=tuple(aggregations),
         watermark_field=row.watermark_field,
         watermark_duration=row.watermark_duration,
     )
     # Entity keys make the number of open groups grow with the data.
     state = State(state.partitions, state.on_disk or bool(row.group_by_keys))
-    return Job(row.job_name, source, profile, Output(row.output_format, row.output_mode), state=state)
-
-
-def _one_row_per_metric(job: Job, written: DataFrame) -> DataFrame:
-    groups = [name.lower() for name in group_fields(job.profile)]
+    output = Output(row.output_format, row.output_mode)
+    return Definition(Job(row.job_name, source, profile, output, state=state), aliases)
+
+
+def _run(runner: Runner) -> SettingError | None:
+    """Run one job, and return the fault if it lies in an aggregate."""
+    try:
+        runner.run_available()
+    except AnalysisException as error:
+        return SettingError("aggregations", str(error).strip().splitlines()[0])
+    except StreamingQueryException as error:
+        if not (failure := _FAILED_EXPRESSION.search(str(error).partition("terminated with exception")[2])):
+            raise
+        return SettingError("aggregations", failure[0])
+    return None
+
+
+def _one_row_per_metric(definition: Definition, written: DataFrame) -> DataFrame:
+    profile = definition.job.profile
+    groups = [name.lower() for name in group_fields(profile)]
     columns = written.columns[len(WINDOW_COLUMNS) :]
     column_of = dict(zip(groups, columns))
-    listed = (*job.profile.group_by_fields, *job.profile.group_by_keys)
+    listed = (*profile.group_by_fields, *profile.group_by_keys)
     group_values = (F.col(quoted(column_of[name.lower()])).cast("string") for name in listed)
     values = (
-        F.struct(F.lit(name).alias("metric"), _as_number(written, name).alias("metric_value"))
-        for name in columns[len(groups) :]
+        F.struct(F.lit(alias).alias("metric"), _as_number(written, name).alias("metric_value"))
+        for alias, name in zip(definition.aliases, columns[len(groups) :])
     )
     return written.select(
-        F.lit(job.name).alias("job_name"),
+        F.lit(definition.job.name).alias("job_name"),
         *WINDOW_COLUMNS,
         F.array(*group_values).cast("array<string>").alias("group_values"),
         F.inline(F.array(*values)),
@@ -108,7 +142,3 @@ def _as_number(written: DataFrame, name: str) -> Column:
     if isinstance(written.schema[name].dataType, (NumericType, BooleanType, StringType, TimestampType)):
         return F.col(quoted(name)).try_cast("double")
     return F.lit(None).cast("double")
-
-
-def _no_metrics(spark: SparkSession) -> DataFrame:
-    return empty_frame(spark, StructType.fromDDL(_METRIC_COLUMNS))

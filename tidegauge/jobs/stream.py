@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import empty_frame
 from tidegauge.operators.offsets import offset_progress
-from tidegauge.plans.destinations import effective_output, is_buffered, open_sink, output_rows
-from tidegauge.plans.profile import EVENT_TIME, narrow_source, plan_job, plan_profile, profile_windows, with_event_time
+from tidegauge.plans.destinations import effective_output, is_rolled_up, open_sink, output_rows
+from tidegauge.plans.distinct import RollUp, plan_value_stream
+from tidegauge.plans.handover import checkpoint_of, closed_by_earlier_versions, state_settings
+from tidegauge.plans.profile import Result, event_instant, narrow_source, plan_result, profile_windows
 from tidegauge.plans.validation import trigger_millis, validate_job
-from tidegauge.settings import CONSOLE, METRICS, RECORDED_TOPIC, Job, Output, State
-from tidegauge.sinks.base import BatchSink, Sink
+from tidegauge.settings import CONSOLE, PREVIEW_ROWS, RECORDED_TOPIC, Job, Output
+from tidegauge.sinks.base import Sink
 from tidegauge.sinks.connector import Connector
 from tidegauge.sources.reader import stream_records
 from tidegauge.sources.topics import load_topic
 from tidegauge.storage import session_folder
 from tidegauge.streaming.replay import replay
 from tidegauge.streaming.runner import Flow, Progress, Runner
-from tidegauge.streaming.window_buffer import WindowBuffer
 
 
 def open_job(spark: SparkSession, job: Job, events: DataFrame | None = None) -> Runner:
@@ -26,21 +29,11 @@ def open_job(spark: SparkSession, job: Job, events: DataFrame | None = None) ->
 
     `events` is a stream of records to use in place of the one that the job's source would give.
     """
-    validate_job(spark, job)
+    names = validate_job(spark, job)
     if job.preview:
-        screen = Output(CONSOLE, "update")
+        screen = Output(CONSOLE, "update", options={"numRows": str(PREVIEW_ROWS)})
         job = replace(job, output=screen, stats_output=screen, checkpoint_location=session_folder(spark, "preview"))
-    if events is None:
-        events = stream_records(spark, narrow_source(job), job.checkpoint_location)
-
-    flows = {}
-    for name, result in plan_job(events, job).items():
-        output = effective_output(job, name, streaming=True)
-        sink = open_sink(result, output, job.name)
-        if is_buffered(job, name):
-            flows[name] = _buffered_flow(job, events, output, sink)
-        else:
-            flows[name] = _flow(job, name, output_rows(result, output, job.name), sink, output.mode)
+    flows = {name: _result_flow(spark, job, name, events) for name in names}
     if job.source.format == RECORDED_TOPIC and job.source.fail_on_data_loss:
         # Kafka's connector notices lost offsets by itself; for a recording it takes a flow that watches them.
         records = load_topic(spark, job.source, streaming=True, checkpoint=job.checkpoint_location)
@@ -67,28 +60,35 @@ def replay_job(spark: SparkSession, job: Job, restart: bool = False) -> tuple[Ru
         return runner, recording.play(runner, restart)
 
 
-def _flow(job: Job, name: str, rows: DataFrame, sink: Sink, mode: str) -> Flow:
-    checkpoint = f"{job.checkpoint_location}/{name}"
-    return Flow(rows, sink, checkpoint, mode, job.state, trigger_millis(job.trigger), job.spark_settings)
+def _result_flow(spark: SparkSession, job: Job, name: str, events: DataFrame | None) -> Flow:
+    """The flow of one result, which decodes only the fields that this result needs."""
+    handed_over_at = closed_by_earlier_versions(spark, job, name)
+    if events is None:
+        events = stream_records(spark, narrow_source(job, name), job.checkpoint_location)
+    if handed_over_at:
+        earliest = F.timestamp_micros(F.lit(handed_over_at * 1000 - profile_windows(job.profile).duration))
+        events = events.where(event_instant(events, job.profile.window_field, "window_field") > earliest)
+
+    output = effective_output(job, name, streaming=True)
+
+    def publish(result: Result) -> DataFrame:
+        if handed_over_at:
+            result = replace(result, rows=result.rows.where(F.unix_micros("window_end") > handed_over_at * 1000))
+        return output_rows(result, output, job.name)
+
+    if is_rolled_up(job, name):
+        sink = open_sink(plan_result(empty_frame(spark, events.schema), job, name), output, job.name)
+        stream = plan_value_stream(events, job.profile)
+        values_path = f"{checkpoint_of(spark, job, name).path}/values" if output.mode == "update" else None
+        rows, sink = stream.rows, RollUp(stream, publish, sink, values_path)
+        # The state has an entry per distinct value, so it grows with the traffic.
+        job = replace(job, state=replace(job.state, on_disk=True))
+    else:
+        result = plan_result(events, job, name)
+        rows, sink = publish(result), open_sink(result, output, job.name)
+    return replace(_flow(job, name, rows, sink, output.mode), state_settings=state_settings(job, name))
 
 
-def _buffered_flow(job: Job, events: DataFrame, output: Output, sink: BatchSink) -> Flow:
-    """The flow of a profile with DISTINCT aggregates, whose windows are aggregated as tables when they close."""
-    on_table = replace(job.profile, watermark_duration=None)
-
-    def aggregate(records: DataFrame, closing: Column) -> DataFrame:
-        result = plan_profile(records, on_table)
-        return output_rows(replace(result, rows=result.rows.where(closing)), output, job.name)
-
-    timed = with_event_time(events, on_table)
-    buffer = WindowBuffer(
-        events.sparkSession,
-        f"{job.checkpoint_location}/open_windows",
-        timed.schema,
-        EVENT_TIME,
-        profile_windows(job.profile),
-        job.profile.watermark_duration,
-        aggregate,
-        sink,
-    )
-    return replace(_flow(job, METRICS, timed, buffer, "append"), state=State())
+def _flow(job: Job, name: str, rows: DataFrame, sink: Sink, mode: str) -> Flow:
+    checkpoint = checkpoint_of(rows.sparkSession, job, name).path
+    return Flow(rows, sink, checkpoint, mode, job.state, trigger_millis(job.trigger), job.spark_settings)

@@ -62,10 +62,10 @@ def pivot_conditions(
     return conditions
 
 
-def newest_rows(profile: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The first `count` rows by descending `window_start`, then by the other keys, nulls first."""
+def newest_rows(profile: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:
+    """All rows, or the first `count`, by descending `window_start`, then by the other keys, nulls first."""
     order = [F.desc(key) if key == "window_start" else F.asc_nulls_first(quoted(key)) for key in keys]
-    return profile.orderBy(*order).limit(count)
+    return profile.orderBy(*order) if count is None else profile.orderBy(*order).limit(count)
 
 
 def _with_closing_windows(events: DataFrame, time_field: str, windows: Windows) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -15,13 +14,12 @@ from tidegauge.plans.profile import Result
 from tidegauge.settings import CONSOLE, FILE_FORMATS, METRICS, SEARCH_INDEX, Job, Output
 from tidegauge.sinks.base import Sink
 from tidegauge.sinks.connector import Connector
-from tidegauge.sinks.console import SHOWN_ROWS, Console
+from tidegauge.sinks.console import Console
 from tidegauge.sinks.files import AppendedFiles, FileFormat
 from tidegauge.sinks.keyed_table import KeyedTable
-from tidegauge.sinks.search_index import BulkFiles, SearchIndex, document_id, index_is_reachable
+from tidegauge.sinks.search_index import BulkFiles, IndexWithBacklog, SearchIndex, document_id, index_is_reachable
 from tidegauge.sinks.versions import ChangeLog, Snapshot
-
-log = logging.getLogger(__name__)
+from tidegauge.storage import session_folder
 
 
 def effective_output(job: Job, name: str, streaming: bool) -> Output:
@@ -29,14 +27,16 @@ def effective_output(job: Job, name: str, streaming: bool) -> Output:
     output = job.outputs[name]
     if not streaming:
         return replace(output, mode="complete", layout=None)
-    if is_buffered(job, name) and output.file_layout == "files":
-        # Spark's file sink takes only the rows of a stream, and buffered windows are computed as tables.
+    if output.path and job.settings_version > 1:
+        output = replace(output, path=job.versioned(output.path))
+    if is_rolled_up(job, name) and output.format in FILE_FORMATS and output.file_layout == "files":
+        # Spark's file sink takes only the rows of a stream, and a roll-up is computed per batch.
         return replace(output, layout="log")
     return output
 
 
-def is_buffered(job: Job, name: str) -> bool:
-    """Whether a stream has to hold back the records of a result until their windows close."""
+def is_rolled_up(job: Job, name: str) -> bool:
+    """Whether a stream has to keep a result's state per distinct value, and roll that up for its sink."""
     return name == METRICS and uses_distinct(job.profile.aggregations)
 
 
@@ -54,9 +54,12 @@ def open_sink(result: Result, output: Output, job_name: str) -> Sink:
     if output.format == SEARCH_INDEX:
         return _index_sink(spark, output, schema)
     if output.format in FILE_FORMATS:
-        return _file_sink(spark, output, schema, result.keys)
+        return _file_sink(spark, output, schema, result.published_keys)
     if output.format == CONSOLE:
-        return Console(spark, job_name, schema, result.keys, int(output.options.get("numRows", SHOWN_ROWS)))
+        row_limit = int(output.options["numRows"]) if "numRows" in output.options else None
+        layout = ChangeLog if output.layout == "log" else Snapshot
+        store = layout(spark, output.path or session_folder(spark, "console"), schema)
+        return Console(job_name, store, result.published_keys, row_limit)
     return Connector(output.format, output.path, output.options)
 
 
@@ -69,9 +72,11 @@ def _file_sink(spark: SparkSession, output: Output, schema: StructType, keys: Se
 
 
 def _index_sink(spark: SparkSession, output: Output, schema: StructType) -> Sink:
-    if index_is_reachable(spark, output.options):
+    if not output.path:
+        reason = f"no index is reachable for {output.target}, and no path is set for files"
+        require(index_is_reachable(spark, output.options), "output.path", reason)
         return SearchIndex(output.target, output.options)
-    require(output.path, "output.path", f"no index is reachable for {output.target}, and no path is set for files")
-    if "es.nodes" in output.options:
-        log.warning("No index is reachable for %s; writing bulk-load files to %s", output.target, output.path)
-    return BulkFiles(spark, output.path, schema, output.target, output.mode)
+    files = BulkFiles(spark, output.path, schema, output.target, output.mode)
+    if not output.options.get("es.nodes"):
+        return files
+    return IndexWithBacklog(spark, output.path, files, output.target, output.options)

@@ -6,8 +6,9 @@ is read. The same functions serve tables and streams.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +37,20 @@ class Result:
     rows: DataFrame
     keys: Sequence[str]
     select_fields: Sequence[str] = ("*",)
+    nested_window: bool = False
+
+    @property
+    def published_keys(self) -> Sequence[str]:
+        """The keys as a star publishes them."""
+        return ["window", *self.keys[len(WINDOW_COLUMNS) :]] if self.nested_window else self.keys
 
     def published(self, *extra: Column) -> DataFrame:
         """The selected fields, followed by any extra columns."""
-        return self.rows.select(*map(F.expr, self.select_fields), *extra)
+        rows, fields = self.rows, self.select_fields
+        if self.nested_window:
+            rows = rows.selectExpr("struct(window_start AS start, window_end AS end) AS window", "*")
+            fields = ["* EXCEPT (window_start, window_end)" if text.strip() == "*" else text for text in fields]
+        return rows.select(*map(F.expr, fields), *extra)
 
 
 def apply_profile(events: DataFrame, profile: Profile) -> DataFrame:
@@ -49,12 +60,13 @@ def apply_profile(events: DataFrame, profile: Profile) -> DataFrame:
 
 def plan_job(events: DataFrame, job: Job) -> dict[str, Result]:
     """The job's results over `events`, as `metrics`, `stats` or both."""
-    results = {}
-    if job.profile is not None and (job.output is not None or job.preview):
-        results[METRICS] = plan_profile(events, job.profile)
-    if job.crosstab is not None:
-        results[STATS] = plan_crosstab(events, job.crosstab, job.profile)
-    return results
+    wanted = {METRICS: job.profile and (job.output or job.preview), STATS: job.crosstab}
+    return {name: plan_result(events, job, name) for name, is_wanted in wanted.items() if is_wanted}
+
+
+def plan_result(events: DataFrame, job: Job, name: str) -> Result:
+    """The job's `metrics` or its `stats`."""
+    return plan_profile(events, job.profile) if name == METRICS else plan_crosstab(events, job.crosstab, job.profile)
 
 
 def plan_profile(events: DataFrame, profile: Profile) -> Result:
@@ -62,7 +74,7 @@ def plan_profile(events: DataFrame, profile: Profile) -> Result:
     windows = profile_windows(profile)
     timed = with_event_time(events, profile)
     groups = _groups(events, profile)
-    aggregates = [*_aggregates(events, profile.aggregations), *_pivot_aggregates(events, profile.pivot)]
+    aggregates = profile_aggregates(events, profile)
     require(aggregates, "aggregations", "at least one aggregate is needed")
     with blame("aggregations"):
         rows = window_profile(timed, EVENT_TIME, windows, groups, aggregates)
@@ -70,7 +82,8 @@ def plan_profile(events: DataFrame, profile: Profile) -> Result:
     saves_work = windows.overlap > (1 if uses_distinct(profile.aggregations) else _CHEAP_OVERLAP)
     if not events.isStreaming and saves_work and (metrics := mergeable_metrics(profile, rows.schema)):
         rows = sliced_profile(timed, EVENT_TIME, windows, groups, metrics).to(rows.schema.toNullable())
-    result = Result(rows, rows.columns[: len(WINDOW_COLUMNS) + len(groups)], profile.select_fields)
+    keys = rows.columns[: len(WINDOW_COLUMNS) + len(groups)]
+    result = Result(rows, keys, profile.select_fields, profile.nested_window)
     require(_texts(profile.select_fields, "select_fields"), "select_fields", "at least one field is needed")
     with blame("select_fields"):
         _require_distinct_names(result.published(), "select_fields")
@@ -97,17 +110,36 @@ def plan_crosstab(events: DataFrame, crosstab: Crosstab, profile: Profile | None
     return plan_profile(events, per_window)
 
 
-def narrow_source(job: Job) -> Source:
-    """The job's source without the fields that none of its settings mention, so that they are never parsed."""
-    mentions = [job.crosstab.rows, job.crosstab.columns] if job.crosstab else []
-    if profile := job.profile:
-        mentions += [profile.window_field, profile.watermark_field or "", *group_fields(profile), *profile.aggregations]
-        mentions += [profile.pivot.field, profile.pivot.measure] if profile.pivot else []
-    text = " ".join(mentions).lower().replace("count(*)", "")
-    used = [name for name in job.source.record_type.fields if name.lower().replace("`", "``") in text]
-    if "*" in text or not used:
-        return job.source
-    return replace(job.source, record_type=job.source.record_type.only(*used))
+def narrow_source(job: Job, *names: str) -> Source:
+    """The job's source with only the fields that its results, or those named, mention. The others are never parsed."""
+    names, mentions = names or (METRICS, STATS), []
+    profile, crosstab = job.profile, job.crosstab if STATS in names else None
+    if crosstab:
+        mentions += [crosstab.rows, crosstab.columns]
+    if profile and (METRICS in names or crosstab.windowed):
+        mentions += [profile.window_field, profile.watermark_field or ""]
+    if profile and METRICS in names:
+        mentions += [*group_fields(profile), *metric_texts(profile)]
+    used = mentioned_fields(job.source.record_type.fields, mentions)
+    return replace(job.source, record_type=job.source.record_type.only(*used)) if used else job.source
+
+
+def metric_texts(profile: Profile) -> list[str]:
+    """The SQL texts from which a profile's metrics are computed."""
+    return [*profile.aggregations, *([profile.pivot.field, profile.pivot.measure] if profile.pivot else [])]
+
+
+def mentioned_fields(fields: Iterable[str], texts: Sequence[str]) -> list[str]:
+    """The fields that SQL texts may refer to, by name or by a star among a function's arguments."""
+    text = " ".join(texts).lower().replace("count(*)", "")
+    if re.search(r"[(,.]\s*(distinct\s*)?\*", text):
+        return list(fields)
+    return [name for name in fields if re.search(rf"(?<!\w){re.escape(name.lower().replace('`', '``'))}(?!\w)", text)]
+
+
+def profile_aggregates(events: DataFrame, profile: Profile) -> list[Column]:
+    """The profile's aggregates, then those of its pivot."""
+    return [*_aggregates(events, profile.aggregations), *_pivot_aggregates(events, profile.pivot)]
 
 
 def profile_windows(profile: Profile) -> Windows:
@@ -126,14 +158,14 @@ def closes_windows(profile: Profile) -> bool:
 
 def with_event_time(events: DataFrame, profile: Profile) -> DataFrame:
     """Add the instant that places each event in its windows, as `_event_time`, and the profile's watermark."""
-    timed = events.withColumn(EVENT_TIME, _instant(events, profile.window_field, "window_field"))
+    timed = events.withColumn(EVENT_TIME, event_instant(events, profile.window_field, "window_field"))
     if profile.watermark_duration is None:
         return timed
     with blame("watermark_duration"):
         delay = f"{duration_micros(profile.watermark_duration)} microseconds"
     watched = EVENT_TIME if closes_windows(profile) else "_watched_time"
     if watched != EVENT_TIME:
-        timed = timed.withColumn(watched, _instant(events, profile.watermark_field, "watermark_field"))
+        timed = timed.withColumn(watched, event_instant(events, profile.watermark_field, "watermark_field"))
     # On a table a watermark has no effect, except that it keeps filters from reaching the scan.
     return timed.withWatermark(watched, delay) if events.isStreaming else timed
 
@@ -158,7 +190,8 @@ def mergeable_metrics(profile: Profile, result: StructType) -> dict[str, Metric]
     return {column.name: metric for column, metric in zip(columns, metrics)}
 
 
-def _instant(events: DataFrame, field: str, setting: str) -> Column:
+def event_instant(events: DataFrame, field: str, setting: str) -> Column:
+    """The time in `field` as an instant, taking one without a zone for UTC. Any other type is a fault of `setting`."""
     require(isinstance(field, str), setting, "a field name is needed")
     with blame(setting):
         kinds = [column.dataType for column in events.select(field).schema]

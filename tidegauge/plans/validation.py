@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, StructType
 from tidegauge.functions.columns import empty_frame
 from tidegauge.functions.windows import duration_micros
 from tidegauge.plans.errors import blame, require
-from tidegauge.plans.metrics import looks_across_rows, uses_distinct
+from tidegauge.plans.metrics import looks_across_rows
 from tidegauge.plans.profile import Result, closes_windows, plan_job
 from tidegauge.settings import (
     CONSOLE,
@@ -88,16 +88,11 @@ def _validate_stream(job: Job) -> None:
     trigger_millis(job.trigger)
     require(job.checkpoint_location or job.preview, "checkpoint_location", "a stream needs a checkpoint")
     require(job.state.partitions is None or job.state.partitions > 0, "state.partitions", "must be positive")
+    require(isinstance(job.settings_version, int) and job.settings_version > 0, "settings_version", "must be positive")
     if not (job.profile and (job.output or job.preview)):
         return
     for setting in ("aggregations", "select_fields"):
         require(not looks_across_rows(getattr(job.profile, setting)), setting, "a stream cannot compute an OVER clause")
-    if uses_distinct(job.profile.aggregations):
-        require(
-            closes_windows(job.profile) and (job.preview or job.output.mode == "append"),
-            "aggregations",
-            "a stream computes DISTINCT aggregates only for closed windows; use append mode or approx_count_distinct",
-        )
 
 
 def _validate_destination(spark: SparkSession, result: Result, output: Output, setting: str) -> None:
@@ -126,9 +121,9 @@ def _validate_mode(job: Job, result: Result, output: Output, setting: str) -> No
         require(job.profile.watermark_duration, "watermark_duration", "append mode needs a watermark")
         require(closes_windows(job.profile), "watermark_field", "append mode needs the watermark on the window field")
     if output.format in FILE_FORMATS and output.file_layout == "table":
-        missing = [key for key in result.keys if key not in result.published().columns]
+        missing = [key for key in result.published_keys if key not in result.published().columns]
         require(not missing, "select_fields", f"a table needs its key columns, but lacks {', '.join(missing)}")
-        require(not output.partition_by, f"{setting}.partition_by", "a table is partitioned by its windows")
+        require(not output.partition_by, f"{setting}.partition_by", "an upsert could move a row to another partition")
 
 
 def _is_known_format(spark: SparkSession, name: str | None) -> bool:

@@ -30,8 +30,9 @@ _LARGE_SHARE_BYTES = 128 * 1024**2
 
 
 def standard_profile(*aggregations: str, by: Sequence[str] = ("country",), **settings: object) -> Profile:
-    """The standard job's windows and watermark, with other aggregates, dimensions or further settings."""
-    return replace(STANDARD_JOB.profile, aggregations=aggregations, group_by_fields=tuple(by), **settings)
+    """The standard job's windows and watermark, as flat columns, with other aggregates, dimensions or settings."""
+    flat = replace(STANDARD_JOB.profile, nested_window=False)
+    return replace(flat, aggregations=aggregations, group_by_fields=tuple(by), **settings)
 
 
 def transactions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,8 +58,9 @@ FROM (SELECT window_start, window_end, country, count(id) AS id_count, sum(amoun
 
 
 def sink_console(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Prints the newest groups that each delivery changes, untruncated. Returns the rows printed last."""
+    """Prints all groups that each delivery changes, untruncated. Returns every printed row with its `refresh`."""
     profile = standard_profile("count(*) AS row_count", "count(id) AS id_count")
-    job = transaction_job(spark, sf_dir, "id_watch", profile=profile, output=Output(CONSOLE, "update"))
+    screen = Output(CONSOLE, "update", layout="log")
+    job = transaction_job(spark, sf_dir, "id_watch", profile=profile, output=screen)
     runner, _ = replay_job(spark, job)
     return runner.read()

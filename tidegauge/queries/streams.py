@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.functions.windows import WINDOW_COLUMNS
 from tidegauge.jobs.named import run_job_table
 from tidegauge.jobs.stream import open_job, replay_job, run_job
+from tidegauge.plans.handover import hand_over
 from tidegauge.queries import sql
 from tidegauge.queries.feeds import STANDARD_DELAY, standard_profile, state_for, transaction_job, transaction_source
 from tidegauge.settings import METRICS, Output, Pivot, Profile, State
 from tidegauge.sources.tables import read_table
 from tidegauge.storage import new_folder
-from tidegauge.streaming.replay import log_by_delivery
+from tidegauge.streaming.replay import log_by_delivery, replay
 
 
 def _emitted_by_delivery(spark: SparkSession, sf_dir: str, profile: Profile, mode: str) -> DataFrame:
@@ -147,6 +151,35 @@ FROM {sql.WINDOWED_TRANSACTIONS} WHERE {sql.is_closed(sql.TRANSACTIONS)} GROUP B
 """
 
 
+def job_settings_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A job that gains a dimension and an aggregate after its first delivery; each window appears under one version."""
+    ids = "count(id) AS id_count"
+    job = transaction_job(spark, sf_dir, "changing", profile=standard_profile(ids), output=Output("parquet"))
+    with replay(spark, transaction_source(sf_dir, "id", "time_field", "amount", "country", "channel")) as recording:
+        job = replace(job, source=recording.source)
+        if recording.waiting:
+            recording.release()
+        first = run_job(spark, job)
+        widened = standard_profile(ids, "sum(amount) AS sum_amount", by=["country", "channel"])
+        changed = hand_over(spark, replace(job, profile=widened))
+        second = run_job(spark, changed)
+        recording.play(second)
+    before = first.read().withColumn("settings_version", F.lit(job.settings_version))
+    after = second.read().withColumn("settings_version", F.lit(changed.settings_version))
+    both = before.unionByName(after, allowMissingColumns=True)
+    return both.select(*WINDOW_COLUMNS, "country", "channel", "settings_version", "id_count", "sum_amount")
+
+
+JOB_SETTINGS_CHANGE_SQL = f"""
+SELECT window_start, window_end, country, if(is_old, NULL, channel) AS channel, if(is_old, 1, 2) AS settings_version,
+       count(id) AS id_count, sum(if(is_old, NULL, amount)) AS sum_amount
+FROM (SELECT *, window_end <= (SELECT watermark_after FROM {sql.watermarks(sql.TRANSACTIONS)}
+                               ORDER BY delivery_no LIMIT 1) AS is_old
+      FROM {sql.counted(sql.TRANSACTIONS)} WHERE {sql.is_closed(sql.TRANSACTIONS)})
+GROUP BY ALL
+"""
+
+
 def run_named_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metrics of every sound definition in `job_settings`. Faulty ones are logged with the setting at fault."""
     source = transaction_source(sf_dir)

@@ -7,17 +7,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import join_groups
 from tidegauge.jobs.batch import run_batch
+from tidegauge.jobs.recovery import POSITION, RecoverableProfile
 from tidegauge.jobs.stream import open_job, replay_job, run_job
 from tidegauge.operators.offsets import lost_ranges, offset_progress
+from tidegauge.operators.records import flatten
 from tidegauge.plans.job_file import load_job
 from tidegauge.queries import sql
 from tidegauge.queries.feeds import (
     STANDARD_JOB,
+    STANDARD_WINDOWS,
     fresh_run,
     recorded,
     standard_profile,
@@ -31,19 +34,40 @@ from tidegauge.sinks.versions import Snapshot
 from tidegauge.sources.tables import read_table
 from tidegauge.sources.topics import load_topic
 from tidegauge.storage import new_folder
-from tidegauge.streaming.quarantine import Landing, classify_messages
+from tidegauge.streaming.quarantine import Landing, land_messages
 from tidegauge.streaming.replay import replay
 from tidegauge.streaming.runner import Flow, Runner
 
 
 def profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard job: ids and estimated distinct ids and quantities per country, as each window's documents."""
-    return run_job(spark, topic_job(spark, sf_dir, STANDARD_JOB)).read()
+    return flatten(run_job(spark, topic_job(spark, sf_dir, STANDARD_JOB)).read())
+
+
+def profile_job_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The standard job's documents as dashboards read them, with their fields and the paths of all their leaves."""
+    written = run_job(spark, topic_job(spark, sf_dir, STANDARD_JOB)).flows[METRICS].sink.documents()
+
+    def leaf_paths(entry: Column) -> Column:
+        path, inner_keys = F.concat(F.lit("/"), entry.key), F.json_object_keys(F.to_json(entry.value))
+        return F.coalesce(F.transform(inner_keys, lambda key: F.concat(path, F.lit("/"), key)), F.array(path))
+
+    entries = F.map_entries(F.from_json("_document", "map<string, variant>"))
+    return written.select(
+        F.col("_document").alias("document"),
+        F.unix_millis("window.start").alias("start_millis"),
+        F.unix_millis("window.end").alias("end_millis"),
+        "country",
+        "count",
+        "countUniqueId",
+        "countUniqueQty",
+        F.array_sort(F.flatten(F.transform(entries, leaf_paths))).alias("field_paths"),
+    )
 
 
 def standard_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard job with a table of typed records in place of its topic, run as a batch. All windows appear."""
-    return run_batch(spark, fresh_run(spark, replace(STANDARD_JOB, source=transaction_source(sf_dir)))).read()
+    return flatten(run_batch(spark, fresh_run(spark, replace(STANDARD_JOB, source=transaction_source(sf_dir)))).read())
 
 
 def profile_job_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,7 +112,7 @@ def live_job_rehearsal(spark: SparkSession, sf_dir: str) -> DataFrame:
     runs the same settings without end against the broker and index that a job file names.
     """
     runner, _ = replay_job(spark, topic_job(spark, sf_dir, STANDARD_JOB, STANDARD_JOB.source.starting_offsets))
-    return runner.read()
+    return flatten(runner.read())
 
 
 def profile_job_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,15 +198,14 @@ LEFT JOIN (SELECT country, count(DISTINCT window_start) AS metric_rows, count(id
 """
 
 
+def _landed_topic(spark: SparkSession, sf_dir: str) -> Landing:
+    messages = load_topic(spark, recorded(STANDARD_JOB.source, sf_dir), streaming=True)
+    return land_messages(messages, TRANSACTION, "time_field", ["delivery_no", *POSITION], new_folder(spark, "landing"))
+
+
 def validate_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lands the topic's usable records, quarantines the other messages, and counts both by delivery and status."""
-    # Each micro-batch is cached while it is split, so a long backlog is taken in portions.
-    source = replace(recorded(STANDARD_JOB.source, sf_dir), options={"maxBytesPerTrigger": str(128 * 1024**3)})
-    messages = load_topic(spark, source, streaming=True)
-    classified = classify_messages(messages, TRANSACTION, "time_field", ["delivery_no", "partition_no", "msg_offset"])
-    folder = new_folder(spark, "landing")
-    landing = Landing(spark, folder, classified.schema, TRANSACTION)
-    Runner({"landing": Flow(classified, landing, f"{folder}/checkpoint")}).run_available()
+    landing = _landed_topic(spark, sf_dir)
     return landing.read().groupBy("delivery_no", "status", "quarantined").agg(F.count("*").alias("message_count"))
 
 
@@ -201,6 +224,30 @@ GROUP BY ALL
 """
 
 
+def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored profile of the landed messages, after those with a time in another form were recovered into it."""
+    folder, landing = new_folder(spark, "recovered_profile"), _landed_topic(spark, sf_dir)
+    profile = RecoverableProfile(spark, folder, landing, "time_field", STANDARD_WINDOWS, ["country"])
+    profile.catch_up()
+    profile.replay(replace(TRANSACTION, time_form="any"))
+    return profile.read()
+
+
+_RECOVERED = rf"""(
+    SELECT id, country, time_field IS NULL AS recovered,
+           coalesce(time_field, make_timestamp(CASE WHEN micros BETWEEN 1 AND 99999999999999999 THEN micros END),
+                    CASE WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?'
+                                                         || '(Z|[+-]\d\d:\d\d)')
+                         THEN make_timestamp(epoch_us(try_cast(written AS TIMESTAMPTZ))) END) AS time_field
+    FROM (SELECT *, {sql.json_integer("document", "timeField")} AS micros, document ->> '$.timeField' AS written
+          FROM {sql.MESSAGES}))"""
+QUARANTINE_REPLAY_SQL = f"""
+SELECT window_start, window_end, country, count(*) AS message_count, count(*) FILTER (recovered) AS recovered_count,
+       count(DISTINCT id) AS unique_ids
+FROM {sql.windowed(_RECOVERED)} GROUP BY ALL
+"""
+
+
 def source_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Consumes all topics from their earliest offsets, and reports progress, losses and volume per partition."""
     source = replace(recorded(STANDARD_JOB.source, sf_dir), topic=None)

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.windows import Windows
+from tidegauge.functions.windows import WINDOW_COLUMNS, Windows
 from tidegauge.jobs.incremental import IncrementalProfile
 from tidegauge.jobs.index_upkeep import StoredIndex, repair_index
 from tidegauge.operators.documents import IndexLayout, daily_rollup
 from tidegauge.operators.trends import silences
 from tidegauge.queries import sql
-from tidegauge.queries.feeds import STANDARD_JOB, STANDARD_WINDOWS, transaction_source
+from tidegauge.queries.feeds import STANDARD_JOB, STANDARD_WINDOWS, transactions
 from tidegauge.queries.windows import TRANSACTION_PROFILE_SQL, transaction_profile
 from tidegauge.sources.tables import read_table
 from tidegauge.storage import new_folder
-from tidegauge.streaming.replay import replay
 
 METRICS_INDEX = IndexLayout(
     keys=("job_name", "window_start", "window_end", "country"), figures=("id_count", "unique_ids", "unique_quantities")
@@ -93,13 +92,17 @@ QUALIFY missing_windows > 0
 
 def incremental_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored profile after one scheduled batch run per delivery. It equals a single run over all of them."""
-    source = transaction_source(sf_dir, "id", "time_field", "amount", "country")
-    folder = new_folder(spark, "incremental_profile")
-    profile = IncrementalProfile(spark, folder, source.record_type.schema, "time_field", STANDARD_WINDOWS, ["country"])
-    with replay(spark, source) as recording:
-        for delivery_no in recording.waiting:
-            profile.merge(recording.read(delivery_no), delivery_no)
-    return profile.read()
+    records, folder = transactions(spark, sf_dir), new_folder(spark, "incremental_profile")
+    sums = {
+        "id_count": F.expr("int(id IS NOT NULL)"),
+        "amount_count": F.expr("int(amount IS NOT NULL)"),
+        "amount_sum": F.expr("double(amount)"),
+    }
+    profile = IncrementalProfile(spark, folder, records.schema, "time_field", STANDARD_WINDOWS, ["country"], sums)
+    for (delivery_no,) in records.select("delivery_no").distinct().sort("delivery_no").toLocalIterator():
+        profile.merge(records.where(F.col("delivery_no") == delivery_no), delivery_no)
+    mean = "try_divide(amount_sum, amount_count) AS avg_amount"
+    return profile.read().selectExpr(*WINDOW_COLUMNS, "country", "id_count", "unique_ids", mean, "revisions")
 
 
 INCREMENTAL_BACKFILL_SQL = f"""

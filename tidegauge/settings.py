@@ -18,6 +18,7 @@ JSON_LINES = "jsonl"
 
 SEARCH_INDEX = "es"
 CONSOLE = "console"
+PREVIEW_ROWS = 20
 FILE_FORMATS = ("parquet", "json", "orc", "csv")
 
 # Each output mode with the layouts that can store it in files, the default first.
@@ -29,7 +30,8 @@ class Source:
     """Where records come from.
 
     `format` is `kafka`, `recorded_topic` (broker records in Parquet) or `jsonl` for JSON messages. Any other name is
-    passed to Spark as a source of typed rows. `options` are passed on as they are.
+    passed to Spark, with `options` as they are. Its rows are typed records, unless `payload` names a column of text or
+    bytes that holds a JSON message each; then a `topic` picks rows by their column of that name.
 
     A topic is read from `starting_offsets` at the job's first start, and from its checkpoint afterwards. `envelope`
     lists broker columns, such as `partition_no`, that the job may use beside the record's fields.
@@ -43,6 +45,12 @@ class Source:
     fail_on_data_loss: bool = False
     envelope: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    payload: str | None = None
+
+    @property
+    def holds_messages(self) -> bool:
+        """Whether its records have to be decoded from JSON."""
+        return self.format in (KAFKA, RECORDED_TOPIC, JSON_LINES) or self.payload is not None
 
 
 @dataclass(frozen=True)
@@ -66,7 +74,8 @@ class Profile:
 
     Result columns are `window_start`, `window_end`, the dimensions in `group_by_fields`, the entities in
     `group_by_keys`, the `aggregations` (SQL text such as `count(id) AS ids`) and the pivot's columns. `select_fields`
-    picks or derives the published ones; a star keeps all.
+    picks or derives the published ones; a star keeps all. With `nested_window` the star gives the bounds as one struct
+    `window` of `start` and `end`, which is how dashboards expect them in a document.
 
     Without a slide the windows lie back to back. On a stream a window closes once `watermark_field`, by default the
     window's own, is `watermark_duration` past its end. Without that duration no window ever closes.
@@ -82,6 +91,7 @@ class Profile:
     select_fields: Sequence[str] = ("*",)
     watermark_field: str | None = None
     watermark_duration: str | None = None
+    nested_window: bool = False
 
 
 @dataclass(frozen=True)
@@ -102,7 +112,7 @@ class Output:
 
     `layout` says how files under `path` are kept: `files` only grows, `table` holds one current row per window and
     group, `snapshot` holds the latest whole result, and `log` keeps every refresh. `target` is the search index, as
-    `index` or `index/type`; its documents go to bulk-load files under `path` if the index cannot be reached.
+    `index` or `index/type`; its documents wait in bulk-load files under `path` while the index cannot be reached.
     """
 
     format: str
@@ -138,6 +148,9 @@ class Job:
     `trigger` is the time between refreshes, in milliseconds or as interval text; 0 means as soon as possible. Each
     output keeps a checkpoint of its own under `checkpoint_location`. With `preview` the job shows its newest rows and
     writes nothing. `spark_settings` are session settings that apply to this job's writes alone.
+
+    A checkpoint fits only the windows, groups and aggregates that it was started with. Raising `settings_version` hands
+    a stopped job over to changed ones (see `plans.handover`).
     """
 
     name: str
@@ -151,12 +164,17 @@ class Job:
     state: State = State()
     preview: bool = False
     spark_settings: Mapping[str, str] = field(default_factory=dict)
+    settings_version: int = 1
 
     @property
     def outputs(self) -> dict[str, Output | None]:
         """The output of each result, by the result's name."""
         return {METRICS: self.output, STATS: self.stats_output}
 
+    def versioned(self, path: str) -> str:
+        """Where this version of the settings keeps what the first kept at `path`."""
+        return path if self.settings_version == 1 else f"{path.rstrip('/')}_v{self.settings_version}"
+
     def under(self, folder: str) -> Job:
         """The same job with its checkpoint and outputs in `folder`, unless it gives them absolute paths."""
 

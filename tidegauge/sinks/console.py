@@ -2,39 +2,57 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import empty_frame
+from tidegauge.functions.columns import quoted
 from tidegauge.operators.profile import newest_rows
 from tidegauge.sinks.base import BatchSink
+from tidegauge.sinks.versions import VERSION, VersionedFolder
 
-SHOWN_ROWS = 20
+_ROWS_PER_PAGE = 1000
 
 
 class Console(BatchSink):
-    """Prints the newest rows of each refresh, with their values untruncated.
+    """Prints every row of each refresh, newest first and untruncated; with a `row_limit`, that many and the total.
 
-    Spark's own console sink fetches the whole batch to print its start. Here the executors pick the rows, so a refresh
-    of any size costs only `row_limit` rows of memory.
+    Spark's own console sink fetches the whole batch at once. Here a refresh is written to `store` and printed from
+    there one partition at a time.
     """
 
-    def __init__(self, spark: SparkSession, title: str, schema: StructType, keys: Sequence[str], row_limit: int):
-        self._spark = spark
+    def __init__(self, title: str, store: VersionedFolder, keys: Sequence[str], row_limit: int | None = None):
         self._title = title
-        self._order = [key for key in keys if key in schema.names] or schema.names[:1]
+        self._store = store
+        self._keys = keys
         self._row_limit = row_limit
-        self._shown = empty_frame(spark, schema)
+
+    def next_version(self) -> int:
+        return self._store.next_version()
 
     def write(self, rows: DataFrame, version: int) -> None:
-        newest = newest_rows(rows, self._order, self._row_limit).toArrow()
-        if newest.num_rows:
-            self._shown = self._spark.createDataFrame(newest, rows.schema)
-            print(f"{self._title}, refresh {version}")
-            self._shown.show(self._row_limit, truncate=False)
+        self._store.write(rows, version)
+        refresh = self._store.batches(version)
+        total = refresh.count()
+        if not total:
+            return
+        shown = total if self._row_limit is None else min(total, self._row_limit)
+        print(f"{self._title}, refresh {version}: {shown} of {total} rows")
+        order = [key for key in self._keys if key in refresh.columns] or refresh.columns[:1]
+        texts = (F.coalesce(F.col(quoted(name)).cast("string"), F.lit("NULL")) for name in refresh.columns)
+        lines = newest_rows(refresh, order, self._row_limit).select(*texts).toLocalIterator()
+        for page in itertools.batched(lines, _ROWS_PER_PAGE):
+            print(_table([refresh.columns, *page]))
 
     def read(self) -> DataFrame:
-        """The rows printed last."""
-        return self._shown
+        """The rows of the refreshes that the store keeps, each led by the number of its `refresh`."""
+        return self._store.history().selectExpr(f"{VERSION} AS refresh", f"* EXCEPT ({VERSION})")
+
+
+def _table(rows: Sequence[Sequence[str]]) -> str:
+    widths = [max(map(len, column)) for column in zip(*rows)]
+    rule = "+" + "+".join("-" * width for width in widths) + "+"
+    header, *lines = ("|" + "|".join(map(str.ljust, row, widths)) + "|" for row in rows)
+    return "\n".join([rule, header, rule, *lines, rule])

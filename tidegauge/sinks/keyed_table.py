@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import posixpath
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,31 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.functions.columns import quoted
-from tidegauge.functions.windows import WEEKS, Windows
-from tidegauge.session import session_settings
 from tidegauge.sinks.files import PARQUET, FileFormat
-from tidegauge.sinks.versions import PERIOD, VERSION, VersionedFolder
+from tidegauge.sinks.versions import VERSION, VERSION_FIELD, VersionedFolder
+from tidegauge.storage import SharedPath
 
-# Without this, a few changed rows would be cached in, and written from, all of the session's shuffle partitions.
-_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+BATCHES_BEFORE_COMPACTION = 32
 
-# Gives a column's value from its stored and its new one. Either is null where that row is missing.
+_COMPACTED = re.compile(r"_since_(-?\d+)$")
+
+# Aggregates a column's values from all upserts of a key, given the value and the number of its batch.
 MergeRule = Callable[[Column, Column], Column]
 
 
-def prefer_stored(stored: Column, new: Column) -> Column:
+def prefer_stored(value: Column, version: Column) -> Column:
     """Keep the first value that was given."""
-    return F.coalesce(stored, new)
+    return F.min_by(value, F.when(value.isNotNull(), version))
 
 
-def prefer_new(stored: Column, new: Column) -> Column:
+def prefer_new(value: Column, version: Column) -> Column:
     """Keep the last value that was given; a null leaves the stored one."""
-    return F.coalesce(new, stored)
+    return F.max_by(value, F.when(value.isNotNull(), version))
 
 
-def add_up(stored: Column, new: Column) -> Column:
+def add_up(value: Column, version: Column) -> Column:
     """Keep the sum of all values that were given."""
-    return F.coalesce(stored + new, stored, new)
+    return F.sum(value)
 
 
 class KeyedTable(VersionedFolder):
@@ -42,8 +42,9 @@ class KeyedTable(VersionedFolder):
 
     A new row replaces the stored one, except in the columns that have one of the `rules`.
 
-    Rows are partitioned by the `period` of their `window_start`. A batch rewrites only the periods that it touches, so
-    its cost does not grow with the table's history. The table is the newest copy of each period.
+    An upsert writes only its own rows, and reading merges the rows of each key. Once `compact_after` batches have piled
+    up, the next one takes in the latest of them, leaving older ones that are larger than all that follow. So a row is
+    rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -54,53 +55,55 @@ class KeyedTable(VersionedFolder):
         keys: Sequence[str],
         file_format: FileFormat = PARQUET,
         rules: Mapping[str, MergeRule] | None = None,
-        period: Windows = WEEKS,
+        keep_empty: bool = False,
+        compact_after: int = BATCHES_BEFORE_COMPACTION,
     ):
-        super().__init__(spark, path, schema, file_format)
+        super().__init__(spark, path, schema, file_format, keep_empty)
         self._keys = list(keys)
         self._rules = rules or {}
-        self._period = period.last_number("window_start") if "window_start" in keys else F.lit(0).cast("bigint")
+        self._compact_after = compact_after
+
+    def read(self) -> DataFrame:
+        folders = self._in_use()
+        return self._merged(self._load(folders, VERSION_FIELD)) if len(folders) > 1 else self._load(folders)
 
     def _in_use(self) -> list[str]:
-        return list(self._current_periods().values())
+        return list(self._layers().values())
 
     def _add(self, rows: DataFrame, version: int) -> None:
-        current = self._current_periods()
-        changes = rows.select(*map(quoted, self._schema.names))
-        if not current:
-            self._commit(changes.withColumn(PERIOD, self._period), version, [PERIOD])
-            return
-        with session_settings(changes.sparkSession, _COALESCED_CACHE):
-            changes.persist()
-        try:
-            # One number per period, so its size follows the calendar and not the batch.
-            touched = [row[0] for row in changes.select(self._period).distinct().collect()]
-            stored = [current[period] for period in touched if period in current]
-            merged = self._merge(self._load(stored), changes) if stored else changes
-            self._commit(merged.withColumn(PERIOD, self._period) if touched else None, version, [PERIOD])
-        finally:
-            changes.unpersist()
-        self._release(in_use=current.values())
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.withColumn("_is_new", F.lit(False)).union(changes.withColumn("_is_new", F.lit(True)))
-        values = [self._resolve(name).alias(name) for name in self._schema.names if name not in self._keys]
-        merged = both.groupBy(*map(quoted, self._keys)).agg(F.max("_is_new"), *values)
+        changes, layers = rows.select(*map(quoted, self._schema.names)), self._layers()
+        if len(layers) < self._compact_after:
+            self._commit(changes, version)
+        else:
+            absorbed = self._latest_small(layers)
+            both = self._load(list(absorbed.values()), VERSION_FIELD).union(changes.withColumn(VERSION, F.lit(version)))
+            self._commit(self._merged(both), version, suffix=f"_since_{min(absorbed)}")
+        self._release(in_use=layers.values())
+
+    def _merged(self, upserts: DataFrame) -> DataFrame:
+        def resolve(name: str) -> Column:
+            rule = self._rules.get(name, F.max_by)
+            return rule(F.col(quoted(name)), F.col(VERSION)).cast(self._schema[name].dataType).alias(name)
+
+        values = [resolve(name) for name in self._schema.names if name not in self._keys]
+        merged = upserts.groupBy(*map(quoted, self._keys)).agg(F.max(VERSION), *values)
         return merged.select(*map(quoted, self._schema.names))
 
-    def _resolve(self, name: str) -> Column:
-        value, is_new = F.col(quoted(name)), F.col("_is_new")
-        if name not in self._rules:
-            return F.max_by(value, is_new)
-        stored, new = (F.first(F.when(side, value), ignorenulls=True) for side in (~is_new, is_new))
-        return self._rules[name](stored, new).cast(self._schema[name].dataType)
-
-    def _current_periods(self) -> dict[int, str]:
-        """The newest completely written folder of each period."""
-        version_of = {attempt: version for version, attempt in self._committed().items()}
-        copies = [
-            (version_of[posixpath.dirname(folder)], int(folder.rpartition("=")[2]), folder)
-            for folder in self._folder.glob(f"{VERSION}=*/*/{PERIOD}=*")
-            if posixpath.dirname(folder) in version_of
-        ]
-        return {period: folder for _, period, folder in sorted(copies)}
+    def _layers(self) -> dict[int, str]:
+        """The folders that make up the table, newest first, each by the first batch that it covers."""
+        layers: dict[int, str] = {}
+        for version, folder in reversed(self._committed().items()):
+            if not layers or version < min(layers):
+                compacted = _COMPACTED.search(folder)
+                layers[int(compacted[1]) if compacted else version] = folder
+        return layers
+
+    def _latest_small(self, layers: Mapping[int, str]) -> dict[int, str]:
+        """The newer half of the layers, and each older one until it is larger than those before it together."""
+        chosen, total = {}, 0
+        for first_version, folder in layers.items():
+            size = SharedPath(self._spark, folder).size()
+            if 2 * len(chosen) >= len(layers) and size > total:
+                break
+            chosen[first_version], total = folder, total + size
+        return chosen

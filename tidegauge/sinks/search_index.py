@@ -6,22 +6,27 @@ Null fields are written out, and times are epoch milliseconds.
 
 from __future__ import annotations
 
+import logging
 import socket
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
 from tidegauge.functions.columns import quoted
 from tidegauge.functions.json_objects import LOSSLESS_JSON
+from tidegauge.functions.nested import map_scalars
 from tidegauge.operators.messages import decode_messages, encode_message
 from tidegauge.record_types import RecordType
-from tidegauge.sinks.base import BatchSink
+from tidegauge.sinks.base import BatchSink, drain
 from tidegauge.sinks.files import FileFormat
 from tidegauge.sinks.versions import VERSION, ChangeLog, Snapshot
+from tidegauge.storage import SharedPath
+
+log = logging.getLogger(__name__)
 
 DOC_ID = "_doc_id"
 
@@ -67,9 +72,11 @@ class SearchIndex(BatchSink):
         self._options = connector_options(target, options)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        times = [column.name for column in rows.schema if isinstance(column.dataType, TimestampType)]
-        documents = rows.withColumns({name: F.unix_millis(quoted(name)) for name in times})
-        documents.write.format(CONNECTOR).options(**self._options).mode("append").save()
+        def converter(kind: DataType) -> Callable[[Column], Column] | None:
+            return F.unix_millis if isinstance(kind, TimestampType) else None
+
+        fields = (map_scalars(F.col(quoted(f.name)), f.dataType, converter).alias(f.name) for f in rows.schema)
+        rows.select(*fields).write.format(CONNECTOR).options(**self._options).mode("append").save()
 
 
 class BulkFiles(BatchSink):
@@ -90,19 +97,25 @@ class BulkFiles(BatchSink):
         # Splitting at the start of each action keeps it in one row with its document, wherever a file is cut.
         self._reader = layout(spark, path, lines, FileFormat("text", {"lineSep": "\n" + _ACTION_START}))
 
+    def versions(self) -> list[int]:
+        """The numbers of the batches that the files hold, ascending."""
+        return self._writer.versions()
+
     def next_version(self) -> int:
         return self._writer.next_version()
 
     def write(self, rows: DataFrame, version: int) -> None:
         self._writer.write(rows.select(self._entry), version)
 
-    def documents(self) -> DataFrame:
-        """What an index would hold after loading the files: `_doc_id`, `_target`, the `_document`, and its fields."""
+    def documents(self, after: int | None = None) -> DataFrame:
+        """What an index would hold after loading the files: `_doc_id`, `_target`, the `_document`, and its fields.
+
+        With `after`, only the files of later batches count.
+        """
+        entries = self._reader.history()
+        current = _split_entries(entries if after is None else entries.where(F.col(VERSION) > after))
         if self._mode == "update":
-            entries = _split_entries(self._reader.history())
-            current = entries.groupBy(DOC_ID, "_target").agg(F.max_by("_document", VERSION).alias("_document"))
-        else:
-            current = _split_entries(self._reader.read())
+            current = current.groupBy(DOC_ID, "_target").agg(F.max_by("_document", VERSION).alias("_document"))
         return decode_messages(current, "_document", self._record_type, keep=[DOC_ID, "_target", "_document"])
 
     def read(self) -> DataFrame:
@@ -112,6 +125,49 @@ class BulkFiles(BatchSink):
         return self._writer.superseded()
 
 
+class IndexWithBacklog(BatchSink):
+    """A live index whose documents wait in bulk-load files while it cannot be reached.
+
+    The choice is made for each batch. Once the index answers, the waiting documents are sent before any newer one, and
+    a marker beside the files records up to which batch that was done.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, backlog: BulkFiles, target: str, options: Mapping[str, str]):
+        self._spark = spark
+        self._markers = f"{path.rstrip('/')}/_sent"
+        self._backlog = backlog
+        self._index = SearchIndex(target, options)
+        self._options = options
+
+    def next_version(self) -> int:
+        return self._backlog.next_version()
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        if not index_is_reachable(self._spark, self._options):
+            log.warning("No index is reachable at %s; batch %d waits in files", self._options["es.nodes"], version)
+            self._backlog.write(rows, version)
+        elif self._send_backlog() == version:
+            drain(rows)
+        else:
+            self._index.write(rows, version)
+
+    def read(self) -> DataFrame:
+        """The documents that are still waiting."""
+        return self._backlog.documents(self._last_sent()).drop(DOC_ID, "_target", "_document")
+
+    def _send_backlog(self) -> int | None:
+        """Send what is waiting, and return the number of the latest batch that ever had to wait."""
+        latest, sent = max(self._backlog.versions(), default=None), self._last_sent()
+        if latest is not None and latest != sent:
+            self._index.write(self._backlog.documents(sent).drop("_target", "_document"), latest)
+            SharedPath(self._spark, f"{self._markers}/through={latest}").write_text("")
+        return latest
+
+    def _last_sent(self) -> int | None:
+        numbers = (marker.rpartition("=")[2] for marker in SharedPath(self._spark, self._markers).glob("through=*"))
+        return max((int(number) for number in numbers if number.isdigit()), default=None)
+
+
 def _split_entries(entries: DataFrame) -> DataFrame:
     lines = F.split("value", "\n")
     # Only the first action of a file still has the start that the reader took for a separator.

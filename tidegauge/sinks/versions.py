@@ -2,7 +2,8 @@
 
 Batch `n` goes to a new folder `output_version=n/write_attempt=<writer>_<random>` and counts once that holds Spark's
 `_SUCCESS` marker. Nothing is ever overwritten. So a reader never sees half a write, a failed write leaves the last
-result intact, and a replayed batch is recognised by its number.
+result intact, and a replayed batch is recognised by its number. An empty batch leaves no folder, unless it has a meaning
+of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import re
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidegauge.sinks.base import BatchSink, drain
@@ -21,21 +23,29 @@ from tidegauge.storage import SharedPath
 
 VERSION = "output_version"
 ATTEMPT = "write_attempt"
-PERIOD = "window_period"
+VERSION_FIELD = StructField(VERSION, LongType())
 
 _VERSION_FOLDER = re.compile(rf"/{VERSION}=(-?\d+)/[^/]+$")
 
 
 class VersionedFolder(BatchSink):
-    """The writing and listing that logs, snapshots and tables share."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET):
+    """What logs, snapshots and tables share. With `keep_empty`, empty batches are on record too."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        file_format: FileFormat = PARQUET,
+        keep_empty: bool = False,
+    ):
         refuse_reserved_names(schema)
         self._spark = spark
         self._path = path.rstrip("/")
         self._folder = SharedPath(spark, path)
-        self._schema = StructType([StructField(column.name, column.dataType) for column in schema])
+        self._schema = StructType([StructField(column.name, column.dataType) for column in schema]).toNullable()
         self._format = file_format
+        self._keep_empty = keep_empty
         self._written: dict[int, str] = {}
 
     def versions(self) -> list[int]:
@@ -56,11 +66,20 @@ class VersionedFolder(BatchSink):
     def read(self) -> DataFrame:
         return self._load(self._in_use())
 
+    def history(self) -> DataFrame:
+        """The rows that make up the result, each with the number of its batch as `output_version`."""
+        return self._load(self._in_use(), VERSION_FIELD)
+
+    def batches(self, *versions: int) -> DataFrame:
+        """The rows of some batches."""
+        committed = self._committed(versions[0] if len(versions) == 1 else "*")
+        return self._load([committed[version] for version in versions if version in committed])
+
     def superseded(self) -> list[str]:
         in_use = self._in_use()
         return [attempt for attempt in self._committed().values() if not _holds_any(attempt, in_use)]
 
-    def discard(self, *versions: int) -> None:
+    def _discard(self, *versions: int) -> None:
         """Remove batches that are no longer needed, as far as this object wrote them. Those of earlier runs stay."""
         for version in self._written.keys() & versions:
             attempt = self._written.pop(version)
@@ -72,17 +91,16 @@ class VersionedFolder(BatchSink):
         return list(self._committed().values())
 
     def _add(self, rows: DataFrame, version: int) -> None:
-        self._commit(rows, version, self._format.partition_by)
+        self._commit(rows, version)
 
-    def _commit(self, rows: DataFrame | None, version: int, partition_by: Sequence[str]) -> None:
-        """Write a batch. One that is known to be empty needs only its marker."""
-        attempt = f"{VERSION}={version}/{self._attempt_prefix()}{uuid.uuid4().hex[:12]}"
-        if rows is None:
-            SharedPath(self._spark, f"{self._path}/{attempt}/_SUCCESS").write_text("")
-        else:
-            writer = rows.write.format(self._format.name).options(**self._format.options).partitionBy(*partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self._path}/{attempt}")
+    def _commit(self, rows: DataFrame, version: int, suffix: str = "") -> None:
+        attempt, size = f"{VERSION}={version}/{self._attempt_prefix()}{uuid.uuid4().hex[:12]}{suffix}", Observation()
+        writer = rows.observe(size, F.count("*").alias("rows")).write.partitionBy(*self._format.partition_by)
+        writer = writer.format(self._format.name).options(**self._format.options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self._path}/{attempt}")
         self._written[version] = attempt
+        if not self._keep_empty and not size.get["rows"]:
+            self._discard(version)
 
     def _attempt_prefix(self) -> str:
         """Names the writer: a stream by its id, which lasts as long as its checkpoint, or else a batch run."""
@@ -106,29 +124,19 @@ class VersionedFolder(BatchSink):
     def _release(self, in_use: Collection[str]) -> None:
         """Discard the batches before the latest one that hold none of the folders in use."""
         earlier = list(self._written.items())[:-1]
-        self.discard(*(version for version, attempt in earlier if not _holds_any(attempt, in_use)))
+        self._discard(*(version for version, attempt in earlier if not _holds_any(attempt, in_use)))
 
 
 class ChangeLog(VersionedFolder):
     """Keeps every batch."""
 
-    def batches(self, *versions: int) -> DataFrame:
-        """The rows of some batches, all of which must be there."""
-        committed = self._committed(versions[0] if len(versions) == 1 else "*")
-        return self._load([committed[version] for version in versions])
-
-    def folders(self) -> dict[int, str]:
-        """Where each batch lies."""
-        return self._committed()
-
-    def history(self) -> DataFrame:
-        """All rows, each with the number of its batch as `output_version`."""
-        return self._load(self._in_use(), StructField(VERSION, LongType()))
-
 
 class Snapshot(VersionedFolder):
     """Each batch replaces the whole result. The one before it stays, for readers that are still on it."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET):
+        super().__init__(spark, path, schema, file_format, keep_empty=True)
+
     def _in_use(self) -> list[str]:
         return super()._in_use()[-1:]
 
@@ -141,7 +149,7 @@ class Snapshot(VersionedFolder):
 def refuse_reserved_names(schema: StructType) -> None:
     """A column that is named like one of the folder levels would be read back with the folder's value."""
     for name in schema.names:
-        if name.lower() in (VERSION, ATTEMPT, PERIOD):
+        if name.lower() in (VERSION, ATTEMPT):
             raise ValueError(f"the column name {name} is reserved for the output's folders")
 
 

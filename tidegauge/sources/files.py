@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,25 @@ def load_files(
     if streaming and SharedPath(spark, path).is_file():
         # A file stream watches folders and patterns only, so a single file is named by a pattern that matches just it.
         folder, name = posixpath.split(path)
-        path = posixpath.join(folder, "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}")
+        path = posixpath.join(folder, "{" + _literally(name) + "}")
     reader = spark.readStream if streaming else spark.read
     return reader.format(file_format).schema(schema).options(**options).load(path)
 
 
+def file_schema(spark: SparkSession, file_format: str, path: str, options: Mapping[str, str]) -> StructType | None:
+    """The columns of the first file under `path` and of its folders' names, or None if there is no file yet."""
+    listed = load_files(spark, file_format, path, "_unused string", options, streaming=False)
+    if not (files := listed.inputFiles()):
+        return None
+    own = spark.read.format(file_format).options(**options).load(_literally(unquote(min(files)))).schema
+    return StructType([*own, *(column for column in listed.schema[1:] if column.name not in own.names)])
+
+
+def _literally(name: str) -> str:
+    """A pattern that matches just this name."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name)
+
+
 def load_lines(spark: SparkSession, path: str, options: Mapping[str, str], streaming: bool) -> DataFrame:
     """Every line that holds more than spaces and tabs, as `value`, beside any partition columns of its folder."""
     return load_files(spark, "text", path, "value string", options, streaming).where(F.col("value").rlike(r"[^ \t]"))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StringType, StructType
 
+from tidegauge.functions.columns import quoted
 from tidegauge.operators.messages import decode_messages
 from tidegauge.operators.records import conform
+from tidegauge.plans.errors import require
 from tidegauge.settings import JSON_LINES, KAFKA, RECORDED_TOPIC, Source
-from tidegauge.sources.files import load_files, load_lines
-from tidegauge.sources.topics import PAYLOAD, load_topic
+from tidegauge.sources.files import file_schema, load_files, load_lines
+from tidegauge.sources.topics import PAYLOAD, load_topic, of_topics
 
 
 def read_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,7 +30,31 @@ def _load(spark: SparkSession, source: Source, streaming: bool, checkpoint: str
         return decode_messages(messages, PAYLOAD, source.record_type, keep=source.envelope)
     if source.format == JSON_LINES:
         return decode_messages(load_lines(spark, source.path, source.options, streaming), "value", source.record_type)
+    if source.payload is not None:
+        return decode_messages(_archived_messages(spark, source, streaming), quoted(source.payload), source.record_type)
     if source.path is not None:
         return load_files(spark, source.format, source.path, source.record_type.schema, source.options, streaming)
+    rows = _connector_rows(spark, source, streaming)
+    is_typed = {*map(str.lower, rows.columns)} & {*map(str.lower, source.record_type.fields)}
+    require(is_typed, "source.payload", "the source has none of the record's fields; name the column of its messages")
+    return conform(rows, source.record_type)
+
+
+def _connector_rows(spark: SparkSession, source: Source, streaming: bool) -> DataFrame:
     reader = spark.readStream if streaming else spark.read
-    return conform(reader.format(source.format).options(**source.options).load(), source.record_type)
+    return reader.format(source.format).options(**source.options).load()
+
+
+def _archived_messages(spark: SparkSession, source: Source, streaming: bool) -> DataFrame:
+    """The rows of a source that names its payload column. A folder without any file yet is expected to hold text."""
+    if source.path is None:
+        rows = _connector_rows(spark, source, streaming)
+    else:
+        expected = StructType().add(source.payload, StringType()).add("topic", StringType())
+        schema = file_schema(spark, source.format, source.path, source.options) or expected
+        rows = load_files(spark, source.format, source.path, schema, source.options, streaming)
+    kinds = {column.name.lower(): column.dataType for column in rows.schema}
+    is_payload = isinstance(kinds.get(source.payload.lower()), (StringType, BinaryType))
+    require(is_payload, "source.payload", f"the source has no column {source.payload} of text or bytes")
+    require(source.topic is None or "topic" in kinds, "source.topic", "the source has no column topic")
+    return of_topics(rows, source.topic)

@@ -46,14 +46,18 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(theirs).alias(ours) for theirs, ours in _KAFKA_COLUMNS.items()))
 
 
+def of_topics(records: DataFrame, topics: str | None) -> DataFrame:
+    """The records of the given topics, which are separated by commas; all records if none is named."""
+    return records if topics is None else records.where(F.col("topic").isin([name.strip() for name in topics.split(",")]))
+
+
 def load_topic(spark: SparkSession, source: Source, streaming: bool, checkpoint: str | None = None) -> DataFrame:
     """The broker records of the source's topics, which are separated by commas. A recording may name none for all."""
     if source.format == KAFKA:
         reader = spark.readStream if streaming else spark.read
         return from_kafka(reader.format(CONNECTOR).options(**kafka_options(source, streaming)).load())
     records = load_files(spark, "parquet", source.path, BROKER_RECORD.schema, source.options, streaming)
-    if source.topic is not None:
-        records = records.where(F.col("topic").isin([topic.strip() for topic in source.topic.split(",")]))
+    records = of_topics(records, source.topic)
     if streaming and source.starting_offsets == "latest":
         backlog_end = _backlog_end(spark, source, checkpoint)
         if backlog_end is not None:

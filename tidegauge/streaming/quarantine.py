@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from tidegauge.functions.columns import quoted
 from tidegauge.operators.messages import parse_messages
 from tidegauge.record_types import RecordType
-from tidegauge.sinks.base import BatchSink
+from tidegauge.sinks.files import FileFormat
 from tidegauge.sinks.versions import ChangeLog
 from tidegauge.sources.topics import PAYLOAD
+from tidegauge.streaming.runner import Flow, Runner
 
 QUARANTINED_STATUSES = ("empty", "malformed", "no_time")
 
@@ -42,24 +43,27 @@ def classify_messages(
     )
 
 
-class Landing(BatchSink):
-    """Splits classified messages between a table of `records` and a `quarantine`, parsing each message once."""
+class Landing(ChangeLog):
+    """Classified messages, parsed and written once, in a partition of typed records and one for the quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, record_type: RecordType):
-        self._record_columns = StructType([column for column in schema if column.name != PAYLOAD])
-        self._raw_columns = StructType([column for column in schema if column.name not in record_type.fields])
-        self.records = ChangeLog(spark, f"{folder}/records", self._record_columns)
-        self.quarantine = ChangeLog(spark, f"{folder}/quarantine", self._raw_columns)
+        super().__init__(spark, folder, schema, FileFormat(partition_by=["quarantined"]))
+        self._record_type = record_type
 
-    def write(self, rows: DataFrame, version: int) -> None:
-        rows.persist()
-        try:
-            self.records.write(rows.where("NOT quarantined").select(*map(quoted, self._record_columns.names)), version)
-            self.quarantine.write(rows.where("quarantined").select(*map(quoted, self._raw_columns.names)), version)
-        finally:
-            rows.unpersist()
+    def records(self, *versions: int) -> DataFrame:
+        """The typed records of all batches, or of the given ones."""
+        return (self.batches(*versions) if versions else self.read()).where("NOT quarantined").drop(PAYLOAD)
 
-    def read(self) -> DataFrame:
-        """Every message from both tables, with the columns that they share."""
-        shared = [quoted(name) for name in self._raw_columns.names if name != PAYLOAD]
-        return self.records.read().select(*shared).union(self.quarantine.read().select(*shared))
+    def quarantine(self) -> DataFrame:
+        """The quarantined messages, with their raw bytes."""
+        return self.read().where("quarantined").drop(*self._record_type.fields)
+
+
+def land_messages(
+    messages: DataFrame, record_type: RecordType, time_field: str, envelope: Sequence[str], folder: str
+) -> Landing:
+    """Classify and land what has arrived on a stream of broker records since the last run in `folder`."""
+    classified = classify_messages(messages, record_type, time_field, envelope)
+    landing = Landing(messages.sparkSession, f"{folder}/messages", classified.schema, record_type)
+    Runner({"landing": Flow(classified, landing, f"{folder}/checkpoint")}).run_available()
+    return landing

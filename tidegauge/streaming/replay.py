@@ -38,16 +38,11 @@ class Replay:
         self.source = replace(source, path=f"{folder}/arrived", options={"recursiveFileLookup": "true"})
         SharedPath(spark, self.source.path).make_folder()
         recording = _recording(spark, source)
-        self._schema = recording.schema
         writer = recording.withColumn("staged", F.col(DELIVERY)).write.partitionBy("staged")
         writer.option("parquet.block.size", _row_group_bytes(spark, source)).parquet(f"{folder}/waiting")
         staged = SharedPath(spark, f"{folder}/waiting").glob("staged=*")
         self.waiting = sorted(int(path.rpartition("=")[2]) for path in staged)
 
-    def read(self, delivery_no: int) -> DataFrame:
-        """A waiting delivery as a table, for runs that take it as a batch."""
-        return self._spark.read.schema(self._schema).parquet(self._staged(delivery_no))
-
     def release(self) -> int:
         """Let the next delivery arrive, and return its number."""
         delivery_no = self.waiting.pop(0)

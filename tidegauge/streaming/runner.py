@@ -14,6 +14,7 @@ from tidegauge.session import session_settings
 from tidegauge.settings import State
 from tidegauge.sinks.base import Sink
 from tidegauge.storage import SharedPath
+from tidegauge.streaming.checkpoints import Checkpoint
 
 Progress = dict[str, list[StreamingQueryProgress]]
 
@@ -39,7 +40,10 @@ _PLAIN_RENAMES = {
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream of rows, aggregated at most once, on its way to a sink, with a checkpoint of its own."""
+    """A stream of rows, aggregated at most once, on its way to a sink, with a checkpoint of its own.
+
+    `state_settings` are noted in the checkpoint at the first start, so that a later change of them can be detected.
+    """
 
     rows: DataFrame
     sink: Sink
@@ -48,10 +52,12 @@ class Flow:
     state: State = State()
     trigger_millis: int = 0
     spark_settings: Mapping[str, str] = field(default_factory=dict)
+    state_settings: Mapping[str, object] = field(default_factory=dict)
 
     def start(self, available_now: bool = False) -> StreamingQuery:
         """Start from the checkpoint, either on the trigger's timer or just for the input that is there now."""
         spark = self.rows.sparkSession
+        Checkpoint(spark, self.checkpoint).remember(self.state_settings)
         writer = self.rows.writeStream.outputMode(self.mode).option("checkpointLocation", self.checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)
