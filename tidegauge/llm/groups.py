@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.llm.texts import mix, rows_of
 
-KEYS_PER_SHARD = 1 << 20
+KEYS_PER_SHARD = 1 << 19
 CROWD = 8
 
 

@@ -13,8 +13,12 @@ from tidegauge.storage import materialize, scratch_folder
 
 Save = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, nothing needs the shuffles that led to it.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, nothing needs the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists several times outside the heap, and allocators keep that memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024),
+}
 
 
 @contextmanager
@@ -28,7 +32,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Save]:
 
         def save(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            with session_settings(spark, _RELEASE_SHUFFLES):
+            with session_settings(spark, _WHILE_WRITING):
                 rows.write.parquet(path, compression="zstd")
             return spark.read.schema(rows.schema).parquet(path)
 
@@ -37,5 +41,5 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Save]:
 
 def keep(rows: DataFrame, label: str) -> DataFrame:
     """Save a result that must outlive its workspace. It lasts as long as the Spark application."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, _WHILE_WRITING):
         return materialize(rows, label)
