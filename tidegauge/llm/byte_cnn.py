@@ -3,12 +3,14 @@
 A text is cut into overlapping chunks. Each byte is embedded, filters slide over the embeddings, and each filter keeps
 its maximum per chunk. The mean and the maximum of those over all chunks feed one logistic unit.
 
-Filters a few bytes wide cannot see that a word repeats, so a byte has two embeddings: the second stands for it where
-the eight bytes that it ends also ended shortly before.
+A byte's embedding is the sum of one vector for its value, one for its kind (letter, digit, ...), and one more if it is
+an echo: the eight bytes that it ends also ended shortly before. Filters a few bytes wide could not otherwise see that a
+word repeats.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +18,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tidegauge.llm.texts import GOLDEN, eight_byte_grams
-from tidegauge.llm.training import Adam, Weights, random_weights, sigmoid
+from tidegauge.llm.training import Adam, Weights, random_snippet, random_weights, sigmoid
 
 CHUNK_BYTES = 256
 OVERLAP_BYTES = 16
@@ -27,6 +29,9 @@ ECHO_DISTANCE = 32
 
 _PADDING = b"\xff"
 _CHUNKS_PER_BLOCK = 32
+_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation, string.whitespace)
+# A row per symbol (see `_symbols`) that marks its kind and whether it is an echo.
+_TRAITS = np.float32([[*(chr(symbol % 256) in kind for kind in _KINDS), symbol >= 256] for symbol in range(512)])
 
 
 def cut_chunks(text: bytes) -> np.ndarray:
@@ -38,7 +43,7 @@ def cut_chunks(text: bytes) -> np.ndarray:
 
 
 def _symbols(chunks: np.ndarray) -> np.ndarray:
-    """The embedding number of each byte: its value, plus 256 where it ends an echo."""
+    """The symbol of each byte: its value, plus 256 where it ends an echo."""
     grams = eight_byte_grams(chunks.tobytes() + bytes(7)).reshape(chunks.shape)[:, :-7]
     grams = np.ascontiguousarray((grams * GOLDEN >> np.uint64(32)).astype(np.uint32).T)
     echoes = np.zeros(chunks.shape[::-1], bool)
@@ -71,29 +76,31 @@ class _Chunked:
 
 @dataclass(frozen=True)
 class ByteCnn:
-    """The network's weights: about five thousand numbers, whatever it was trained on."""
+    """The network's weights: about three thousand numbers, whatever it was trained on."""
 
     weights: Weights
 
     @classmethod
     def fit(
-        cls, texts: Sequence[bytes], labels: Sequence[int], steps: int = 400, batch_size: int = 32, seed: int = 0
+        cls, texts: Sequence[bytes], labels: Sequence[int], steps: int = 600, batch_size: int = 32, seed: int = 0
     ) -> ByteCnn:
-        """Minimise the log loss on texts labelled 0 or 1. Without any, every text scores 0.5."""
+        """Minimise the log loss on random stretches of texts labelled 0 or 1. Without any, every text scores 0.5."""
         rng = np.random.default_rng(seed)
         model = cls(
             {
-                "embedding": random_weights(rng, 512, EMBEDDING_SIZE, scale=0.1),
+                "values": random_weights(rng, 256, EMBEDDING_SIZE, scale=0.03),
+                "traits": random_weights(rng, _TRAITS.shape[1], EMBEDDING_SIZE, scale=0.5),
                 "filters": random_weights(rng, FILTER_BYTES * EMBEDDING_SIZE, FILTERS),
                 "filter_bias": np.zeros(FILTERS, np.float32),
                 "output": np.zeros(2 * FILTERS, np.float32),
                 "output_bias": np.zeros(1, np.float32),
             }
         )
-        optimiser, targets = Adam(model.weights, 0.02, steps), np.asarray(labels)
+        optimiser, targets = Adam(model.weights, 0.02, steps, decay=0.2), np.asarray(labels)
         for _ in range(steps if texts else 0):
             chosen = rng.integers(len(texts), size=batch_size)
-            optimiser.step(model.gradients([texts[row] for row in chosen], targets[chosen]))
+            snippets = [random_snippet(texts[row], CHUNK_BYTES, 8 * CHUNK_BYTES, rng) for row in chosen]
+            optimiser.step(model.gradients(snippets, targets[chosen]))
         return model
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -118,21 +125,25 @@ class ByteCnn:
         by_peak = (by_mean / batch.counts[owner, None] + by_max * is_top / ties) * (peaks > 0)
 
         seen = symbols[np.arange(len(symbols))[:, None, None], places[:, :, None] + np.arange(FILTER_BYTES)]
-        inputs = weights["embedding"][seen].reshape(len(symbols), FILTERS, -1)
-        by_embedding = np.zeros_like(weights["embedding"])
-        by_input = (by_peak[:, :, None] * weights["filters"].T).astype(by_embedding.dtype)
-        np.add.at(by_embedding, seen.ravel(), by_input.reshape(-1, EMBEDDING_SIZE))
+        embedding = self._embedding()
+        inputs, by_symbol = embedding[seen].reshape(len(symbols), FILTERS, -1), np.zeros_like(embedding)
+        by_input = (by_peak[:, :, None] * weights["filters"].T).astype(embedding.dtype)
+        np.add.at(by_symbol, seen.ravel(), by_input.reshape(-1, EMBEDDING_SIZE))
         return {
-            "embedding": by_embedding,
+            "values": by_symbol[:256] + by_symbol[256:],
+            "traits": _TRAITS.T @ by_symbol,
             "filters": np.einsum("cfi,cf->if", inputs, by_peak),
             "filter_bias": by_peak.sum(axis=0),
             "output": features.T @ error,
             "output_bias": error.sum(keepdims=True),
         }
 
+    def _embedding(self) -> np.ndarray:
+        return np.tile(self.weights["values"], (2, 1)) + _TRAITS @ self.weights["traits"]
+
     def _responses(self, symbols: np.ndarray) -> np.ndarray:
         """The response of each filter, in each chunk, at each place."""
-        embedded = self.weights["embedding"].take(symbols, axis=0).reshape(len(symbols), -1)
+        embedded = self._embedding().take(symbols, axis=0).reshape(len(symbols), -1)
         windows = sliding_window_view(embedded, FILTER_BYTES * EMBEDDING_SIZE, axis=1)[:, ::EMBEDDING_SIZE]
         inputs = np.ascontiguousarray(windows).reshape(-1, windows.shape[2])
         return (self.weights["filters"].T @ inputs.T).reshape(FILTERS, len(symbols), -1)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.texts import batch_function, utf8
-from tidegauge.llm.training import Adam, draw, sigmoid, softmax, spread_excerpt
+from tidegauge.llm.training import Adam, draw, random_snippet, sigmoid, softmax, spread_excerpt
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -78,7 +78,8 @@ class LanguageModel:
         optimiser, hits = Adam({"grams": weights}, 0.15, steps), np.ones_like(code)
         for step in range(steps):
             chosen = rng.integers(len(texts), size=_BATCH_SIZE)
-            features, signs = gram_features([_snippet(texts[row], rng) for row in chosen]), code[classes[chosen]]
+            features = gram_features([random_snippet(texts[row], 8, 2048, rng) for row in chosen])
+            signs = code[classes[chosen]]
             margins = signs * (features @ weights)
             optimiser.step({"grams": features.T @ (-signs * sigmoid(-margins)) / _BATCH_SIZE})
             if step >= steps // 2:
@@ -103,12 +104,6 @@ class LanguageModel:
         return found
 
 
-def _snippet(text: str, rng: np.random.Generator) -> str:
-    size = int(2 ** rng.uniform(3, 11))
-    start = rng.integers(max(len(text) - size, 0) + 1)
-    return text[start : start + size]
-
-
 def fit_language_model(documents: DataFrame, max_rows: int = 6000, max_row_bytes: int = 2048) -> LanguageModel:
     """Train on documents (`doc_id`, `text`, `lang`); those with a null or `und` language or no letter are left out.
 

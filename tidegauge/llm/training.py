@@ -44,6 +44,13 @@ def spread_excerpt(data: Column, size: int, pieces: int = 4) -> Column:
     return F.when(length <= size, data).otherwise(F.concat(*(data.substr(start, F.lit(piece)) for start in starts)))
 
 
+def random_snippet[Text: (str, bytes)](text: Text, shortest: int, longest: int, rng: np.random.Generator) -> Text:
+    """A random stretch of a training text; its length is drawn evenly on a logarithmic scale."""
+    size = int(shortest * (longest / shortest) ** rng.random())
+    start = rng.integers(max(len(text) - size, 0) + 1)
+    return text[start : start + size]
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)
@@ -61,20 +68,24 @@ def random_weights(rng: np.random.Generator, *shape: int, scale: float | None =
 
 
 class Adam:
-    """The Adam optimiser, with a rate that falls linearly to zero over `steps`. It changes `weights` in place."""
+    """The Adam optimiser with decoupled weight `decay`, and a rate that falls linearly to zero over `steps`.
+
+    It changes `weights` in place.
+    """
 
-    def __init__(self, weights: Weights, rate: float, steps: int):
-        self._weights, self._rate, self._steps, self._taken = weights, rate, steps, 0
+    def __init__(self, weights: Weights, rate: float, steps: int, decay: float = 0.0):
+        self._weights, self._rate, self._steps, self._decay, self._taken = weights, rate, steps, decay, 0
         self._means = {name: np.zeros_like(value) for name, value in weights.items()}
         self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
 
     def step(self, gradients: Weights) -> None:
         """Move the weights against their gradients."""
         rate = self._rate * (1 - self._taken / self._steps)
-        self._taken += 1
+        self._taken, shrink = self._taken + 1, 1 - rate * self._decay
         rate *= math.sqrt(1 - 0.999**self._taken) / (1 - 0.9**self._taken)
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
+            self._weights[name] *= shrink
             self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
