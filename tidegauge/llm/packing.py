@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import bisect
 import math
-from collections.abc import Hashable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ CAPACITY = 1024
 PIECES_PER_SHARD = 2048
 
 _BIN_BITS = 24
+_CONFLICT_WEIGHTS = (0, 0.75, 3)
 
 
 @dataclass(slots=True)
@@ -64,9 +66,11 @@ def token_count(text: str = "text", tokenizer_file: str | None = None) -> Column
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return row_function("long", lambda data: len(tokenizer.encode(data.decode(errors="replace"), None, False, False)))(
-        utf8(text)
-    )
+
+    def count(data: bytes) -> int:
+        return len(tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False))
+
+    return row_function("long", count)(utf8(text))
 
 
 def pack_documents(documents: DataFrame, capacity: int = CAPACITY, tokenizer_file: str | None = None) -> DataFrame:
@@ -85,7 +89,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PIE
     conflicts with nothing, and repeated rows are separate items. Other columns are ignored.
 
     Pieces are dealt by hash to shards of about `pieces_per_shard`, so a dominant source or cluster spreads over all of
-    them. A shard is packed longest first, with ties by id; the result does not depend on the input's partitioning.
+    them. Ties go by id, so the result does not depend on the input's partitioning.
     """
     if capacity < 1:
         raise ValueError("a bin must hold at least one token")
@@ -94,16 +98,31 @@ def pack(items: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PIE
     cut = items.select("doc_id", "source", "cluster", F.posexplode(cuts).alias("piece", "first_token"), "n_tokens")
     pieces = keep(cut.withColumn("n_tokens", F.least(tokens - first_token, F.lit(capacity))), "pieces")
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
-    order = [("n_tokens", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "source", "cluster"))]
-
-    def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        shard = shard.drop_columns("shard").sort_by(order)
-        sized = [row for row in rows_of(shard.select(["n_tokens", "source", "cluster"])) if row[0]]
-        places = [(key[0].as_py() << _BIN_BITS | number, offset) for number, offset in best_fit(sized, capacity)]
-        bins, offsets = zip(*places, *[(None, None)] * (len(shard) - len(sized)))
-        with_bins = shard.append_column("bin_id", pa.array(bins, pa.int64()))
-        return with_bins.append_column("bin_offset", pa.array(offsets, pa.int64()))
-
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "piece"), F.lit(shards)))
     schema = pieces.schema.toNullable().add("bin_id", "long").add("bin_offset", "long")
-    return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
+    return dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity), schema)
+
+
+def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
+    first_bin = shard["shard"][0].as_py() << _BIN_BITS
+    ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
+    shard = shard.drop_columns("shard").sort_by([("n_tokens", "descending"), *ties])
+    items = [item for item in rows_of(shard.select(["n_tokens", "source", "cluster"])) if item[0]]
+    trials = (dict(zip(order, best_fit([items[row] for row in order], capacity))) for order in _orders(items, capacity))
+    places = min(trials, key=lambda trial: len({number for number, _ in trial.values()}))
+    unplaced = [None] * (len(shard) - len(items))
+    bins = pa.array([first_bin + places[row][0] for row in range(len(items))] + unplaced, pa.int64())
+    offsets = pa.array([places[row][1] for row in range(len(items))] + unplaced, pa.int64())
+    return shard.append_column("bin_id", bins).append_column("bin_offset", offsets)
+
+
+def _orders(items: Sequence[tuple], capacity: int) -> Iterator[list[int]]:
+    """Orders to try: longest first, but with a growing head start for the items that conflict with many others.
+
+    By length alone, the short items of a dominant source come last, when no bin with room can take them.
+    """
+    sources, clusters = (Counter(item[field] for item in items if item[field] is not None) for field in (1, 2))
+    conflicts = [(sources[source] + clusters[cluster]) / len(items) for _, source, cluster in items]
+    for weight in _CONFLICT_WEIGHTS:
+        urgency = [item[0] / capacity + weight * share for item, share in zip(items, conflicts)]
+        yield sorted(range(len(items)), key=urgency.__getitem__, reverse=True)
