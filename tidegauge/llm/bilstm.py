@@ -52,7 +52,7 @@ class BiLstm:
             weights[f"{direction}_input"] = random_weights(rng, width, 4 * units)
             weights[f"{direction}_state"] = random_weights(rng, units, 4 * units)
             weights[f"{direction}_bias"] = np.repeat(np.float32([0, 1, 0, 0]), units)
-        model, optimiser = cls(weights), Adam(weights, 0.015, steps)
+        model, optimiser = cls(weights), Adam(weights, 0.015, steps, decay=0.2)
         for _ in range(steps):
             chosen = rng.integers(len(sequences), size=batch_size)
             targets = np.concatenate([labels[row] for row in chosen])

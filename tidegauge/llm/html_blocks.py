@@ -30,6 +30,7 @@ _ENDS = {
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MODIFIER = re.compile(r"\b(has|with|without|no|and|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -81,8 +82,7 @@ class _BlockReader(HTMLParser):
         while is_block and (holder := self._open[-1][1].tag) in ("p", "head", *_ENDS.get(tag, ())):
             self.handle_endtag(holder)
         around, holder = self._open[-1]
-        names = _NAME_PART.findall(" ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES)) if values else ()
-        element = Element(tag, tuple(name.lower() for name in names), holder, is_hidden or around.is_hidden)
+        element = Element(tag, _names(tag, values), holder, is_hidden or around.is_hidden)
         if is_block and not element.is_hidden:
             self.end_block()
         if tag not in _VOID:
@@ -94,8 +94,6 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         while self._open_tags[tag]:
             element, holder = self._open[-1]
-            if element is holder and tag in _INLINE:
-                return
             if element is holder and not element.is_hidden:
                 self.end_block()
             self._open.pop()
@@ -119,10 +117,18 @@ class _BlockReader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
+def _names(tag: str, attributes: dict[str, str]) -> tuple[str, ...]:
+    """The words that say what an element is, without those that say what it has, as in `with-sidebar`."""
+    if not attributes or tag in ("html", "body"):
+        return ()
+    values = _MODIFIER.sub("", " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES))
+    return tuple(name.lower() for name in _NAME_PART.findall(values))
+
+
 def text_blocks(html: str) -> list[Block]:
     """All visible blocks in page order, with references decoded and each run of white space made one space."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_block()
     return reader.blocks

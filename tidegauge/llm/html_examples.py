@@ -39,20 +39,22 @@ _STOCK_PHRASES = {
     "footer": ("© All rights reserved.", "Privacy policy · Terms of use", "Copyright ©"),
 }
 
-_FURNITURE_TAGS = frozenset(tag for part, (tags, _) in _MARKUP.items() if part != "article" for tag in tags.split())
-_FURNITURE_NAMES = frozenset(name for part, (_, names) in _MARKUP.items() if part != "article" for name in names.split())
+_FURNITURE = [markup for part, markup in _MARKUP.items() if part != "article"]
+_FURNITURE_TAGS = frozenset(tag for tags, _ in _FURNITURE for tag in tags.split())
+_FURNITURE_NAMES = frozenset(name for _, names in _FURNITURE for name in names.split())
+_LISTS = [("ul", "li"), ("ol", "li"), ("table", "td"), ("blockquote", "p"), ("dl", "dd")]
 
 
 def label_by_markup(blocks: list[Block]) -> list[bool]:
     """Which blocks lie in an `article`, or else `main`, element and in nothing that is marked as furniture."""
     paths = [list(block.element.path()) for block in blocks]
     container = "article" if any(element.tag == "article" for path in paths for element in path) else "main"
-    return [any(element.tag == container for element in path) and not any(map(_is_furniture, path)) for path in paths]
+    return [any(element.tag == container for element in path) and not any(map(is_furniture, path)) for path in paths]
 
 
-def _is_furniture(element: Element) -> bool:
-    is_named = element.tag not in ("html", "body", "main") and not _FURNITURE_NAMES.isdisjoint(element.names)
-    return is_named or element.tag in _FURNITURE_TAGS
+def is_furniture(element: Element) -> bool:
+    """Whether the element's tag or names are among those commonly given to other parts than the article."""
+    return element.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(element.names)
 
 
 class LayoutSampler:
@@ -66,7 +68,7 @@ class LayoutSampler:
     def example(self) -> Example:
         """The blocks of a new page, and which of them belong to its article."""
         # A private-use character marks the article's blocks until they have been parsed.
-        mark = ""
+        mark = "\ue000"
         blocks = text_blocks(self.page(lambda text: mark + text))
         labels = [block.text.startswith(mark) for block in blocks]
         return [Block(block.text.removeprefix(mark), block.element, block.link_share) for block in blocks], labels
@@ -77,7 +79,7 @@ class LayoutSampler:
         self._explicit = rng.choice([0.0, 0.7, 1.0, 1.0, 1.0])
         middle = self._some("sidebar", "menu", "advert", chance=0.2) + self._article(main)
         middle += self._some("share", "advert", "comments", "form", "sidebar", chance=0.4)
-        if rng.random() < 0.4:
+        if rng.random() < 0.3:
             middle = self._part("article", middle) if self._explicit == 1 else self._plain(middle)
         body = self._some("notice", "header", "menu", "form", "advert", chance=0.5) + middle
         body += self._some("advert", "menu", "footer", "notice", chance=0.5)
@@ -92,7 +94,7 @@ class LayoutSampler:
             link = self._link() if rng.random() < 0.2 else ""
             parts.append(f"<{paragraph}>{main(self._text(1, 160))} {link}</{paragraph}>")
             if rng.random() < 0.25:
-                outer, inner = rng.choice([("ul", "li"), ("ol", "li"), ("table", "td"), ("blockquote", "p"), ("dl", "dd")])
+                outer, inner = rng.choice(_LISTS)
                 items = "".join(f"<{inner}>{main(self._text(1, 25))}</{inner}>" for _ in range(rng.randint(1, 4)))
                 parts.append(f"<{outer}>{'<tr>' * (outer == 'table')}{items}</{outer}>")
             if rng.random() < 0.25:
@@ -100,9 +102,10 @@ class LayoutSampler:
                 parts.append(f"<{tag}>{main(self._text(1, 20))}</{tag}>")
             if rng.random() < 0.05:
                 parts.append(main(self._text(1, 160)))
-            parts.append(self._some("advert", "share", "sidebar", "form", "notice", chance=0.03 * (self._explicit == 1)))
+            if self._explicit == 1:
+                parts.append(self._some("advert", "share", "sidebar", "form", "notice", chance=0.04))
         content = self._plain("".join(parts)) if rng.random() < 0.3 else "".join(parts)
-        return self._part("article", content + self._some("footer", "comments", chance=0.15 * (self._explicit == 1)))
+        return self._part("article", content + self._some("footer", "comments", chance=0.25 * (self._explicit == 1)))
 
     def _some(self, *parts: str, chance: float) -> str:
         return "".join(self._part(part, self._furniture(part)) for part in parts if self._rng.random() < chance)
@@ -119,15 +122,19 @@ class LayoutSampler:
             return listed
         if part == "header":
             return rng.choice([prose, f"<h1>{self._text(1, 4)}</h1>", f"<h1>{self._link()}</h1>"]) + listed
+        level = rng.choice(["h2", "h3", "h4"])
+        heading = f"<{level}>{stock or self._text(1, 4)}</{level}>" * (rng.random() < 0.6)
         if part == "comments":
-            return f"<h3>{stock or self._text(1, 3)}</h3>" + "".join(self._comment() for _ in range(rng.randint(1, 6)))
-        heading = f"<h3>{self._text(1, 4)}</h3>" * (part == "sidebar")
-        return heading + prose + rng.choice(["", listed if part in ("sidebar", "footer") else self._link()])
+            return heading + "".join(self._comment() for _ in range(rng.randint(1, 5)))
+        if part in ("sidebar", "footer"):
+            return heading * (part == "sidebar") + prose + rng.choice(["", listed])
+        return prose + rng.choice(["", self._link()])
 
     def _comment(self) -> str:
         tag = self._rng.choice(["div", "div", "li", "article"] if self._explicit == 1 else ["div", "li"])
         author = f"<div>{self._link()}</div>" * (self._explicit < 1 or self._rng.random() < 0.5)
-        return f"<{tag}>{author}<p>{self._text(2, 90)}</p></{tag}>"
+        comment = f"{author}<p>{self._text(2, 90)}</p>"
+        return f"<{tag}>{comment}</{tag}>" if author or self._rng.random() < 0.5 else comment
 
     def _part(self, part: str, content: str) -> str:
         rng, (tags, names) = self._rng, _MARKUP[part]
@@ -136,9 +143,10 @@ class LayoutSampler:
         if tags and rng.random() < 0.5:
             tag, name = rng.choice(tags.split()), rng.choice(["", "", self._nonsense(), rng.choice(names.split())])
         else:
-            tag, name = rng.choice(["div", "div", "section"]), rng.choice(names.split())
+            tag, name = rng.choice(["div", "div", "div", "section", "td"]), rng.choice(names.split())
             name += rng.choice(["", "", f" {self._nonsense()}", f"-{rng.choice(_LAYOUT_NAMES)}"])
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        element = f'<{tag} class="{name}">{content}</{tag}>'
+        return f"<table><tr>{element}</table>" if tag == "td" else element
 
     def _plain(self, content: str) -> str:
         name = self._rng.choice(["", self._nonsense(), self._rng.choice(_LAYOUT_NAMES)])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,53 +18,73 @@ from pyspark.sql import functions as F
 from tidegauge.llm.bilstm import BiLstm
 from tidegauge.llm.groups import in_loads
 from tidegauge.llm.html_blocks import Block, Element, text_blocks
-from tidegauge.llm.html_examples import LayoutSampler, label_by_markup
+from tidegauge.llm.html_examples import LayoutSampler, is_furniture, label_by_markup
 from tidegauge.llm.texts import batch_function, plain_words, utf8
 from tidegauge.llm.training import bounded_sample
 
 _PATH_SLOTS = 384
 _LEAF_SLOTS = 61
 _WORD_SLOTS = 64
+_MEASURES = 5
 _BLOCKS_PER_PASS = 4096
 
 
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
-    """A row per block: the hashed tags and names on its path, its own tag, its hashed words, and three measures."""
-    features = np.zeros((len(blocks), _PATH_SLOTS + _LEAF_SLOTS + _WORD_SLOTS + 3), np.float16)
+    """A row per block: the hashed tags and names on its path, its own tag, its hashed words, and a few measures.
+
+    The measures are its length, its share of links, whether it follows a sibling, and the shares of the page's blocks
+    and text that it has together with its siblings.
+    """
+    features = np.zeros((len(blocks), _PATH_SLOTS + _LEAF_SLOTS + _WORD_SLOTS + _MEASURES), np.float16)
     paths, leaves, words, measures = np.hsplit(features, np.cumsum([_PATH_SLOTS, _LEAF_SLOTS, _WORD_SLOTS]))
     known: dict[Element | None, frozenset[int]] = {None: frozenset()}
+    siblings, sibling_text = Counter(block.element.parent for block in blocks), Counter()
+    for block in blocks:
+        sibling_text[block.element.parent] += len(block.text)
+    page_text = sibling_text.total()
     for row, block in enumerate(blocks):
         paths[row, list(_path_slots(block.element, known))] = 1
         leaves[row, zlib.crc32(block.element.tag.encode()) % _LEAF_SLOTS] = 1
         hashes = np.fromiter(map(zlib.crc32, plain_words(block.text.encode())), np.int64)
         words[row] = np.bincount(hashes % _WORD_SLOTS, minlength=_WORD_SLOTS) / (len(hashes) + 3)
-        follows_sibling = row > 0 and blocks[row - 1].element.parent is block.element.parent
-        measures[row] = math.log1p(len(block.text)) / 2 - 2, 2 * block.link_share, follows_sibling
+        parent = block.element.parent
+        measures[row] = (
+            math.log1p(len(block.text)) / 2 - 2,
+            2 * block.link_share,
+            row > 0 and blocks[row - 1].element.parent is parent,
+            2 * siblings[parent] / len(blocks),
+            2 * sibling_text[parent] / page_text,
+        )
     return features
 
 
 def _path_slots(element: Element, known: dict[Element | None, frozenset[int]]) -> frozenset[int]:
-    """Two slots for each tag and name on the path, so that no two share both. `known` remembers visited elements."""
+    """Two slots for each tag and name on the path, so that no two share both. `known` remembers visited elements.
+
+    The many names of furniture also have one token in common, so that what is learned for one holds for all.
+    """
     unknown = []
     while element not in known:
         unknown.append(element)
         element = element.parent
     slots = known[element]
     for element in reversed(unknown):
-        hashes = [zlib.crc32(token.encode()) for token in (f"<{element.tag}>", *element.names)]
+        tokens = (f"<{element.tag}>", *element.names, *["(furniture)"] * is_furniture(element))
+        hashes = [zlib.crc32(token.encode()) for token in tokens]
         slots = known[element] = slots.union(part % _PATH_SLOTS for value in hashes for part in (value, value >> 16))
     return slots
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 100_000, layouts: int = 1200
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 100_000, layouts: int = 2000
 ) -> BiLstm:
     """Train on a sample of `pages` (`html`) and on `layouts` random pages made of its words (see `html_examples`).
 
     The sample is bounded: at most `max_pages` pages of at most `max_page_bytes`. An empty table leaves the layouts.
     """
     small = pages.select(utf8("html").alias("data")).where(F.length("data").between(1, max_page_bytes))
-    sample = [text_blocks(data.decode(errors="replace")) for (data,) in bounded_sample(small, max_pages, "data").collect()]
+    drawn = bounded_sample(small, max_pages, "data").collect()
+    sample = [text_blocks(row.data.decode(errors="replace")) for row in drawn]
     sampler = LayoutSampler([word for blocks in sample for block in blocks for word in block.text.split()])
     examples = [(blocks, label_by_markup(blocks)) for blocks in sample] + [sampler.example() for _ in range(layouts)]
     return BiLstm.fit(*zip(*((block_features(blocks), labels) for blocks, labels in examples if any(labels))))
