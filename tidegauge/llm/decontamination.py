@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -45,7 +46,7 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("1111011", "111010011")
 
     def __post_init__(self) -> None:
-        if not self.masks or not all(mask.strip("0") == mask and set(mask) | {"0"} == {"0", "1"} for mask in self.masks):
+        if not self.masks or not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
             raise ValueError("a mask consists of ones and zeros, and begins and ends with a one")
         if not 0 <= self.substitutions < self.window or self.reach + self.window > 63:
             raise ValueError("the window is too long, or has no word left that must agree")

@@ -51,7 +51,8 @@ def beside_group(
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows))))
     parts = salted.groupBy(key, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in figures.items()))
-    wholes = parts.withColumns({name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in figures.items()})
+    group = Window.partitionBy(key)
+    wholes = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in figures.items()})
     return salted.join(wholes, [key, "salt"]).drop("salt")
 
 

@@ -67,7 +67,8 @@ def drop_near_duplicates(
     """
     components = similarity_components(documents, shingle_words, percent)
     firsts = documents.join(components.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
-    turn, longest_first = unused_name("turn"), Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc(), "text")
+    turn = unused_name("turn")
+    longest_first = Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc(), "text")
     chosen = firsts.withColumn(turn, F.row_number().over(longest_first)).where(F.col(turn) == 1).drop(turn)
     return documents.where(F.col("doc_id").isNull()).unionByName(chosen)
 
@@ -153,10 +154,11 @@ class _Join:
             return elements.view(np.int64) if xxh3_128_digest(elements) == fingerprint else None
 
         shingles = row_function("array<long>", elements_of)("data", "fingerprint").alias("shingles")
-        return texts.join(candidates, "doc_id").select("doc_id", "n_shingles", shingles).dropna().dropDuplicates(["doc_id"])
+        sets = texts.join(candidates, "doc_id").select("doc_id", "n_shingles", shingles)
+        return sets.dropna().dropDuplicates(["doc_id"])
 
     def _largest_partners(self, sets: DataFrame) -> DataFrame:
-        """The size of the largest set that each could link with, if it shared all but the shingles that it alone has."""
+        """The size of the largest set that each could link with, by sharing all shingles that any other has."""
         percent = self._scheme.percent
         holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
         alone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where(F.col("holders") == 1)

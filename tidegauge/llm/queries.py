@@ -64,7 +64,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page, its record as read back from a web archive that stores each payload once."""
     archive = write_archive(read_table(spark, sf_dir, "pages"), session_folder(spark, "web_archive"))
-    return archive.records().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    records = archive.records()
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ def with_repeated_spans(
 ) -> DataFrame:
     """Add to documents (`doc_id`, `text`) the column `name`: the maximal runs of repeated bytes, in order.
 
-    A byte of the UTF-8 text is repeated if a string of `min_bytes` that covers it also starts anywhere else, in the same
-    text or another; no match crosses the end of a text. A span runs from `start` to before `end`, counted from 0.
+    A byte of the UTF-8 text is repeated if a string of `min_bytes` that covers it also starts anywhere else, in the
+    same text or another; no match crosses the end of a text. A span runs from `start` to before `end`, counted from 0.
 
     Every row is an occurrence, whatever its id, so a repeated row is a copy. Null, empty and shorter texts have no
     spans. Other columns pass through, and one that is already called `name` is replaced.

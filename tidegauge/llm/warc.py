@@ -137,8 +137,8 @@ def write_archive(
             entries = [(*ids, name, number, *span) for number, (_, held) in enumerate(bundle) for ids, span in held]
             yield record_batch(entries, _INDEX)
 
-    captures = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), utf8("html").alias("payload"))
-    captures = captures.withColumn("record_id", _record_id())
+    captures = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url"), utf8("html"))
+    captures = captures.toDF("page_id", "url", "payload").withColumn("record_id", _record_id())
     with workspace(spark, "warc") as save:
         digest = row_function("string", payload_digest)("payload").alias("payload_digest")
         digests = save(captures.select("record_id", "page_id", F.length("payload").alias("payload_bytes"), digest))
