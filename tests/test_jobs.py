@@ -151,7 +151,8 @@ def test_a_storage_error_in_one_job_is_raised(spark, tmp_path):
 
 
 def test_there_is_no_limit_to_the_number_of_definitions(spark, tmp_path):
-    definitions = [*(job_definition(f"draft {number}", output_mode=None) for number in range(600)), job_definition("last")]
+    definitions = [job_definition(f"draft {number}", output_mode=None) for number in range(600)]
+    definitions.append(job_definition("last"))
     tables = write_tables(tmp_path, txn_records=odd_tables()["txn_records"], job_settings=definitions)
     run = run_definitions(spark, tables)
     assert len(run.refused) == 600

@@ -65,7 +65,8 @@ def test_only_one_whole_json_object_is_readable(spark):
 
 
 # Made up for the test: pieces from which payloads that try to escape their wrapper are spliced.
-SPLICES = ['{"id":"a"}', '{"id":[1],"amount":"x"}', "{}", *'{}[],:" ', "],", '"content":[', '"x":[', '"id":', "1", "null"]
+SPLICES = ['{"id":"a"}', '{"id":[1],"amount":"x"}', "{}", *'{}[],:" ', "],"]
+SPLICES += ['"content":[', '"x":[', '"id":', "1", "null"]
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)

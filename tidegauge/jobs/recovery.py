@@ -25,11 +25,17 @@ class RecoverableProfile:
     """A stored profile of a landing's messages: `message_count`, `recovered_count` and exact `unique_ids`.
 
     Recovered records are logged with their partition and offset before they are merged. So a message is recovered
-    once however often the quarantine is replayed, and a run that stopped between the two steps is completed by the next.
+    once however often the quarantine is replayed, and the next run completes one that stopped between the two steps.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, landing: Landing, time_field: str, windows: Windows, groups: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        landing: Landing,
+        time_field: str,
+        windows: Windows,
+        groups: Sequence[str],
     ):
         self._landing = landing
         self._time_field = time_field

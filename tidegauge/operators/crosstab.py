@@ -61,7 +61,8 @@ def crosstab_wide(
         F.map_from_entries(F.collect_list(F.struct("column_label", "pair_count"))).alias("counts")
     )
     line_name, *names = _distinct_names([f"{rows}_{columns}", *labels])
-    in_order = F.transform(F.lit(labels).cast("array<string>"), lambda label: F.coalesce(F.col("counts")[label], F.lit(0)))
+    listed = F.lit(labels).cast("array<string>")
+    in_order = F.transform(listed, lambda label: F.coalesce(F.col("counts")[label], F.lit(0)))
     counts = (f"counts[{position}]" for position in range(len(labels)))
     return wide.withColumn("counts", in_order).selectExpr("line_label", *counts).toDF(line_name, *names)
 

@@ -95,7 +95,7 @@ def _by_distinct_records(events: DataFrame, profile: Profile) -> _Steps:
 
     def unfold(counted: DataFrame) -> DataFrame:
         starts = counted.selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_ROW})) AS _from")
-        return starts.selectExpr("*", f"explode(sequence(_from, least(_from + {_COPIES_PER_ROW - 1}, _copies))) AS _copy")
+        return starts.selectExpr("*", f"explode(sequence(_from, least(_from + {_COPIES_PER_ROW - 1}, _copies))) AS _n")
 
     fields = mentioned_fields(events.columns, metric_texts(profile))
     return _Steps({}, fields, [F.count("*").alias("_copies")], profile_aggregates(events, profile), unfold)

@@ -1,4 +1,4 @@
-"""The streaming job on archived messages instead of a broker. It takes the archives' sources, not a folder of tables."""
+"""The streaming job on archived messages instead of a broker. It takes sources, not a folder of tables."""
 
 from __future__ import annotations
 
@@ -23,4 +23,5 @@ def profile_archives(spark: SparkSession, archives: Sequence[Source]) -> DataFra
     jobs = [Job(f"archive_{number}", source, profile, Output("parquet")) for number, source in enumerate(archives)]
     runner = Runner({job.name: open_job(spark, fresh_run(spark, job)).flows[METRICS] for job in jobs})
     runner.run_available()
-    return union_all([runner.read(job.name).select(F.lit(job.source.format).alias("source_format"), "*") for job in jobs])
+    written = [runner.read(job.name).select(F.lit(job.source.format).alias("source_format"), "*") for job in jobs]
+    return union_all(written)

@@ -233,11 +233,11 @@ def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.read()
 
 
-_RECOVERED = rf"""(
+_ISO_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
+_RECOVERED = f"""(
     SELECT id, country, time_field IS NULL AS recovered,
            coalesce(time_field, make_timestamp(CASE WHEN micros BETWEEN 1 AND 99999999999999999 THEN micros END),
-                    CASE WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?'
-                                                         || '(Z|[+-]\d\d:\d\d)')
+                    CASE WHEN regexp_full_match(written, '{_ISO_TIME}')
                          THEN make_timestamp(epoch_us(try_cast(written AS TIMESTAMPTZ))) END) AS time_field
     FROM (SELECT *, {sql.json_integer("document", "timeField")} AS micros, document ->> '$.timeField' AS written
           FROM {sql.MESSAGES}))"""

@@ -2,8 +2,8 @@
 
 Batch `n` goes to a new folder `output_version=n/write_attempt=<writer>_<random>` and counts once that holds Spark's
 `_SUCCESS` marker. Nothing is ever overwritten. So a reader never sees half a write, a failed write leaves the last
-result intact, and a replayed batch is recognised by its number. An empty batch leaves no folder, unless it has a meaning
-of its own.
+result intact, and a replayed batch is recognised by its number. An empty batch leaves no folder, unless it has a
+meaning of its own.
 """
 
 from __future__ import annotations

@@ -48,7 +48,9 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def of_topics(records: DataFrame, topics: str | None) -> DataFrame:
     """The records of the given topics, which are separated by commas; all records if none is named."""
-    return records if topics is None else records.where(F.col("topic").isin([name.strip() for name in topics.split(",")]))
+    if topics is None:
+        return records
+    return records.where(F.col("topic").isin([name.strip() for name in topics.split(",")]))
 
 
 def load_topic(spark: SparkSession, source: Source, streaming: bool, checkpoint: str | None = None) -> DataFrame:
