@@ -6,6 +6,9 @@ the last return documents with the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ from tidegauge.llm.packing import pack_documents
 from tidegauge.llm.quality import keep_good_documents
 from tidegauge.llm.queries import quality_model
 from tidegauge.llm.suffix_dedup import remove_repeats
-from tidegauge.llm.workspace import keep, workspace
-from tidegauge.sources.tables import read_table
+from tidegauge.llm.workspace import Save, keep, workspace
+from tidegauge.session import build_session
+from tidegauge.sources.tables import read_table, table_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +59,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    *filters, (name, last) = STAGES
+    with workspace(spark, "corpus_pipeline") as save:
+        name, pack = STAGES[-1]
+        return keep(pack(spark, _cleaned(spark, sf_dir, save), sf_dir), name)
+
+
+def _cleaned(spark: SparkSession, sf_dir: str, save: Save) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = save(stage(spark, docs, sf_dir))
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write the cleaned `documents` of a corpus and their `placements` in sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the two results")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("corpus pipeline")
     with workspace(spark, "corpus_pipeline") as save:
-        for _, stage in filters:
-            docs = save(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir), name)
+        docs = _cleaned(spark, options.corpus, save)
+        docs.write.parquet(table_path(options.output, "documents"))
+        pack_sequences(spark, docs, options.corpus).write.parquet(table_path(options.output, "placements"))
+
+
+if __name__ == "__main__":
+    main()
