@@ -107,16 +107,19 @@ def _seed_rows(
 ) -> DataFrame:
     """A row per chosen seed: the text's other columns, `n_words`, and the `place`, `context` and hash of the `seed`."""
     labels, offsets = texts.drop("data").schema, seeds.offsets
-    label_names, around = labels.fieldNames(), np.arange(seeds.reach + seeds.window)
+    label_names, around = labels.fieldNames(), np.arange(-seeds.reach, seeds.window)
 
     def seeds_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         for row, (data,) in enumerate(rows_of(batch.select(["data"]))):
             tokens = hash_words(plain_words(data.decode(errors="replace").casefold().encode()))
             for ones in offsets:
                 hashes = hash_patterns(tokens, ones)
-                if len(places := choose(hashes)):
-                    padded = np.pad(tokens, (seeds.reach, seeds.window), constant_values=padding)
-                    context = padded[places[:, None] + around].ravel()
+                chosen = choose(hashes)
+                for start in range(0, len(chosen), _SEEDS_PER_BATCH):
+                    places = chosen[start : start + _SEEDS_PER_BATCH]
+                    nearby = (places[:, None] + around).ravel()
+                    is_inside = (nearby >= 0) & (nearby < len(tokens))
+                    context = np.where(is_inside, tokens.take(nearby, mode="clip"), padding)
                     yield np.full_like(places, row), np.full_like(places, len(tokens)), places, context, hashes[places]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,7 +73,9 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[bytes], np.ndarray], expect
             owners, keys = zip(*load)
             yield _packed_by_shard(np.concatenate(keys), np.repeat(owners, [len(own) for own in keys]), shards)
 
-    packed = texts.select("owner", "data").mapInArrow(scatter, "shard long, keys binary, owners binary, crowded binary")
+    # What is crowded depends on the order of rows, and a task that is run again must deal out its keys alike.
+    ordered = texts.select("owner", "data").sortWithinPartitions("owner", "data")
+    packed = ordered.mapInArrow(scatter, "shard long, keys binary, owners binary, crowded binary")
     return packed.groupBy("shard").applyInArrow(_shared_in_shard, "owner long, key long, company long")
 
 
