@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,12 +20,13 @@ from tidegauge.llm.queries import near_duplicate_components
 def components_by_brute_force(texts, size, percent):
     tokens = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(row[at : at + size]) for at in range(max(len(row) - size + 1, 1)) if row} for row in tokens]
-    components = list(range(len(texts)))
+    components, links = list(range(len(texts))), Counter()
     for left, right in itertools.combinations(range(len(texts)), 2):
         if sets[left] and 100 * len(sets[left] & sets[right]) >= percent * len(sets[left] | sets[right]):
+            links.update((left, right))
             kept, merged = sorted((components[left], components[right]))
             components = [kept if component == merged else component for component in components]
-    return [(number, len(own), component) for number, (own, component) in enumerate(zip(sets, components))]
+    return [(number, len(sets[number]), components[number], links[number]) for number in range(len(texts))]
 
 
 def crowded_texts(seed):
@@ -55,13 +57,13 @@ def test_sets_just_at_the_threshold_share_a_signature(common, percent, shape, da
 def test_the_query_equals_brute_force(spark, tmp_path):
     texts = crowded_texts(0)
     found = near_duplicate_components(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
-    assert_rows(found, components_by_brute_force(texts, 3, 90))
+    assert_rows(found, [row[:3] for row in components_by_brute_force(texts, 3, 90)])
 
 
 @pytest.mark.parametrize(("size", "percent"), [(5, 80), (4, 55)])
-def test_components_equal_brute_force_when_groups_are_cut_into_many_tiles(spark, size, percent):
+def test_components_and_links_equal_brute_force_when_groups_are_cut_into_many_tiles(spark, size, percent):
     texts = crowded_texts(percent)
-    found = similarity_components(documents(spark, texts), size, percent, shingles_per_block=1500)
+    found = similarity_components(documents(spark, texts), size, percent, count_links=True, shingles_per_block=1500)
     assert_rows(found, components_by_brute_force(texts, size, percent))
 
 

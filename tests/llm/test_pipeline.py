@@ -62,3 +62,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert_rows(query(spark, write_corpus(tmp_path)), [])
+
+
+def test_the_command_line_writes_the_documents_and_their_placements(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:])
+    item = prose(random.Random(1), 20)
+    tables = write_corpus(tmp_path, documents=[(1, "two words"), (2, item)], benchmark=[(1, item)])
+    corpus_pipeline.main([tables, f"{tmp_path}/out"], spark)
+    assert_rows(read_table(spark, f"{tmp_path}/out", "documents").select("doc_id", "text"), [(1, "two words")])
+    assert_rows(read_table(spark, f"{tmp_path}/out", "placements").select("doc_id", "n_tokens"), [(1, 2)])

@@ -43,7 +43,7 @@ def test_the_smallest_id_of_equal_payloads_is_the_response(spark, pages, tmp_pat
         payload, first = (html or "").encode(), min(other for other, _, same in pages if (same or "") == (html or ""))
         kind = ("response", None) if first == page_id else ("revisit", first)
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
-    assert_rows(archived_pages(spark, write_corpus(tmp_path, pages=pages)).drop("record_id"), expected)
+    assert_rows(archived_pages(spark, write_corpus(tmp_path, pages=pages)), expected)
 
 
 def test_every_page_comes_back_whole_also_through_a_revisit(archive, pages):

@@ -7,15 +7,13 @@
 4. Each bucket's members are compared with its leader, which joins a group of near copies at a cost linear in its size.
 5. Members still outside their leader's component are compared with all its other followers, so no link is lost.
 
-Comparisons run in tiles of bounded size and return spanning links only: pairs never become rows.
+Comparisons run in tiles of bounded size and return spanning links only (see `set_tiles`).
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -23,18 +21,19 @@ from tidegauge.llm.components import connected_components
 from tidegauge.llm.groups import beside_group, shared_keys
 from tidegauge.llm.partenum import PartEnum, shingle_set
 from tidegauge.llm.rows import unused_name
+from tidegauge.llm.set_tiles import SHINGLES_PER_BLOCK, SetTiles
 from tidegauge.llm.texts import row_function, utf8
 from tidegauge.llm.workspace import Save, keep, workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-SHINGLES_PER_BLOCK = 1 << 17
 
 
 def similarity_components(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
+    count_links: bool = False,
     shingles_per_block: int = SHINGLES_PER_BLOCK,
 ) -> DataFrame:
     """For each row of documents (`doc_id`, `text`): `doc_id`, `n_shingles` and `component_id`.
@@ -43,19 +42,28 @@ def similarity_components(
     component is the smallest id reachable over links. A null or wordless text has an empty set and links with nothing.
     A row without an id takes no part and has a null component. Rows that share an id are one document, which links by
     the largest of their sets. Other columns are ignored.
+
+    `count_links` adds `n_links`, the number of other documents that each links with. Unlike the components, that takes
+    a comparison of all distinct sets within a component.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
     with workspace(documents.sparkSession, "jaccard_join") as save:
-        join = _Join(shingle_words, PartEnum(percent), shingles_per_block, save)
-        sets = save(join.describe_sets(texts))
-        copies = save(_with_representatives(sets))
+        search = _CandidateSearch(shingle_words, PartEnum(percent), save)
+        described = save(search.describe_sets(texts))
+        copies = save(_with_representatives(described))
         representatives = copies.where(F.col("doc_id") == F.col("component"))
-        roots = join.roots(texts, representatives, join.buckets(texts, sets, representatives))
-        components = sets.join(_relabelled(copies, roots).select("doc_id", "component"), "doc_id", "left")
-        component_id = F.coalesce("component", "doc_id").alias("component_id")
-        return keep(components.select("doc_id", "n_shingles", component_id), "similarity_components")
+        buckets = search.buckets(texts, described, representatives)
+        sets = save(search.sets_of(texts, representatives.join(buckets, "doc_id", "left_semi")))
+        circles = save(_circles(save(buckets.join(search.largest_partners(sets), "doc_id"))))
+        tiles = SetTiles(sets, percent, shingles_per_block)
+        roots = _roots(circles, tiles, save)
+        found = described.join(_relabelled(copies, roots).select("doc_id", "component"), "doc_id", "left")
+        found = found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        if count_links:
+            found = found.join(_link_counts(copies, roots, tiles), "doc_id", "left").fillna({"n_links": 0})
+        return keep(found, "similarity_components")
 
 
 def drop_near_duplicates(
@@ -74,10 +82,11 @@ def drop_near_duplicates(
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
-    """One row per document that can link, with the smallest id of the same set as its `component`."""
+    """One row per document that can link, with the number of its set's `copies` and their first as `component`."""
     linkable = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     per_id = linkable.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "fingerprint")).alias("set"))
-    return beside_group(per_id.select("doc_id", "set.*"), "fingerprint", "doc_id", component=(F.min, "doc_id"))
+    figures = {"component": (F.min, "doc_id"), "copies": (F.sum, F.lit(1))}
+    return beside_group(per_id.select("doc_id", "set.*"), "fingerprint", "doc_id", **figures)
 
 
 def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -87,11 +96,11 @@ def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return spread.withColumn("component", F.coalesce("new_root", "component")).select(*rows.columns)
 
 
-class _Join:
-    """The steps of one join, with its parameters and its workspace."""
+class _CandidateSearch:
+    """The steps that lead from texts to the sets which have to be compared."""
 
-    def __init__(self, words: int, scheme: PartEnum, block_size: int, save: Save):
-        self._words, self._scheme, self._block_size, self._save = words, scheme, block_size, save
+    def __init__(self, words: int, scheme: PartEnum, save: Save):
+        self._words, self._scheme, self._save = words, scheme, save
 
     def describe_sets(self, texts: DataFrame) -> DataFrame:
         """The size and a 128-bit fingerprint of each row's set."""
@@ -104,13 +113,13 @@ class _Join:
         described = row_function("struct<n_shingles: long, fingerprint: binary>", describe)("data")
         return texts.select("doc_id", described.alias("set")).select("doc_id", "set.*")
 
-    def buckets(self, texts: DataFrame, sets: DataFrame, representatives: DataFrame) -> DataFrame:
+    def buckets(self, texts: DataFrame, described: DataFrame, representatives: DataFrame) -> DataFrame:
         """Rows (`doc_id`, `bucket`) such that any two linked representatives share a bucket.
 
         Signatures with the same owners make one bucket, whose weight is their number.
         """
         words, scheme = self._words, self._scheme
-        count, shingles = sets.agg(F.count("*"), F.sum("n_shingles")).first()
+        count, shingles = described.agg(F.count("*"), F.sum("n_shingles")).first()
         shared = shared_keys(
             texts.where(F.col("doc_id").isNotNull()).withColumnRenamed("doc_id", "owner"),
             lambda data: scheme.signatures(shingle_set(data, words)),
@@ -122,22 +131,6 @@ class _Join:
         represented = self._save(weighted.join(representatives.select("doc_id", "n_shingles"), "doc_id"))
         return self._save(self._rarest(represented))
 
-    def roots(self, texts: DataFrame, representatives: DataFrame, buckets: DataFrame) -> DataFrame:
-        """Rows (`doc_id`, `component`) for the representatives that may have a link."""
-        save = self._save
-        sets = save(self._sets_of(texts, representatives.join(buckets, "doc_id", "left_semi")))
-        circles = save(_circles(save(buckets.join(self._largest_partners(sets), "doc_id"))))
-        is_leader = F.col("doc_id") == F.col("leader")
-
-        to_leaders = self._links(circles.withColumn("probes", is_leader), sets)
-        circles = save(_relabelled(circles, connected_components(to_leaders, save)))
-
-        led = beside_group(circles, "leader", "doc_id", led_into=(F.max, F.when(is_leader, F.col("component"))))
-        sides = F.when(F.col("component") != F.col("led_into"), F.lit([True, False])).otherwise(F.lit([False]))
-        among_followers = self._links(save(led.where(~is_leader).withColumn("probes", F.explode(sides))), sets)
-        members = circles.select("doc_id", "component").distinct()
-        return save(_relabelled(members, connected_components(among_followers, save)))
-
     def _rarest(self, buckets: DataFrame) -> DataFrame:
         """Prefix filtering: in one order for all, the rarest signature that two partners share is kept by both."""
         shared = beside_group(buckets, "bucket", "doc_id", members=(F.sum, F.lit(1))).where(F.col("members") > 1)
@@ -146,7 +139,8 @@ class _Join:
         least_shared = self._scheme.least_shared(F.col("band"), F.col("n_shingles"))
         return passed.where(F.col("passed") >= least_shared).select("doc_id", "bucket")
 
-    def _sets_of(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    def sets_of(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The `shingles` of each candidate, from that row of its id which has its fingerprint."""
         words = self._words
 
         def elements_of(data: bytes, fingerprint: bytes) -> np.ndarray | None:
@@ -157,7 +151,7 @@ class _Join:
         sets = texts.join(candidates, "doc_id").select("doc_id", "n_shingles", shingles)
         return sets.dropna().dropDuplicates(["doc_id"])
 
-    def _largest_partners(self, sets: DataFrame) -> DataFrame:
+    def largest_partners(self, sets: DataFrame) -> DataFrame:
         """The size of the largest set that each could link with, by sharing all shingles that any other has."""
         percent = self._scheme.percent
         holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
@@ -168,27 +162,6 @@ class _Join:
         largest = (F.floor(common * (100 + percent) / percent) - size).alias("largest_partner")
         return sizes.where(100 * common >= percent * size).select("doc_id", size, largest)
 
-    def _links(self, circles: DataFrame, sets: DataFrame) -> DataFrame:
-        """Links between components, from comparing the rows of each circle that `probes` marks with its other rows."""
-        probes, percent = F.col("probes"), self._scheme.percent
-        sized = beside_group(
-            circles,
-            "leader",
-            "doc_id",
-            probing=(F.sum, F.when(probes, F.col("n_shingles"))),
-            probed=(F.sum, F.when(~probes, F.col("n_shingles"))),
-        ).dropna(subset=["probing", "probed"])
-
-        def blocks(side: Column) -> Column:
-            return F.ceil(F.when(side, F.col("probing")).otherwise(F.col("probed")) / self._block_size)
-
-        own, other = F.pmod(F.xxhash64("doc_id"), blocks(probes)), F.col("other")
-        copied = sized.join(sets.select("doc_id", "shingles"), "doc_id")
-        copied = copied.withColumn("other", F.explode(F.sequence(F.lit(0), blocks(~probes) - 1)))
-        tile = F.when(probes, own * blocks(~probes) + other).otherwise(other * blocks(probes) + own)
-        tiles = copied.select("leader", tile.alias("tile"), "probes", "component", "shingles").groupBy("leader", "tile")
-        return tiles.applyInArrow(lambda rows: _spanning_links(rows, percent), "component long, other long")
-
 
 def _circles(buckets: DataFrame) -> DataFrame:
     """Each leader with itself and the members of all buckets that it leads.
@@ -204,18 +177,22 @@ def _circles(buckets: DataFrame) -> DataFrame:
     return circles.withColumn("component", F.col("doc_id"))
 
 
-def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare each probing set with all sets of the tile, and report only links that join two components."""
-    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    vocabulary, elements = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
-    components, links = tile["component"].to_numpy().copy(), []
-    for row in np.flatnonzero(tile["probes"].to_numpy()):
-        present = np.zeros(len(vocabulary), np.int32)
-        present[elements[starts[row] : starts[row] + sizes[row]]] = 1
-        common = np.add.reduceat(present[elements], starts, dtype=np.int64)
-        is_linked = 100 * common >= percent * (sizes + sizes[row] - common)
-        joined = np.unique(components[is_linked & (components != components[row])])
-        links += [(components[row], other) for other in joined]
-        components[np.isin(components, joined)] = components[row]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["component", "other"])
+def _roots(circles: DataFrame, tiles: SetTiles, save: Save) -> DataFrame:
+    """Rows (`doc_id`, `component`) for the members of circles, after all links within circles have been followed."""
+    is_leader = F.col("doc_id") == F.col("leader")
+    to_leaders = tiles.spanning_links(circles.withColumn("probes", is_leader), "leader")
+    circles = save(_relabelled(circles, connected_components(to_leaders, save)))
+
+    led = beside_group(circles, "leader", "doc_id", led_into=(F.max, F.when(is_leader, F.col("component"))))
+    sides = F.when(F.col("component") != F.col("led_into"), F.lit([True, False])).otherwise(F.lit([False]))
+    among_followers = tiles.spanning_links(save(led.where(~is_leader).withColumn("probes", F.explode(sides))), "leader")
+    members = circles.select("doc_id", "component").distinct()
+    return save(_relabelled(members, connected_components(among_followers, save)))
+
+
+def _link_counts(copies: DataFrame, roots: DataFrame, tiles: SetTiles) -> DataFrame:
+    """Each document's `n_links`. All its links lie in its component, and a linked set counts once per copy."""
+    members = roots.join(copies.drop("component"), "doc_id").withColumn("probes", F.explode(F.lit([True, False])))
+    reached = copies.join(tiles.linked_copies(members, "component"), "doc_id", "left")
+    per_set = beside_group(reached, "component", "doc_id", reached=(F.max, F.coalesce("linked_copies", "copies")))
+    return per_set.select("doc_id", (F.col("reached") - 1).alias("n_links"))

@@ -42,6 +42,24 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, strlen(digits) // 2 AS n_bytes FROM documents),
+     stretches AS (SELECT doc_id, base, substr(digits, 2 * base + 1, 2 * (100 + 199)) AS stretch
+                   FROM (SELECT *, unnest(range(0, n_bytes, 100)) AS base FROM texts)),
+     windows AS (SELECT doc_id, base + step AS start, md5_number(substr(stretch, 2 * step + 1, 400)) AS content
+                 FROM (SELECT *, unnest(range(strlen(stretch) // 2 - 199)) AS step FROM stretches)),
+     cuts AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY content) > 1
+              UNION ALL SELECT doc_id, n_bytes FROM texts),
+     gaps AS (SELECT *, lag(start + 200) OVER (PARTITION BY doc_id ORDER BY start) AS resume FROM cuts
+              QUALIFY resume IS NULL OR resume < start),
+     kept AS (SELECT *, substr(digits, 2 * coalesce(resume, 0) + 1, 2 * (start - coalesce(resume, 0))) AS piece
+              FROM gaps JOIN texts USING (doc_id))
+SELECT doc_id, n_bytes, (n_bytes - sum(strlen(piece)) // 2)::BIGINT AS n_removed,
+       count(*) FILTER (start < n_bytes) AS n_spans, sha256(unhex(string_agg(piece, '' ORDER BY start))) AS kept_sha256
+FROM kept GROUP BY doc_id, n_bytes
+"""
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, whether 11 of some 13 consecutive words agree with a benchmark item, with which, and where."""
     marked = with_benchmark_overlaps(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
@@ -64,8 +82,18 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page, its record as read back from a web archive that stores each payload once."""
     archive = write_archive(read_table(spark, sf_dir, "pages"), session_folder(spark, "web_archive"))
-    records = archive.records()
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    return archive.records().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
+                               (('0x' || substr(digest, n // 8 * 10 + 1, 10))::BIGINT >> (35 - n % 8 * 5)) % 32 + 1, 1)
+                        FOR n IN range(32)], '') AS payload_digest,
+       if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digest,
+             min(page_id) OVER (PARTITION BY payload) AS first_id FROM pages)
+"""
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,3 +153,25 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of three-word shingles and its component under a similarity of 0.9."""
     return similarity_components(read_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)
+
+
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE
+    texts AS (SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                          'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+              FROM documents),
+    words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+              FROM texts),
+    shingles AS (SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS shingle
+                 FROM words WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+                 QUALIFY place <= greatest(n_words - 2, 1)),
+    sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+    links AS MATERIALIZED (
+        SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+        HAVING 100 * count(*) >= 90 * (a.n_shingles + b.n_shingles - count(*))),
+    reach AS (SELECT doc_id, doc_id AS origin FROM texts
+              UNION SELECT other, origin FROM reach JOIN links USING (doc_id) WHERE origin < other)
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
