@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidegauge.llm.groups import beside_group
 
 SHINGLES_PER_BLOCK = 1 << 17
+SETS_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,8 @@ class SetTiles:
     """Compares members of groups by their `sets` (`doc_id`, `shingles`); they link from a similarity of `percent`.
 
     Members are rows (`doc_id`, `n_shingles`, `probes`). Those that `probes` marks are compared with the others of their
-    group. Both sides are cut into blocks of about `block_size` shingles, and a task holds one block of each at a time.
+    group. Both sides are cut into blocks of about `block_size` shingles or `SETS_PER_BLOCK` sets, whichever is less, and
+    a task holds one block of each at a time. The first bounds its memory, and both together its time.
     """
 
     sets: DataFrame
@@ -42,7 +44,7 @@ class SetTiles:
         return sums.groupBy("doc_id").agg(F.sum("copies").alias("linked_copies"))
 
     def _tiles(self, members: DataFrame, group: str, value: str) -> GroupedData:
-        probes, size = F.col("probes"), F.col("n_shingles")
+        probes, size = F.col("probes"), F.greatest("n_shingles", F.lit(self.block_size / SETS_PER_BLOCK))
         sides = {"probing": (F.sum, F.when(probes, size)), "probed": (F.sum, F.when(~probes, size))}
         sized = beside_group(members, group, "doc_id", **sides).dropna(subset=list(sides))
 
