@@ -41,12 +41,13 @@ _MODULES = (
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every function that takes just a session and the folder of tables, by its name."""
+    """Every public function that takes just a session and the folder of tables, by its name."""
     return {
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
     }
