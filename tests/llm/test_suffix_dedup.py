@@ -94,4 +94,6 @@ def test_removal_keeps_whole_characters_other_columns_and_rows_without_a_unique_
     rows += [(7, "another text under the same id", 4), (8, None, 5), (9, "", 6), (10, f"\n{passage}\t", 7)]
     odd = frame(spark, "doc_id long, text string, spans int", rows).selectExpr("*", "0 AS owner", "1 AS `a.b`")
     expected = [(None, "one !", 1), (None, "two,?", 2), *rows[4:7]]
-    assert_rows(remove_repeats(odd, 20), [(*row, 0, 1) for row in expected])
+    cleaned = remove_repeats(odd, 20)
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert_rows(cleaned, [(*row, 0, 1) for row in expected])

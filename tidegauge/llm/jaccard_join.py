@@ -22,7 +22,7 @@ from tidegauge.llm.groups import beside_group, shared_keys
 from tidegauge.llm.partenum import PartEnum, shingle_set
 from tidegauge.llm.rows import unused_name
 from tidegauge.llm.set_tiles import SHINGLES_PER_BLOCK, SetTiles
-from tidegauge.llm.texts import row_function, utf8
+from tidegauge.llm.texts import evaluated_once, row_function, utf8
 from tidegauge.llm.workspace import Save, keep, workspace
 
 SHINGLE_WORDS = 5
@@ -147,7 +147,7 @@ class _CandidateSearch:
             elements = shingle_set(data, words)
             return elements.view(np.int64) if xxh3_128_digest(elements) == fingerprint else None
 
-        shingles = row_function("array<long>", elements_of)("data", "fingerprint").alias("shingles")
+        shingles = evaluated_once(row_function("array<long>", elements_of)("data", "fingerprint")).alias("shingles")
         sets = texts.join(candidates, "doc_id").select("doc_id", "n_shingles", shingles)
         return sets.dropna().dropDuplicates(["doc_id"])
 

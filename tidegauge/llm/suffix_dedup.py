@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tidegauge.llm.groups import shared_keys
 from tidegauge.llm.rows import ROW_KEY, attach, keyed_texts, unused_name
 from tidegauge.llm.suffix_sort import WindowShape
-from tidegauge.llm.texts import record_batch, row_function, rows_of, utf8
+from tidegauge.llm.texts import evaluated_once, record_batch, row_function, rows_of, utf8
 from tidegauge.llm.training import bounded_sample
 from tidegauge.llm.workspace import keep, workspace
 
@@ -92,7 +92,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> D
     is_cut = F.size(spans) > 0
     remainder = row_function("string", _remaining_text)(F.when(is_cut, utf8("text")), spans)
     marked = with_repeated_spans(documents, min_bytes, spans)
-    cut = marked.withColumn("text", F.when(is_cut, remainder).otherwise(F.col("text")))
+    cut = marked.withColumn("text", evaluated_once(F.when(is_cut, remainder).otherwise(F.col("text"))))
     return cut.where(~is_cut | F.col("text").isNotNull()).drop(spans)
 
 

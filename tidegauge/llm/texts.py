@@ -49,6 +49,11 @@ def row_function(returns: str, compute: Callable) -> Callable[..., Column]:
     return batch_function(returns, lambda *columns: list(map(compute, *columns)))
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value behind a generator. Catalyst would copy it into a later filter, which takes a second Python worker."""
+    return F.explode_outer(F.array(value))
+
+
 def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     """The rows of an Arrow batch as tuples, converted a few at a time."""
     for start in range(0, batch.num_rows, ROWS_PER_CALL):
