@@ -21,7 +21,7 @@ from tidegauge.functions.json_objects import LOSSLESS_JSON
 from tidegauge.functions.nested import map_scalars
 from tidegauge.operators.messages import decode_messages, encode_message
 from tidegauge.record_types import RecordType
-from tidegauge.sinks.base import BatchSink, drain
+from tidegauge.sinks.base import BatchSink
 from tidegauge.sinks.files import FileFormat
 from tidegauge.sinks.versions import VERSION, ChangeLog, Snapshot
 from tidegauge.storage import SharedPath
@@ -143,25 +143,22 @@ class IndexWithBacklog(BatchSink):
         return self._backlog.next_version()
 
     def write(self, rows: DataFrame, version: int) -> None:
-        if not index_is_reachable(self._spark, self._options):
+        if index_is_reachable(self._spark, self._options):
+            self._send_backlog()
+            self._index.write(rows, version)
+        else:
             log.warning("No index is reachable at %s; batch %d waits in files", self._options["es.nodes"], version)
             self._backlog.write(rows, version)
-        elif self._send_backlog() == version:
-            drain(rows)
-        else:
-            self._index.write(rows, version)
 
     def read(self) -> DataFrame:
         """The documents that are still waiting."""
         return self._backlog.documents(self._last_sent()).drop(DOC_ID, "_target", "_document")
 
-    def _send_backlog(self) -> int | None:
-        """Send what is waiting, and return the number of the latest batch that ever had to wait."""
+    def _send_backlog(self) -> None:
         latest, sent = max(self._backlog.versions(), default=None), self._last_sent()
         if latest is not None and latest != sent:
             self._index.write(self._backlog.documents(sent).drop("_target", "_document"), latest)
             SharedPath(self._spark, f"{self._markers}/through={latest}").write_text("")
-        return latest
 
     def _last_sent(self) -> int | None:
         numbers = (marker.rpartition("=")[2] for marker in SharedPath(self._spark, self._markers).glob("through=*"))

@@ -57,7 +57,6 @@ class Flow:
     def start(self, available_now: bool = False) -> StreamingQuery:
         """Start from the checkpoint, either on the trigger's timer or just for the input that is there now."""
         spark = self.rows.sparkSession
-        Checkpoint(spark, self.checkpoint).remember(self.state_settings)
         writer = self.rows.writeStream.outputMode(self.mode).option("checkpointLocation", self.checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -133,6 +132,7 @@ class Runner:
         try:
             for name, flow in self.flows.items():
                 queries[name] = flow.start(available_now)
+                Checkpoint(flow.rows.sparkSession, flow.checkpoint).remember(flow.state_settings)
             yield queries
         finally:
             for query in queries.values():
