@@ -90,16 +90,23 @@ def _packed_by_shard(keys: np.ndarray, owners: np.ndarray, shards: int) -> pa.Re
     by_shard = np.argsort(shard, kind="stable")
     starts, sizes = runs(shard[by_shard])
     columns = {"shard": pa.array(shard[by_shard][starts], pa.int64())}
-    for name, values in (("keys", keys[by_shard]), ("owners", owners[by_shard]), ("crowded", crowded[by_shard])):
-        columns[name] = pa.array([values[at : at + size].tobytes() for at, size in zip(starts, sizes)], pa.binary())
+    steps = np.diff(owners[by_shard], prepend=0)
+    steps[starts] = owners[by_shard][starts]
+    # Owners ascend, so the steps between them are small. Written byte plane by byte plane, they compress well.
+    packed = {"keys": keys[by_shard], "owners": steps.view(np.uint8).reshape(-1, 8), "crowded": crowded[by_shard]}
+    for name, values in packed.items():
+        columns[name] = pa.array([values[at : at + size].tobytes("F") for at, size in zip(starts, sizes)], pa.binary())
     return pa.record_batch(columns)
 
 
+def _unpacked_owners(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).ravel("F").view(np.int64).cumsum()
+
+
 def _shared_in_shard(shard: pa.Table) -> pa.Table:
-    keys, owners, crowded = (
-        np.frombuffer(b"".join(shard[name].to_pylist()), kind)
-        for name, kind in (("keys", np.int64), ("owners", np.int64), ("crowded", bool))
-    )
+    keys = np.frombuffer(b"".join(shard["keys"].to_pylist()), np.int64)
+    crowded = np.frombuffer(b"".join(shard["crowded"].to_pylist()), bool)
+    owners = np.concatenate([_unpacked_owners(planes) for planes in shard["owners"].to_pylist()])
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     starts, sizes = runs(keys)
