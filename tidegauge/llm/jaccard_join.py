@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 from tidegauge.llm.components import connected_components
 from tidegauge.llm.groups import beside_group, shared_keys
 from tidegauge.llm.partenum import PartEnum, shingle_set
-from tidegauge.llm.rows import unused_name
+from tidegauge.llm.rows import beside_texts, unused_name
 from tidegauge.llm.set_tiles import SHINGLES_PER_BLOCK, SetTiles
 from tidegauge.llm.texts import evaluated_once, row_function, utf8
 from tidegauge.llm.workspace import Save, keep, workspace
@@ -74,7 +74,8 @@ def drop_near_duplicates(
     Of rows that share this id the one with the longest text stays, or the first by text. Rows without an id all stay.
     """
     components = similarity_components(documents, shingle_words, percent)
-    firsts = documents.join(components.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
+    first_ids = components.where(F.col("doc_id") == F.col("component_id"))
+    firsts = documents.join(beside_texts(first_ids), "doc_id", "left_semi")
     turn = unused_name("turn")
     longest_first = Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc(), "text")
     chosen = firsts.withColumn(turn, F.row_number().over(longest_first)).where(F.col(turn) == 1).drop(turn)
@@ -148,7 +149,7 @@ class _CandidateSearch:
             return elements.view(np.int64) if xxh3_128_digest(elements) == fingerprint else None
 
         shingles = evaluated_once(row_function("array<long>", elements_of)("data", "fingerprint")).alias("shingles")
-        sets = texts.join(candidates, "doc_id").select("doc_id", "n_shingles", shingles)
+        sets = texts.join(beside_texts(candidates), "doc_id").select("doc_id", "n_shingles", shingles)
         return sets.dropna().dropDuplicates(["doc_id"])
 
     def largest_partners(self, sets: DataFrame) -> DataFrame:

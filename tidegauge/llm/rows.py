@@ -38,3 +38,11 @@ def attach(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 def unused_name(label: str) -> str:
     """A name for a working column that clashes with no column of the input."""
     return f"{label}_{uuid.uuid4().hex}"
+
+
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts that grows with the corpus.
+
+    It is hashed partition by partition at every size. The texts then stream past it and are never sorted or spilled.
+    """
+    return findings.hint("shuffle_hash")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidegauge.llm.groups import shared_keys
-from tidegauge.llm.rows import ROW_KEY, attach, keyed_texts, unused_name
+from tidegauge.llm.rows import ROW_KEY, attach, beside_texts, keyed_texts, unused_name
 from tidegauge.llm.suffix_sort import WindowShape
 from tidegauge.llm.texts import evaluated_once, record_batch, row_function, rows_of, utf8
 from tidegauge.llm.training import bounded_sample
@@ -75,7 +75,7 @@ def with_repeated_spans(
             bundles = _narrowed(work.where(is_bundle), shape)
         merge = row_function("array<struct<start: long, end: long>>", _merged)
         per_text = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias(name))
-        return attach(documents, keep(per_text.withColumn(name, merge(name)), "repeated_spans"), name)
+        return attach(documents, beside_texts(keep(per_text.withColumn(name, merge(name)), "repeated_spans")), name)
 
 
 def kept_bytes(text: str = "text", spans: str = "spans") -> Column:
@@ -156,7 +156,7 @@ def _candidate_bundles(texts: DataFrame, shape: WindowShape) -> DataFrame:
 
     size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     shared = shared_keys(texts, keys_at_most_twice, 2 * size / shape.width)
-    wanted = texts.join(shared.groupBy("owner").agg(F.collect_set("key").alias("keys")), "owner")
+    wanted = texts.join(beside_texts(shared.groupBy("owner").agg(F.collect_set("key").alias("keys"))), "owner")
     return wanted.select(*ROW_KEY, "data", "keys").mapInArrow(cut_out, from_arrow_schema(_WORK))
 
 
