@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.helpers import frame
 from tidegauge.llm.components import connected_components
-from tidegauge.llm.groups import _packed_by_shard, beside_group, shared_keys
+from tidegauge.llm.groups import beside_group
+from tidegauge.llm.shared_keys import _PARCELS, _parcels, _shared_in_shard, shared_keys
+from tidegauge.llm.texts import record_batch, rows_of
 from tidegauge.llm.training import bounded_sample
 from tidegauge.llm.workspace import workspace
 from tidegauge.session import session_settings
@@ -42,8 +44,16 @@ def test_shared_keys_are_found_whether_they_are_crowded_in_one_task_or_not(spark
 
 
 def test_a_crowded_key_is_spread_over_all_shards():
-    packed = _packed_by_shard(np.zeros(8000, np.uint64), np.arange(8000), shards=16)
-    assert max(len(keys) // 8 for keys in packed["keys"].to_pylist()) < 600
+    parcels = _parcels(np.zeros(8000, np.uint64), np.arange(8000), shards=16)
+    assert max(len(keys) // 8 for _, keys, _, _ in parcels) < 600
+
+
+def test_a_shard_passes_on_a_key_that_is_crowded_in_no_single_load(monkeypatch):
+    monkeypatch.setattr("tidegauge.llm.shared_keys.KEYS_PER_LOAD", 1000)
+    loads = (_parcels(np.uint64([7, 10 + owner]), np.int64([owner, owner]), shards=1) for owner in range(3000))
+    passed_on = list(_shared_in_shard(record_batch(list(parcels), _PARCELS) for parcels in loads))
+    assert max(map(len, passed_on)) < 400
+    assert sorted(row for batch in passed_on for row in rows_of(batch)) == [(owner, 7, 7) for owner in range(3000)]
 
 
 def test_a_sample_has_its_size_and_does_not_depend_on_the_partitioning(spark):

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.llm.texts import mix, rows_of
-
-KEYS_PER_SHARD = 1 << 19
-CROWD = 8
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
@@ -54,63 +47,3 @@ def beside_group(
     group = Window.partitionBy(key)
     wholes = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in figures.items()})
     return salted.join(wholes, [key, "salt"]).drop("salt")
-
-
-def shared_keys(texts: DataFrame, keys_of: Callable[[bytes], np.ndarray], expected_keys: float) -> DataFrame:
-    """The 64-bit keys of `texts` (`owner`, `data`) that occur more than once, as rows (`owner`, `key`, `company`).
-
-    Keys that have the same owners mostly have the same `company`, and one key always has one.
-
-    Most keys occur once and never become rows: they are shuffled in packed arrays, to as many shards as keep
-    `expected_keys` within memory. A key that is crowded within one task is already known to be shared. Only one
-    occurrence goes to the key's shard to say so, and the others are spread by owner, so no key overloads a shard.
-    """
-    shards = max(4 * shuffle_partitions(texts), math.ceil(expected_keys / KEYS_PER_SHARD))
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keyed = ((owner, keys_of(data)) for batch in batches for owner, data in rows_of(batch))
-        for load in in_loads(keyed, lambda row: len(row[1]) + 16, KEYS_PER_SHARD):
-            owners, keys = zip(*load)
-            yield _packed_by_shard(np.concatenate(keys), np.repeat(owners, [len(own) for own in keys]), shards)
-
-    # What is crowded depends on the order of rows, and a task that is run again must deal out its keys alike.
-    ordered = texts.select("owner", "data").sortWithinPartitions("owner", "data")
-    packed = ordered.mapInArrow(scatter, "shard long, keys binary, owners binary, crowded binary")
-    return packed.groupBy("shard").applyInArrow(_shared_in_shard, "owner long, key long, company long")
-
-
-def _packed_by_shard(keys: np.ndarray, owners: np.ndarray, shards: int) -> pa.RecordBatch:
-    by_key = np.argsort(keys)
-    starts, sizes = runs(keys[by_key])
-    crowded = np.empty(len(keys), bool)
-    crowded[by_key] = np.repeat(sizes >= CROWD, sizes)
-    spread = crowded.copy()
-    spread[by_key[starts]] = False
-    shard = (mix(keys + spread * owners.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    by_shard = np.argsort(shard, kind="stable")
-    starts, sizes = runs(shard[by_shard])
-    columns = {"shard": pa.array(shard[by_shard][starts], pa.int64())}
-    steps = np.diff(owners[by_shard], prepend=0)
-    steps[starts] = owners[by_shard][starts]
-    # Owners ascend, so the steps between them are small. Written byte plane by byte plane, they compress well.
-    packed = {"keys": keys[by_shard], "owners": steps.view(np.uint8).reshape(-1, 8), "crowded": crowded[by_shard]}
-    for name, values in packed.items():
-        columns[name] = pa.array([values[at : at + size].tobytes("F") for at, size in zip(starts, sizes)], pa.binary())
-    return pa.record_batch(columns)
-
-
-def _unpacked_owners(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).ravel("F").view(np.int64).cumsum()
-
-
-def _shared_in_shard(shard: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(shard["keys"].to_pylist()), np.int64)
-    crowded = np.frombuffer(b"".join(shard["crowded"].to_pylist()), bool)
-    owners = np.concatenate([_unpacked_owners(planes) for planes in shard["owners"].to_pylist()])
-    order = np.argsort(keys)
-    keys, owners = keys[order], owners[order]
-    starts, sizes = runs(keys)
-    is_crowded = np.logical_or.reduceat(crowded[order], starts)
-    company = np.where(is_crowded, keys[starts], np.add.reduceat(mix(~owners.view(np.uint64)), starts).view(np.int64))
-    shared = np.repeat(is_crowded | (sizes > 1), sizes)
-    return pa.table({"owner": owners[shared], "key": keys[shared], "company": np.repeat(company, sizes)[shared]})

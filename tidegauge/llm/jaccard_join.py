@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tidegauge.llm.components import connected_components
-from tidegauge.llm.groups import beside_group, shared_keys
+from tidegauge.llm.groups import beside_group
 from tidegauge.llm.partenum import PartEnum, shingle_set
 from tidegauge.llm.rows import beside_texts, unused_name
 from tidegauge.llm.set_tiles import SHINGLES_PER_BLOCK, SetTiles
+from tidegauge.llm.shared_keys import shared_keys
 from tidegauge.llm.texts import evaluated_once, row_function, utf8
 from tidegauge.llm.workspace import Save, keep, workspace
 

@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidegauge.llm.groups import shared_keys
 from tidegauge.llm.rows import ROW_KEY, attach, beside_texts, keyed_texts, unused_name
+from tidegauge.llm.shared_keys import shared_keys
 from tidegauge.llm.suffix_sort import WindowShape
 from tidegauge.llm.texts import evaluated_once, record_batch, row_function, rows_of, utf8
 from tidegauge.llm.training import bounded_sample
