@@ -22,8 +22,8 @@ class SetTiles:
     """Compares members of groups by their `sets` (`doc_id`, `shingles`); they link from a similarity of `percent`.
 
     Members are rows (`doc_id`, `n_shingles`, `probes`). Those that `probes` marks are compared with the others of their
-    group. Both sides are cut into blocks of about `block_size` shingles or `SETS_PER_BLOCK` sets, whichever is less, and
-    a task holds one block of each at a time. The first bounds its memory, and both together its time.
+    group. Both sides are cut into blocks of about `block_size` shingles or `SETS_PER_BLOCK` sets, whichever is less,
+    and a task holds one block of each at a time. The first bounds its memory, and both together its time.
     """
 
     sets: DataFrame
