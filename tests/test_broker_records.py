@@ -42,6 +42,6 @@ def test_usable_messages_land_typed_and_the_others_keep_their_bytes(spark, tmp_p
     landing = Landing(spark, str(tmp_path), classified.schema, record_type)
     landing.write(classified, 0)
     landing.write(classified, 0)
-    assert_rows(landing.records.read().drop("quarantined"), [(0, "ok", at(0), 2.0), (1, "mistyped", at(0), None)])
+    assert_rows(landing.records().drop("quarantined"), [(0, "ok", at(0), 2.0), (1, "mistyped", at(0), None)])
     statuses = {2: "no_time", 3: "malformed", 4: "empty", 5: "empty"}
-    assert_rows(landing.quarantine.read(), [(n, status, payloads[n], True) for n, status in statuses.items()])
+    assert_rows(landing.quarantine(), [(n, status, payloads[n], True) for n, status in statuses.items()])
