@@ -1,7 +1,8 @@
 """A convolutional network over the bytes of a text.
 
 A text is cut into overlapping chunks. Each byte is embedded, filters slide over the embeddings, and each filter keeps
-its maximum per chunk. The mean and the maximum of those over all chunks feed one logistic unit.
+its maximum per chunk. The mean and the maximum of those over all chunks feed one logistic unit. Pooling is the only
+non-linearity before it: behind a rectifier, filters die early in training and whole kinds of junk go unlearned.
 
 A byte's embedding is the sum of one vector for its value, one for its kind (letter, digit, ...), and one more if it is
 an echo: the eight bytes that it ends also ended shortly before. Filters a few bytes wide could not otherwise see that a
@@ -30,8 +31,9 @@ ECHO_DISTANCE = 32
 _PADDING = b"\xff"
 _CHUNKS_PER_BLOCK = 32
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation, string.whitespace)
-# A row per symbol (see `_symbols`) that marks its kind and whether it is an echo.
-_TRAITS = np.float32([[*(chr(symbol % 256) in kind for kind in _KINDS), symbol >= 256] for symbol in range(512)])
+# A row per symbol (see `_symbols`) that marks its kind and whether it is an echo. The factor makes training try
+# these before it memorises single values.
+_TRAITS = 3 * np.float32([[*(chr(symbol % 256) in kind for kind in _KINDS), symbol >= 256] for symbol in range(512)])
 
 
 def cut_chunks(text: bytes) -> np.ndarray:
@@ -89,9 +91,8 @@ class ByteCnn:
         model = cls(
             {
                 "values": random_weights(rng, 256, EMBEDDING_SIZE, scale=0.03),
-                "traits": random_weights(rng, _TRAITS.shape[1], EMBEDDING_SIZE, scale=0.5),
+                "traits": random_weights(rng, _TRAITS.shape[1], EMBEDDING_SIZE, scale=0.3),
                 "filters": random_weights(rng, FILTER_BYTES * EMBEDDING_SIZE, FILTERS),
-                "filter_bias": np.zeros(FILTERS, np.float32),
                 "output": np.zeros(2 * FILTERS, np.float32),
                 "output_bias": np.zeros(1, np.float32),
             }
@@ -107,14 +108,14 @@ class ByteCnn:
         """The probability of label 1 for each whole text."""
         batch = _Chunked.of(texts)
         peaks = np.concatenate([self._responses(_symbols(block)).max(axis=2).T for block in batch.blocks()])
-        return self._output(batch.combine(self._activate(peaks)))
+        return self._output(batch.combine(peaks))
 
     def gradients(self, texts: Sequence[bytes], labels: np.ndarray) -> Weights:
         """The gradient of the mean log loss. It reaches only the places where a filter peaks."""
         batch, weights = _Chunked.of(texts), self.weights
         symbols = _symbols(batch.chunks)
         responses = self._responses(symbols)
-        places, peaks = responses.argmax(axis=2).T, self._activate(responses.max(axis=2).T)
+        places, peaks = responses.argmax(axis=2).T, responses.max(axis=2).T
         features = batch.combine(peaks)
         error = (self._output(features) - labels) / len(texts)
 
@@ -122,7 +123,7 @@ class ByteCnn:
         by_mean, by_max = np.hsplit(np.outer(error, weights["output"])[owner], 2)
         is_top = peaks == features[owner, FILTERS:]
         ties = np.add.reduceat(is_top, batch.starts, dtype=np.int64)[owner]
-        by_peak = (by_mean / batch.counts[owner, None] + by_max * is_top / ties) * (peaks > 0)
+        by_peak = by_mean / batch.counts[owner, None] + by_max * is_top / ties
 
         seen = symbols[np.arange(len(symbols))[:, None, None], places[:, :, None] + np.arange(FILTER_BYTES)]
         embedding = self._embedding()
@@ -133,7 +134,6 @@ class ByteCnn:
             "values": by_symbol[:256] + by_symbol[256:],
             "traits": _TRAITS.T @ by_symbol,
             "filters": np.einsum("cfi,cf->if", inputs, by_peak),
-            "filter_bias": by_peak.sum(axis=0),
             "output": features.T @ error,
             "output_bias": error.sum(keepdims=True),
         }
@@ -148,8 +148,5 @@ class ByteCnn:
         inputs = np.ascontiguousarray(windows).reshape(-1, windows.shape[2])
         return (self.weights["filters"].T @ inputs.T).reshape(FILTERS, len(symbols), -1)
 
-    def _activate(self, peaks: np.ndarray) -> np.ndarray:
-        return np.maximum(peaks + self.weights["filter_bias"], 0)
-
     def _output(self, features: np.ndarray) -> np.ndarray:
         return sigmoid((features * self.weights["output"]).sum(axis=1) + self.weights["output_bias"])
