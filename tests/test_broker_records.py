@@ -32,7 +32,7 @@ def test_lost_ranges_are_whole_however_many_stretches_they_cross(spark, stretch)
     assert_rows(lost_ranges(records, stretch), expected)
 
 
-def test_usable_messages_land_typed_and_the_others_keep_their_bytes(spark, tmp_path):
+def test_usable_messages_land_typed_and_the_others_keep_their_bytes(spark, tmp_path, monkeypatch):
     # Made up for the test; all but the first are faulty on purpose.
     payloads = [b'{"timeField":1704067200000,"amount":2}', b'{"timeField":1704067200000,"amount":"2"}']
     payloads += [b'{"amount":2}', b"\xff{", b" \n", None]
@@ -40,8 +40,10 @@ def test_usable_messages_land_typed_and_the_others_keep_their_bytes(spark, tmp_p
     messages = frame(spark, "msg_offset bigint, msg_value binary", enumerate(payloads))
     classified = classify_messages(messages, record_type, "time_field", ["msg_offset"])
     landing = Landing(spark, str(tmp_path), classified.schema, record_type)
+    monkeypatch.setattr(type(classified), "persist", None)
     landing.write(classified, 0)
     landing.write(classified, 0)
     assert_rows(landing.records().drop("quarantined"), [(0, "ok", at(0), 2.0), (1, "mistyped", at(0), None)])
     statuses = {2: "no_time", 3: "malformed", 4: "empty", 5: "empty"}
     assert_rows(landing.quarantine(), [(n, status, payloads[n], True) for n, status in statuses.items()])
+    assert sorted(path.name for path in tmp_path.glob("*/*/quarantined=*")) == ["quarantined=false", "quarantined=true"]

@@ -44,6 +44,16 @@ def test_a_load_is_merged_once_however_often_it_is_run(spark, open_profile):
         profile.merge(load, 0)
 
 
+def test_a_load_reads_only_the_ledger_of_its_own_windows(spark, open_profile, tmp_path):
+    profile = open_profile()
+    profile.merge(frame(spark, RECORD_COLUMNS, [(at(1), "A", "a", 1.0), (at(9000), "A", "a", 1.0)]), 1)
+    # Made up for the test: the ledger of the earlier windows is corrupted on purpose, so that reading it would fail.
+    for file in min(tmp_path.glob("ledger/*/*/_block=*")).glob("part-*"):
+        file.write_text("not Parquet")
+    profile.merge(frame(spark, RECORD_COLUMNS, [(at(9000), "A", "a", 1.0)]), 2)
+    assert_rows(profile.read().select("ids", "unique_ids"), [(1, 1), (1, 1), (2, 1), (2, 1)])
+
+
 def test_a_run_that_stopped_half_way_is_resumed(spark, open_profile, monkeypatch):
     first = frame(spark, RECORD_COLUMNS, [(at(1), "A", "a", 1.0), (at(1), "B", "a", None)])
     second = frame(spark, RECORD_COLUMNS, [(at(5), "A", "a", 2.0), (at(5), "A", "b", 6.0)])

@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from tidegauge.functions.columns import empty_frame
 from tidegauge.functions.windows import WINDOW_COLUMNS, Windows
+from tidegauge.operators.lookup import write_lookup
 from tidegauge.operators.slices import aggregate_windows, mark_windows
 from tidegauge.sinks.files import FileFormat
 from tidegauge.sinks.keyed_table import KeyedTable, add_up
 from tidegauge.sinks.versions import ChangeLog
-from tidegauge.storage import materialize
 
 
 class IncrementalProfile:
@@ -88,9 +88,9 @@ class IncrementalProfile:
         sightings = marked.where("_id IS NOT NULL").select(*keys, "_mask", F.expr("0L AS _seen"))
         if done:
             masks = marked.groupBy("_block").agg(F.bit_or("_mask").alias("_touched"))
-            # With a filter on the small side, Spark prunes the ledger's partitions by the join at run time.
-            touched = materialize(masks, "touched_windows").where("_touched > 0 OR _touched < 0")
-            known = self._ledger.batches(*done).join(touched, "_block").where("_mask & _touched != 0")
+            touched = write_lookup(masks, ["_block"], "touched_windows")
+            ledger = touched.pruning(self._ledger.batches(*done), "_block")
+            known = touched.join(ledger, ["_touched"]).where("_mask & _touched != 0")
             sightings = sightings.union(known.select(*keys, F.expr("0L"), "_mask"))
         return sightings.groupBy(*keys).agg(F.expr("bit_or(_mask) & ~bit_or(_seen) AS _mask")).where("_mask != 0")
 

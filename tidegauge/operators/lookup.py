@@ -40,6 +40,14 @@ class Lookup:
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return join_groups(salted, repeated, [*self.keys, "_salt"]).drop("_salt")
 
+    def pruning(self, rows: DataFrame, key: str) -> DataFrame:
+        """Let the scan of a table that is partitioned by `key` skip the partitions which a small lookup lacks."""
+        if not self.is_small:
+            return rows
+        # Spark prunes by a join only if that is a plain equality and the small side has some filter.
+        wanted = self.table.groupBy(key).count().where("count > 0")
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+
 
 def write_lookup(table: DataFrame, keys: Sequence[str], label: str) -> Lookup:
     """Write `table` to the shared folder, where it survives lost executors and its size is known."""
