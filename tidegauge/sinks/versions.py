@@ -1,6 +1,6 @@
 """Folders of numbered batches, for results that change after they were first written.
 
-Batch `n` goes to a new folder `output_version=n/write_attempt=<writer>_<random>` and counts once that holds Spark's
+Batch `n` goes to a new folder `output_version=n/write_attempt=<writer>_<random>` and counts once that holds a
 `_SUCCESS` marker. Nothing is ever overwritten. So a reader never sees half a write, a failed write leaves the last
 result intact, and a replayed batch is recognised by its number. An empty batch leaves no folder, unless it has a
 meaning of its own.
@@ -13,8 +13,7 @@ import re
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidegauge.sinks.base import BatchSink, drain
@@ -25,6 +24,7 @@ VERSION = "output_version"
 ATTEMPT = "write_attempt"
 VERSION_FIELD = StructField(VERSION, LongType())
 
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _VERSION_FOLDER = re.compile(rf"/{VERSION}=(-?\d+)/[^/]+$")
 
 
@@ -94,14 +94,20 @@ class VersionedFolder(BatchSink):
         self._commit(rows, version)
 
     def _commit(self, rows: DataFrame, version: int, suffix: str = "") -> None:
-        attempt, size = f"{VERSION}={version}/{self._attempt_prefix()}{uuid.uuid4().hex[:12]}{suffix}", Observation()
-        writer = rows.observe(size, F.count("*").alias("rows")).write.partitionBy(*self._format.partition_by)
-        writer = writer.format(self._format.name).options(**self._format.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self._path}/{attempt}")
+        attempt = f"{VERSION}={version}/{self._attempt_prefix()}{uuid.uuid4().hex[:12]}{suffix}"
+        writer = rows.write.format(self._format.name).options(**self._format.options, **_NO_MARKER)
+        writer.partitionBy(*self._format.partition_by).save(f"{self._path}/{attempt}")
         self._written[version] = attempt
-        if not self._keep_empty and not size.get["rows"]:
+        if self._keep_empty or self._has_rows(attempt):
+            SharedPath(self._spark, f"{self._path}/{attempt}/_SUCCESS").write_text("")
+        else:
             self._discard(version)
 
+    def _has_rows(self, attempt: str) -> bool:
+        """Spark writes at most one file for no rows, so only a single one has to be opened."""
+        entries = len(self._folder.glob(f"{attempt}/{{part-*,*=*}}"))
+        return entries > 1 or entries == 1 and not self._load([f"{self._path}/{attempt}"]).isEmpty()
+
     def _attempt_prefix(self) -> str:
         """Names the writer: a stream by its id, which lasts as long as its checkpoint, or else a batch run."""
         stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
