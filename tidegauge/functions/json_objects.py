@@ -21,7 +21,7 @@ def with_json_object(rows: DataFrame, text: Column, content: StructType | MapTyp
     """Parse `text` once per row and add two columns.
 
     `_object` is the content, or null unless the text is exactly one JSON object. `_mistyped` says whether a field was
-    left null because its value had another type.
+    left null because its value had another type. A struct gains one more field, which is always null.
 
     On its own `from_json` ignores whatever follows the first value, and reports a broken document just like a mistyped
     field. Nesting the text in a list, with a marker object as the second element, tells these cases apart in the same
@@ -30,7 +30,7 @@ def with_json_object(rows: DataFrame, text: Column, content: StructType | MapTyp
     """
     first, second = (F.get(f"_parsed.{_CONTENT}", position) for position in (0, 1))
     if isinstance(content, StructType):
-        content, first = StructType([*content]).add(_MARKER, StringType()), first.dropFields(_MARKER)
+        content = StructType([*content]).add(_MARKER, StringType())
     wrapper = StructType().add(_CONTENT, ArrayType(content)).add("fault", StringType())
     nested = F.concat(F.lit(f'{{"{_CONTENT}":['), text, F.lit(f',{{"{_MARKER}":0}}]}}'))
     is_whole = (F.size(f"_parsed.{_CONTENT}") == 2) & F.isnotnull(second[_MARKER])
