@@ -5,13 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.helpers import frame
 from tidegauge.llm.components import connected_components
 from tidegauge.llm.groups import beside_group
-from tidegauge.llm.shared_keys import _PARCELS, _parcels, _shared_in_shard, shared_keys
+from tidegauge.llm.shared_keys import _PARCELS, _parcels, _relayed, _shared_in_shard, _spans, shared_keys
 from tidegauge.llm.texts import record_batch, rows_of
 from tidegauge.llm.training import bounded_sample
 from tidegauge.llm.workspace import workspace
@@ -34,11 +35,12 @@ def test_the_figures_of_a_hot_group_are_added_without_gathering_it(spark):
     assert max(Counter(task for _, task in sized).values()) < 1600
 
 
-def test_shared_keys_are_found_whether_they_are_crowded_in_one_task_or_not(spark):
+@pytest.mark.parametrize("parcels_per_load", [4096, 6, 3])
+def test_shared_keys_are_found_whether_they_are_crowded_in_one_task_or_not(spark, parcels_per_load):
     texts = [(owner, bytes([0, owner])) for owner in range(10, 60)] + [(1, b"\0\1"), (2, b"\1\2\2\3"), (3, b"")]
     rows = frame(spark, "owner long, data binary", texts[:50]).coalesce(1)
     rows = rows.union(frame(spark, "owner long, data binary", texts[50:]))
-    shared = shared_keys(rows, lambda data: np.array(list(data), np.uint64), 100)
+    shared = shared_keys(rows, lambda data: np.array(list(data), np.uint64), 100, parcels_per_load)
     assert_rows(shared.select("owner", "key"), [(owner, key) for owner, data in texts for key in data if key < 3])
     assert shared.select("key", "company").distinct().count() == 3
 
@@ -48,6 +50,28 @@ def test_a_crowded_key_is_spread_over_all_shards():
     assert max(len(keys) // 8 for _, keys, _, _ in parcels) < 600
 
 
+def test_parcels_stay_full_when_there_are_more_shards_than_a_load_has_keys():
+    keys, shards = np.arange(1 << 19), 3_000_000
+    first_span, last_span = _spans(shards, 4096)
+    parcels = _parcels(keys.view(np.uint64), keys // 100, shards, first_span)
+    assert last_span == 1 and min(len(keys) // 8 for _, keys, _, _ in parcels) > 10
+
+
+def test_hops_load_their_stops_evenly_and_end_where_a_direct_shuffle_would(spark):
+    loads = [(keys.view(np.uint64), keys // 10) for keys in np.arange(64_000).reshape(400, -1)]
+
+    def sent(span):
+        return [parcel for load in loads for parcel in _parcels(*load, shards=64, span=span)]
+
+    def stop_of_each_key(parcels):
+        return {key: stop for stop, keys, _, _ in parcels for key in np.frombuffer(keys, np.uint64).tolist()}
+
+    halfway = Counter(stop_of_each_key(sent(span=8)).values())
+    assert len(halfway) == 64 and max(halfway.values()) < 1500
+    arrived = _relayed(frame(spark, "stop long, keys binary, owners binary, roles binary", sent(span=8)), 64, span=1)
+    assert stop_of_each_key(arrived.collect()) == stop_of_each_key(sent(span=1))
+
+
 def test_a_shard_passes_on_a_key_that_is_crowded_in_no_single_load(monkeypatch):
     monkeypatch.setattr("tidegauge.llm.shared_keys.KEYS_PER_LOAD", 1000)
     loads = (_parcels(np.uint64([7, 10 + owner]), np.int64([owner, owner]), shards=1) for owner in range(3000))

@@ -4,6 +4,10 @@ Most keys occur once and never become rows: they are shuffled in packed parcels,
 memory. A key that is crowded within one load is already known to be shared. Only one of its occurrences goes to the
 key's shard to say so, and the others are spread by owner. A shard in turn passes on the occurrences of a crowded key as
 they arrive, so it never holds more than a few of any key.
+
+A large corpus has more shards than a load has keys, so a direct shuffle would send each key in a parcel of its own.
+Keys therefore travel in as many hops as keep the parcels full. Each hop settles the next digit of the shard number and
+keeps the lower digits of the stop that it left, so every stop handles about one load.
 """
 
 from __future__ import annotations
@@ -14,65 +18,113 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidegauge.llm.groups import in_loads, runs, shuffle_partitions
 from tidegauge.llm.texts import mix, record_batch, rows_of
 
 KEYS_PER_LOAD = 1 << 19
+PARCELS_PER_LOAD = 4096
 CROWD_IN_LOAD = 8
 CROWD_IN_SHARD = 256
 
 # What the arrays of a text or a parcel cost in memory even when they are empty, counted in keys.
 _OVERHEAD_KEYS = 16
-_PARCELS = pa.schema({"shard": pa.int64(), "keys": pa.binary(), "owners": pa.binary(), "crowded": pa.binary()})
+# An occurrence of a key that is not crowded in its load, the one that reports a crowded key, and any other of that key.
+_RARE, _MESSENGER, _SPREAD = np.arange(3, dtype=np.uint8)
+_PARCELS = pa.schema({"stop": pa.int64(), "keys": pa.binary(), "owners": pa.binary(), "roles": pa.binary()})
+
+_Parcel = tuple[int, bytes, bytes, bytes]
 
 
-def shared_keys(texts: DataFrame, keys_of: Callable[[bytes], np.ndarray], expected_keys: float) -> DataFrame:
+def shared_keys(
+    texts: DataFrame,
+    keys_of: Callable[[bytes], np.ndarray],
+    expected_keys: float,
+    parcels_per_load: int = PARCELS_PER_LOAD,
+) -> DataFrame:
     """The 64-bit keys of `texts` (`owner`, `data`) that occur more than once, as rows (`owner`, `key`, `company`).
 
     One key always has one `company`. Keys that have the same owners share theirs, unless they are crowded.
     """
     shards = max(4 * shuffle_partitions(texts), math.ceil(expected_keys / KEYS_PER_LOAD))
+    first_span, *later_spans = _spans(shards, parcels_per_load)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keyed = ((owner, keys_of(data)) for batch in batches for owner, data in rows_of(batch))
         for load in in_loads(keyed, lambda row: len(row[1]) + _OVERHEAD_KEYS, KEYS_PER_LOAD):
             owners, keys = zip(*load)
-            parcels = _parcels(np.concatenate(keys), np.repeat(owners, [len(own) for own in keys]), shards)
+            parcels = _parcels(np.concatenate(keys), np.repeat(owners, [len(own) for own in keys]), shards, first_span)
             yield record_batch(list(parcels), _PARCELS)
 
     # What is crowded depends on the order of rows, and a task that is run again must deal out its keys alike.
     ordered = texts.select("owner", "data").sortWithinPartitions("owner", "data")
-    packed = ordered.mapInArrow(scatter, "shard long, keys binary, owners binary, crowded binary")
-    return packed.groupBy("shard").applyInArrow(_shared_in_shard, "owner long, key long, company long")
+    packed = ordered.mapInArrow(scatter, from_arrow_schema(_PARCELS))
+    for span in later_spans:
+        packed = _relayed(packed, shards, span)
+    return packed.groupBy("stop").applyInArrow(_shared_in_shard, "owner long, key long, company long")
+
+
+def _spans(shards: int, parcels_per_load: int) -> list[int]:
+    """For each hop, how many consecutive shards its stops still have in common. After the last, a stop is a shard."""
+    if parcels_per_load < 2:
+        raise ValueError("a load must go to at least two stops")
+    hops = max(1, math.ceil(math.log(shards, parcels_per_load)))
+    base = math.ceil(shards ** (1 / hops))
+    return [base**digits for digits in reversed(range(hops))]
 
 
-def _parcels(keys: np.ndarray, owners: np.ndarray, shards: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+def _parcels(keys: np.ndarray, owners: np.ndarray, shards: int, span: int = 1) -> Iterator[_Parcel]:
+    """The first hop of a load, from a place that depends on its content alone."""
     by_key = np.argsort(keys)
     starts, sizes = runs(keys[by_key])
-    crowded = np.empty(len(keys), bool)
-    crowded[by_key] = np.repeat(sizes >= CROWD_IN_LOAD, sizes)
-    spread = crowded.copy()
-    spread[by_key[starts]] = False
-    shard = (mix(keys + spread * owners.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    by_shard = np.argsort(shard, kind="stable")
-    for start, size in zip(*runs(shard[by_shard])):
-        rows = by_shard[start : start + size]
+    is_crowded = sizes >= CROWD_IN_LOAD
+    roles = np.empty(len(keys), np.uint8)
+    roles[by_key] = np.repeat(np.where(is_crowded, _SPREAD, _RARE), sizes)
+    roles[by_key[starts[is_crowded]]] = _MESSENGER
+    origin = int(mix(keys.sum(keepdims=True) + owners.view(np.uint64).sum(keepdims=True))[0])
+    return _packed(keys, owners, roles, shards, span, origin)
+
+
+def _relayed(parcels: DataFrame, shards: int, span: int) -> DataFrame:
+    """A further hop. Where a key goes does not depend on the order in which parcels arrive, so a retry agrees."""
+
+    def relay(stop: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load in _loads(batches):
+            yield record_batch(list(_packed(*load, shards, span, stop[0].as_py())), _PARCELS)
+
+    return parcels.groupBy("stop").applyInArrow(relay, from_arrow_schema(_PARCELS))
+
+
+def _packed(
+    keys: np.ndarray, owners: np.ndarray, roles: np.ndarray, shards: int, span: int, origin: int
+) -> Iterator[_Parcel]:
+    shard = mix(keys + (roles == _SPREAD) * owners.view(np.uint64)) % np.uint64(shards)
+    digits = (shard // np.uint64(span)).astype(np.min_scalar_type(shards // span))
+    by_stop = np.argsort(digits, kind="stable")
+    for start, size in zip(*runs(digits[by_stop])):
+        rows = by_stop[start : start + size]
         # Owners ascend, so the steps between them are small. Written byte plane by byte plane, they compress well.
         planes = np.diff(owners[rows], prepend=0).view(np.uint8).reshape(-1, 8).tobytes("F")
-        yield int(shard[rows[0]]), keys[rows].tobytes(), planes, crowded[rows].tobytes()
+        yield int(digits[rows[0]]) * span + origin % span, keys[rows].tobytes(), planes, roles[rows].tobytes()
 
 
-def _unpacked(keys: bytes, planes: bytes, crowded: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpacked(keys: bytes, planes: bytes, roles: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owners = np.frombuffer(planes, np.uint8).reshape(8, -1).ravel("F").view(np.int64).cumsum()
-    return np.frombuffer(keys, np.int64), owners, np.frombuffer(crowded, bool)
+    return np.frombuffer(keys, np.uint64), owners, np.frombuffer(roles, np.uint8)
 
 
-def _shared_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The keys, owners and roles of the parcels at a stop, one load at a time."""
     parcels = (_unpacked(*parcel) for batch in batches for _, *parcel in rows_of(batch))
-    held = _unpacked(b"", b"", b"")
     for load in in_loads(parcels, lambda parcel: len(parcel[0]) + _OVERHEAD_KEYS, KEYS_PER_LOAD):
-        keys, owners, crowded = map(np.concatenate, zip(held, *load))
+        yield tuple(map(np.concatenate, zip(*load)))
+
+
+def _shared_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+    for keys, owners, roles in _loads(batches):
+        keys, owners, crowded = map(np.concatenate, zip(held, (keys.view(np.int64), owners, roles != _RARE)))
         order = np.argsort(keys)
         keys, owners = keys[order], owners[order]
         starts, sizes = runs(keys)
