@@ -9,7 +9,7 @@ from tests.compare import assert_rows, rows_of
 from tests.helpers import frame
 from tests.llm.corpus import write_corpus
 from tidegauge.llm.learned_partitions import balanced_parts, neighbour_graph
-from tidegauge.llm.neighbours import build_index, nearest_neighbours
+from tidegauge.llm.neighbours import build_index, nearest_neighbours, open_index
 from tidegauge.llm.queries import embedding_neighbours
 
 COLUMNS = "vec_id long, embedding array<double>"
@@ -55,6 +55,17 @@ def test_clusters_need_few_probes_and_all_probes_equal_brute_force_despite_many_
     assert_rows(found, nearest_by_brute_force(vectors, range(0, 1200, 20), 5))
 
 
+def test_a_saved_index_finds_the_same_and_scans_only_the_partitions_that_are_visited(spark, tmp_path, capsys):
+    rows = frame(spark, COLUMNS, enumerate(clustered(600, 0.2).tolist()))
+    index, query = build_index(rows), rows.where("vec_id = 7")
+    index.save(str(tmp_path))
+    found = open_index(spark, str(tmp_path)).search(query, 5, probes=2)
+    assert_rows(found, rows_of(index.search(query, 5, probes=2)))
+    found.explain("formatted")
+    assert found.count() == 5 and "PushedFilters: [In(partition" in capsys.readouterr().out
+    assert index.search(query.where("false"), 5, probes=2).isEmpty()
+
+
 def test_unusable_vectors_take_no_part_and_a_query_gets_all_of_few_candidates(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(0, [1e300, 0.0]), (1, [1e-300, 1e-300]), (2, [-3.0, 0.0]), (2, [-3.0, 0.0])]

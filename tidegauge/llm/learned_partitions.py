@@ -107,6 +107,11 @@ class Router:
         """How many partitions there are."""
         return len(self.weights["output_bias"])
 
+    @property
+    def dimensions(self) -> int:
+        """The length of the vectors that it takes."""
+        return len(self.weights["hidden"])
+
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector all partitions, the most probable first."""
         return np.argsort(-self._forward(vectors)[1], axis=1, kind="stable")

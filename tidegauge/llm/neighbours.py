@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.groups import runs
 from tidegauge.llm.learned_partitions import Router
+from tidegauge.llm.model_files import load_model, save_model
 from tidegauge.llm.texts import batch_function
 from tidegauge.llm.training import bounded_sample
 from tidegauge.llm.workspace import keep
@@ -38,7 +39,6 @@ class NeighbourIndex:
 
     rows: DataFrame
     router: Router
-    dimensions: int
     sizes: np.ndarray
 
     def search(self, queries: DataFrame, k: int, probes: int, block_size: int = VECTORS_PER_BLOCK) -> DataFrame:
@@ -48,7 +48,8 @@ class NeighbourIndex:
         from 1 and ties go to the smaller id. Unusable queries (see `build_index`) give no rows.
 
         The rows and the queries of a partition are both cut into blocks of about `block_size`, and a task compares one
-        pair of blocks at a time, however many copies of one vector there are.
+        pair of blocks at a time, however many copies of one vector there are. Partitions that no query visits are
+        filtered out by the scan.
         """
         router, sizes = self.router, self.sizes
 
@@ -58,19 +59,21 @@ class NeighbourIndex:
             return [order[:count] for order, count in zip(ranking, needed)]
 
         visits = batch_function("array<long>", route)("embedding")
-        routed = keep(_usable(queries, self.dimensions).withColumn("partition", visits), "routed_queries")
+        routed = keep(_usable(queries, router.dimensions).withColumn("partition", visits), "routed_queries")
         routed = routed.withColumn("partition", F.explode("partition"))
+        visitors = _partition_sizes(routed, router)
+        visited = self.rows.where(F.col("partition").isin(np.flatnonzero(visitors).tolist()))
         query_blocks, row_blocks = (
             F.lit(np.maximum(1, -(-counts // block_size)).tolist())[F.col("partition").cast("int")]
-            for counts in (_partition_sizes(routed, router), sizes)
+            for counts in (visitors, sizes)
         )
         asked = _tiles(routed, "query_block", query_blocks, "row_block", row_blocks)
-        held = _tiles(self.rows, "row_block", row_blocks, "query_block", query_blocks)
+        held = _tiles(visited, "row_block", row_blocks, "query_block", query_blocks)
         return _ranked(asked.cogroup(held).applyInArrow(lambda left, right: _nearest(left, right, k), _HITS), k)
 
     def recall_by_probes(self, queries: DataFrame, k: int, max_queries: int = 256) -> np.ndarray:
         """The recall with 1, 2, ... probes, measured on at most `max_queries` queries by brute force over all rows."""
-        sample = bounded_sample(_usable(queries, self.dimensions), max_queries, "vec_id").toArrow()
+        sample = bounded_sample(_usable(queries, self.router.dimensions), max_queries, "vec_id").toArrow()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -84,6 +87,18 @@ class NeighbourIndex:
         found_at = [turns[query_id][partition] for query_id, partition in truth]
         return np.cumsum(np.bincount(found_at, minlength=self.router.partitions)) / len(truth)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, in order of partition, so that a search skips what it does not visit."""
+        ordered = self.rows.repartitionByRange("partition", "vec_id").sortWithinPartitions("partition")
+        ordered.write.parquet(f"{folder}/rows")
+        save_model(self.rows.sparkSession, self.router, f"{folder}/router")
+
+
+def open_index(spark: SparkSession, folder: str) -> NeighbourIndex:
+    """The index that was saved to `folder`, by this application or an earlier one."""
+    router, rows = load_model(spark, Router, f"{folder}/router"), spark.read.parquet(f"{folder}/rows")
+    return NeighbourIndex(rows, router, _partition_sizes(rows, router))
+
 
 def build_index(vectors: DataFrame, max_sample: int = 16_384) -> NeighbourIndex:
     """Index every usable row of vectors (`vec_id`, `embedding`), with a router fitted on at most `max_sample` of them.
@@ -99,7 +114,7 @@ def build_index(vectors: DataFrame, max_sample: int = 16_384) -> NeighbourIndex:
     router = Router.fit(_unit(sample), halvings=int(math.log2(max(1, partitions))))
     home = batch_function("long", lambda rows: router.ranking(_unit(np.array(rows)))[:, 0])
     rows = keep(usable.withColumn("partition", home("embedding")), "neighbour_index")
-    return NeighbourIndex(rows, router, dimensions, _partition_sizes(rows, router))
+    return NeighbourIndex(rows, router, _partition_sizes(rows, router))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
