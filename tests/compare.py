@@ -69,6 +69,8 @@ def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
 
 
 def _same(left: object, right: object) -> bool:
+    if isinstance(left, tuple) and isinstance(right, tuple):
+        return len(left) == len(right) and all(map(_same, left, right))
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return type(left) is type(right) and left == right

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -68,6 +69,7 @@ def test_slices_give_the_same_rows_as_expanding_every_event(spark, scattered, du
     events = frame(spark, "time timestamp, kind string, id string, amount double", scattered)
     aggregations = ["count(*)", "count(id)", "count(DISTINCT id)", "count(DISTINCT amount)", "count(DISTINCT kind)"]
     aggregations += ["sum(amount)", "avg(amount)", "min(amount)", "max(id)"]
+    aggregations += ["stddev(amount)", "stddev_pop(amount)", "variance(amount)", "var_pop(length(id))"]
     windows = Windows.of(duration, slide)
     expanded = window_profile(events, "time", windows, ["kind"], [F.expr(text) for text in aggregations])
     sliced = sliced_profile(events, "time", windows, ["kind"], dict(zip(aggregations, as_metrics(aggregations))))
@@ -93,7 +95,7 @@ def test_duplicate_counts_match_counting_by_hand(spark, scattered, duration, sli
 
 @pytest.mark.parametrize(
     "text",
-    ["count(a) + 1", "sum(a) / count(b)", "count(DISTINCT a, b)", "count(DISTINCT *)", "sum(DISTINCT a)", "stddev(a)"]
+    ["count(a) + 1", "sum(a) / count(b)", "count(DISTINCT a, b)", "count(DISTINCT *)", "sum(DISTINCT a)", "median(a)"]
     + ["count(a) FILTER (WHERE b)", "max(a) - min(f(a, b))", "count(a, b)", "count(a.*)", "max(')') || min('(')"],
 )
 def test_other_aggregates_are_not_taken_for_simple_ones(text):
@@ -112,6 +114,40 @@ def test_conditions_expressions_and_pivots_keep_a_long_overlap_from_expanding_ev
     assert_rows(sliced, rows_of(expanded))
 
 
+@pytest.mark.parametrize(
+    ("aggregations", "is_sliced"),
+    [
+        (["max(amount) - min(amount) AS amount", "try_divide(count_if(amount < 0), count(amount)) AS `a.b`"], True),
+        (["count(id)-count(DISTINCT id) copies", "if(count(amount) > 1, stddev(amount), -1)"], True),
+        (["concat('sum(', max(id || ')'), ')') AS a", "cast(sum(decimal(length(id))) / count(*) AS string)"], True),
+        (["CASE WHEN count(*) > 9 THEN array(min(amount), max(amount))END AS a"], True),
+        (["count(*) + median(length(id)) AS a"], False),
+        (["count(*) + approx_count_distinct(1) AS a"], False),
+        (["count(*) FILTER (WHERE false) + 1 AS a"], False),
+        (["avg(decimal(length(id))) + 1 AS a"], False),
+    ],
+)
+def test_formulas_of_mergeable_aggregates_do_not_expand_events_either(spark, scattered, aggregations, is_sliced):
+    events = frame(spark, "time timestamp, kind string, id string, amount double", scattered)
+    pivot = Pivot("id", ["1"], "max", "amount")
+    result = apply_profile(events, Profile("time", "7 days", "1 hour", ["kind"], [], aggregations, pivot))
+    aggregates = list(map(F.expr, [*aggregations, "max(if(id = '1', amount, NULL)) AS `1`"]))
+    expanded = window_profile(events, "time", Windows.of("7 days", "1 hour"), ["kind"], aggregates)
+    assert ("_mask" in result._jdf.queryExecution().optimizedPlan().toString()) == is_sliced
+    assert result.dtypes == expanded.dtypes
+    assert_rows(result, rows_of(expanded))
+
+
+@pytest.mark.parametrize("noise", [1, 0])
+def test_a_spread_merged_from_slices_keeps_its_digits_far_from_zero(spark, noise):
+    rng = random.Random(0)
+    rows = [(at(rng.randrange(6)), 1e9 + 0.1 + noise * rng.random()) for _ in range(300)]
+    profile = Profile("time", "6 hours", "1 hour", aggregations=["stddev(level) AS spread"])
+    result = apply_profile(frame(spark, "time timestamp, level double", rows), profile)
+    spread = result.where(result.window_start == at(0)).first().spread
+    assert spread == pytest.approx(statistics.stdev(level for _, level in rows), rel=1e-6, abs=0)
+
+
 def test_distinct_is_recognised_outside_quotes_only():
     assert uses_distinct(["sum( Distinct a) AS n"])
     assert not uses_distinct(["approx_count_distinct(a)", "count_if(a = '(distinct b')", "count(distinct_id)"])

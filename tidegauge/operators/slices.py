@@ -22,6 +22,14 @@ from tidegauge.functions.windows import Windows
 
 BLOCK_SIZE = 64
 
+# Squared deviations from the overall mean: those within the parts, and those of the parts' means, each weighted by its
+# count. The latter are written as covariances, which keep their digits where a difference of sums of squares would not.
+_MOMENTS = ["count", "avg", "var_pop", "min"]
+_SQUARES = """(sum({0} * {2}) + count({1}) * greatest(0D,
+    covar_pop({0} * MEAN, MEAN) - try_divide(sum({0} * MEAN), sum({0})) * covar_pop({0}, MEAN)))""".replace(
+    "MEAN", "if({2} = 0, {3}, {1})"
+)
+
 # For each function: the aggregates of a slice, and how a window's value follows from them.
 _PARTIALS_AND_MERGE = {
     "count": (["count"], "sum({0})"),
@@ -30,12 +38,16 @@ _PARTIALS_AND_MERGE = {
     "avg": (["sum", "count"], "try_divide(sum({0}), sum({1}))"),
     "min": (["min"], "min({0})"),
     "max": (["max"], "max({0})"),
+    "var_pop": (_MOMENTS, f"try_divide({_SQUARES}, sum({{0}}))"),
+    "var_samp": (_MOMENTS, f"try_divide({_SQUARES}, sum({{0}}) - 1)"),
+    "stddev_pop": (_MOMENTS, f"sqrt(try_divide({_SQUARES}, sum({{0}})))"),
+    "stddev_samp": (_MOMENTS, f"sqrt(try_divide({_SQUARES}, sum({{0}}) - 1))"),
 }
 
 
 @dataclass(frozen=True)
 class Metric:
-    """The `count`, `count_distinct`, `sum`, `avg`, `min` or `max` of the non-null values of a column."""
+    """A count, distinct count, sum, mean, extreme, variance or standard deviation of a column's non-null values."""
 
     function: str
     value: Column
@@ -43,7 +55,8 @@ class Metric:
     @property
     def summand(self) -> Column:
         """The value in the type in which it is aggregated."""
-        return self.value.cast("double") if self.function == "avg" else self.value
+        in_doubles = self.function == "avg" or _PARTIALS_AND_MERGE[self.function][0] == _MOMENTS
+        return self.value.cast("double") if in_doubles else self.value
 
     def in_two_steps(self, value: str) -> tuple[dict[str, Column], Column]:
         """The named aggregates of a part of the rows, over their summands in column `value`, and how parts merge."""

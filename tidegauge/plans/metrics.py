@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import functions as F
 
@@ -11,11 +11,18 @@ from tidegauge.operators.profile import pivot_conditions
 from tidegauge.operators.slices import Metric
 from tidegauge.settings import Pivot
 
+# Other names that Spark SQL has for the same aggregates.
+_SYNONYMS = {"mean": "avg", "std": "stddev_samp", "stddev": "stddev_samp", "variance": "var_samp"}
+_MERGEABLE = "|".join(["count_if|count|sum|avg|min|max|var_pop|var_samp|stddev_pop|stddev_samp", *_SYNONYMS])
 _MERGEABLE_CALL = re.compile(
-    r"""\s* (?: (?P<distinct> count \s* \( \s* distinct \b) | (?P<function> count_if|count|sum|avg|min|max) \s* \( )
+    rf"""\s* (?: (?P<distinct> count \s* \( \s* distinct \b) | (?P<function> {_MERGEABLE}) \s* \( )
         (?P<value> .+ ) \) (?: \s* as \s+ (?: \w+ | `[^`]+` ) )? \s*""",
     re.IGNORECASE | re.VERBOSE | re.DOTALL,
 )
+_CALL_START = re.compile(rf"(?<![\w.])(?:{_MERGEABLE})\s*\(", re.IGNORECASE)
+_ALIAS = re.compile(r"\bas\s+(\w+|`[^`]+`)\s*$", re.IGNORECASE)
+# Around a call, these give it other rows than its window's, or hide it: a subquery, a clause or a comment.
+_OTHER_SCOPE = re.compile(r"\b(select|from|over|filter)\b|--|/\*", re.IGNORECASE)
 _INNERMOST_BRACKETS = re.compile(r"\([^()]*\)")
 # Outside any brackets: the end of the call, a second argument, a star, a quantifier or a comment.
 _NOT_ONE_VALUE = re.compile(r"[(),]|\*\s*$|^\s*(\*|distinct\b|all\b)|--|/\*", re.IGNORECASE)
@@ -27,7 +34,8 @@ _ANALYTIC_CALL = re.compile(r"\bover\s*\(", re.IGNORECASE)
 def as_metrics(aggregations: Sequence[str], pivot: Pivot | None = None) -> list[Metric] | None:
     """The aggregates and pivot columns as metrics, if each can be merged from parts.
 
-    That holds for the count, conditional count, distinct count, sum, mean, minimum and maximum of any one expression.
+    That holds for the count, conditional count, distinct count, sum, mean, minimum, maximum, variance and standard
+    deviation of any one expression.
     """
     metrics = list(map(_as_metric, aggregations))
     if pivot is not None:
@@ -37,6 +45,32 @@ def as_metrics(aggregations: Sequence[str], pivot: Pivot | None = None) -> list[
     return metrics if all(metrics) else None
 
 
+def calls_and_formulas(aggregations: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The distinct mergeable calls within the aggregates, each with an alias, and the aggregates in terms of those.
+
+    `max(a) - min(a) AS swing` gives the calls `max(a) AS _call_0` and `min(a) AS _call_1`, and `_call_0 - _call_1`.
+    """
+    aliases: dict[str, str] = {}
+    formulas = []
+    for text in aggregations:
+        formula, done = "", 0
+        for start, end in _call_spans(text):
+            formula += f" {text[done:start]} " + aliases.setdefault(text[start:end], f"_call_{len(aliases)}")
+            done = end
+        formulas.append(f"{formula} {_ALIAS.sub('', text[done:])}")
+    return [f"{call} AS {alias}" for call, alias in aliases.items()], formulas
+
+
+def _call_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where the outermost mergeable calls of a valid expression start and end."""
+    bare, end = _QUOTED_TEXT.sub(lambda quotation: "_" * len(quotation[0]), text), 0
+    while not _OTHER_SCOPE.search(bare) and (call := _CALL_START.search(bare, end)):
+        depth, end = 1, call.end()
+        while depth and end < len(bare):
+            depth, end = depth + (bare[end] == "(") - (bare[end] == ")"), end + 1
+        yield call.start(), end
+
+
 def _as_metric(text: str) -> Metric | None:
     call = _MERGEABLE_CALL.fullmatch(text)
     if not call:
@@ -50,7 +84,7 @@ def _as_metric(text: str) -> Metric | None:
         return None
     if function == "count_if":
         return Metric("count", F.when(F.expr(value).cast("boolean"), 1))
-    return Metric(function, F.expr(value))
+    return Metric(_SYNONYMS.get(function, function), F.expr(value))
 
 
 def uses_distinct(aggregations: Sequence[str]) -> bool:

@@ -11,17 +11,19 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType, TimestampNTZType, TimestampType
 
+from tidegauge.functions.columns import quoted
 from tidegauge.functions.event_time import from_utc_wall_clock
 from tidegauge.functions.windows import WINDOW_COLUMNS, Windows, duration_micros
 from tidegauge.operators.crosstab import pair_counts
 from tidegauge.operators.profile import pivot_conditions, window_profile
 from tidegauge.operators.slices import Metric, sliced_profile
 from tidegauge.plans.errors import blame, require
-from tidegauge.plans.metrics import as_metrics, uses_distinct
+from tidegauge.plans.metrics import as_metrics, calls_and_formulas, uses_distinct
 from tidegauge.settings import METRICS, STATS, Crosstab, Job, Pivot, Profile, Source
 
 EVENT_TIME = "_event_time"
@@ -80,8 +82,8 @@ def plan_profile(events: DataFrame, profile: Profile) -> Result:
         rows = window_profile(timed, EVENT_TIME, windows, groups, aggregates)
     _require_distinct_names(rows, "aggregations")
     saves_work = windows.overlap > (1 if uses_distinct(profile.aggregations) else _CHEAP_OVERLAP)
-    if not events.isStreaming and saves_work and (metrics := mergeable_metrics(profile, rows.schema)):
-        rows = sliced_profile(timed, EVENT_TIME, windows, groups, metrics).to(rows.schema.toNullable())
+    if not events.isStreaming and saves_work:
+        rows = _from_slices(timed, profile, rows.schema) or _formulas_of_slices(timed, profile, rows.schema) or rows
     keys = rows.columns[: len(WINDOW_COLUMNS) + len(groups)]
     result = Result(rows, keys, profile.select_fields, profile.nested_window)
     require(_texts(profile.select_fields, "select_fields"), "select_fields", "at least one field is needed")
@@ -199,6 +201,33 @@ def event_instant(events: DataFrame, field: str, setting: str) -> Column:
     return F.col(field) if kinds == [TimestampType()] else from_utc_wall_clock(F.col(field))
 
 
+def _from_slices(timed: DataFrame, profile: Profile, result: StructType) -> DataFrame | None:
+    """The profile's `result` without copying events into their windows, if each aggregate is one mergeable call."""
+    metrics = mergeable_metrics(profile, result)
+    if not metrics:
+        return None
+    rows = sliced_profile(timed, EVENT_TIME, profile_windows(profile), group_fields(profile), metrics)
+    return rows.to(result.toNullable())
+
+
+def _formulas_of_slices(timed: DataFrame, profile: Profile, result: StructType) -> DataFrame | None:
+    """The same for aggregates that are formulas of such calls, like ratios and ranges."""
+    calls, formulas = calls_and_formulas(profile.aggregations)
+    if not calls or as_metrics(calls, profile.pivot) is None or mentioned_fields(timed.columns, formulas):
+        return None
+    of_calls, windows, groups = replace(profile, aggregations=calls), profile_windows(profile), group_fields(profile)
+    try:
+        expanded = window_profile(timed, EVENT_TIME, windows, groups, profile_aggregates(timed, of_calls))
+        if (parts := _from_slices(timed, of_calls, expanded.schema)) is None:
+            return None
+        columns, keys = list(map(quoted, parts.columns)), len(WINDOW_COLUMNS) + len(groups)
+        rows = parts.selectExpr(*columns[:keys], *formulas, *columns[keys + len(calls) :])
+        return rows.toDF(*result.names).to(result.toNullable())
+    except AnalysisException:
+        # A formula still holds an aggregate of another kind, which needs the events themselves.
+        return None
+
+
 def _groups(events: DataFrame, profile: Profile) -> list[str]:
     for setting, names in (("group_by_fields", profile.group_by_fields), ("group_by_keys", profile.group_by_keys)):
         if _texts(names, setting):
