@@ -15,6 +15,7 @@ from tests.llm.corpus import documents, edited, prose, write_corpus
 from tidegauge.llm.jaccard_join import drop_near_duplicates, similarity_components
 from tidegauge.llm.partenum import PartEnum
 from tidegauge.llm.queries import near_duplicate_components
+from tidegauge.llm.set_tiles import _intersection_sizes
 
 
 def components_by_brute_force(texts, size, percent):
@@ -54,6 +55,15 @@ def test_sets_just_at_the_threshold_share_a_signature(common, percent, shape, da
     assert np.intersect1d(scheme.signatures(elements[: common + own]), scheme.signatures(elements[own:])).size
 
 
+@pytest.mark.parametrize("cells", [1, 100, 1 << 21])
+def test_intersections_are_exact_however_the_product_is_cut(monkeypatch, cells):
+    monkeypatch.setattr("tidegauge.llm.set_tiles._CELLS_PER_PRODUCT", cells)
+    rng = random.Random(0)
+    sets, probing = [rng.sample(range(200), rng.randint(1, 60)) for _ in range(12)], np.array([0, 5, 11])
+    found = _intersection_sizes(np.concatenate(sets), np.array(list(map(len, sets))), probing)
+    assert found.tolist() == [[len(set(sets[row]) & set(other)) for other in sets] for row in probing]
+
+
 def test_the_query_equals_brute_force(spark, tmp_path):
     texts = crowded_texts(0)
     found = near_duplicate_components(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))

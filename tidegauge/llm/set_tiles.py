@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tidegauge.llm.groups import beside_group
 
 SHINGLES_PER_BLOCK = 1 << 17
-SETS_PER_BLOCK = 100
+SETS_PER_BLOCK = 400
+
+# Few enough that every sum of a product is exact in single precision.
+_CELLS_PER_PRODUCT = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -61,21 +64,37 @@ class SetTiles:
 def _partners(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each probing row, and which rows of the tile it links with."""
     sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    vocabulary, elements = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
-    for row in np.flatnonzero(tile["probes"].to_numpy()):
-        present = np.zeros(len(vocabulary), np.int32)
-        present[elements[starts[row] : starts[row] + sizes[row]]] = 1
-        common = np.add.reduceat(present[elements], starts, dtype=np.int64)
-        yield row, 100 * common >= percent * (sizes + sizes[row] - common)
+    elements = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode().indices.to_numpy()
+    probing = np.flatnonzero(tile["probes"].to_numpy())
+    common = _intersection_sizes(elements, sizes, probing)
+    return zip(probing, 100 * common >= percent * (sizes + sizes[probing, None] - common))
+
+
+def _intersection_sizes(elements: np.ndarray, sizes: np.ndarray, probing: np.ndarray) -> np.ndarray:
+    """How many elements each `probing` set shares with every set, given the numbered `elements` of all sets in turn.
+
+    It is a product of incidence matrices, a few columns at a time. Elements of only one set need no column.
+    """
+    has_column = np.bincount(elements) > 1
+    is_shared, n_columns = has_column[elements], has_column.sum()
+    rows, columns = np.repeat(np.arange(len(sizes)), sizes)[is_shared], np.cumsum(has_column)[elements[is_shared]] - 1
+    common, width = np.zeros((len(probing), len(sizes)), np.int64), max(1, _CELLS_PER_PRODUCT // len(sizes))
+    for start in range(0, n_columns, width):
+        inside = (columns >= start) & (columns < start + width)
+        incidence = np.zeros((len(sizes), min(width, n_columns - start)), np.float32)
+        incidence[rows[inside], columns[inside] - start] = 1
+        common += (incidence[probing] @ incidence.T).astype(np.int64)
+    common[np.arange(len(probing)), probing] = sizes[probing]
+    return common
 
 
 def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
     components, links = tile["component"].to_numpy().copy(), []
     for row, is_linked in _partners(tile, percent):
-        joined = np.unique(components[is_linked & (components != components[row])])
-        links += [(components[row], other) for other in joined]
-        components[np.isin(components, joined)] = components[row]
+        if (is_new := is_linked & (components != components[row])).any():
+            joined = np.unique(components[is_new])
+            links += [(components[row], other) for other in joined]
+            components[np.isin(components, joined)] = components[row]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["component", "other"])
 
 
