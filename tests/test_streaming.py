@@ -25,6 +25,7 @@ from tidegauge import (
     run_job,
 )
 from tidegauge.functions.windows import Windows
+from tidegauge.plans.distinct import plan_value_stream
 from tidegauge.record_types import TRANSACTION
 from tidegauge.settings import METRICS, STATS
 from tidegauge.sinks.base import drain
@@ -161,6 +162,32 @@ def test_distinct_aggregates_on_a_stream_equal_those_of_a_batch(spark, inbox, ag
     assert_rows(runner.read(), rows_of(whole if mode == "update" else whole.where(whole.window_end < at(50))))
 
 
+def test_one_distinct_count_is_rolled_up_without_shuffling_its_values_again(spark, inbox):
+    job = inbox.job("count(id) AS ids", "count(DISTINCT id) AS n", by=["country"])
+    stream = plan_value_stream(stream_records(spark, job.source), job.profile)
+    totals = stream.roll_up(spark.createDataFrame([], stream.rows.schema)).rows
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    [shuffle] = [line for line in plan.splitlines() if "Exchange" in line]
+    assert "_value" not in shuffle
+
+
+@pytest.mark.parametrize(
+    ("value", "mode"), [("id", "append"), ("id", "update"), ("sqrt(amount)", "update"), ("sqrt(amount)", "complete")]
+)
+def test_one_distinct_count_is_exact_for_nulls_copies_zeros_and_nan(spark, inbox, value, mode):
+    job = inbox.job("count(id) AS ids", f"count(DISTINCT {value}) AS n", by=["country"], output=Output("parquet", mode))
+    odd = [("A", "a", 0.0), ("A", "a", -0.0), ("A", "", -1.0), ("A", "A", -2.0), ("A", None, 9.0)]
+    odd += [(None, "a", 4.0), ("B", None, None)]
+    runner = open_job(spark, job)
+    with runner.running() as catch_up:
+        for later in ([], [50]):
+            inbox.deliver(*({"hours": 1, **dict(zip(("country", "id", "amount"), event))} for event in odd), *later)
+            catch_up()
+    written = runner.read()
+    counts = written.where(written.window_end <= at(12)).select("country", "ids", "n")
+    assert_rows(counts, [("A", 8, 3), (None, 2, 1), ("B", 0, 0)] * 3)
+
+
 def test_a_batch_that_closes_no_window_leaves_no_folder(spark, inbox):
     job = inbox.job(output=Output("es", target="metrics"))
     with open_job(spark, job).running() as catch_up:

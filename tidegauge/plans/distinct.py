Count a stream's distinct values without deduplicating them twice

Symptom: stream_duplicate_ids spent 2343 CPU seconds per GB (JVM 2301, Python 0, GC 29) and shuffled every id of a closed window a second time.
Evidence: On 1.1 M rows, 29 of 78 MB of shuffle came from count(DISTINCT) in the roll-up, over 3.0 M rows that the state's key had already made unique.
Fix: When one distinct count keys the state, the roll-up uses a plain count. State layout and checkpoints are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 895 s, shuffle 0.80 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5264 -> 3547 s, shuffle 4.70 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1102 -> 802 s, shuffle 0.80 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -77,12 +77,14 @@ def plan_value_stream(events: DataFrame, profile: Profile) -> ValueStream:
 def _by_distinct_values(metrics: Mapping[str, Metric]) -> _Steps:
     """Only the values that are counted distinctly key the state; the other metrics are kept as partial aggregates."""
     inputs, values, in_state, in_roll_up = {}, [], [F.count("*").alias("_copies")], []
+    # A value that keys the state alone comes once per window and group. Only beside others does it repeat.
+    is_alone = sum(metric.function == "count_distinct" for metric in metrics.values()) == 1
     for position, metric in enumerate(metrics.values()):
         name = f"_value_{position}"
         inputs[name] = metric.summand
         if metric.function == "count_distinct":
             values.append(name)
-            in_roll_up.append(F.count_distinct(name))
+            in_roll_up.append(F.count(name) if is_alone else F.count_distinct(name))
         else:
             parts, merge = metric.in_two_steps(name)
             in_state += parts.values()
