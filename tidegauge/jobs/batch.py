@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tidegauge.operators.profile import newest_rows
 from tidegauge.plans.destinations import effective_output, open_sink, output_rows
-from tidegauge.plans.profile import narrow_source, plan_job
+from tidegauge.plans.profile import counts_keys_first, narrow_source, plan_job
 from tidegauge.plans.validation import validate_job
 from tidegauge.session import session_settings
 from tidegauge.settings import METRICS, PREVIEW_ROWS, Job
 from tidegauge.sinks.base import Sink
 from tidegauge.sources.reader import read_records
-from tidegauge.storage import scratch_folder
+from tidegauge.storage import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ class Preview:
 def run_batch(spark: SparkSession, job: Job) -> Backfill | Preview:
     """Compute all of a job's windows, however late their records, and replace what its outputs held.
 
-    With `job.preview` nothing is written.
+    With `job.preview` nothing is written to them.
     """
     validate_job(spark, job, streaming=False)
     events = read_records(spark, narrow_source(job))
@@ -66,6 +66,8 @@ def run_batch(spark: SparkSession, job: Job) -> Backfill | Preview:
 
 
 def _preview(events: DataFrame, job: Job) -> Preview:
+    if job.source.holds_messages and job.profile and counts_keys_first(job.profile):
+        events = materialize(events, "decoded_records")
     return Preview(
         {
             name: replace(result, rows=newest_rows(result.rows, result.keys, PREVIEW_ROWS)).published()

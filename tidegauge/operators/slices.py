Shuffle the small keys of a profile once instead of three times

Symptom: group_keys wrote and read 117 MB of shuffle for 27 MB of input.
Evidence: Its three aggregation steps shuffled 1.8 M, 1.5 M and 2.1 M rows (44, 27 and 45 MB) for 1.1 M events, because most accounts have too few rows to merge.
Fix: A counting pass finds the shuffle partitions that hot keys would crowd, and their rows keep the old steps. All other events move once, by key, with a flag in place of values that are only counted, and are spread over their windows afterwards. Only partition numbers are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 392 s, shuffle 1.29 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.54 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 117 MB; at 6 GB of input CPU 1089 -> 854 s, shuffle 7.89 -> 2.01 GB, spill 0.09 -> 0.00 GB, read 1.13 -> 3.22 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 299 -> 346 s, shuffle 1.19 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.53 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 118 MB.

@@ -7,6 +7,9 @@ the slices are spread over their windows.
 Distinct counts stay exact: all sightings of a value are reduced to the union of their masks, which names each window
 that saw the value once. So a value is shuffled once per block, not once per window. Every step is an aggregation with a
 fixed-size buffer that combines before its shuffle, so no group or value is ever gathered in one task.
+
+Among very many small groups, such as accounts, those steps merge hardly anything. Such groups can instead be shuffled
+once and finished where they land, which leaves the steps to the busy ones.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import quoted
 from tidegauge.functions.windows import Windows
+from tidegauge.operators.skew import aggregate_by_key
 
 BLOCK_SIZE = 64
 
@@ -66,13 +70,22 @@ class Metric:
 
 
 def sliced_profile(
-    events: DataFrame, time_field: str, windows: Windows, groups: Sequence[str], metrics: Mapping[str, Metric]
+    events: DataFrame,
+    time_field: str,
+    windows: Windows,
+    groups: Sequence[str],
+    metrics: Mapping[str, Metric],
+    many_groups: bool = False,
 ) -> DataFrame:
-    """One row per non-empty window and group: `window_start`, `window_end`, the groups, then the named metrics."""
+    """One row per non-empty window and group: `window_start`, `window_end`, the groups, then the named metrics.
+
+    With `many_groups`, a counting pass over the events finds the groups that are small enough for a single shuffle.
+    """
     values, unique, plain_parts, unique_parts, merged = {}, [], {}, {}, {}
     for position, (name, metric) in enumerate(metrics.items()):
         value = f"_value_{position}"
-        values[value] = metric.summand
+        # A plain count needs only to know that its value is there, which keeps a long text out of the shuffle.
+        values[value] = F.when(metric.value.isNotNull(), True) if metric.function == "count" else metric.summand
         parts, merged[name] = metric.in_two_steps(value)
         if metric.function == "count_distinct":
             unique.append(value)
@@ -82,12 +95,22 @@ def sliced_profile(
 
     marked = mark_windows(events, time_field, windows, groups, values)
     keys = [quoted(name) for name in marked.columns[: len(groups)]]
-    if unique:
-        marked = _merge_sightings(marked, keys, list(values), unique, list(plain_parts.values()))
-        # Each slice now has one row with its plain aggregates, among rows of distinct values where they are empty.
-        plain_parts = {part: F.max(part).alias(part) for part in plain_parts}
-    slices = marked.groupBy(*keys, "_block", "_mask").agg(*plain_parts.values(), *unique_parts.values())
-    return aggregate_windows(slices, windows, keys, merged)
+
+    def by_slices(rows: DataFrame) -> DataFrame:
+        plain = list(plain_parts.values())
+        if unique:
+            rows = _merge_sightings(rows, keys, list(values), unique, plain)
+            # Each slice now has one row with its plain aggregates, among rows of distinct values where they are empty.
+            plain = [F.max(part).alias(part) for part in plain_parts]
+        slices = rows.groupBy(*keys, "_block", "_mask").agg(*plain, *unique_parts.values())
+        return aggregate_windows(slices, windows, keys, merged)
+
+    def by_events(rows: DataFrame) -> DataFrame:
+        return _aggregate_events(rows, windows, keys, list(values), metrics)
+
+    if not (many_groups and groups):
+        return by_slices(marked)
+    return aggregate_by_key(marked, keys, by_events, by_slices, distinct=["_block", *unique], fan_out=windows.overlap)
 
 
 def distinct_value_profile(
@@ -147,6 +170,25 @@ def aggregate_windows(
     )
 
 
+def _aggregate_events(
+    marked: DataFrame, windows: Windows, groups: Sequence[str], values: Sequence[str], metrics: Mapping[str, Metric]
+) -> DataFrame:
+    """Each metric over its column of `values`, which takes no shuffle if the events are partitioned by group.
+
+    A sighting of a distinct value counts in those of its windows that no sighting before it has reached.
+    """
+    aggregates = {}
+    for value, (name, metric) in zip(values, metrics.items()):
+        if metric.function == "count_distinct":
+            sightings = Window.partitionBy(*groups, "_block", value).orderBy("_mask")
+            seen = F.bit_or("_mask").over(sightings.rowsBetween(Window.unboundedPreceding, -1))
+            marked = marked.withColumn(f"{value}_seen", F.coalesce(seen, F.lit(0)))
+            aggregates[name] = F.expr(f"count_if({value} IS NOT NULL AND bit_get({value}_seen, _bit) = 0)")
+        else:
+            aggregates[name] = F.expr(f"{metric.function}({value})")
+    return aggregate_windows(marked, windows, groups, aggregates)
+
+
 def _merge_sightings(
     marked: DataFrame, groups: Sequence[str], values: Sequence[str], unique: Sequence[str], per_slice: Sequence[Column]
 ) -> DataFrame:

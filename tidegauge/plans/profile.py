@@ -158,6 +158,12 @@ def closes_windows(profile: Profile) -> bool:
     return profile.watermark_duration is not None and watched.lower() == profile.window_field.lower()
 
 
+def counts_keys_first(profile: Profile) -> bool:
+    """Whether a table may be read several times, to find the entity keys whose distinct counts take one shuffle."""
+    overlaps_little = 1 < profile_windows(profile).overlap <= _CHEAP_OVERLAP
+    return bool(profile.group_by_keys) and overlaps_little and uses_distinct(profile.aggregations)
+
+
 def with_event_time(events: DataFrame, profile: Profile) -> DataFrame:
     """Add the instant that places each event in its windows, as `_event_time`, and the profile's watermark."""
     timed = events.withColumn(EVENT_TIME, event_instant(events, profile.window_field, "window_field"))
@@ -206,7 +212,8 @@ def _from_slices(timed: DataFrame, profile: Profile, result: StructType) -> Data
     metrics = mergeable_metrics(profile, result)
     if not metrics:
         return None
-    rows = sliced_profile(timed, EVENT_TIME, profile_windows(profile), group_fields(profile), metrics)
+    windows, groups = profile_windows(profile), group_fields(profile)
+    rows = sliced_profile(timed, EVENT_TIME, windows, groups, metrics, many_groups=counts_keys_first(profile))
     return rows.to(result.toNullable())
 
 
