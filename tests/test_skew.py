@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -13,6 +14,7 @@ from tests.helpers import Inbox, at, frame
 from tests.odd_tables import NAN
 from tidegauge import Profile, apply_profile, run_batch
 from tidegauge.functions.windows import Windows
+from tidegauge.operators.duplicates import repeated_ids
 from tidegauge.operators.profile import window_profile
 from tidegauge.operators.skew import aggregate_by_key
 
@@ -91,3 +93,32 @@ def test_a_preview_by_keys_does_not_parse_its_messages_in_every_pass(spark, tmp_
     result = run_batch(spark, replace(job, profile=replace(job.profile, group_by_keys=["channel"]))).read()
     assert "from_json" not in result._jdf.queryExecution().optimizedPlan().toString()
     assert_rows(result.select("channel", "ids"), [("web", 2)] * 3)
+
+
+def test_repeated_ids_are_found_in_one_shuffle(spark):
+    events = spark.range(5000).selectExpr("id % 4900 AS key", "id % 7 AS amount", "timestamp_seconds(id) AS time")
+    assert 5000 <= shuffled_rows(repeated_ids(events, "key", ["amount"], "time")) < 6000
+
+
+@pytest.mark.parametrize("size", [4000, 0])
+def test_copies_and_versions_of_small_and_hot_ids_match_counting_by_hand(spark, size):
+    rng = random.Random(3)
+    ids = [rng.choice([None, "hot", "hot", *[str(rng.randrange(4000))] * 7]) for _ in range(size)]
+    ids += ["", "a", "A", "a "] * (size // 1000)
+    rows = [
+        (name, rng.choice([None, 0.0, -0.0, NAN]), rng.choice([None, "", "x"]), rng.choice([None, at(1), at(2)]))
+        for name in ids
+    ]
+    contents, times = defaultdict(list), defaultdict(list)
+    for name, amount, country, received in rows:
+        contents[name].append(("NaN" if amount is NAN else amount, country))
+        times[name] += [received] if received else []
+    expected = [
+        (name, len(copies), len(set(copies)), min(times[name], default=None), max(times[name], default=None))
+        for name, copies in contents.items()
+        if name is not None and len(copies) > 1
+    ]
+    events = frame(spark, "id string, amount float, country string, received timestamp", rows)
+    result = repeated_ids(events, "id", ["amount", "country"], "received")
+    assert result.dtypes[1:3] == [("copies", "bigint"), ("versions", "bigint")]
+    assert_rows(result, expected)

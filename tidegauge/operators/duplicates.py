@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.windows import Windows
+from tidegauge.operators.skew import aggregate_by_key
 from tidegauge.operators.slices import mark_windows
 
 # An id is shuffled with one counter for each of this many neighbouring windows, instead of once per window.
@@ -48,19 +49,40 @@ def repeated_ids(events: DataFrame, id_field: str, content: Sequence[str], arriv
     """One row per id with several rows: its `copies`, `versions`, `first_received` and `last_received`.
 
     `versions` counts the distinct combinations of the `content` fields, so 1 is a plain resend and more is a reused id.
+    The events are read more than once, so they should come from a written table.
     """
-    per_version = (
-        events.where(F.isnotnull(id_field))
-        .groupBy(id_field, *content)
-        .agg(F.count("*").alias("_copies"), F.min(arrival_field).alias("_first"), F.max(arrival_field).alias("_last"))
+    per_id = aggregate_by_key(
+        events.where(F.isnotnull(id_field)),
+        [id_field],
+        in_place=lambda rows: _copies_by_sorting(rows, id_field, content, arrival_field),
+        in_steps=lambda rows: _copies_by_version(rows, id_field, content, arrival_field),
     )
-    return (
-        per_version.groupBy(id_field)
-        .agg(
-            F.sum("_copies").alias("copies"),
-            F.count("*").alias("versions"),
-            F.min("_first").alias("first_received"),
-            F.max("_last").alias("last_received"),
-        )
-        .where("copies > 1")
+    return per_id.where("copies > 1")
+
+
+def _copies_by_sorting(events: DataFrame, id_field: str, content: Sequence[str], arrival_field: str) -> DataFrame:
+    """With an id's rows sorted by content, the dense rank of the last one is the number of its versions."""
+    by_content = Window.partitionBy(id_field).orderBy(*(content or [id_field]))
+    all_copies = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = events.select(
+        id_field,
+        F.count("*").over(all_copies).alias("copies"),
+        F.dense_rank().over(by_content).cast("long").alias("versions"),
+        F.min(arrival_field).over(all_copies).alias("first_received"),
+        F.max(arrival_field).over(all_copies).alias("last_received"),
+        F.row_number().over(by_content).alias("_position"),
+    )
+    return ranked.where("_position = copies").drop("_position")
+
+
+def _copies_by_version(events: DataFrame, id_field: str, content: Sequence[str], arrival_field: str) -> DataFrame:
+    """Counting each version first merges the resends of a hot id before the shuffle, and spreads its other rows."""
+    per_version = events.groupBy(id_field, *content).agg(
+        F.count("*").alias("_copies"), F.min(arrival_field).alias("_first"), F.max(arrival_field).alias("_last")
+    )
+    return per_version.groupBy(id_field).agg(
+        F.sum("_copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.min("_first").alias("first_received"),
+        F.max("_last").alias("last_received"),
     )
