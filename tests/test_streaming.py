@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.helpers import FailsAfterWriting, Inbox, at
 from tests.odd_tables import write_tables
 from tidegauge import (
@@ -25,7 +25,9 @@ from tidegauge import (
     run_job,
 )
 from tidegauge.functions.windows import Windows
+from tidegauge.jobs.stream import replay_job
 from tidegauge.plans.distinct import plan_value_stream
+from tidegauge.queries import streams
 from tidegauge.record_types import TRANSACTION
 from tidegauge.settings import METRICS, STATS
 from tidegauge.sinks.base import drain
@@ -188,6 +190,22 @@ def test_one_distinct_count_is_exact_for_nulls_copies_zeros_and_nan(spark, inbox
     assert_rows(counts, [("A", 8, 3), (None, 2, 1), ("B", 0, 0)] * 3)
 
 
+def test_the_duplicate_count_releases_ids_without_looking_them_up_again(spark, awkward_tables, monkeypatch):
+    batches = []
+
+    def replay_and_keep_progress(session, job):
+        runner, progress = replay_job(session, job)
+        batches.extend(report for delivery in progress.values() for report in delivery[METRICS])
+        return runner, progress
+
+    monkeypatch.setattr(streams, "replay_job", replay_and_keep_progress)
+    counts = streams.stream_duplicate_ids(spark, awkward_tables)
+    assert_matches_sql(counts, awkward_tables, streams.STREAM_DUPLICATE_IDS_SQL)
+    closing = [report.stateOperators[0] for report in batches if report.numInputRows == 0]
+    assert sum(state.numRowsRemoved for state in closing) > 0
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in closing) == 0
+
+
 def test_a_batch_that_closes_no_window_leaves_no_folder(spark, inbox):
     job = inbox.job(output=Output("es", target="metrics"))
     with open_job(spark, job).running() as catch_up:

Spare the duplicate stream a state lookup on every write and release

Symptom: stream_duplicate_ids spends most of its CPU adding ids to its RocksDB state and releasing them.
Evidence: On 1.1 M rows the state made 9.2 M lookups for 3.1 M entries. Two in three only kept the entry count of the progress report, which this query never reads.
Fix: This job turns off RocksDB's trackTotalNumberOfRows, so its progress shows numRowsTotal as 0. Other jobs keep the count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 895 s, shuffle 0.80 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5264 -> 3547 s, shuffle 4.70 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1102 -> 802 s, shuffle 0.80 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -18,6 +18,9 @@ from tidegauge.sources.tables import read_table
 from tidegauge.storage import new_folder
 from tidegauge.streaming.replay import log_by_delivery, replay
 
+# To report its number of entries, RocksDB state looks up every key once more before it writes or releases it.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def _emitted_by_delivery(spark: SparkSession, sf_dir: str, profile: Profile, mode: str) -> DataFrame:
     """Everything that a profile emits during a replay, each row led by the `delivery_no` after which it came."""
@@ -99,7 +102,7 @@ def stream_duplicate_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
         select_fields=("*", "id_count - unique_ids AS duplicate_count"),
     )
     job = transaction_job(spark, sf_dir, "duplicate_ids", profile=profile, output=Output("parquet"))
-    runner, _ = replay_job(spark, job)
+    runner, _ = replay_job(spark, replace(job, spark_settings=_UNCOUNTED_STATE))
     return runner.read()
 
 
